@@ -1,0 +1,29 @@
+"""Baskets kept in a table store. Net quantities are kept too, since a later line can undo an earlier one."""
+
+from pyspark.sql import DataFrame
+
+from pairwell.operators.baskets import gather_baskets
+from pairwell.sources.store import Table, TableStore
+
+BASKET_KEY = ("country", "invoice")
+QUANTITIES = Table(
+    "quantities",
+    "country string, invoice string, stock_code string, quantity decimal(38, 0), "
+    "n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz",
+    keys=(*BASKET_KEY, "stock_code"),
+)
+BASKETS = Table(
+    "baskets",
+    "country string, invoice string, items array<string>, n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz",
+    keys=BASKET_KEY,
+)
+
+
+def upsert_baskets(store: TableStore, quantities: DataFrame) -> DataFrame:
+    """Store new values of ``net_quantities`` and rebuild just the baskets they belong to; return those."""
+    earlier = store.read(QUANTITIES)
+    changed = store.add(QUANTITIES, quantities)
+    if not store.is_new:
+        beside = earlier.join(changed, list(BASKET_KEY), "left_semi").join(changed, list(QUANTITIES.keys), "left_anti")
+        changed = changed.unionByName(beside)
+    return store.add(BASKETS, gather_baskets(changed, BASKET_KEY))
