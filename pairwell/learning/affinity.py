@@ -14,7 +14,7 @@ from pairwell.operators.cooccurrence import both_directions, pair_sums
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import in_rank_order, top_k, with_global_rank
 from pairwell.sources.sinks import write_table
-from pairwell.workspace import task_count
+from pairwell.tasks import task_count
 
 # Owners added to an item's count, so that a few coincidences do not make a strong link.
 GAIN_DAMPING = 10

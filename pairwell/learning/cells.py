@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.operators.rating_audit import STAR_SCALE
-from pairwell.workspace import materialize, task_count
+from pairwell.tasks import task_count
+from pairwell.workspace import materialize
 
 MIN_CELLS_TO_HOLD_OUT = 5
 CELLS_PER_TASK = 1_000_000

@@ -11,7 +11,8 @@ from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import with_global_rank
 from pairwell.operators.rating_audit import STAR_SCALE
 from pairwell.sources.sinks import write_table
-from pairwell.workspace import literal_table, task_count
+from pairwell.tasks import task_count
+from pairwell.workspace import literal_table
 
 CELLS_PER_BLOCK = 2_000_000
 CELLS_PER_COPY = 250_000

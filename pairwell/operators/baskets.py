@@ -25,7 +25,8 @@ def gather_baskets(quantities: DataFrame, keys: Sequence[str] = ("invoice",), it
     An emptied basket stays, because it counts towards every support.
     """
     items = F.sort_array(F.collect_list(F.when(F.col("quantity") > 0, F.col(item))))
-    return quantities.groupBy(*keys).agg(items.alias("items"), *_line_figures())
+    # Lists do not shrink by being gathered before the shuffle, so plain rows are shuffled instead.
+    return quantities.repartition(*keys).groupBy(*keys).agg(items.alias("items"), *_line_figures())
 
 
 def build_baskets(lines: DataFrame, keys: Sequence[str] = ("invoice",), item: str = "stock_code") -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import MOMENTS
-from pairwell.workspace import MAX_TASKS
+from pairwell.operators.sparse import product_terms
+from pairwell.tasks import by_task, shard_of
 
 MEMBERS_PER_BLOCK = 2048
 CELLS_PER_TASK = (50_000, 3_000_000)
-PRODUCTS_PER_STRIPE = 1_000_000
 
 
 def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
@@ -33,20 +33,18 @@ def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> D
     """
     n_blocks, n_shards = _layout(cells, members_per_block)
     block, other = F.pmod(F.hash("member"), F.lit(n_blocks)), F.col("other_block")
+    greater = F.greatest(block, other)
+    tile = F.shiftright(greater * (greater + 1), 1) + F.least(block, other)
     tiled = cells.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).select(
         *cells.columns,
-        (block > other).alias("in_second_block"),
-        F.least(block, other).alias("first_block"),
-        F.greatest(block, other).alias("second_block"),
-        F.pmod(F.xxhash64("group"), F.lit(n_shards)).cast("int").alias("shard"),
+        F.signum(block - other).cast("byte").alias("side"),
+        (tile * n_shards + shard_of("group", n_shards)).alias("task"),
     )
     sums = MOMENTS if "value" in cells.columns else MOMENTS[:1]
     member_type = cells.schema["member"].dataType.simpleString()
     schema = f"a {member_type}, b {member_type}, n_common bigint" + "".join(f", {name} double" for name in sums[1:])
-    task = ("first_block", "second_block", "shard")
     return (
-        tiled.repartition(min(4 * _n_tiles(n_blocks) * n_shards, MAX_TASKS), *task)
-        .groupBy(*task)
+        by_task(tiled, _n_tiles(n_blocks) * n_shards)
         .applyInArrow(_multiply_tile, schema)
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in sums))
@@ -76,25 +74,26 @@ def _layout(cells: DataFrame, members_per_block: int) -> tuple[int, int]:
     return n_blocks, math.ceil(n_shards)
 
 
-def _multiply_tile(task: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's sums. ``side`` is -1 or 1 for a tile's two blocks, and 0 where a block meets itself."""
     cells = pa.Table.from_batches(batches)
     members = cells["member"].unique().sort()
     width = len(members)
     member = pc.index_in(cells["member"], members).to_numpy().astype(np.int64)
-    lane = 2 * pd.factorize(cells["group"].to_numpy())[0] + cells["in_second_block"].to_numpy()
+    side = cells["side"].to_numpy()
+    lane = 2 * pd.factorize(cells["group"].to_numpy())[0] + (side > 0)
     order = np.argsort(lane * width + member)
-    cells, lane, member = cells.take(order), lane[order], member[order]
-    values = cells["value"].to_numpy() if "value" in cells.column_names else None
-    passive = cells["passive"].to_numpy() if "passive" in cells.column_names else np.zeros(len(cells), dtype=bool)
-    pool, first, n_partners = _partner_runs(lane, lane ^ (task[0] != task[1]), member, passive)
-
-    for stripe in _stripes(member, n_partners):
-        runs = n_partners[stripe]
-        partners = pool[np.arange(runs.sum()) + np.repeat(first[stripe] - (np.cumsum(runs) - runs), runs)]
-        slot, pairs = pd.factorize(np.repeat(member[stripe] * width, runs) + member[partners])
+    lane, member = lane[order], member[order]
+    values = cells["value"].to_numpy()[order] if "value" in cells.column_names else None
+    passive = cells["passive"].to_numpy()[order] if "passive" in cells.column_names else np.zeros(len(cells), bool)
+    pool, first, n_partners = _partner_runs(lane, lane ^ side.any(), member, passive)
+
+    for own, in_pool in product_terms(member, first, n_partners):
+        partner = pool[in_pool]
+        slot, pairs = pd.factorize(member[own] * width + member[partner], size_hint=width)
         sums = [np.bincount(slot)]
         if values is not None:
-            x, y = np.repeat(values[stripe], runs), values[partners]
+            x, y = values[own], values[partner]
             sums += [np.bincount(slot, terms) for terms in (x, y, x * x, y * y, x * y)]
         ends = {"a": members.take(pairs // width), "b": members.take(pairs % width)}
         yield pa.record_batch(ends | dict(zip(MOMENTS, sums)))
@@ -115,12 +114,3 @@ def _partner_runs(
     start = (partner_lane + passive * n_lanes) * width
     first = np.searchsorted(position, start + member, side="right")
     return pool, first, np.searchsorted(position, start + width) - first
-
-
-def _stripes(member: np.ndarray, n_partners: np.ndarray) -> list[np.ndarray]:
-    """Cells with partners, in runs of whole members that need about ``PRODUCTS_PER_STRIPE`` products each."""
-    stripe_of_member = np.cumsum(np.bincount(member, n_partners)) // PRODUCTS_PER_STRIPE
-    active = np.flatnonzero(n_partners)
-    active = active[np.argsort(member[active], kind="stable")]
-    cuts = np.flatnonzero(np.diff(stripe_of_member[member[active]])) + 1
-    return np.split(active, cuts) if len(active) else []

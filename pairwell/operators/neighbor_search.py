@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, similar_users
-from pairwell.operators.panel import PanelSize, choose_panel, search_panel
+from pairwell.operators.panel import NEIGHBOR, PanelSize, choose_panel, search_panel
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.workspace import materialize
@@ -30,32 +30,30 @@ def find_neighbors(
     min_recall: float = 0.9,
     panel_size: PanelSize = DEFAULT_PANEL,
 ) -> DataFrame:
-    """Up to ``count`` rows of ``similar_users`` for every user of the matrix.
+    """One stored row per user of the matrix: ``target_id`` and up to ``count`` ``neighbors``.
 
-    Recall is the number of rows over the number that an exhaustive search would give. With a
-    ``min_recall`` of 1, every user gets ``count`` neighbours or all that exist.
+    A neighbour is ``(user_id, n_common, correlation)`` as in ``similar_users``. Recall is their number
+    over the number that an exhaustive search would give. With a ``min_recall`` of 1, every user gets
+    ``count`` neighbours or all that exist.
     """
-    profiles = materialize(_profiles(history))
-    found = materialize(search_panel(profiles, choose_panel(profiles, panel_size), rule, count))
-    is_short = F.size("neighbors") < count
-    short = found.where(is_short).select(F.col("target_id").alias("user_id"), F.size("neighbors").alias("n_found"))
+    if not 0 < min_recall <= 1:
+        raise ValueError(f"min_recall must be above 0 and at most 1, not {min_recall}")
+    found = materialize(search_panel(history, choose_panel(history, panel_size), rule, count))
+    # Somebody who always gives the same stars has no neighbour to miss.
+    is_short, size = F.col("varies") & (F.size("neighbors") < count), F.size("neighbors")
+    short = found.where(is_short).select(F.col("target_id").alias("user_id"), size.alias("n_found"))
 
-    n_users, n_short, n_found = found.agg(
-        F.count("*"), F.count_if(is_short), F.zeroifnull(F.sum(F.size("neighbors")))
-    ).first()
+    sums = (F.zeroifnull(F.sum(slots)) for slots in (size, F.when(is_short, count - size)))
+    n_found, n_empty, n_short = found.agg(*sums, F.count_if(is_short)).first()
     may_miss = n_found / min_recall - n_found
-    if n_users * count - n_found <= may_miss or _audit_passes(history, short, rule, count, may_miss / n_short):
-        return found.select("target_id", F.inline("neighbors"))
+    if n_empty <= may_miss or _audit_passes(history, short, rule, count, may_miss / n_short):
+        return found.drop("varies")
 
-    exact = top_k(similar_users(history, Lookup.of(short), rule), ["target_id"], [F.desc("correlation"), "user_id"], count)
-    return materialize(found.where(~is_short).select("target_id", F.inline("neighbors")).unionByName(exact.drop("rank")))
-
-
-def _profiles(history: RatingHistory) -> DataFrame:
-    """One row per user whose ratings vary; nobody else can have or be a neighbour."""
-    rows = history.titles_by_user().groupBy("user_id").agg(F.collect_list(F.struct("title_id", "rating")).alias("row"))
-    profiles = rows.select("user_id", F.col("row.title_id").alias("titles"), F.col("row.rating").alias("ratings"))
-    return profiles.where(F.array_min("ratings") < F.array_max("ratings"))
+    exact = similar_users(history, Lookup.of(short), rule)
+    best = top_k(exact, ["target_id"], [F.desc("correlation"), "user_id"], count)
+    lists = best.groupBy("target_id").agg(F.collect_list(F.struct(*NEIGHBOR.names)).alias("exact"))
+    completed = found.join(lists, "target_id", "left")
+    return materialize(completed.select("target_id", F.coalesce("exact", "neighbors").alias("neighbors")))
 
 
 def _audit_passes(history: RatingHistory, short: DataFrame, rule: NeighborRule, count: int, allowance: float) -> bool:

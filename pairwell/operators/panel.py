@@ -15,99 +15,141 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import SCORE_DECIMALS, VARIANCE_NOISE
+from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.neighbors import NeighborRule
 from pairwell.operators.ranking import top_k
+from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies, mean_rating, title_matrix
 
 MEMBERS_PER_STEP = 128
-CELLS_PER_STEP = 2048
-FOUND_SCHEMA = "target_id bigint, neighbors array<struct<user_id bigint, n_common bigint, correlation double>>"
+CELLS_PER_STEP = 8192
+NEIGHBOR = np.dtype([("user_id", "i8"), ("n_common", "i8"), ("correlation", "f8")])
+FOUND_SCHEMA = (
+    "target_id bigint, varies boolean, neighbors array<struct<user_id bigint, n_common bigint, correlation double>>"
+)
 
 
 @dataclass(frozen=True)
 class PanelSize:
-    """A panel has at most ``most_active + per_level * log2(max_titles)`` members of ``max_titles`` cells each."""
+    """A panel has at most ``most_active + per_level * log2(max_films)`` members of ``max_films`` cells each."""
 
     most_active: int = 1024
     per_level: int = 128
-    max_titles: int = 2048
+    max_films: int = 1024
 
 
-def choose_panel(profiles: DataFrame, size: PanelSize) -> pa.Table:
-    """The panel's ``(user_id, titles, ratings)`` profiles, lightest first. A level is a doubling of activity."""
-    n_titles, luck = F.size("titles"), F.xxhash64("user_id")
-    eligible = profiles.where(n_titles <= size.max_titles)
-    most_active = eligible.orderBy(n_titles.desc(), luck).limit(size.most_active)
-    levels = eligible.withColumn("level", F.floor(F.log2(n_titles))).where(F.col("level") >= 2)
-    typical = top_k(levels, ["level"], [luck], size.per_level).select(profiles.columns)
-    panel = most_active.union(typical).distinct().withColumn("n_titles", n_titles).toArrow()
-    return panel.sort_by([("n_titles", "ascending"), ("user_id", "ascending")]).combine_chunks()
-
-
-def search_panel(profiles: DataFrame, panel: pa.Table, rule: NeighborRule, count: int) -> DataFrame:
-    """One row per profile with up to ``count`` true neighbours from the panel. Nothing is shuffled."""
-    shared = profiles.sparkSession.sparkContext.broadcast(panel)
+@dataclass(frozen=True)
+class Profiles:
+    """Some users' cells, ordered by user: user ``i`` has ``lengths[i]`` of them from ``starts[i]`` on."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    titles: np.ndarray
+    ratings: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table, vocabulary: pa.Array) -> "Profiles":
+        """Read cells that are grouped by user. Titles become positions in ``vocabulary``, or the one after it."""
+        users = cells["user_id"].to_numpy()
+        starts = np.flatnonzero(np.append(True, users[1:] != users[:-1])[: len(users)])
+        titles = pc.index_in(cells["title_id"], vocabulary).fill_null(len(vocabulary)).to_numpy()
+        return cls(users[starts], starts, np.diff(starts, append=len(users)), titles, cells["rating"].to_numpy())
+
+
+def choose_panel(history: RatingHistory, size: PanelSize) -> pa.Table:
+    """The panel's cells of the matrix by title. A level of activity is a doubling of the films rated."""
+    n_films, luck = F.col("n_films"), F.xxhash64("user_id")
+    eligible = (
+        common_title_tallies(history.totals, history.films)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_films"), (F.min(mean_rating()) < F.max(mean_rating())).alias("varies"))
+        .where(F.col("varies") & (n_films <= size.max_films))
+    )
+    most_active = eligible.orderBy(n_films.desc(), luck).limit(size.most_active)
+    levels = eligible.withColumn("level", F.floor(F.log2(F.greatest(n_films, F.lit(4)))))
+    members = most_active.select("user_id").union(top_k(levels, ["level"], [luck], size.per_level).select("user_id"))
+    totals = join_lookup(history.totals, Lookup.of(members), "user_id", "left_semi")
+    return title_matrix(totals, history.films).toArrow().sort_by("user_id")
+
+
+def search_panel(history: RatingHistory, panel: pa.Table, rule: NeighborRule, count: int) -> DataFrame:
+    """One row per user of the matrix: whether their ratings vary, and up to ``count`` neighbours from the panel."""
+    shared = history.totals.sparkSession.sparkContext.broadcast(panel)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users in batches:
-            yield _search_batch(users, shared.value, rule, count)
-
-    return profiles.mapInArrow(search, FOUND_SCHEMA)
-
-
-def _search_batch(users: pa.RecordBatch, panel: pa.Table, rule: NeighborRule, count: int) -> pa.RecordBatch:
-    user_ids, ratings = users["user_id"].to_numpy(), users["ratings"].flatten().to_numpy()
-    lengths = users["titles"].value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    n_found = np.zeros(len(users), dtype=np.int32)
-    found = np.zeros((len(users), count), dtype=[("user_id", "i8"), ("n_common", "i8"), ("correlation", "f8")])
-
-    for members in panel.to_batches(MEMBERS_PER_STEP):
-        member_ids = members["user_id"].to_numpy()
-        titles, rated, values = _dense(members)
-        title_row = pc.index_in(users["titles"].flatten(), titles).fill_null(len(titles)).to_numpy()
-        for rows, length in _equally_long(lengths, np.flatnonzero(n_found < count)):
-            cells = starts[rows, None] + np.arange(length)
-            n_common, correlation = _correlate(ratings[cells], rated[title_row[cells]], values[title_row[cells]])
-            accepted = (
-                (n_common >= length * rule.overlap_pct // 100)
-                & (correlation.round(SCORE_DECIMALS) >= rule.min_correlation)
-                & (member_ids != user_ids[rows, None])
-            )
-            place = n_found[rows, None] + accepted.cumsum(axis=1) - 1
-            row, member = picked = np.nonzero(accepted & (place < count))
-            for name, figures in zip(found.dtype.names, (member_ids[member], n_common[picked], correlation[picked])):
-                found[name][rows[row], place[picked]] = figures
-            n_found[rows] = np.minimum(place[:, -1] + 1, count)
+        vocabulary = shared.value["title_id"].unique()
+        members = Profiles.of(shared.value, vocabulary)
+        for cells in _whole_users(batches):
+            yield _search(Profiles.of(cells, vocabulary), members, len(vocabulary) + 1, rule, count)
+
+    return history.titles_by_user().sortWithinPartitions("user_id").mapInArrow(search, FOUND_SCHEMA)
+
+
+def _whole_users(batches: Iterator[pa.RecordBatch], n_cells: int = 250_000) -> Iterator[pa.Table]:
+    """Regroup sorted cells into tables of about ``n_cells`` that never cut a user in two."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= n_cells:
+            cells = pa.Table.from_batches(pending)
+            last_user = pc.index(cells["user_id"], cells["user_id"][-1]).as_py()
+            if last_user:
+                yield cells.slice(0, last_user)
+                pending = cells.slice(last_user).to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _search(users: Profiles, members: Profiles, n_titles: int, rule: NeighborRule, count: int) -> pa.RecordBatch:
+    varies = np.minimum.reduceat(users.ratings, users.starts) < np.maximum.reduceat(users.ratings, users.starts)
+    needed = np.maximum(users.lengths * rule.overlap_pct // 100, 2)
+    n_found = np.zeros(len(users.ids), np.int64)
+    found = np.zeros((len(users.ids), count), NEIGHBOR)
+
+    for step in _slices(np.argsort(members.lengths, kind="stable"), MEMBERS_PER_STEP):
+        rated, stars = np.zeros((n_titles, len(step)), np.uint16), np.zeros((n_titles, len(step)))
+        for column, member in enumerate(step):
+            own = slice(members.starts[member], members.starts[member] + members.lengths[member])
+            rated[members.titles[own], column], stars[members.titles[own], column] = 1, members.ratings[own]
+
+        searching = np.flatnonzero(varies & (n_found < count) & (needed <= members.lengths[step].max()))
+        for rows, cells in _rectangles(users, searching):
+            titles = users.titles[cells]
+            row, column = np.nonzero(rated[titles].sum(axis=1, dtype=np.uint16) >= needed[rows[0]])
+            theirs = titles[row] * len(step) + column[:, None]
+            n_common, correlation = _correlate(users.ratings[cells][row], stars.take(theirs), rated.take(theirs))
+            user, neighbor_id = rows[row], members.ids[step][column]
+
+            accepted = (correlation.round(SCORE_DECIMALS) >= rule.min_correlation) & (neighbor_id != users.ids[user])
+            user, entries = user[accepted], np.rec.fromarrays([neighbor_id, n_common, correlation], NEIGHBOR)[accepted]
+            place = n_found[user] + np.arange(len(user)) - np.searchsorted(user, user)
+            fits = place < count
+            found[user[fits], place[fits]] = entries[fits]
+            np.add.at(n_found, user[fits], 1)
 
     filled = found[np.arange(count) < n_found[:, None]]
-    entries = pa.StructArray.from_arrays([pa.array(filled[name]) for name in found.dtype.names], found.dtype.names)
+    entries = pa.StructArray.from_arrays([pa.array(filled[name]) for name in NEIGHBOR.names], NEIGHBOR.names)
     neighbors = pa.ListArray.from_arrays(np.append(0, n_found.cumsum()), entries)
-    return pa.record_batch({"target_id": users["user_id"], "neighbors": neighbors})
+    return pa.record_batch({"target_id": users.ids, "varies": varies, "neighbors": neighbors})
 
 
-def _dense(members: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The members' titles, and title-by-member flags and ratings with a last, empty row for any other title."""
-    titles = members["titles"].flatten().dictionary_encode()
-    cells = titles.indices.to_numpy(), np.repeat(np.arange(len(members)), members["titles"].value_lengths())
-    rated, values = np.zeros((2, len(titles.dictionary) + 1, len(members)))
-    rated[cells], values[cells] = 1, members["ratings"].flatten().to_numpy()
-    return titles.dictionary, rated, values
+def _slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
-def _equally_long(lengths: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """``rows`` in small groups of one length, whose cells form a rectangle."""
-    for length in np.unique(lengths[rows]).tolist():
-        alike, step = rows[lengths[rows] == length], max(CELLS_PER_STEP // length, 1)
-        for start in range(0, len(alike), step):
-            yield alike[start : start + step], length
+def _rectangles(users: Profiles, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``rows`` in small groups of equally many cells, each with the user-by-cell array of their positions."""
+    lengths = users.lengths[rows]
+    for length in np.unique(lengths).tolist():
+        for alike in _slices(rows[lengths == length], max(CELLS_PER_STEP // length, 1)):
+            yield alike, users.starts[alike, None] + np.arange(length)
 
 
-def _correlate(x: np.ndarray, rated: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared titles and Pearson correlation (NaN if undefined) per user and member, as ``pearson`` defines it."""
-    powers = np.stack([np.ones_like(x), x, x * x], axis=1)
-    n, sum_x, sum_xx = (powers @ rated).swapaxes(0, 1)
-    sum_y, sum_xy = (powers[:, :2] @ y).swapaxes(0, 1)
-    sum_yy = np.einsum("utm,utm->um", y, y)
+def _correlate(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the shared titles and the correlation over them as ``pearson`` defines it, NaN if undefined."""
+    x = x * shared
+    n, sum_x, sum_y = (np.einsum("ij->i", terms) for terms in (shared, x, y))
+    sum_xx, sum_yy, sum_xy = (np.einsum("ij,ij->i", *factors) for factors in ((x, x), (y, y), (x, y)))
     spread_x, spread_y = n * sum_xx - sum_x * sum_x, n * sum_yy - sum_y * sum_y
     varies = (spread_x > VARIANCE_NOISE * n * (sum_xx + n)) & (spread_y > VARIANCE_NOISE * n * (sum_yy + n))
     scale = np.sqrt(np.where(varies, spread_x * spread_y, np.nan))

@@ -14,7 +14,8 @@ from pairwell.functions.missing import is_present, nan_to_null
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import MIN_COUNT, judge_films
 from pairwell.operators.profiling import aggregate_rows
-from pairwell.workspace import materialize, task_count
+from pairwell.tasks import task_count
+from pairwell.workspace import materialize
 
 TALLIES = ("n_rows", "n_ratings", "rating_sum")
 CELLS_PER_USER_TASK = 250_000

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pairwell.operators.itemsets import MIN_SUPPORT, is_frequent, min_count
 from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.tasks import shard_of
 from pairwell.workspace import materialize
 
 BASKETS_PER_SHARD = 50_000
@@ -36,8 +37,8 @@ class ShardedBaskets:
 def shard_baskets(baskets: DataFrame, min_baskets: int = 1, shard_size: int = BASKETS_PER_SHARD) -> ShardedBaskets:
     """Deal out stored baskets with a ``segment`` and an ``invoice``. Segments below ``min_baskets`` are left out."""
     sizes = baskets.groupBy("segment").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
-    segments = Lookup.of(sizes.withColumn("n_shards", F.ceil(F.col("n_baskets") / shard_size)))
-    shard = F.pmod(F.xxhash64("invoice"), F.col("n_shards")).alias("shard")
+    segments = Lookup.of(sizes.withColumn("n_shards", F.ceil(F.col("n_baskets") / shard_size).cast("int")))
+    shard = shard_of("invoice", F.col("n_shards")).alias("shard")
     dealt = join_lookup(baskets.select("segment", "invoice", "items"), segments, "segment")
     return ShardedBaskets(dealt.select("segment", "n_shards", shard, "items"), segments)
 

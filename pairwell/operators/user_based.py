@@ -7,12 +7,10 @@ rare films included.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.missing import or_empty
 from pairwell.functions.scores import reaches, rounded
-from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import with_titles
-from pairwell.operators.ranking import in_rank_order, top_k
-from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies
+from pairwell.operators.ranking import top_k
+from pairwell.operators.rating_matrix import RatingHistory
 
 MIN_SCORE = 3.5
 LIST_LENGTH = 5
@@ -20,7 +18,11 @@ LIST_LENGTH = 5
 
 def neighbor_scores(history: RatingHistory, neighbors: DataFrame) -> DataFrame:
     """``(target_id, item_id, score, n_ratings)`` for every film that a neighbour rated, unrounded."""
-    return _mean_weighted(neighbors.join(_rated(history), "user_id"))
+    weighted = neighbors.join(history.totals.where(F.col("n_ratings") > 0), "user_id")
+    return weighted.groupBy("target_id", "item_id").agg(
+        (F.sum(F.col("correlation") * F.col("rating_sum")) / F.sum("n_ratings")).alias("score"),
+        F.sum("n_ratings").alias("n_ratings"),
+    )
 
 
 def good_scores(scores: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -39,42 +41,5 @@ def user_based_lists(
     scores = good_scores(neighbor_scores(history, neighbors), min_score)
     if exclude is not None:
         scores = scores.join(exclude, ["target_id", "item_id"], "left_anti")
-    best = with_titles(_best_listed(history, scores, count), history.films)
+    best = top_k(with_titles(scores, history.films), ["target_id"], [F.desc("score"), "item_id"], count)
     return best.select("target_id", "rank", "item_id", "title", "score", "n_ratings")
-
-
-def lists_for_all_users(
-    history: RatingHistory, neighbors: DataFrame, count: int = LIST_LENGTH, min_score: float = MIN_SCORE
-) -> DataFrame:
-    """One row per user of the matrix, with their stored ``neighbors`` and their list as arrays.
-
-    Few users serve as neighbours to many, so their ratings go to the targets rather than the other way.
-    The far larger table of weighted ratings is then added up where it arises and never shuffled.
-    """
-    lenders = Lookup.of(neighbors.select("user_id").distinct())
-    lent = Lookup.of(join_lookup(_rated(history), lenders, "user_id", "left_semi"))
-    links = neighbors.repartition(4 * history.n_user_tasks, "target_id")
-    best = _best_listed(history, good_scores(_mean_weighted(join_lookup(links, lent, "user_id")), min_score), count)
-    lists = best.groupBy("target_id").agg(in_rank_order("item_id").alias("item_ids"), in_rank_order("score").alias("scores"))
-    circles = links.groupBy("target_id").agg(F.sort_array(F.collect_list("user_id")).alias("neighbor_ids"))
-    served = circles.join(lists, "target_id", "left").withColumnRenamed("target_id", "user_id")
-    users = common_title_tallies(history.totals, history.films).select("user_id").distinct()
-    return users.join(served, "user_id", "left").select(
-        "user_id", *(or_empty(name).alias(name) for name in ("neighbor_ids", "item_ids", "scores"))
-    )
-
-
-def _rated(history: RatingHistory) -> DataFrame:
-    return history.totals.where(F.col("n_ratings") > 0).drop("n_rows")
-
-
-def _mean_weighted(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy("target_id", "item_id").agg(
-        (F.sum(F.col("correlation") * F.col("rating_sum")) / F.sum("n_ratings")).alias("score"),
-        F.sum("n_ratings").alias("n_ratings"),
-    )
-
-
-def _best_listed(history: RatingHistory, scores: DataFrame, count: int) -> DataFrame:
-    listed = join_lookup(scores, history.films.select("item_id"), "item_id", "left_semi")
-    return top_k(listed, ["target_id"], [F.desc("score"), "item_id"], count)

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.scores import rounded
 from pairwell.operators import neighbors
+from pairwell.operators.bulk_lists import lists_for_all_users
 from pairwell.operators.evaluation import latest_films, scores_against_actual
 from pairwell.operators.neighbor_search import find_neighbors
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule
 from pairwell.operators.popularity import MIN_COUNT
 from pairwell.operators.rating_matrix import RatingHistory
-from pairwell.operators.user_based import (
-    LIST_LENGTH,
-    MIN_SCORE,
-    good_scores,
-    lists_for_all_users,
-    neighbor_scores,
-    user_based_lists,
-)
+from pairwell.operators.user_based import LIST_LENGTH, MIN_SCORE, good_scores, neighbor_scores, user_based_lists
 from pairwell.plans.ratings import read_film_tables, read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.workspace import materialize, output_folder
@@ -112,7 +106,8 @@ def approx_similar_users(
 ) -> DataFrame:
     """Find up to ``count`` true neighbours for every user without comparing all pairs of users."""
     found = find_neighbors(read_history(spark, data_dir, min_count), count=count, min_recall=min_recall)
-    return found.withColumn("correlation", rounded("correlation")).toDF("user_id", "neighbor_id", "n_common", "correlation")
+    pairs = found.select("target_id", F.inline("neighbors")).withColumn("correlation", rounded("correlation"))
+    return pairs.toDF("user_id", "neighbor_id", "n_common", "correlation")
 
 
 def recommend_user_based_all_users(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.missing import nan_to_null
 from pairwell.functions.times import from_day_serial
 from pairwell.sources.xlsx import SkippedWorkbook, read_sheet
-from pairwell.workspace import task_count
+from pairwell.tasks import task_count
 
 DEFAULT_SHEET = "Year 2010-2011"
 FILES_PER_TASK = 500

@@ -4,7 +4,6 @@ A result that is needed more than once is written below ``spark.checkpoint.dir``
 Unlike a cached block, it outlives the executor that computed it, and its size is known afterwards.
 """
 
-import math
 import tempfile
 import uuid
 
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_TASKS = 200_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,11 +58,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Partitions for a stage whose work far exceeds its input, which Spark cannot tell from the bytes."""
-    return min(max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism), MAX_TASKS)
-
-
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of settings or fitted figures. Unlike ``createDataFrame``, it needs no Python worker."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
