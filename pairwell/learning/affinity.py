@@ -13,7 +13,6 @@ from pairwell.functions.missing import or_empty
 from pairwell.operators.cooccurrence import both_directions, pair_sums
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import in_rank_order, top_k, with_global_rank
-from pairwell.sources.sinks import write_table
 from pairwell.tasks import task_count
 
 # Owners added to an item's count, so that a few coincidences do not make a strong link.
@@ -51,9 +50,9 @@ class AffinityModel:
         return best.groupBy("user_id").agg(in_rank_order("item_id").alias("item_ids"))
 
     def save(self, folder: str) -> None:
-        """Write the model as two tables."""
-        write_table(self.items.frame, folder, "items")
-        write_table(self.links.frame, folder, "links")
+        """Write the model as two tables into a new folder."""
+        self.items.frame.write.parquet(f"{folder}/items")
+        self.links.frame.write.parquet(f"{folder}/links")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AffinityModel":

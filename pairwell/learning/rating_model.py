@@ -10,7 +10,6 @@ from pairwell.learning.biases import fit_biases
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import with_global_rank
 from pairwell.operators.rating_audit import STAR_SCALE
-from pairwell.sources.sinks import write_table
 from pairwell.tasks import task_count
 from pairwell.workspace import literal_table
 
@@ -42,10 +41,10 @@ class RatingModel:
         return scored.select(*pairs.columns, F.least(F.greatest(estimate, lowest), highest).alias("predicted"))
 
     def save(self, folder: str) -> None:
-        """Write the model as three tables."""
-        write_table(literal_table(self.users.sparkSession, [(self.global_mean,)], "global_mean double"), folder, "mean")
-        write_table(self.users, folder, "users")
-        write_table(self.films, folder, "films")
+        """Write the model as three tables into a new folder."""
+        mean = literal_table(self.users.sparkSession, [(self.global_mean,)], "global_mean double")
+        for name, table in {"mean": mean, "users": self.users, "films": self.films}.items():
+            table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":

@@ -34,5 +34,10 @@ def build_baskets(lines: DataFrame, keys: Sequence[str] = ("invoice",), item: st
     return gather_baskets(net_quantities(lines, keys, item), keys, item)
 
 
+def country_baskets(lines: DataFrame, country: str) -> DataFrame:
+    """One country's baskets of stock codes."""
+    return build_baskets(lines.where(F.col("country") == country))
+
+
 def _line_figures() -> list[Column]:
     return [F.sum("n_lines").alias("n_lines"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]

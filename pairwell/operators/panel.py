@@ -20,6 +20,7 @@ from pairwell.operators.neighbors import NeighborRule
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies, mean_rating, title_matrix
 
+CELLS_PER_SEARCH = 250_000
 MEMBERS_PER_STEP = 128
 CELLS_PER_STEP = 8192
 NEIGHBOR = np.dtype([("user_id", "i8"), ("n_common", "i8"), ("correlation", "f8")])
@@ -85,12 +86,12 @@ def search_panel(history: RatingHistory, panel: pa.Table, rule: NeighborRule, co
     return history.titles_by_user().sortWithinPartitions("user_id").mapInArrow(search, FOUND_SCHEMA)
 
 
-def _whole_users(batches: Iterator[pa.RecordBatch], n_cells: int = 250_000) -> Iterator[pa.Table]:
-    """Regroup sorted cells into tables of about ``n_cells`` that never cut a user in two."""
+def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted cells into tables of about ``CELLS_PER_SEARCH`` that never cut a user in two."""
     pending = []
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= n_cells:
+        if sum(map(len, pending)) >= CELLS_PER_SEARCH:
             cells = pa.Table.from_batches(pending)
             last_user = pc.index(cells["user_id"], cells["user_id"][-1]).as_py()
             if last_user:

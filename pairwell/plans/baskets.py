@@ -4,27 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import n_items
-from pairwell.operators.baskets import build_baskets
+from pairwell.operators.baskets import build_baskets, country_baskets
 from pairwell.operators.itemsets import MIN_SUPPORT, frequent_items
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.together import BasketCounts, bundles, centrality, top_partners
 from pairwell.operators.wide import column_legend, pivot_wide, row_values
-from pairwell.plans.transactions import read_clean_lines
+from pairwell.plans.inputs import DEFAULT_COUNTRY, read_all_baskets, read_clean_lines
 from pairwell.sources.sinks import write_table
 from pairwell.workspace import materialize, output_folder
 
-DEFAULT_COUNTRY = "Germany"
-
-
-def country_baskets(clean: DataFrame, country: str) -> DataFrame:
-    """One country's baskets of stock codes."""
-    return build_baskets(clean.where(F.col("country") == country))
-
-
-def read_all_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baskets of stock codes of all countries, one per country and invoice."""
-    return build_baskets(read_clean_lines(spark, data_dir), ("country", "invoice"))
-
 
 def baskets_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stock codes bought, net of returns, per country and invoice."""

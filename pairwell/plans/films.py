@@ -11,7 +11,8 @@ from pairwell.operators.rating_matrix import RatingHistory, film_matrix
 from pairwell.operators.upserts import newest_films
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.ingest import load_movie_files, load_rating_files
-from pairwell.plans.ratings import read_film_tables, read_history, read_targets, write_title_matrix
+from pairwell.plans.inputs import read_film_tables, read_history, read_targets
+from pairwell.plans.ratings import write_title_matrix
 from pairwell.sources.deliveries import read_deliveries
 from pairwell.sources.sinks import write_csv, write_table
 from pairwell.workspace import literal_table, output_folder

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from pairwell.functions.itemsets import itemset_text, n_items
 from pairwell.functions.times import local_time
 from pairwell.operators import itemsets
+from pairwell.operators.baskets import country_baskets
 from pairwell.operators.drift import compare_rules
 from pairwell.operators.itemsets import MIN_SUPPORT
 from pairwell.operators.rules import SIDES, association_rules, filter_rules, rank_rules, with_text_sides
 from pairwell.operators.segment_itemsets import estimate_itemsets, segment_itemsets, shard_baskets
-from pairwell.plans.baskets import DEFAULT_COUNTRY, country_baskets, read_all_baskets
-from pairwell.plans.transactions import read_clean_lines
+from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines
 from pairwell.sources.sinks import replace_partition, write_partitioned, write_table
 from pairwell.workspace import materialize, output_folder
 
-SECOND_YEAR_START = "2010-12-01"
-
 
 def country_itemsets(clean: DataFrame, country: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """One country's itemset table, stored."""

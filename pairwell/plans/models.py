@@ -17,10 +17,8 @@ from pairwell.operators.popularity import MIN_COUNT, with_titles
 from pairwell.operators.ranking import sample_keys
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.together import BasketCounts
-from pairwell.plans.baskets import read_all_baskets
-from pairwell.plans.ratings import read_film_tables, read_targets
-from pairwell.plans.transactions import read_clean_lines
-from pairwell.sources.sinks import write_table
+from pairwell.plans.inputs import read_all_baskets, read_clean_lines, read_film_tables, read_targets
+from pairwell.sources.sinks import new_version, write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import materialize, output_folder
 
@@ -38,8 +36,9 @@ def predict_ratings(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     output = output_folder(spark, output_dir)
     split = hold_out_latest(star_cells(read_table(spark, data_dir, "ratings")))
     training = split.where("NOT held_out")
-    fit_rating_model(training, seed=seed).save(f"{output}/model")
-    model = RatingModel.load(spark, f"{output}/model")
+    with new_version(spark, output, "model") as folder:
+        fit_rating_model(training, seed=seed).save(folder)
+    model = RatingModel.load(spark, folder)
     held_out = split.where("held_out").select("user_id", "item_id", F.col("rating").alias("actual"))
     predictions = write_table(model.predict(held_out), output, "predictions")
     write_table(prediction_errors(predictions, training, model.global_mean), output, "report")
@@ -108,7 +107,8 @@ def learned_hybrid_ranking(
     asking = targets.select(F.col("user_id").alias("target_id"))
     ranker = fit_ranker(join_lookup(labelled, asking, "target_id", "left_anti"))
     if ranker is not None:
-        ranker.write().overwrite().save(f"{output}/model")
+        with new_version(spark, output, "model") as folder:
+            ranker.save(folder)
     write_table(ranking_report(join_lookup(labelled, asking, "target_id", "left_semi"), ranker, count), output, "report")
 
     ranked = with_titles(rank_candidates(hybrid_candidates(history, targets), ranker, count), history.films)
@@ -123,7 +123,8 @@ def _learn_lists(cells: DataFrame, output: str, count: int) -> DataFrame:
     split = hold_out_latest(cells)
     training = split.where("NOT held_out").select("user_id", "item_id")
     model = fit_affinity(training)
-    model.save(f"{output}/model")
+    with new_version(cells.sparkSession, output, "model") as folder:
+        model.save(folder)
     lists = write_table(lists_with_held_out(split, model.recommend(training, count)), output, "lists")
     write_table(held_out_hit_rates(model, training, lists, count), output, "report")
     return lists

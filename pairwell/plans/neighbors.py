@@ -12,7 +12,7 @@ from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule
 from pairwell.operators.popularity import MIN_COUNT
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH, MIN_SCORE, good_scores, neighbor_scores, user_based_lists
-from pairwell.plans.ratings import read_film_tables, read_history, read_targets
+from pairwell.plans.inputs import read_film_tables, read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.workspace import materialize, output_folder
 

@@ -18,10 +18,9 @@ from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.outliers import FENCE_SCHEMA, cap_outliers, fence_table, read_fences
 from pairwell.operators.popularity import MIN_COUNT, judge_films
 from pairwell.operators.rating_matrix import add_up, film_matrix, rating_totals
-from pairwell.operators.stored_baskets import BASKET_KEY, BASKETS, QUANTITIES, upsert_baskets
+from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, QUANTITIES, upsert_baskets
 from pairwell.operators.upserts import RATING_KEY, catalogue_changes, current_ratings, newest_films, rating_changes
-from pairwell.plans.baskets import DEFAULT_COUNTRY
-from pairwell.plans.transactions import read_kept_lines
+from pairwell.plans.inputs import DEFAULT_COUNTRY, read_kept_lines
 from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_movie_files, parse_rating_files, rejected
 from pairwell.sources.deliveries import claim_new_files, read_deliveries
 from pairwell.sources.store import Table, TableStore

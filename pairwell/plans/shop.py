@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.times import local_time
+from pairwell.operators.baskets import country_baskets
 from pairwell.operators.cleaning import describe_capping, kept_lines, without_postage
 from pairwell.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from pairwell.operators.outliers import cap_outliers
 from pairwell.operators.profiling import null_counts
 from pairwell.operators.rules import RANKING_METRICS, association_rules, with_text_sides
 from pairwell.operators.suggestions import best_rules, suggest_for_carts, suggest_for_products, suggestion_hit_rates
-from pairwell.plans.baskets import DEFAULT_COUNTRY, country_baskets, read_all_baskets
 from pairwell.plans.ingest import load_retail_workbooks
-from pairwell.plans.mining import SECOND_YEAR_START, country_itemsets, rules_per_country, write_country_rules
-from pairwell.plans.transactions import read_clean_lines
+from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines
+from pairwell.plans.mining import country_itemsets, rules_per_country, write_country_rules
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.sources.workbooks import DEFAULT_SHEET

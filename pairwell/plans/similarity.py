@@ -9,7 +9,7 @@ from pairwell.operators.item_based import film_correlations, film_moments, item_
 from pairwell.operators.popularity import MIN_COUNT, with_titles
 from pairwell.operators.rating_matrix import RatingHistory, film_matrix
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.plans.ratings import read_film_tables, read_history, read_targets
+from pairwell.plans.inputs import read_film_tables, read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import materialize, output_folder

@@ -7,21 +7,12 @@ from pairwell.operators import cleaning, outliers
 from pairwell.operators.products import first_descriptions, name_conflicts
 from pairwell.operators.profiling import null_counts
 from pairwell.operators.quantiles import approximate_quantiles
+from pairwell.plans.inputs import read_clean_lines, read_kept_lines
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import output_folder
 
 
-def read_kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored invoice lines that pass the filters, uncapped."""
-    return cleaning.kept_lines(read_table(spark, data_dir, "retail_lines"))
-
-
-def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored invoice lines, filtered and capped."""
-    return cleaning.clean_lines(read_table(spark, data_dir, "retail_lines"))
-
-
 def clean_transactions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Drop postage, incomplete, cancelled and unpriced lines, and cap outliers. Writes ``clean_lines``."""
     return write_table(read_clean_lines(spark, data_dir), output_folder(spark, output_dir), "clean_lines")

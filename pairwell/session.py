@@ -7,9 +7,12 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Ratings compress to a few bytes per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job is many short queries: keep their generated code, and spare the bookkeeping meant for the web UI.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,14 +1,25 @@
-"""Result tables. Each lives under its own name below a job's output folder.
+"""Result tables, each under its own name below a job's output folder.
 
-Writing a table replaces that table and touches nothing beside it, so a job can simply be run again.
+A table is written as a new version, ``<folder>/<name>/v000001`` and so on, and marked complete last of
+all. The table is its highest complete version. Writing again therefore replaces it in one step, a job
+that stops leaves the previous result readable, and nothing is ever deleted.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairwell.workspace import list_folder, locate
+
+COMPLETE = "_COMPLETE"
+VERSION_NAME = "v{:06d}"
+PARTITION_KEY = "partition_key"
+REPLACED_PARTITIONS = "_replaced"
+
 # Quotes are doubled rather than escaped with a backslash, and white space is part of a value.
 CSV_DIALECT = {
     "header": "true",
@@ -17,51 +28,94 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-PARTITION_KEY = "partition_key"
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """An unused path to write to. It becomes the current version if the block ends without an error."""
+    table = f"{folder}/{name}"
+    path = f"{table}/{VERSION_NAME.format(max(_versions(spark, table), default=0) + 1)}"
+    yield path
+    file_system, marker = locate(spark, f"{path}/{COMPLETE}")
+    file_system.createNewFile(marker)
+
+
+def current_version(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the latest complete version; raises ``FileNotFoundError`` if there is none."""
+    for number in sorted(_versions(spark, f"{folder}/{name}"), reverse=True):
+        path = f"{folder}/{name}/{VERSION_NAME.format(number)}"
+        file_system, marker = locate(spark, f"{path}/{COMPLETE}")
+        if file_system.exists(marker):
+            return path
+    raise FileNotFoundError(f"{folder} holds no complete version of {name}")
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
-    path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    with new_version(frame.sparkSession, folder, name) as path:
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Read well-formed CSV files with headers. An empty field is null, and ``""`` is empty text."""
-    # With the default null marker, the reader would also take quoted empty text for null.
-    settings = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **options}
-    return spark.read.schema(schema).options(**settings).csv(path)
+def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table that ``write_table`` wrote."""
+    return spark.read.parquet(current_version(spark, folder, name))
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a folder of CSV files and return its stored rows."""
-    path = f"{folder}/{name}"
-    frame.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n").csv(path)
+    """Write a table as CSV files and return its stored rows."""
+    with new_version(frame.sparkSession, folder, name) as path:
+        frame.write.options(**CSV_DIALECT, lineSep="\n").csv(path)
     return read_csv(frame.sparkSession, path, frame.schema, lineSep="\n")
 
 
-def _partition_key(value: Column) -> Column:
-    """A folder name for any text: plain ASCII, short, and distinct even where only the case differs."""
-    readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]", "_"), 1, 40)
-    return F.concat(readable, F.lit("_"), F.md5(value))
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Read well-formed CSV files with headers. An empty field is null, and ``""`` is empty text.
+
+    Pass ``multiLine="false"`` if no field holds a line break; Spark can then split a large file.
+    """
+    # With the default null marker, the reader would also take quoted empty text for null.
+    settings = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **options}
+    return spark.read.schema(schema).options(**settings).csv(path)
 
 
 def write_partitioned(frame: DataFrame, folder: str, name: str, by: str) -> DataFrame:
     """Write a table with one partition per value of the text column ``by``; return its stored rows."""
-    path = f"{folder}/{name}"
     keyed = frame.withColumn(PARTITION_KEY, _partition_key(F.col(by))).hint("rebalance", PARTITION_KEY)
-    keyed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_KEY).parquet(path)
-    return frame.sparkSession.read.schema(keyed.schema).parquet(path).drop(PARTITION_KEY)
+    with new_version(frame.sparkSession, folder, name) as path:
+        keyed.write.partitionBy(PARTITION_KEY).parquet(path)
+    return read_partitioned(frame.sparkSession, folder, name, frame.schema)
 
 
-def read_partition(spark: SparkSession, folder: str, name: str, value: str) -> DataFrame:
-    """Read one value's rows of a partitioned table without scanning the others."""
-    table = spark.read.parquet(f"{folder}/{name}")
-    return table.where(F.col(PARTITION_KEY) == _partition_key(F.lit(value))).drop(PARTITION_KEY)
+def replace_partition(frame: DataFrame, folder: str, name: str, value: str) -> DataFrame:
+    """Replace one value's rows of a partitioned table, also by no rows at all; return the stored rows."""
+    spark = frame.sparkSession
+    key = spark.range(1).select(_partition_key(F.lit(value))).first()[0]
+    return write_table(frame, f"{current_version(spark, folder, name)}/{REPLACED_PARTITIONS}", key)
 
 
-def replace_partition(frame: DataFrame, folder: str, name: str, value: str) -> DataFrame:
-    """Replace one value's rows of a partitioned table, also by no rows at all."""
-    key = frame.sparkSession.range(1).select(_partition_key(F.lit(value))).first()[0]
-    return write_table(frame, f"{folder}/{name}", f"{PARTITION_KEY}={key}")
+def read_partitioned(
+    spark: SparkSession, folder: str, name: str, schema: StructType, value: str | None = None
+) -> DataFrame:
+    """Read a partitioned table or, without scanning the rest, the rows of one ``value``."""
+    path = current_version(spark, folder, name)
+    table = spark.read.schema(StructType(list(schema)).add(PARTITION_KEY, "string")).parquet(path)
+    for key in list_folder(spark, f"{path}/{REPLACED_PARTITIONS}"):
+        try:
+            replacement = read_result(spark, f"{path}/{REPLACED_PARTITIONS}", key)
+        except FileNotFoundError:
+            continue
+        table = table.where(F.col(PARTITION_KEY) != key).union(replacement.select(*schema.names, F.lit(key)))
+    if value is not None:
+        table = table.where(F.col(PARTITION_KEY) == _partition_key(F.lit(value)))
+    return table.drop(PARTITION_KEY)
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    return [int(name[1:]) for name in list_folder(spark, table) if name[0] == "v" and name[1:].isdecimal()]
+
+
+def _partition_key(value: Column) -> Column:
+    """A folder name for any text: plain ASCII, short, and distinct even where only the case differs."""
+    readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]", ""), 1, 40)
+    return F.concat(readable, F.lit("-"), F.md5(value))

@@ -15,7 +15,7 @@ from pairwell.operators.popularity import MIN_COUNT, title_counts
 from pairwell.operators.ranking import in_rank_order, top_k
 from pairwell.operators.rating_matrix import TALLIES, add_up, film_matrix, mean_rating, rating_tallies
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.plans.ratings import read_history
+from pairwell.plans.inputs import read_history
 from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_rating_files, rejected
 from pairwell.sources.store import Table, TableStore
 from pairwell.sources.tables import SCHEMAS, read_table, stream_table

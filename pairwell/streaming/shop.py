@@ -15,13 +15,12 @@ from pairwell.operators.itemsets import MIN_SUPPORT, min_count
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.outliers import cap_outliers, fence_table, is_outlier, read_fences
 from pairwell.operators.rules import METRICS, association_rules
-from pairwell.operators.stored_baskets import BASKET_KEY, BASKETS, upsert_baskets
+from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, upsert_baskets
 from pairwell.operators.suggestions import named_suggestions
 from pairwell.operators.together import BasketCounts, with_pair_metrics
-from pairwell.plans.baskets import DEFAULT_COUNTRY
-from pairwell.plans.mining import SECOND_YEAR_START, country_itemsets
+from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_clean_lines, read_kept_lines
+from pairwell.plans.mining import country_itemsets
 from pairwell.plans.refresh import FENCES
-from pairwell.plans.transactions import read_clean_lines, read_kept_lines
 from pairwell.sources.store import Table, TableStore
 from pairwell.sources.tables import stream_table
 from pairwell.streaming.sinks import append_stream, maintain_tables

@@ -42,6 +42,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, path = locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def write_scratch(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
     """Write to a new folder that lasts as long as the application; return the stored rows and the folder."""
     spark = frame.sparkSession
@@ -61,4 +67,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of settings or fitted figures. Unlike ``createDataFrame``, it needs no Python worker."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
+    # The limit tells the optimizer the size, so that it can drop joins with an empty table.
     return spark.tvf.inline(F.array(*structs).cast(f"array<struct<{schema}>>")).limit(len(rows))
