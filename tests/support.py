@@ -1,15 +1,92 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
+import importlib.util
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pairwell.operators.lookup import BROADCAST_SETTING
 from pairwell.sources.tables import SCHEMAS
 
+NAN = float("nan")
+NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def day(number: int) -> datetime:
+    """Midnight of a day, counted from Monday, 4 January 2010."""
+    return datetime(2010, 1, 4) + timedelta(days=number)
+
+
+def line(invoice: str | None, code: str | None, quantity: int | None = 1, **changes: object) -> tuple:
+    """An invoice line that passes cleaning unless ``changes`` spoil it."""
+    fields = {"description": f"name of {code}", "quantity": quantity, "at": day(0), "price": 2.5, "customer": 7}
+    return invoice, code, *{**fields, "country": "Germany", **changes}.values()
+
+
+def basket_lines(baskets: Iterable[str], prefix: str = "", **changes: object) -> list[tuple]:
+    """Lines for baskets written as one letter per product."""
+    return [line(f"{prefix}{number}", code, **changes) for number, codes in enumerate(baskets) for code in codes]
+
+
+def arrow_table(records: list[tuple], schema: str) -> pa.Table:
+    """Rows under a schema, or under that of the named input table."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, record, strict=True)) for record in records], fields)
+
+
+class InputFolder:
+    """A folder of input tables, to which files can be added over time."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+        self.path = str(folder)
+
+    def add(self, **tables: list[tuple]) -> str:
+        """Add one file to each named table, and return the folder's path."""
+        for table, records in tables.items():
+            files = self.folder / f"{table}.parquet"
+            files.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(records, table), files / f"part-{len(list(files.iterdir()))}.parquet")
+        return self.path
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings that the session leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def run_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``run`` for the ``job`` of every selected test of a module. Small jobs mostly wait, so they overlap."""
+    tests = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
+def statement_of(job: Callable) -> str | None:
+    """A job's result in SQL: the constant named like the job, in the ``_sql`` module beside it."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
 
 def sql_rows(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables that lie in ``data_dir``."""
