@@ -23,7 +23,7 @@ CELLS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class AffinityModel:
-    """``items`` as ``(item_id, n_owners, share, position)`` by popularity; ``links`` as ``(item_id, offer_id, gain)``."""
+    """``items`` by popularity, ``(item_id, n_owners, share, position)``; ``links``, ``(item_id, offer_id, gain)``."""
 
     items: Lookup
     links: Lookup
@@ -67,9 +67,10 @@ def fit_affinity(owned: DataFrame, links_per_item: int = 5) -> AffinityModel:
     items = Lookup.of(with_global_rank(counts, [F.desc("n_owners"), "item_id"], "position"))
     offers = items.select(F.col("item_id").alias("offer_id"), F.col("share").alias("offer_share"))
 
-    pairs = both_directions(pair_sums(owned.select("user_id", "item_id").toDF("group", "member")), "item_id", "offer_id")
+    shared = pair_sums(owned.select("user_id", "item_id").toDF("group", "member"))
+    pairs = join_lookup(both_directions(shared, "item_id", "offer_id"), items, "item_id")
     gain = (F.col("n_common") - F.col("n_owners") * F.col("offer_share")) / (F.col("n_owners") + GAIN_DAMPING)
-    gains = join_lookup(join_lookup(pairs, items, "item_id"), offers, "offer_id").select("item_id", "offer_id", gain.alias("gain"))
+    gains = join_lookup(pairs, offers, "offer_id").select("item_id", "offer_id", gain.alias("gain"))
     links = top_k(gains.where(F.col("gain") > 0), ["item_id"], [F.desc("gain"), "offer_id"], links_per_item)
     return AffinityModel(items, Lookup.of(links.drop("rank")))
 
@@ -83,8 +84,9 @@ def lists_with_held_out(split: DataFrame, lists: DataFrame) -> DataFrame:
 def held_out_hit_rates(model: AffinityModel, training: DataFrame, lists: DataFrame, count: int = 10) -> DataFrame:
     """The share of held-out items found in ``lists_with_held_out``, beside that of the most popular new items."""
     held_out = model.items.select(F.col("item_id").alias("held_out_id"), F.col("position").alias("held_out_position"))
-    tested = lists.where(F.isnotnull("held_out_id")).withColumn("hit", F.array_contains("item_ids", F.col("held_out_id")))
-    trials = join_lookup(tested, held_out, "held_out_id", "left").select("user_id", "hit", "held_out_position")
+    tested = join_lookup(lists.where(F.isnotnull("held_out_id")), held_out, "held_out_id", "left")
+    hit = F.array_contains("item_ids", F.col("held_out_id"))
+    trials = tested.select("user_id", hit.alias("hit"), "held_out_position")
     outcomes = (
         join_lookup(training, model.items, "item_id")
         .join(trials, "user_id")

@@ -36,7 +36,8 @@ def fit_biases(cells: DataFrame, iterations: int = 10, user_damping: float = 10,
             return rows.groupBy(key).agg(F.count("*").alias(f"{side}_cells"), bias.alias(f"{side}_bias"))
 
         def user_biases(films: Lookup) -> DataFrame:
-            return damped_means(join_lookup(held, films, "item_id"), "user_id", "user", F.col("film_bias"), user_damping)
+            rows = join_lookup(held, films, "item_id")
+            return damped_means(rows, "user_id", "user", F.col("film_bias"), user_damping)
 
         def film_biases(films: Lookup) -> DataFrame:
             rows = held.join(user_biases(films).hint("shuffle_hash"), "user_id")

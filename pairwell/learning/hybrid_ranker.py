@@ -11,13 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.item_based import seed_correlations, seeds_of
+from pairwell.operators.film_similarity import seed_correlations
+from pairwell.operators.item_based import seeds_of
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.neighbors import similar_users
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import good_scores, neighbor_scores
-from pairwell.workspace import materialize
 
 LIKED_RATING = 4.0
 SIGNALS = ["from_users", "user_score", "user_evidence", "from_items", "correlation", "item_evidence"]
@@ -32,8 +32,9 @@ def hybrid_candidates(history: RatingHistory, targets: Lookup) -> DataFrame:
         F.col("score").alias("user_score"),
         F.log1p("n_ratings").alias("user_evidence"),
     )
-    seeds = materialize(seeds_of(history.ratings, targets))
-    by_items = join_lookup(seeds, Lookup.of(seed_correlations(history, seeds)), "seed_item_id").select(
+    seeds = Lookup.of(seeds_of(history.ratings, targets))
+    correlated = seed_correlations(history.by_film(), seeds).join(seeds.frame, "seed_item_id")
+    by_items = correlated.select(
         *PAIR, F.lit(1.0).alias("from_items"), "correlation", F.log1p("n_common").alias("item_evidence")
     )
     unseen = by_users.join(by_items, PAIR, "full").join(history.seen_by(targets), PAIR, "left_anti")
@@ -62,7 +63,8 @@ def rank_candidates(candidates: DataFrame, ranker: PipelineModel | None, count:
     if ranker is None:
         scored = candidates.withColumn("score", (F.col("user_score") / 5 + F.col("correlation")) / 2)
     else:
-        scored = ranker.transform(candidates).select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
+        chance = vector_to_array("probability")[1]
+        scored = ranker.transform(candidates).select(*candidates.columns, chance.alias("score"))
     return top_k(scored, ["target_id"], [F.desc("score"), "item_id"], count).withColumn("source", _source())
 
 

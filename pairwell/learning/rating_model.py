@@ -10,7 +10,7 @@ from pairwell.learning.biases import fit_biases
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import with_global_rank
 from pairwell.operators.rating_audit import STAR_SCALE
-from pairwell.tasks import task_count
+from pairwell.tasks import shard_of, task_count
 from pairwell.workspace import literal_table
 
 CELLS_PER_BLOCK = 2_000_000
@@ -33,7 +33,7 @@ class RatingModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted`` to ``(user_id, item_id)`` rows. What is unknown of a user or film adds nothing."""
         films = Lookup.of(self.films)
-        scored = join_lookup(_with_copy(pairs, films), films, ["item_id", "copy"], "left").join(self.users, "user_id", "left")
+        scored = _join_films(pairs, films).join(self.users, "user_id", "left")
         products = F.zip_with("user_factors", "film_factors", lambda x, y: x.cast("double") * y)
         taste = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         estimate = self.global_mean + F.zeroifnull("user_bias") + F.zeroifnull("film_bias") + F.zeroifnull(taste)
@@ -68,7 +68,7 @@ def fit_rating_model(
     films = Lookup.of(with_global_rank(copies, ["item_id", "copy"], "item"))
     users = with_global_rank(biases.users, ["user_id"], "user")
 
-    numbered = join_lookup(_with_copy(cells, films), films, ["item_id", "copy"]).join(users, "user_id")
+    numbered = _join_films(cells, films).join(users, "user_id")
     residual = F.col("rating") - biases.global_mean - F.col("user_bias") - F.col("film_bias")
     user_factors = film_factors = literal_table(cells.sparkSession, [], "id int, features array<float>")
     if n_cells := cells.count():
@@ -93,8 +93,8 @@ def prediction_errors(predictions: DataFrame, training: DataFrame, global_mean:
     )
 
 
-def _with_copy(pairs: DataFrame, films: Lookup) -> DataFrame:
-    """Add the ``copy`` of the film that the user belongs to."""
+def _join_films(pairs: DataFrame, films: Lookup) -> DataFrame:
+    """Add the columns of that copy of the film to which the user belongs."""
     counts = films.where(F.col("copy") == 0).select("item_id", "n_copies")
-    counted = join_lookup(pairs, counts, "item_id", "left")
-    return counted.withColumn("copy", F.pmod(F.xxhash64("user_id"), F.col("n_copies"))).drop("n_copies")
+    dealt = join_lookup(pairs, counts, "item_id", "left").withColumn("copy", shard_of("user_id", F.col("n_copies")))
+    return join_lookup(dealt.drop("n_copies"), films, ["item_id", "copy"], "left")

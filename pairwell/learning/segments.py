@@ -26,8 +26,8 @@ def fit_segments(cells: DataFrame, n_segments: int = 8, iterations: int = 4, see
 
 def assign_segments(cells: DataFrame, centres: Lookup) -> DataFrame:
     """``(user_id, n_cells, segment_id)``: each user's nearest centre. Films unknown to the model tell nothing."""
-    names = [name for name in centres.frame.columns if name != "item_id"]
-    errors = F.array(*(F.zeroifnull(F.sum((F.col("rating") - F.col(name)) * (F.col("rating") - F.col(name)))) for name in names))
+    misses = [F.col("rating") - F.col(name) for name in centres.frame.columns if name != "item_id"]
+    errors = F.array(*(F.zeroifnull(F.sum(miss * miss)) for miss in misses))
     nearest = (F.array_position(errors, F.array_min(errors)) - 1).cast("int")
     rows = join_lookup(cells, centres, "item_id", "left")
     return rows.groupBy("user_id").agg(F.count("*").alias("n_cells"), nearest.alias("segment_id"))

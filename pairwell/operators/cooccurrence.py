@@ -1,9 +1,10 @@
 """Exact sums per pair of members over the groups that hold both: films over users, products over baskets.
 
 This is the product of a sparse matrix with its transpose. A self-join would emit a row for every pair
-within every group and leave a large group to one task. Here members are hashed into blocks and groups
-into shards. A task gets one shard's cells of two blocks, multiplies them in memory, and emits one row
-per distinct pair. So a hot member is split over shards, and a hot group over pairs of blocks.
+within every group and leave a large group to one task. Here the groups are dealt out into shards. A
+task multiplies one shard's cells in memory and emits one row per distinct pair, so a hot member is
+split over all shards. A large group is split as well: its members are hashed into blocks, and each
+tile, meaning each pair of blocks, is a task of its own.
 """
 
 import math
@@ -13,42 +14,32 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import MOMENTS
+from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.sparse import product_terms
 from pairwell.tasks import by_task, shard_of
 
-MEMBERS_PER_BLOCK = 2048
+MEMBERS_PER_BLOCK = 1024
 CELLS_PER_TASK = (50_000, 3_000_000)
+# Group sizes are estimated from this many cells per block. They decide the layout, never the result.
+PROBES_PER_BLOCK = 32
 
 
 def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """One row per pair of members ``a < b`` that share a group, with ``n_common`` such groups.
 
-    ``cells`` has one row per ``group`` and ``member``, and is read twice. If it also has a ``value``,
-    the result has all ``MOMENTS``, with ``x`` the value of ``a`` and ``y`` that of ``b``. If it has a
-    ``passive`` flag, a group adds nothing to a pair whose two cells are both flagged.
+    ``cells`` has one row per ``group`` and ``member``, and is read more than once. If it also has a
+    ``value``, the result has all ``MOMENTS``, with ``x`` the value of ``a`` and ``y`` that of ``b``. If it
+    has a ``passive`` flag, a group adds nothing to a pair whose two cells are both flagged.
     """
-    n_blocks, n_shards = _layout(cells, members_per_block)
-    block, other = F.pmod(F.hash("member"), F.lit(n_blocks)), F.col("other_block")
-    greater = F.greatest(block, other)
-    tile = F.shiftright(greater * (greater + 1), 1) + F.least(block, other)
-    tiled = cells.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).select(
-        *cells.columns,
-        F.signum(block - other).cast("byte").alias("side"),
-        (tile * n_shards + shard_of("group", n_shards)).alias("task"),
-    )
     sums = MOMENTS if "value" in cells.columns else MOMENTS[:1]
     member_type = cells.schema["member"].dataType.simpleString()
     schema = f"a {member_type}, b {member_type}, n_common bigint" + "".join(f", {name} double" for name in sums[1:])
-    return (
-        by_task(tiled, _n_tiles(n_blocks) * n_shards)
-        .applyInArrow(_multiply_tile, schema)
-        .groupBy("a", "b")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
+    partial_sums = _deal_out(cells, members_per_block).applyInArrow(_multiply, schema)
+    return partial_sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
@@ -57,25 +48,48 @@ def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def _n_tiles(n_blocks: int) -> int:
-    return n_blocks * (n_blocks + 1) // 2
+def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
+    """Group the cells by task. ``side`` is -1 or 1 for the two blocks of a tile, and otherwise 0."""
+    share = min(PROBES_PER_BLOCK / members_per_block, 1.0)
+    sizes = cells.sample(share, seed=0).groupBy("group").agg((F.count("*") / share).alias("size"))
+    size = F.col("size")
+    is_large = size > members_per_block
+    figures = F.sum(F.when(~is_large, size)), F.sum(F.when(is_large, size)), F.max(size)
+    small_cells, large_cells, longest = sizes.agg(*map(F.zeroifnull, figures)).first()
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_shards = _n_shards(small_cells, cores)
+
+    def whole(groups: DataFrame) -> DataFrame:
+        placed = {"side": F.lit(0).cast("byte"), "task": shard_of("group", n_shards)}
+        return groups.select(cells.columns).withColumns(placed)
+
+    if not large_cells:
+        return by_task(whole(cells), n_shards)
+
+    n_blocks = math.ceil(longest / members_per_block)
+    n_tiles = math.comb(n_blocks + 1, 2)
+    shards_per_tile = _n_shards(2 * large_cells / n_blocks, cores // n_tiles)
+    block, other = F.pmod(F.hash("member"), F.lit(n_blocks)), F.col("other_block")
+    greater = F.greatest(block, other)
+    tile = F.shiftright(greater * (greater + 1), 1) + F.least(block, other)
+    task = n_shards + tile * shards_per_tile + shard_of("group", shards_per_tile)
+    large = Lookup.of(sizes.where(is_large))
+    tiled = (
+        join_lookup(cells, large, "group", "left_semi")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .select(*cells.columns, F.signum(block - other).cast("byte"), task)
+    )
+    dealt = whole(join_lookup(cells, large, "group", "left_anti")).union(tiled)
+    return by_task(dealt, n_shards + n_tiles * shards_per_tile)
 
 
-def _layout(cells: DataFrame, members_per_block: int) -> tuple[int, int]:
-    """The numbers of blocks and shards that keep tasks within ``CELLS_PER_TASK`` and the cluster busy."""
-    sizes = cells.agg(F.count("*"), F.approx_count_distinct("member"), F.approx_count_distinct("group")).first()
-    n_cells, n_members, n_groups = (max(size, 1) for size in sizes)
-    # A cell is sent once per block, which stops paying off beyond the length of an average group.
-    n_blocks = math.ceil(min(n_members / members_per_block, n_cells / n_groups))
-    cells_per_tile = n_cells * min(2 / n_blocks, 1)
+def _n_shards(n_cells: float, cores: int) -> int:
+    """One shard per core, as far as that keeps their size within ``CELLS_PER_TASK``."""
     fewest_cells, most_cells = CELLS_PER_TASK
-    to_fill_cluster = cells.sparkSession.sparkContext.defaultParallelism // _n_tiles(n_blocks)
-    n_shards = max(cells_per_tile / most_cells, min(to_fill_cluster, cells_per_tile / fewest_cells))
-    return n_blocks, math.ceil(n_shards)
+    return math.ceil(max(1, n_cells / most_cells, min(cores, n_cells / fewest_cells)))
 
 
-def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's sums. ``side`` is -1 or 1 for a tile's two blocks, and 0 where a block meets itself."""
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells = pa.Table.from_batches(batches)
     members = cells["member"].unique().sort()
     width = len(members)

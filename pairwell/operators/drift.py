@@ -16,7 +16,9 @@ def as_periods(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def compare_rules(rules: DataFrame) -> DataFrame:
     """One row per rule with its status, and its support and lift in each period where it is frequent."""
-    figures = [_in_period(metric, period).alias(f"{metric}_{period}") for metric in ("support", "lift") for period in PERIODS]
+    figures = [
+        _in_period(metric, period).alias(f"{metric}_{period}") for metric in ("support", "lift") for period in PERIODS
+    ]
     return rules.groupBy(*SIDES).agg(_status("support"), *figures)
 
 

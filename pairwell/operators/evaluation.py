@@ -24,13 +24,13 @@ def coverage(history: RatingHistory, targets: Lookup, rule: NeighborRule = DEFAU
     watched = watched_titles(history, targets)
     candidates = materialize(overlap_candidates(history, watched, rule))
     neighbors = candidates.where(rule.accepts())
-    seeds = materialize(seeds_of(history.ratings, targets))
+    seeds = seeds_of(history.ratings, targets)
     steps = {
         "n_watched": watched.frame,
         "n_candidates": candidates,
         "n_neighbors": neighbors,
         "n_user_based": user_based_lists(history, neighbors),
-        "n_item_based": item_based_lists(history, seeds),
+        "n_item_based": item_based_lists(history, targets),
     }
     asked = targets.frame.select(F.col("user_id").alias("target_id"), F.lit("asked").alias("step"))
     marks = reduce(DataFrame.union, (rows.select("target_id", F.lit(step)) for step, rows in steps.items()), asked)

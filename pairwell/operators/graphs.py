@@ -56,5 +56,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
-    ends = both_directions(links, "node", "other").groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("low"))
-    return ends.where((F.col("low") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    is_inner = (F.min("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = both_directions(links, "node", "other").groupBy("node").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

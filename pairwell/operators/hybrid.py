@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.item_based import item_based_lists, seeds_of
+from pairwell.operators.item_based import item_based_lists
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, similar_users
 from pairwell.operators.rating_matrix import RatingHistory
@@ -16,7 +16,7 @@ def hybrid_lists(
 ) -> DataFrame:
     """Up to ``count`` films per target and ``source``. A film may be in both halves, or already seen."""
     by_users = user_based_lists(history, similar_users(history, targets, rule), count)
-    return _stack(by_users, item_based_lists(history, seeds_of(history.ratings, targets), count))
+    return _stack(by_users, item_based_lists(history, targets, count))
 
 
 def unseen_hybrid_lists(
@@ -26,11 +26,13 @@ def unseen_hybrid_lists(
     seen = materialize(history.seen_by(targets))
     by_users = materialize(user_based_lists(history, similar_users(history, targets, rule), count, exclude=seen))
     taken = seen.union(by_users.select(seen.columns))
-    return _stack(by_users, item_based_lists(history, seeds_of(history.ratings, targets), count, exclude=taken))
+    return _stack(by_users, item_based_lists(history, targets, count, exclude=taken))
 
 
 def _stack(by_users: DataFrame, by_items: DataFrame) -> DataFrame:
-    def half(lists: DataFrame, source: str, score: str) -> DataFrame:
-        return lists.select("target_id", F.lit(source).alias("source"), "rank", "item_id", "title", F.col(score).alias("score"))
-
-    return half(by_users, "user_based", "score").union(half(by_items, "item_based", "correlation"))
+    halves = {"user_based": by_users, "item_based": by_items.withColumnRenamed("correlation", "score")}
+    first, second = (
+        lists.select("target_id", F.lit(source).alias("source"), "rank", "item_id", "title", "score")
+        for source, lists in halves.items()
+    )
+    return first.union(second)

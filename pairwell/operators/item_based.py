@@ -1,23 +1,16 @@
 """Item-based recommendations: the films whose ratings correlate best with a user's latest five-star film."""
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.scores import MOMENTS, moment_sums, pearson, rounded
-from pairwell.operators.cooccurrence import both_directions, pair_sums
+from pairwell.operators.film_similarity import best_correlated, film_moments, most_similar, seed_correlations
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import with_titles
-from pairwell.operators.ranking import top_k
-from pairwell.operators.rating_matrix import RatingHistory, film_matrix
+from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.workspace import materialize
 
 TOP_RATING = 5.0
-# Up to this many seeds, correlating only them is cheaper than correlating all films.
-FEW_SEEDS = 64
+LIST_COLUMNS = ["target_id", "rank", "seed_item_id", "item_id", "title", "correlation"]
 
 
 def latest_top_rated(ratings: DataFrame) -> DataFrame:
@@ -42,92 +35,24 @@ def seeds_of(ratings: DataFrame, targets: Lookup | None = None) -> DataFrame:
     return latest_top_rated(ratings).select("user_id", "item_id").toDF("target_id", "seed_item_id")
 
 
-def film_moments(matrix: DataFrame) -> DataFrame:
-    """The ``MOMENTS`` of every two films ``a < b`` over the users who rated both."""
-    return pair_sums(matrix.withColumnsRenamed({"user_id": "group", "item_id": "member", "rating": "value"}))
-
-
-def sampled_film_moments(history: RatingHistory, one_in: int = 8, min_raters: int = 1000) -> DataFrame:
-    """``film_moments`` in which pairs of widely rated films, most of the work, use one user in ``one_in``.
-
-    From ``min_raters`` users, a correlation's standard error is about ``1 / sqrt(min_raters)`` at most.
-    If a pair's sample turns out smaller, it is completed. All other pairs are exact from the start.
-    """
-    matrix = film_matrix(history.totals, history.films)
-    n_users = matrix.agg(F.approx_count_distinct("user_id")).first()[0]
-    # Two films with this many independent raters expect twice the required sample.
-    enough = math.sqrt(2 * min_raters * one_in * n_users)
-    wide = Lookup.of(matrix.groupBy("item_id").count().where(F.col("count") >= enough))
-    passive = F.isnotnull("count") & (F.pmod(F.hash("user_id"), F.lit(one_in)) != 0)
-    cells = join_lookup(matrix, wide, "item_id", "left").select(*matrix.columns, passive.alias("passive"))
-    moments = materialize(film_moments(cells))
-
-    well_sampled = moments.where((F.col("n_common") >= min_raters) & pearson().isNotNull())
-    for end in "ab":
-        well_sampled = join_lookup(well_sampled, wide.select(F.col("item_id").alias(end)), end, "left_semi")
-    if well_sampled.count() == math.comb(wide.frame.count(), 2):
-        return moments
-    return add_moments(moments, film_moments(cells.where("passive").drop("passive")))
-
-
-def add_moments(*parts: DataFrame, minus: DataFrame | None = None) -> DataFrame:
-    """Add up ``film_moments`` of disjoint users, and take those of ``minus`` out again."""
-    if minus is not None:
-        parts = (*parts, minus.withColumns({name: -F.col(name) for name in MOMENTS}))
-    sums = reduce(DataFrame.unionByName, parts).groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in MOMENTS))
-    return sums.where(F.col("n_common") > 0)
-
-
-def film_correlations(moments: DataFrame) -> DataFrame:
-    """``(a, b, n_common, correlation)``, rounded, and null where it is undefined."""
-    return moments.select("a", "b", "n_common", rounded(pearson()).alias("correlation"))
-
-
-def most_similar(moments: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """``(seed_item_id, item_id, n_common, correlation, rank)``: every film's best correlated films."""
-    return _best(_directed(moments), "seed_item_id", count)
-
-
-def seed_correlations(history: RatingHistory, seeds: DataFrame, few_seeds: int = FEW_SEEDS) -> DataFrame:
-    """``(seed_item_id, item_id, n_common, correlation)`` wherever defined, once per distinct seed."""
-    matrix = film_matrix(history.totals, history.films)
-    wanted = Lookup.of(seeds.select("seed_item_id").distinct())
-    if wanted.frame.count() > few_seeds:
-        return join_lookup(_directed(film_moments(matrix)), wanted, "seed_item_id", "left_semi")
-    seed_cells = join_lookup(matrix.toDF("user_id", "seed_item_id", "seed_rating"), wanted, "seed_item_id", "left_semi")
-    moments = (
-        matrix.join(seed_cells.hint("merge"), "user_id")
-        .where(F.col("item_id") != F.col("seed_item_id"))
-        .groupBy(F.col("seed_item_id").alias("a"), F.col("item_id").alias("b"))
-        .agg(*moment_sums(F.col("seed_rating"), F.col("rating")))
-    )
-    return _defined(moments).withColumnsRenamed({"a": "seed_item_id", "b": "item_id"})
-
-
 def item_based_lists(
-    history: RatingHistory, seeds: DataFrame, count: int = LIST_LENGTH, exclude: DataFrame | None = None
+    history: RatingHistory, targets: Lookup, count: int = LIST_LENGTH, exclude: DataFrame | None = None
 ) -> DataFrame:
-    """The list of each row of ``seeds_of``, leaving out the ``(target_id, item_id)`` rows of ``exclude``.
+    """Each target's list, leaving out the ``(target_id, item_id)`` rows of ``exclude``.
 
-    A seed outside the matrix gives no list.
+    A target without a seed, or whose seed is not in the matrix, gets no list.
     """
-    seeds = materialize(seeds)
-    correlations = seed_correlations(history, seeds)
+    seeds = Lookup.of(seeds_of(history.ratings, targets))
+    correlations = seed_correlations(history.by_film(), seeds)
     if exclude is None:
-        lists = join_lookup(seeds, Lookup.of(_best(correlations, "seed_item_id", count)), "seed_item_id")
+        lists = best_correlated(correlations, "seed_item_id", count).join(seeds.frame, "seed_item_id")
     else:
-        offers = join_lookup(seeds, Lookup.of(correlations), "seed_item_id")
-        lists = _best(offers.join(exclude, ["target_id", "item_id"], "left_anti"), "target_id", count)
-    return with_titles(lists, history.films).select("target_id", "rank", "seed_item_id", "item_id", "title", "correlation")
-
-
-def _defined(moments: DataFrame) -> DataFrame:
-    return film_correlations(moments.where(pearson().isNotNull()))
-
-
-def _directed(moments: DataFrame) -> DataFrame:
-    return both_directions(_defined(moments), "seed_item_id", "item_id")
+        offers = correlations.join(seeds.frame, "seed_item_id").join(exclude, ["target_id", "item_id"], "left_anti")
+        lists = best_correlated(offers, "target_id", count)
+    return with_titles(lists, history.films).select(LIST_COLUMNS)
 
 
-def _best(correlations: DataFrame, per: str, count: int) -> DataFrame:
-    return top_k(correlations, [per], [F.desc("correlation"), "item_id"], count)
+def all_item_based_lists(history: RatingHistory, count: int = LIST_LENGTH) -> DataFrame:
+    """``item_based_lists`` with every user as a target. A list is computed once per film, not per user."""
+    similar = Lookup.of(with_titles(most_similar(film_moments(history.by_film()), count), history.films))
+    return join_lookup(seeds_of(history.ratings), similar, "seed_item_id").select(LIST_COLUMNS)

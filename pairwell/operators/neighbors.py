@@ -55,7 +55,7 @@ def watched_titles(history: RatingHistory, targets: Lookup) -> Lookup:
 def overlap_candidates(history: RatingHistory, watched: Lookup, rule: NeighborRule = DEFAULT_RULE) -> DataFrame:
     """``(target_id, user_id, n_watched, n_common, correlation)`` for each other user with enough overlap."""
     needed = rule.needed_overlap(F.col("n_watched"))
-    matrix = history.titles_by_user().withColumn("n_titles", F.count("*").over(Window.partitionBy("user_id")))
+    matrix = history.by_title().withColumn("n_titles", F.count("*").over(Window.partitionBy("user_id")))
     # Most users have too few titles altogether, which spares most of the aggregation.
     possible = (F.col("n_titles") >= needed) & (F.col("user_id") != F.col("target_id"))
     return (
@@ -110,7 +110,7 @@ def group_correlations(
     """The correlation, over one target's titles, of every two users among the target and their candidates."""
     own = watched.where(F.col("target_id") == target_id).select("title_id", "n_watched")
     cells = materialize(
-        join_lookup(history.titles_by_user(), own, "title_id")
+        join_lookup(history.by_title(), own, "title_id")
         .withColumn("n_common", F.count("*").over(Window.partitionBy("user_id")))
         .where(F.col("n_common") >= rule.needed_overlap(F.col("n_watched")))
         .select(F.col("title_id").cast("string"), "user_id", "rating")

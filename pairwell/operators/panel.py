@@ -83,7 +83,7 @@ def search_panel(history: RatingHistory, panel: pa.Table, rule: NeighborRule, co
         for cells in _whole_users(batches):
             yield _search(Profiles.of(cells, vocabulary), members, len(vocabulary) + 1, rule, count)
 
-    return history.titles_by_user().sortWithinPartitions("user_id").mapInArrow(search, FOUND_SCHEMA)
+    return history.by_title().sortWithinPartitions("user_id").mapInArrow(search, FOUND_SCHEMA)
 
 
 def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

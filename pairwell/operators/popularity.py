@@ -49,7 +49,8 @@ def judge_films(movies: DataFrame, film_counts: DataFrame, min_count: int = MIN_
     films = movies.join(film_counts, "item_id", "left").select(
         *movies.columns, F.zeroifnull("n_rows").alias("film_rows"), F.zeroifnull("n_ratings").alias("film_ratings")
     )
-    return Lookup.of(films.join(title_counts(movies, film_counts, min_count), "title", "left").fillna({"is_rare": False}))
+    titles = title_counts(movies, film_counts, min_count)
+    return Lookup.of(films.join(titles, "title", "left").fillna({"is_rare": False}))
 
 
 def filled_counts(movies: DataFrame, film_counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

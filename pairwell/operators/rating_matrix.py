@@ -122,11 +122,15 @@ class RatingHistory:
         """The number of partitions for work that multiplies each user's rows."""
         return task_count(self.totals.sparkSession, self.totals.count(), CELLS_PER_USER_TASK)
 
-    def titles_by_user(self) -> DataFrame:
+    def by_title(self) -> DataFrame:
         """The matrix by title, partitioned by user so that work per user needs no further shuffle."""
         tallies = common_title_tallies(self.totals, self.films).repartition(self.n_user_tasks, "user_id")
         return add_up(tallies, "user_id", "title_id").select("user_id", "title_id", mean_rating().alias("rating"))
 
+    def by_film(self) -> DataFrame:
+        """The matrix by film."""
+        return film_matrix(self.totals, self.films)
+
     def seen_by(self, targets: Lookup) -> DataFrame:
         """``(target_id, item_id)`` for every film that a target has any row for."""
         own = join_lookup(self.totals, targets, "user_id", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import itemset_text, n_splits, picked_by
 from pairwell.functions.scores import rounded
+from pairwell.operators.itemsets import MAX_ITEMSET_SIZE, TOO_LARGE
 from pairwell.operators.ranking import with_global_rank
 
 SIDES = ("antecedent", "consequent")
@@ -17,8 +18,6 @@ METRICS = ("antecedent_support", "consequent_support", "support", "confidence",
 RANKING_METRICS = ("lift", "confidence", "support")
 
 SPLITS_PER_CHUNK = 4096
-# One itemset of this size alone has a trillion rules.
-MAX_RULE_ITEMS = 40
 
 
 def association_rules(itemsets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +76,7 @@ def with_text_sides(rules: DataFrame) -> DataFrame:
 
 def _splits(itemsets: DataFrame) -> DataFrame:
     """One row per bit mask that picks an antecedent. A large itemset's masks are spread over tasks in chunks."""
-    too_large = F.raise_error(f"an itemset has over {MAX_RULE_ITEMS} items; raise the minimum support")
-    last_mask = F.when(F.size("items") <= MAX_RULE_ITEMS, n_splits("items")).otherwise(too_large)
+    last_mask = F.when(F.size("items") <= MAX_ITEMSET_SIZE, n_splits("items")).otherwise(F.raise_error(TOO_LARGE))
     first = F.col("first_mask")
     return (
         itemsets.where(F.size("items") > 1)

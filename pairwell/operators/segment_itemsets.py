@@ -9,6 +9,7 @@ finds all candidates and a second completes their counts. A hot segment is simpl
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from operator import and_
 
 import numpy as np
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets import MIN_SUPPORT, is_frequent, min_count
+from pairwell.operators.itemsets import MAX_ITEMSET_SIZE, MIN_SUPPORT, TOO_LARGE, is_frequent, min_count
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.tasks import shard_of
 from pairwell.workspace import materialize
 
 BASKETS_PER_SHARD = 50_000
+ITEMSETS_PER_BATCH = 10_000
 SHARD_COUNTS_SCHEMA = "segment string, items array<string>, freq bigint"
 SHARD_COUNTS = pa.schema({"segment": pa.string(), "items": pa.list_(pa.string()), "freq": pa.int64()})
 
@@ -80,11 +82,13 @@ def count_itemsets(sharded: ShardedBaskets, wanted: DataFrame) -> DataFrame:
 def _mine_shards(sharded: ShardedBaskets, lone_support: float, shared_support: float) -> DataFrame:
     """Sum what the shards find, at one support if a segment has a single shard and at another if not."""
 
-    def mine(baskets: pa.Table) -> pa.Table:
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        baskets = pa.Table.from_batches(batches)
         support = lone_support if baskets["n_shards"][0].as_py() == 1 else shared_support
         needed = min_count(len(baskets), support)
         found = _grow([], sorted(_holders(baskets, needed).items()), needed)
-        return _shard_counts(baskets, found)
+        while some := list(islice(found, ITEMSETS_PER_BATCH)):
+            yield from _shard_counts(baskets, some).to_batches()
 
     counts = sharded.baskets.groupBy("segment", "shard").applyInArrow(mine, SHARD_COUNTS_SCHEMA)
     return _add_up(counts, sharded)
@@ -119,6 +123,8 @@ def _holders(baskets: pa.Table, needed: int) -> dict[str, int]:
 
 def _grow(prefix: list[str], extensions: list[tuple[str, int]], needed: int) -> Iterator[tuple[list[str], int]]:
     """Depth first, every frequent itemset that starts with ``prefix``."""
+    if extensions and len(prefix) == MAX_ITEMSET_SIZE:
+        raise ValueError(TOO_LARGE)
     for position, (item, holding) in enumerate(extensions):
         items = [*prefix, item]
         yield items, holding.bit_count()

@@ -6,17 +6,13 @@ from pairwell.operators.baskets import gather_baskets
 from pairwell.sources.store import Table, TableStore
 
 BASKET_KEY = ("country", "invoice")
+BASKET_FACTS = "n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 QUANTITIES = Table(
     "quantities",
-    "country string, invoice string, stock_code string, quantity decimal(38, 0), "
-    "n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz",
+    f"country string, invoice string, stock_code string, quantity decimal(38, 0), {BASKET_FACTS}",
     keys=(*BASKET_KEY, "stock_code"),
 )
-BASKETS = Table(
-    "baskets",
-    "country string, invoice string, items array<string>, n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz",
-    keys=BASKET_KEY,
-)
+BASKETS = Table("baskets", f"country string, invoice string, items array<string>, {BASKET_FACTS}", keys=BASKET_KEY)
 
 
 def upsert_baskets(store: TableStore, quantities: DataFrame) -> DataFrame:

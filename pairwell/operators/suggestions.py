@@ -20,8 +20,8 @@ def best_rules(rules: DataFrame, metrics: Sequence[str], count: int) -> DataFram
     Each rule suggests the smallest code of its consequent, so a code may come up at several ranks.
     """
     scores = [
-        F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("metric_value"), metric_score(metric).alias("score"))
-        for metric in metrics
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("metric_value"), metric_score(name).alias("score"))
+        for name in metrics
     ]
     matches = rules.select(*SIDES, F.inline(F.array(*scores))).withColumn("stock_code", F.explode("antecedent"))
     return top_k(matches, ["metric", "stock_code"], best_first(F.col("score")), count).select(
@@ -64,8 +64,8 @@ def suggest_for_carts(rules: DataFrame, cart_lines: DataFrame, fallback_country:
     A cart meets a rule only through the rule's first product, so each match is tested once.
     """
     offers = Lookup.of(
-        rules.select(F.col("country").alias("rule_country"), "antecedent", "lift", F.explode("consequent").alias("code"))
-        .groupBy("rule_country", "antecedent", F.col("code").alias("recommended_code"))
+        rules.withColumn("recommended_code", F.explode("consequent"))
+        .groupBy(F.col("country").alias("rule_country"), "antecedent", "recommended_code")
         .agg(F.max("lift").alias("lift"))
         .withColumn("stock_code", F.array_min("antecedent"))
     )

@@ -7,7 +7,7 @@ from pairwell.operators.evaluation import coverage
 from pairwell.operators.hybrid import hybrid_lists, unseen_hybrid_lists
 from pairwell.operators.neighbors import target_ids
 from pairwell.operators.popularity import MIN_COUNT
-from pairwell.operators.rating_matrix import RatingHistory, film_matrix
+from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.upserts import newest_films
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.ingest import load_movie_files, load_rating_files
@@ -50,12 +50,17 @@ def film_recommender_job(
 
     history = RatingHistory.of(catalogue, ratings.unionByName(delivered.select(ratings.columns)), min_count)
     write_title_matrix(history.totals, history.films, output)
-    write_table(film_matrix(history.totals, history.films), output, "film_matrix")
+    write_table(history.by_film(), output, "film_matrix")
     return write_table(hybrid_lists(history, asking), output, "recommendations")
 
 
 def recommend_hybrid(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    count: int = LIST_LENGTH,
 ) -> DataFrame:
     """Give each target ``count`` user-based and ``count`` item-based films. Writes ``recommendations``."""
     lists = hybrid_lists(read_history(spark, data_dir, min_count), read_targets(spark, data_dir), count=count)

@@ -79,12 +79,18 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Mine one country's association rules with all metrics. Writes ``baskets``, ``itemsets`` and ``rules``."""
-    rules = write_country_rules(read_clean_lines(spark, data_dir), output_folder(spark, output_dir), country, min_support)
+    clean = read_clean_lines(spark, data_dir)
+    rules = write_country_rules(clean, output_folder(spark, output_dir), country, min_support)
     return with_text_sides(rules).drop("n_baskets")
 
 
 def rank_confident_rules(
-    spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY, metric: str = "confidence", threshold: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = DEFAULT_COUNTRY,
+    metric: str = "confidence",
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Keep the rules whose ``metric`` reaches ``threshold`` and rank them by it."""
     rules = association_rules(country_itemsets(read_clean_lines(spark, data_dir), country))

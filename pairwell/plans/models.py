@@ -105,14 +105,16 @@ def learned_hybrid_ranking(
     labelled = materialize(with_labels(hybrid_candidates(past, studied), hidden))
 
     asking = targets.select(F.col("user_id").alias("target_id"))
-    ranker = fit_ranker(join_lookup(labelled, asking, "target_id", "left_anti"))
+    training, test = (join_lookup(labelled, asking, "target_id", how) for how in ("left_anti", "left_semi"))
+    ranker = fit_ranker(training)
     if ranker is not None:
         with new_version(spark, output, "model") as folder:
             ranker.save(folder)
-    write_table(ranking_report(join_lookup(labelled, asking, "target_id", "left_semi"), ranker, count), output, "report")
+    write_table(ranking_report(test, ranker, count), output, "report")
 
     ranked = with_titles(rank_candidates(hybrid_candidates(history, targets), ranker, count), history.films)
-    return write_table(ranked.select("target_id", "rank", "item_id", "title", "source", "score"), output, "ranked_lists")
+    lists = ranked.select("target_id", "rank", "item_id", "title", "source", "score")
+    return write_table(lists, output, "ranked_lists")
 
 
 def _stored_star_cells(spark: SparkSession, data_dir: str) -> DataFrame:

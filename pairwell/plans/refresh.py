@@ -12,7 +12,7 @@ from pairwell.functions.itemsets import itemset_text
 from pairwell.operators.baskets import merge_quantities, net_quantities
 from pairwell.operators.cleaning import fit_line_fences, kept_lines
 from pairwell.operators.drift import as_periods, compare_itemsets
-from pairwell.operators.item_based import add_moments, film_moments, most_similar
+from pairwell.operators.film_similarity import add_moments, film_moments, most_similar
 from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.outliers import FENCE_SCHEMA, cap_outliers, fence_table, read_fences
@@ -20,6 +20,7 @@ from pairwell.operators.popularity import MIN_COUNT, judge_films
 from pairwell.operators.rating_matrix import add_up, film_matrix, rating_totals
 from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, QUANTITIES, upsert_baskets
 from pairwell.operators.upserts import RATING_KEY, catalogue_changes, current_ratings, newest_films, rating_changes
+from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import DEFAULT_COUNTRY, read_kept_lines
 from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_movie_files, parse_rating_files, rejected
 from pairwell.sources.deliveries import claim_new_files, read_deliveries
@@ -62,7 +63,7 @@ def upsert_catalog(
         store.commit()
     files = claim_new_files(store, read_deliveries(spark, data_dir, "movie_files", drop_folder))
     if files is not None:
-        records = _quarantine(store, parse_movie_files(files)).join(files.select("file_name", "received_at"), "file_name")
+        records = _quarantine(store, parse_movie_files(files)).join(files.drop("csv_text"), "file_name")
         rivals = store.read(CATALOGUE).join(records, "item_id", "left_semi")
         store.add(CATALOGUE, newest_films(records.unionByName(rivals)))
         store.commit()
@@ -147,7 +148,7 @@ def refresh_item_similarities(
         delivered = materialize(rating_totals(_quarantine(store, parse_rating_files(files))))
         films = judge_with(delivered)
         _publish_similarities(store, films, _merge_ratings(store, delivered, films))
-    return store.read(SIMILARITIES).toDF("item_id", "rank", "similar_item_id", "n_common", "correlation", "previous_rank")
+    return store.read(SIMILARITIES).withColumnsRenamed({"item_id": "similar_item_id", "seed_item_id": "item_id"})
 
 
 def _quarantine(store: TableStore, parsed: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def _merge_ratings(store: TableStore, delivered: DataFrame, films: Lookup) -> Da
 
 def _publish_similarities(store: TableStore, films: Lookup, moments: DataFrame) -> None:
     previous = store.read(SIMILARITIES).select("seed_item_id", "item_id", F.col("rank").alias("previous_rank"))
-    similar = most_similar(store.replace(FILM_MOMENTS, moments))
+    similar = most_similar(store.replace(FILM_MOMENTS, moments), LIST_LENGTH)
     store.replace(SIMILARITIES, similar.join(previous, ["seed_item_id", "item_id"], "left"))
     store.replace(VERDICTS, films.frame)
     store.commit()

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pairwell.operators import item_based
 from pairwell.operators.evaluation import exposure, hit_rates, latest_favourites
-from pairwell.operators.item_based import film_correlations, film_moments, item_based_lists, most_similar, seeds_of
+from pairwell.operators.film_similarity import film_correlations, film_moments, most_similar, sampled_film_moments
+from pairwell.operators.item_based import all_item_based_lists, item_based_lists
 from pairwell.operators.popularity import MIN_COUNT, with_titles
-from pairwell.operators.rating_matrix import RatingHistory, film_matrix
+from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import read_film_tables, read_history, read_targets
 from pairwell.sources.sinks import write_table
@@ -23,16 +24,21 @@ def latest_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_correlations(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Correlate every two films of the matrix over the users who rated both."""
     history = read_history(spark, data_dir, min_count)
-    correlations = film_correlations(film_moments(film_matrix(history.totals, history.films)))
+    correlations = film_correlations(film_moments(history.by_film()))
     return correlations.withColumnsRenamed({"a": "item_a", "b": "item_b"})
 
 
 def item_similarity_table(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    count: int = LIST_LENGTH,
 ) -> DataFrame:
     """Precompute the best correlated films of every film. Writes ``item_similarities``."""
     history = read_history(spark, data_dir, min_count)
-    similar = most_similar(film_moments(film_matrix(history.totals, history.films)), count)
+    similar = most_similar(film_moments(history.by_film()), count)
     table = with_titles(similar, history.films).select(
         F.col("seed_item_id").alias("item_id"),
         "rank",
@@ -48,33 +54,43 @@ def approx_similar_items(
     spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Find nearly the best correlated films of every film, estimating the costly pairs of widely rated films."""
-    similar = most_similar(item_based.sampled_film_moments(read_history(spark, data_dir, min_count)), count)
+    similar = most_similar(sampled_film_moments(read_history(spark, data_dir, min_count).by_film()), count)
     listed = similar.select("seed_item_id", "rank", "item_id", "correlation")
     return listed.toDF("item_id", "rank", "similar_item_id", "correlation_estimate")
 
 
 def recommend_item_based(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    count: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend to each target the films that correlate best with their seed. Writes ``item_based_lists``."""
     history = read_history(spark, data_dir, min_count)
-    lists = item_based_lists(history, seeds_of(history.ratings, read_targets(spark, data_dir)), count)
+    lists = item_based_lists(history, read_targets(spark, data_dir), count)
     return write_table(lists, output_folder(spark, output_dir), "item_based_lists")
 
 
 def recommend_item_based_all_users(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    count: int = LIST_LENGTH,
 ) -> DataFrame:
     """Give every user with a seed an item-based list. Writes ``all_item_based_lists``."""
     history = read_history(spark, data_dir, min_count)
-    lists = item_based_lists(history, seeds_of(history.ratings), count).withColumnRenamed("target_id", "user_id")
+    lists = all_item_based_lists(history, count).withColumnRenamed("target_id", "user_id")
     return write_table(lists, output_folder(spark, output_dir), "all_item_based_lists")
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Measure how all users' item-based lists spread over the catalogue, and how often they repeat a seen film."""
     history = read_history(spark, data_dir, min_count)
-    return exposure(history, item_based_lists(history, seeds_of(history.ratings)))
+    return exposure(history, all_item_based_lists(history))
 
 
 def item_based_holdout_hit_rate(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
@@ -82,4 +98,4 @@ def item_based_holdout_hit_rate(spark: SparkSession, data_dir: str, *, min_count
     movies, ratings = read_film_tables(spark, data_dir)
     hidden = materialize(latest_favourites(ratings))
     history = RatingHistory.of(movies, ratings, min_count, hidden)
-    return hit_rates(hidden, item_based_lists(history, seeds_of(history.ratings)))
+    return hit_rates(hidden, all_item_based_lists(history))

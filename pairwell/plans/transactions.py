@@ -57,7 +57,8 @@ def cap_continuous_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     if not fences:
         return items.withColumns(dict.fromkeys(["capped_price", "low_fence", "high_fence"], F.lit(None).cast("double")))
     fence = fences["capped_price"]
-    return outliers.cap_outliers(items, fences).withColumns({"low_fence": F.lit(fence.low), "high_fence": F.lit(fence.high)})
+    limits = {"low_fence": F.lit(fence.low), "high_fence": F.lit(fence.high)}
+    return outliers.cap_outliers(items, fences).withColumns(limits)
 
 
 def product_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.missing import or_empty
 from pairwell.functions.times import week_start
-from pairwell.operators.item_based import film_moments, latest_top_rated, most_similar
+from pairwell.operators.film_similarity import film_moments, most_similar
+from pairwell.operators.item_based import latest_top_rated
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import MIN_COUNT, title_counts
 from pairwell.operators.ranking import in_rank_order, top_k
-from pairwell.operators.rating_matrix import TALLIES, add_up, film_matrix, mean_rating, rating_tallies
+from pairwell.operators.rating_matrix import TALLIES, add_up, mean_rating, rating_tallies
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import read_history
 from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_rating_files, rejected
@@ -35,7 +36,7 @@ WAITING_CELLS = Table("waiting_cells", CELL_SCHEMA, keys=("user_id", "title"))
 FILM_COUNTS = Table("film_counts", "item_id bigint, n_rows bigint, n_ratings bigint", keys=("item_id",))
 TITLE_COUNTS = Table("title_counts", "title string, n_films bigint, title_rows bigint, is_rare boolean")
 
-SIMILARITIES = Table("item_similarities", "seed_item_id bigint, rank bigint, item_id bigint, n_common bigint, correlation double")
+SIMILARITIES = Table("item_similarities", "seed_item_id bigint, rank bigint, item_id bigint, correlation double")
 SEED_LISTS = Table(
     "seed_lists",
     "user_id bigint, seed_item_id bigint, seed_rated_at timestamp_ntz, recommended_ids array<bigint>",
@@ -95,15 +96,17 @@ def stream_seed_recommendations(
     fitted = TableStore(spark, f"{output}/fitted")
     if fitted.is_new:
         history = read_history(spark, data_dir, min_count)
-        fitted.replace(SIMILARITIES, most_similar(film_moments(film_matrix(history.totals, history.films))))
+        fitted.replace(SIMILARITIES, most_similar(film_moments(history.by_film()), LIST_LENGTH))
         fitted.commit()
     lists = Lookup.of(fitted.read(SIMILARITIES).groupBy("seed_item_id").agg(in_rank_order("item_id").alias("ids")))
 
     def apply(store: TableStore, seeds: DataFrame) -> None:
         named = seeds.withColumnsRenamed({"item_id": "seed_item_id", "rated_at": "seed_rated_at"})
-        store.add(SEED_LISTS, join_lookup(named, lists, "seed_item_id", "left").withColumn("recommended_ids", or_empty("ids")))
+        listed = join_lookup(named, lists, "seed_item_id", "left")
+        store.add(SEED_LISTS, listed.withColumn("recommended_ids", or_empty("ids")))
 
-    maintain_tables(latest_top_rated(stream_table(spark, data_dir, "ratings")), output, apply, interval).awaitTermination()
+    ratings = stream_table(spark, data_dir, "ratings")
+    maintain_tables(latest_top_rated(ratings), output, apply, interval).awaitTermination()
     return TableStore(spark, output).read(SEED_LISTS)
 
 

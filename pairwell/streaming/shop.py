@@ -29,13 +29,16 @@ from pairwell.workspace import literal_table, output_folder
 RULES = Table(
     "rules", "antecedent array<string>, consequent array<string>, " + ", ".join(f"{name} double" for name in METRICS)
 )
-SUGGESTIONS = Table("suggestions", "stock_code string, recommended_code string, recommended_description string, lift double")
+SUGGESTIONS = Table(
+    "suggestions", "stock_code string, recommended_code string, recommended_description string, lift double"
+)
 
 BASKET_COUNT = Table("basket_count", "n_baskets bigint")
 PRODUCT_COUNTS = Table("product_counts", "stock_code string, n_holding bigint")
 PAIR_COUNTS = Table("pair_counts", "a string, b string, freq bigint")
 PAIR_RULES = Table(
-    "pair_rules", "antecedent string, consequent string, n_together bigint, support double, confidence double, lift double"
+    "pair_rules",
+    "antecedent string, consequent string, n_together bigint, support double, confidence double, lift double",
 )
 
 
@@ -120,7 +123,8 @@ def stream_pair_rules(
 
 def _running_quantities(lines: DataFrame) -> DataFrame:
     """Quantities are uncapped here, so they are summed as decimals that cannot overflow."""
-    return net_quantities(kept_lines(lines).withColumn("quantity", F.col("quantity").cast("decimal(19, 0)")), BASKET_KEY)
+    kept = kept_lines(lines).withColumn("quantity", F.col("quantity").cast("decimal(19, 0)"))
+    return net_quantities(kept, BASKET_KEY)
 
 
 def _update_pair_rules(store: TableStore, added: BasketCounts, removed: BasketCounts, min_support: float) -> None:
@@ -133,6 +137,7 @@ def _update_pair_rules(store: TableStore, added: BasketCounts, removed: BasketCo
     n_baskets = (counted.n_baskets if counted else 0) + added.baskets.count() - removed.baskets.count()
     store.replace(BASKET_COUNT, literal_table(store.spark, [(n_baskets,)], BASKET_COUNT.schema))
     products = Lookup.of(adjust(PRODUCT_COUNTS, added.products(), removed.products()))
-    pairs = adjust(PAIR_COUNTS, added.pairs(), removed.pairs()).where(F.col("freq") >= min_count(n_baskets, min_support))
-    rules = with_pair_metrics(both_directions(pairs, "antecedent", "consequent"), products, n_baskets)
+    pairs = adjust(PAIR_COUNTS, added.pairs(), removed.pairs())
+    frequent = pairs.where(F.col("freq") >= min_count(n_baskets, min_support))
+    rules = with_pair_metrics(both_directions(frequent, "antecedent", "consequent"), products, n_baskets)
     store.replace(PAIR_RULES, rules.withColumnRenamed("freq", "n_together"))

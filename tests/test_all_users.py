@@ -9,10 +9,10 @@ import pytest
 
 from pairwell.operators import neighbor_search
 from pairwell.operators.bulk_lists import lists_for_all_users
-from pairwell.operators.item_based import film_correlations, film_moments, sampled_film_moments
+from pairwell.operators.film_similarity import film_correlations, film_moments, sampled_film_moments
 from pairwell.operators.neighbor_search import find_neighbors
 from pairwell.operators.panel import PanelSize
-from pairwell.operators.rating_matrix import RatingHistory, film_matrix
+from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.plans.similarity import approx_similar_items
 from pairwell.plans.similarity_sql import ITEM_SIMILARITY_TABLE
 from tests.brute_force import mean_cells, true_neighbors
@@ -105,8 +105,8 @@ def crowd_history(spark, frame, films):
 
 def test_only_pairs_of_widely_rated_films_are_estimated(spark, frame):
     history = crowd_history(spark, frame, "if(id < 40, array(0L, 1L, 2L, 3L), array(0L, 1L, 2L))")
-    exact = rows(film_correlations(film_moments(film_matrix(history.totals, history.films))))
-    estimated = rows(film_correlations(sampled_film_moments(history, one_in=4, min_raters=500)))
+    exact = rows(film_correlations(film_moments(history.by_film())))
+    estimated = rows(film_correlations(sampled_film_moments(history.by_film(), one_in=4, min_raters=500)))
     for (a, b, n_common, value), estimate in zip(exact, estimated, strict=True):
         sampled = (a, b, pytest.approx(1500, rel=0.1), pytest.approx(value, abs=0.05))
         assert estimate == ((a, b, n_common, value) if b == 3 else sampled)
@@ -114,8 +114,8 @@ def test_only_pairs_of_widely_rated_films_are_estimated(spark, frame):
 
 def test_a_sample_that_is_too_thin_for_a_pair_is_completed(spark, frame):
     history = crowd_history(spark, frame, "if(id < 40, array(0L, 1L, 2L), array(id % 2, 2L))")
-    exact = film_moments(film_matrix(history.totals, history.films))
-    assert_same_rows(sampled_film_moments(history, one_in=4, min_raters=100), exact)
+    exact = film_moments(history.by_film())
+    assert_same_rows(sampled_film_moments(history.by_film(), one_in=4, min_raters=100), exact)
 
 
 def test_estimated_lists_are_as_long_and_nearly_as_good_as_the_exact_ones(spark, data_dir):

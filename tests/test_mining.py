@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets, min_count
 from pairwell.operators.rules import SIDES, association_rules, filter_rules, rank_rules, with_text_sides
@@ -103,6 +103,12 @@ def test_an_itemset_with_too_many_splits_is_refused(frame):
         association_rules(frame([([str(n) for n in range(70)], 1, 1)], ITEMSET_SCHEMA)).collect()
 
 
+def test_a_support_at_which_every_subset_of_a_long_basket_is_frequent_fails_at_once(frame):
+    baskets = basket_frame(frame, shop=[[str(n) for n in range(70)]] * 2)
+    with pytest.raises(PythonException, match="raise the minimum support"):
+        segment_itemsets(shard_baskets(baskets))
+
+
 def test_a_product_gets_one_suggestion_per_matching_rule(rules):
     matches = with_text_sides(best_rules(rules, ["lift"], 10)).where("stock_code = 'c'")
     assert rows(matches.select("rank", *SIDES, "recommended_code")) == [

@@ -2,8 +2,10 @@
 
 import pytest
 
+from pairwell.operators.film_similarity import seed_correlations
 from pairwell.operators.hybrid import hybrid_lists, unseen_hybrid_lists
-from pairwell.operators.item_based import latest_top_rated, seed_correlations, seeds_of
+from pairwell.operators.item_based import latest_top_rated, seeds_of
+from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import group_correlations, similar_users, target_ids, watched_titles
 from pairwell.operators.popularity import count_by_film, judge_films, title_audience
 from pairwell.operators.rating_matrix import RatingHistory
@@ -61,8 +63,8 @@ def test_unseen_lists_offer_no_film_twice(history, first_user):
 
 
 def test_few_and_many_seeds_give_the_same_correlations(history):
-    seeds = seeds_of(history.ratings)
-    assert_same_rows(seed_correlations(history, seeds, few_seeds=0), seed_correlations(history, seeds, few_seeds=99))
+    matrix, seeds = history.by_film(), Lookup.of(seeds_of(history.ratings))
+    assert_same_rows(seed_correlations(matrix, seeds, few_seeds=0), seed_correlations(matrix, seeds, few_seeds=99))
 
 
 def test_the_seed_is_the_latest_five_with_ties_to_the_smallest_id(frame):
