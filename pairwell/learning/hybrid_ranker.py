@@ -1,13 +1,12 @@
 """Learning how to merge the two recommenders' candidates into one list.
 
-Some users' latest films are hidden, and both recommenders offer candidates from what remains. A logistic
+The targets' latest films are hidden, and both recommenders offer candidates from what remains. A logistic
 regression then learns which signals mark a film that the user really went on to like.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from pairwell.operators.neighbors import similar_users
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import good_scores, neighbor_scores
+from pairwell.tasks import shard_of
 
 LIKED_RATING = 4.0
 SIGNALS = ["from_users", "user_score", "user_evidence", "from_items", "correlation", "item_evidence"]
@@ -51,8 +51,9 @@ def fit_ranker(labelled: DataFrame) -> PipelineModel | None:
     """Fit on stored, labelled candidates; None unless they hold both labels."""
     if labelled.select("label").distinct().count() < 2:
         return None
-    stages = [VectorAssembler(inputCols=SIGNALS, outputCol="features"), LogisticRegression(regParam=1e-4, maxIter=25)]
-    return Pipeline(stages=stages).fit(labelled)
+    # With so few signals, reweighted least squares needs far fewer passes than gradient descent.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=10, tol=1e-3)
+    return Pipeline(stages=[VectorAssembler(inputCols=SIGNALS, outputCol="features"), logistic]).fit(labelled)
 
 
 def rank_candidates(candidates: DataFrame, ranker: PipelineModel | None, count: int) -> DataFrame:
@@ -63,20 +64,20 @@ def rank_candidates(candidates: DataFrame, ranker: PipelineModel | None, count:
     if ranker is None:
         scored = candidates.withColumn("score", (F.col("user_score") / 5 + F.col("correlation")) / 2)
     else:
-        chance = vector_to_array("probability")[1]
-        scored = ranker.transform(candidates).select(*candidates.columns, chance.alias("score"))
+        scored = ranker.transform(candidates).select(*candidates.columns, F.col("prediction").alias("score"))
     return top_k(scored, ["target_id"], [F.desc("score"), "item_id"], count).withColumn("source", _source())
 
 
-def ranking_report(labelled: DataFrame, ranker: PipelineModel | None, count: int) -> DataFrame:
-    """How many liked films the learned and the unlearned order put on the lists."""
-    learned, unlearned = (
-        rank_candidates(labelled, model, count).agg(
-            F.lit(order).alias("order"), F.count("*").alias("n_listed"), F.count_if(F.col("label") == 1).alias("n_hits")
-        )
-        for order, model in (("learned", ranker), ("unlearned", None))
-    )
-    return learned.union(unlearned)
+def ranking_report(labelled: DataFrame, count: int) -> DataFrame:
+    """How many liked films the learned and the unlearned order list. Each half of the targets tests the other's fit."""
+    first, second = (labelled.where(shard_of("target_id", 2) == half) for half in (0, 1))
+    learned = rank_candidates(first, fit_ranker(second), count).union(rank_candidates(second, fit_ranker(first), count))
+
+    def hits(order: str, lists: DataFrame) -> DataFrame:
+        n_hits = F.count_if(F.col("label") == 1)
+        return lists.agg(F.lit(order).alias("order"), F.count("*").alias("n_listed"), n_hits.alias("n_hits"))
+
+    return hits("learned", learned).union(hits("unlearned", rank_candidates(labelled, None, count)))
 
 
 def _source() -> Column:

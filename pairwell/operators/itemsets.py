@@ -38,6 +38,11 @@ def is_frequent(min_support: float) -> Column:
     )
 
 
+def of_workable_size(items: str) -> Column:
+    """The itemset, or an error if it is larger than ``MAX_ITEMSET_SIZE``."""
+    return F.when(F.size(items) <= MAX_ITEMSET_SIZE, F.col(items)).otherwise(F.raise_error(TOO_LARGE))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """All frequent itemsets of any size, by parallel FP-growth. Pass stored baskets: they are read several times."""
     spark = baskets.sparkSession
@@ -48,7 +53,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> D
     # FP-growth multiplies in floating point and takes the ceiling; half a basket less makes that exact.
     miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
     return miner.fit(baskets.select("items")).freqItemsets.select(
-        F.sort_array("items").alias("items"), "freq", F.lit(n_baskets).cast("long").alias("n_baskets")
+        F.sort_array(of_workable_size("items")).alias("items"), "freq", F.lit(n_baskets).cast("long").alias("n_baskets")
     )
 
 

@@ -49,7 +49,9 @@ def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str
     keys = [on] if isinstance(on, str) else on
     if lookup.n_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup.frame), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(N_SALTS)))
+    # A task that is run again must give a row the same salt, which computed floats and lists do not ensure.
+    stable = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint", "string", "timestamp_ntz")]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*keys, *stable), F.lit(N_SALTS)))
     copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -4,7 +4,7 @@ They are built from tallies, ``(user_id, item_id, n_rows, n_ratings, rating_sum)
 up in any grouping. Tallies with one row per user and film are called totals.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pairwell.operators.profiling import aggregate_rows
 from pairwell.tasks import task_count
 from pairwell.workspace import materialize
 
+CELL_KEY = ["user_id", "item_id"]
 TALLIES = ("n_rows", "n_ratings", "rating_sum")
 CELLS_PER_USER_TASK = 250_000
 
@@ -39,7 +40,7 @@ def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
     """One tally per user and film. However much a user rates, they now have at most one row per film."""
-    return add_up(rating_tallies(ratings), "user_id", "item_id")
+    return add_up(rating_tallies(ratings), *CELL_KEY)
 
 
 def mean_rating() -> Column:
@@ -100,22 +101,27 @@ def matrix_sizes(tallies: DataFrame, films: Lookup, min_counts: tuple[int, ...])
 
 @dataclass(frozen=True)
 class RatingHistory:
-    """What every film recommender starts from: the ratings, their stored totals and the judged catalogue."""
+    """What every film recommender starts from: the catalogue, the ratings and their stored totals."""
 
+    movies: DataFrame
     ratings: DataFrame
     totals: DataFrame
-    films: Lookup
+    min_count: int
 
     @classmethod
-    def of(
-        cls, movies: DataFrame, ratings: DataFrame, min_count: int = MIN_COUNT, hidden: DataFrame | None = None
-    ) -> "RatingHistory":
-        """Add up the ratings once. The ``(user_id, item_id)`` rows of ``hidden`` count as never rated."""
-        totals = rating_totals(ratings)
-        if hidden is not None:
-            ratings, totals = (rows.join(hidden, ["user_id", "item_id"], "left_anti") for rows in (ratings, totals))
-        totals = materialize(totals)
-        return cls(ratings, totals, judge_films(movies, add_up(totals, "item_id"), min_count))
+    def of(cls, movies: DataFrame, ratings: DataFrame, min_count: int = MIN_COUNT) -> "RatingHistory":
+        """Add up the ratings once."""
+        return cls(movies, ratings, materialize(rating_totals(ratings)), min_count)
+
+    def without(self, hidden: DataFrame) -> "RatingHistory":
+        """The history as if the stored ``(user_id, item_id)`` pairs of ``hidden`` had never been rated."""
+        ratings, totals = (rows.join(hidden, CELL_KEY, "left_anti") for rows in (self.ratings, self.totals))
+        return replace(self, ratings=ratings, totals=materialize(totals))
+
+    @cached_property
+    def films(self) -> Lookup:
+        """The catalogue, with popularity judged on these ratings."""
+        return judge_films(self.movies, add_up(self.totals, "item_id"), self.min_count)
 
     @cached_property
     def n_user_tasks(self) -> int:

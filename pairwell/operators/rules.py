@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import itemset_text, n_splits, picked_by
 from pairwell.functions.scores import rounded
-from pairwell.operators.itemsets import MAX_ITEMSET_SIZE, TOO_LARGE
+from pairwell.operators.itemsets import of_workable_size
 from pairwell.operators.ranking import with_global_rank
 
 SIDES = ("antecedent", "consequent")
@@ -76,7 +76,7 @@ def with_text_sides(rules: DataFrame) -> DataFrame:
 
 def _splits(itemsets: DataFrame) -> DataFrame:
     """One row per bit mask that picks an antecedent. A large itemset's masks are spread over tasks in chunks."""
-    last_mask = F.when(F.size("items") <= MAX_ITEMSET_SIZE, n_splits("items")).otherwise(F.raise_error(TOO_LARGE))
+    last_mask = n_splits(of_workable_size("items"))
     first = F.col("first_mask")
     return (
         itemsets.where(F.size("items") > 1)

@@ -29,6 +29,17 @@ def best_rules(rules: DataFrame, metrics: Sequence[str], count: int) -> DataFram
     )
 
 
+def distinct_suggestions(rules: DataFrame, metric: str, count: int) -> DataFrame:
+    """Like ``best_rules``, but each code is suggested once, with the best value of any rule that offers it."""
+    offers = (
+        rules.withColumn("stock_code", F.explode("antecedent"))
+        .groupBy("stock_code", F.array_min("consequent").alias("recommended_code"))
+        .agg(F.max(metric_score(metric)).alias(metric), F.count("*").alias("n_rules"))
+    )
+    best = top_k(offers, ["stock_code"], [F.desc(metric), "recommended_code"], count)
+    return best.select("stock_code", "rank", "recommended_code", metric, "n_rules")
+
+
 def named_suggestions(rules: DataFrame, lines: DataFrame, metric: str = "lift", count: int = 1) -> DataFrame:
     """Every matched product's suggestions, both named from ``lines``. With ``count`` above 1 they have a ``rank``."""
     codes = rules.select(F.explode("antecedent").alias("stock_code")).union(rules.select(F.explode("consequent")))

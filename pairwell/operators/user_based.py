@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import reaches, rounded
+from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import with_titles
 from pairwell.operators.ranking import top_k
-from pairwell.operators.rating_matrix import RatingHistory
+from pairwell.operators.rating_matrix import RatingHistory, mean_rating
 
 MIN_SCORE = 3.5
 LIST_LENGTH = 5
@@ -43,3 +44,22 @@ def user_based_lists(
         scores = scores.join(exclude, ["target_id", "item_id"], "left_anti")
     best = top_k(with_titles(scores, history.films), ["target_id"], [F.desc("score"), "item_id"], count)
     return best.select("target_id", "rank", "item_id", "title", "score", "n_ratings")
+
+
+def strongest_backers(history: RatingHistory, neighbors: DataFrame, lists: Lookup, count: int) -> DataFrame:
+    """For each listed film, the ``count`` neighbours with the highest correlation times mean rating of it."""
+    rated = join_lookup(history.totals.where(F.col("n_ratings") > 0), lists.select("item_id"), "item_id", "left_semi")
+    opinions = neighbors.join(rated.select("user_id", "item_id", mean_rating().alias("rating")), "user_id")
+    backing = join_lookup(opinions, lists.select("target_id", "item_id", "title", "score"), ["target_id", "item_id"])
+    weighted = rounded(F.col("correlation") * F.col("rating"))
+    return top_k(backing, ["target_id", "item_id"], [weighted.desc(), "user_id"], count).select(
+        "target_id",
+        "item_id",
+        "title",
+        "score",
+        "rank",
+        F.col("user_id").alias("neighbor_id"),
+        rounded("correlation").alias("correlation"),
+        "rating",
+        weighted.alias("weighted_rating"),
+    )

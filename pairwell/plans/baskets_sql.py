@@ -29,6 +29,10 @@ pair_rules AS (
 
 WITH_BASKETS = f"{WITH_CLEAN}, {BASKETS}"
 
+BASKET_QUANTITIES = f"""{WITH_BASKETS}
+SELECT country, invoice, stock_code, quantity::BIGINT AS quantity, n_lines, quantity > 0 AS in_basket FROM net
+"""
+
 BASKETS_BY_CODE = f"{WITH_BASKETS} SELECT country, invoice, codes, len(codes) AS n_codes, n_lines FROM baskets"
 
 BASKETS_BY_DESCRIPTION = f"""{WITH_CLEAN}

@@ -7,7 +7,8 @@ from pairwell.operators.evaluation import coverage
 from pairwell.operators.hybrid import hybrid_lists, unseen_hybrid_lists
 from pairwell.operators.neighbors import target_ids
 from pairwell.operators.popularity import MIN_COUNT
-from pairwell.operators.rating_matrix import RatingHistory
+from pairwell.operators.ranking import sample_keys
+from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies
 from pairwell.operators.upserts import newest_films
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.ingest import load_movie_files, load_rating_files
@@ -15,7 +16,7 @@ from pairwell.plans.inputs import read_film_tables, read_history, read_targets
 from pairwell.plans.ratings import write_title_matrix
 from pairwell.sources.deliveries import read_deliveries
 from pairwell.sources.sinks import write_csv, write_table
-from pairwell.workspace import literal_table, output_folder
+from pairwell.workspace import output_folder
 
 
 def film_recommender_job(
@@ -37,10 +38,7 @@ def film_recommender_job(
     """
     output = output_folder(spark, output_dir)
     movies, ratings = read_film_tables(spark, data_dir)
-    if targets:
-        asking = target_ids(literal_table(spark, [(target,) for target in targets], "user_id bigint"))
-    else:
-        asking = read_targets(spark, data_dir)
+    asking = read_targets(spark, data_dir, targets)
 
     records = load_movie_files(spark, data_dir, output_dir=output, drop_folder=movie_folder)
     arrivals = read_deliveries(spark, data_dir, "movie_files", movie_folder).select("file_name", "received_at")
@@ -61,12 +59,22 @@ def recommend_hybrid(
     output_dir: str | None = None,
     min_count: int = MIN_COUNT,
     count: int = LIST_LENGTH,
+    targets: tuple[int, ...] = (),
 ) -> DataFrame:
     """Give each target ``count`` user-based and ``count`` item-based films. Writes ``recommendations``."""
-    lists = hybrid_lists(read_history(spark, data_dir, min_count), read_targets(spark, data_dir), count=count)
+    lists = hybrid_lists(read_history(spark, data_dir, min_count), read_targets(spark, data_dir, targets), count=count)
     return write_table(lists, output_folder(spark, output_dir), "recommendations")
 
 
+def recommend_for_sampled_users(
+    spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, n_users: int = 20, seed: int = 42
+) -> DataFrame:
+    """Give hybrid lists to users drawn at random from the matrix, as a spot check that no request has biased."""
+    history = read_history(spark, data_dir, min_count)
+    drawn = sample_keys(common_title_tallies(history.totals, history.films), "user_id", n_users, seed)
+    return hybrid_lists(history, target_ids(drawn))
+
+
 def recommend_hybrid_unseen(
     spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import target_ids
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.sources.tables import read_table
+from pairwell.workspace import literal_table
 
 # The shop's main market, and the first day of its second trading year.
 DEFAULT_COUNTRY = "Germany"
@@ -39,6 +40,15 @@ def read_history(spark: SparkSession, data_dir: str, min_count: int) -> RatingHi
     return RatingHistory.of(*read_film_tables(spark, data_dir), min_count)
 
 
-def read_targets(spark: SparkSession, data_dir: str) -> Lookup:
-    """The users who asked for suggestions."""
+def read_targets(spark: SparkSession, data_dir: str, targets: tuple[int, ...] = ()) -> Lookup:
+    """The users to recommend to: ``targets`` or, without any, all who asked for suggestions."""
+    if targets:
+        return target_ids(literal_table(spark, [(target,) for target in targets], "user_id bigint"))
     return target_ids(read_table(spark, data_dir, "target_users"))
+
+
+def read_products(spark: SparkSession, data_dir: str, products: tuple[str, ...] = ()) -> DataFrame:
+    """The stock codes to suggest for: ``products`` or, without any, all that lie in a cart."""
+    if products:
+        return literal_table(spark, [(code,) for code in products], "stock_code string")
+    return read_table(spark, data_dir, "cart_lines").select("stock_code")

@@ -11,20 +11,13 @@ from pairwell.learning.hybrid_ranker import fit_ranker, hybrid_candidates, rank_
 from pairwell.learning.rating_model import RatingModel, fit_rating_model, prediction_errors
 from pairwell.learning.segments import assign_segments, fit_segments
 from pairwell.operators.evaluation import latest_films
-from pairwell.operators.lookup import join_lookup
-from pairwell.operators.neighbors import target_ids
 from pairwell.operators.popularity import MIN_COUNT, with_titles
-from pairwell.operators.ranking import sample_keys
-from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.together import BasketCounts
-from pairwell.plans.inputs import read_all_baskets, read_clean_lines, read_film_tables, read_targets
+from pairwell.plans.inputs import read_all_baskets, read_clean_lines, read_history, read_targets
 from pairwell.sources.sinks import new_version, write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import materialize, output_folder
 
-# A user needs this many films to serve as an example for the ranker.
-MIN_EXAMPLE_FILMS = 10
-
 
 def rating_biases(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
     """Separate how generous each user is from how well liked each film is."""
@@ -79,38 +72,22 @@ def product_embeddings(
 
 
 def learned_hybrid_ranking(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    min_count: int = MIN_COUNT,
-    count: int = 10,
-    n_examples: int = 128,
-    seed: int = 42,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT, count: int = 10
 ) -> DataFrame:
     """Give each target one list of unseen films, merged from both recommenders in a learned order.
 
-    The order is learned from the hidden latest films of ``n_examples`` other users, and tested on the
-    targets' own. Writes ``model``, ``report`` and ``ranked_lists``.
+    The order is learned by hiding the targets' latest films. Writes ``model``, ``report`` and ``ranked_lists``.
     """
     output = output_folder(spark, output_dir)
-    movies, ratings = read_film_tables(spark, data_dir)
-    history, targets = RatingHistory.of(movies, ratings, min_count), read_targets(spark, data_dir)
-
-    active = history.totals.groupBy("user_id").count().where(F.col("count") >= MIN_EXAMPLE_FILMS)
-    examples = sample_keys(join_lookup(active, targets, "user_id", "left_anti"), "user_id", n_examples, seed)
-    studied = target_ids(targets.frame.union(examples.select("user_id")))
-    hidden = materialize(latest_films(ratings, studied))
-    past = RatingHistory.of(movies, ratings, min_count, hidden)
-    labelled = materialize(with_labels(hybrid_candidates(past, studied), hidden))
-
-    asking = targets.select(F.col("user_id").alias("target_id"))
-    training, test = (join_lookup(labelled, asking, "target_id", how) for how in ("left_anti", "left_semi"))
-    ranker = fit_ranker(training)
+    history, targets = read_history(spark, data_dir, min_count), read_targets(spark, data_dir)
+    hidden = materialize(latest_films(history.ratings, targets))
+    labelled = materialize(with_labels(hybrid_candidates(history.without(hidden), targets), hidden))
+
+    ranker = fit_ranker(labelled)
     if ranker is not None:
         with new_version(spark, output, "model") as folder:
             ranker.save(folder)
-    write_table(ranking_report(test, ranker, count), output, "report")
+    write_table(ranking_report(labelled, count), output, "report")
 
     ranked = with_titles(rank_candidates(hybrid_candidates(history, targets), ranker, count), history.films)
     lists = ranked.select("target_id", "rank", "item_id", "title", "source", "score")

@@ -7,16 +7,31 @@ from pairwell.functions.scores import rounded
 from pairwell.operators import neighbors
 from pairwell.operators.bulk_lists import lists_for_all_users
 from pairwell.operators.evaluation import latest_films, scores_against_actual
+from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbor_search import find_neighbors
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule
-from pairwell.operators.popularity import MIN_COUNT
-from pairwell.operators.rating_matrix import RatingHistory
-from pairwell.operators.user_based import LIST_LENGTH, MIN_SCORE, good_scores, neighbor_scores, user_based_lists
-from pairwell.plans.inputs import read_film_tables, read_history, read_targets
+from pairwell.operators.popularity import MIN_COUNT, with_titles
+from pairwell.operators.user_based import (
+    LIST_LENGTH,
+    MIN_SCORE,
+    good_scores,
+    neighbor_scores,
+    strongest_backers,
+    user_based_lists,
+)
+from pairwell.plans.inputs import read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.workspace import materialize, output_folder
 
 
+def target_profiles(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
+    """List the common titles that each target watched, on which their neighbours are judged."""
+    history = read_history(spark, data_dir, min_count)
+    watched = neighbors.watched_titles(history, read_targets(spark, data_dir)).frame
+    titled = with_titles(watched.withColumnRenamed("title_id", "item_id"), history.films)
+    return titled.select("target_id", "title", F.col("target_rating").alias("rating"), "n_watched")
+
+
 def overlap_candidates(
     spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, overlap_pct: int = DEFAULT_RULE.overlap_pct
 ) -> DataFrame:
@@ -84,21 +99,30 @@ def recommend_user_based(
     min_correlation: float = DEFAULT_RULE.min_correlation,
     min_score: float = MIN_SCORE,
     count: int = LIST_LENGTH,
+    targets: tuple[int, ...] = (),
 ) -> DataFrame:
     """Recommend to each target the films that their neighbours rated best. Writes ``user_based_lists``."""
-    history, targets = read_history(spark, data_dir, min_count), read_targets(spark, data_dir)
-    found = neighbors.similar_users(history, targets, NeighborRule(overlap_pct, min_correlation))
+    history, asking = read_history(spark, data_dir, min_count), read_targets(spark, data_dir, targets)
+    found = neighbors.similar_users(history, asking, NeighborRule(overlap_pct, min_correlation))
     lists = user_based_lists(history, found, count, min_score)
     return write_table(lists, output_folder(spark, output_dir), "user_based_lists")
 
 
+def explain_user_based(
+    spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, n_backers: int = 3
+) -> DataFrame:
+    """Name the neighbours whose weighted ratings speak most for each film of a user-based list."""
+    history, targets = read_history(spark, data_dir, min_count), read_targets(spark, data_dir)
+    found = materialize(neighbors.similar_users(history, targets))
+    return strongest_backers(history, found, Lookup.of(user_based_lists(history, found)), n_backers)
+
+
 def user_based_holdout_scores(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Hide each target's latest films, and compare their user-based scores with the ratings really given."""
-    movies, ratings = read_film_tables(spark, data_dir)
-    targets = read_targets(spark, data_dir)
-    hidden = materialize(latest_films(ratings, targets))
-    history = RatingHistory.of(movies, ratings, min_count, hidden)
-    return scores_against_actual(hidden, neighbor_scores(history, neighbors.similar_users(history, targets)))
+    history, targets = read_history(spark, data_dir, min_count), read_targets(spark, data_dir)
+    hidden = materialize(latest_films(history.ratings, targets))
+    past = history.without(hidden)
+    return scores_against_actual(hidden, neighbor_scores(past, neighbors.similar_users(past, targets)))
 
 
 def approx_similar_users(

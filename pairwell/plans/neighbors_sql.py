@@ -31,6 +31,8 @@ user_based AS (
 
 WITH_USER_BASED = f"{WITH_MATRICES}, {USER_BASED}"
 
+TARGET_PROFILES = f"{WITH_USER_BASED} FROM watched"
+
 OVERLAP_CANDIDATES = f"{WITH_USER_BASED} SELECT target_id, user_id, n_watched, n_common FROM candidates"
 
 SIMILAR_USERS = f"""{WITH_USER_BASED}
@@ -73,6 +75,19 @@ FROM scores WHERE score >= 3.5
 
 RECOMMEND_USER_BASED = f"{WITH_USER_BASED} FROM user_based WHERE rank <= 5"
 
+EXPLAIN_USER_BASED = f"""{WITH_USER_BASED},
+backing AS (
+    SELECT target_id, item_id, title, score, user_id, correlation, avg(rating) AS stars,
+           round(avg(correlation * rating), 6) AS weighted_rating
+    FROM user_based JOIN neighbors USING (target_id) JOIN rated USING (user_id, item_id)
+    WHERE rank <= 5 AND rating IS NOT NULL GROUP BY ALL
+)
+SELECT target_id, item_id, title, score,
+       row_number() OVER (PARTITION BY target_id, item_id ORDER BY weighted_rating DESC, user_id) AS rank,
+       user_id AS neighbor_id, round(correlation, 6) AS correlation, stars AS rating, weighted_rating
+FROM backing QUALIFY rank <= 3
+"""
+
 USER_BASED_HOLDOUT_SCORES = f"""{WITH_STORED},
 hidden AS (
     SELECT user_id, item_id, avg(rating) AS actual

@@ -17,9 +17,9 @@ from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.outliers import FENCE_SCHEMA, cap_outliers, fence_table, read_fences
 from pairwell.operators.popularity import MIN_COUNT, judge_films
-from pairwell.operators.rating_matrix import add_up, film_matrix, rating_totals
+from pairwell.operators.rating_matrix import CELL_KEY, add_up, film_matrix, rating_totals
 from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, QUANTITIES, upsert_baskets
-from pairwell.operators.upserts import RATING_KEY, catalogue_changes, current_ratings, newest_films, rating_changes
+from pairwell.operators.upserts import catalogue_changes, current_ratings, newest_films, rating_changes
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import DEFAULT_COUNTRY, read_kept_lines
 from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_movie_files, parse_rating_files, rejected
@@ -31,7 +31,7 @@ from pairwell.workspace import materialize, output_folder
 
 REJECTED = Table("rejected_records", REJECTED_SCHEMA)
 CATALOGUE = Table("catalogue", f"{SCHEMAS['movies']}, received_at timestamp_ntz, file_name string", keys=("item_id",))
-CURRENT_RATINGS = Table("current_ratings", f"{SCHEMAS['ratings']}, change_kind string", keys=tuple(RATING_KEY))
+CURRENT_RATINGS = Table("current_ratings", f"{SCHEMAS['ratings']}, change_kind string", keys=tuple(CELL_KEY))
 
 SKIPPED = Table("skipped_workbooks", "file_name string, reason string")
 FENCES = Table("fences", FENCE_SCHEMA)
@@ -39,7 +39,7 @@ ITEMSETS = Table("itemsets", ITEMSET_SCHEMA)
 ITEMSET_CHANGES = Table("itemset_changes", "items array<string>, freq_before bigint, freq_after bigint, status string")
 
 TALLY_SCHEMA = "n_rows bigint, n_ratings bigint, rating_sum double"
-TOTALS = Table("rating_totals", f"user_id bigint, item_id bigint, {TALLY_SCHEMA}", keys=tuple(RATING_KEY))
+TOTALS = Table("rating_totals", f"user_id bigint, item_id bigint, {TALLY_SCHEMA}", keys=tuple(CELL_KEY))
 FILM_COUNTS = Table("film_counts", f"item_id bigint, {TALLY_SCHEMA}")
 VERDICTS = Table("film_verdicts", "item_id bigint, is_rare boolean")
 FILM_MOMENTS = Table(
@@ -176,16 +176,16 @@ def _merge_ratings(store: TableStore, delivered: DataFrame, films: Lookup) -> Da
     involve such a cell are taken out of the stored moments and put in anew.
     """
     old_totals, old_films = store.read(TOTALS), Lookup.of(store.read(VERDICTS))
-    touched = old_totals.join(delivered, RATING_KEY, "left_semi")
-    merged = store.add(TOTALS, add_up(touched.unionByName(delivered), *RATING_KEY))
+    touched = old_totals.join(delivered, CELL_KEY, "left_semi")
+    merged = store.add(TOTALS, add_up(touched.unionByName(delivered), *CELL_KEY))
 
     was_kept, is_kept = (judged.frame.where(~F.col("is_rare")).select("item_id") for judged in (old_films, films))
     moved = Lookup.of(was_kept.union(is_kept).groupBy("item_id").count().where(F.col("count") == 1))
-    changed = join_lookup(old_totals, moved, "item_id", "left_semi").select(RATING_KEY).union(merged.select(RATING_KEY))
+    changed = join_lookup(old_totals, moved, "item_id", "left_semi").select(CELL_KEY).union(merged.select(CELL_KEY))
     changed = materialize(changed.distinct().withColumn("passive", F.lit(False)))
-    raters_totals = old_totals.join(changed, "user_id", "left_semi").join(changed, RATING_KEY, "left")
+    raters_totals = old_totals.join(changed, "user_id", "left_semi").join(changed, CELL_KEY, "left")
     before = materialize(raters_totals.fillna({"passive": True}))
-    after = before.join(merged, RATING_KEY, "left_anti").unionByName(merged.withColumn("passive", F.lit(False)))
+    after = before.join(merged, CELL_KEY, "left_anti").unionByName(merged.withColumn("passive", F.lit(False)))
     return add_moments(
         store.read(FILM_MOMENTS),
         film_moments(film_matrix(after, films)),

@@ -10,9 +10,15 @@ from pairwell.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from pairwell.operators.outliers import cap_outliers
 from pairwell.operators.profiling import null_counts
 from pairwell.operators.rules import RANKING_METRICS, association_rules, with_text_sides
-from pairwell.operators.suggestions import best_rules, suggest_for_carts, suggest_for_products, suggestion_hit_rates
+from pairwell.operators.suggestions import (
+    best_rules,
+    distinct_suggestions,
+    suggest_for_carts,
+    suggest_for_products,
+    suggestion_hit_rates,
+)
 from pairwell.plans.ingest import load_retail_workbooks
-from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines
+from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines, read_products
 from pairwell.plans.mining import country_itemsets, rules_per_country, write_country_rules
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
@@ -31,6 +37,7 @@ def basket_recommender_job(
     min_support: float = MIN_SUPPORT,
     metric: str = "lift",
     count: int = 1,
+    products: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run the whole shop recommender, from delivered workbooks and stored lines to named suggestions.
 
@@ -39,7 +46,7 @@ def basket_recommender_job(
     table and depends only on the inputs, so a stopped run is repaired by running the job again.
     """
     output = output_folder(spark, output_dir)
-    stored, carts = read_table(spark, data_dir, "retail_lines"), read_table(spark, data_dir, "cart_lines")
+    stored, asked = read_table(spark, data_dir, "retail_lines"), read_products(spark, data_dir, products)
     delivered = load_retail_workbooks(spark, data_dir, output_dir=output, drop_folder=drop_folder, sheet=sheet)
     lines = stored.unionByName(delivered.select(stored.columns))
 
@@ -50,7 +57,7 @@ def basket_recommender_job(
     clean = write_table(cap_outliers(kept, fences), output, "clean_lines")
 
     rules = write_country_rules(clean, output, country, min_support)
-    return write_table(suggest_for_products(rules, clean, carts, metric, count), output, "suggestions")
+    return write_table(suggest_for_products(rules, clean, asked, metric, count), output, "suggestions")
 
 
 def recommend_for_products(
@@ -61,11 +68,12 @@ def recommend_for_products(
     country: str = DEFAULT_COUNTRY,
     metric: str = "lift",
     count: int = 1,
+    products: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Suggest ``count`` named products for each product found in a cart. Writes ``suggestions``."""
+    """Suggest ``count`` named products for each product in a cart, or for ``products``. Writes ``suggestions``."""
     clean = read_clean_lines(spark, data_dir)
     rules = materialize(association_rules(country_itemsets(clean, country)))
-    suggestions = suggest_for_products(rules, clean, read_table(spark, data_dir, "cart_lines"), metric, count)
+    suggestions = suggest_for_products(rules, clean, read_products(spark, data_dir, products), metric, count)
     return write_table(suggestions, output_folder(spark, output_dir), "suggestions")
 
 
@@ -78,6 +86,14 @@ def product_recommendation_table(
     return write_table(table, output_folder(spark, output_dir), "product_recommendations")
 
 
+def distinct_product_suggestions(
+    spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY, metric: str = "lift", count: int = 5
+) -> DataFrame:
+    """Suggest different products for each product's page; its best rules tend to repeat one suggestion."""
+    rules = association_rules(country_itemsets(read_clean_lines(spark, data_dir), country))
+    return distinct_suggestions(rules, metric, count)
+
+
 def recommend_for_carts(
     spark: SparkSession, data_dir: str, *, fallback_country: str = DEFAULT_COUNTRY, count: int = 5
 ) -> DataFrame:

@@ -26,6 +26,16 @@ PRODUCT_RECOMMENDATION_TABLE = f"""{WITH_RULES}, {MATCHES}
 SELECT metric, stock_code, rank, recommended_code, antecedent, consequent, metric_value FROM matches WHERE rank <= 5
 """
 
+DISTINCT_PRODUCT_SUGGESTIONS = f"""{WITH_RULES}, {MATCHES},
+offers AS (
+    SELECT stock_code, recommended_code, round(max(metric_value), 6) AS lift, count(*) AS n_rules
+    FROM matches WHERE metric = 'lift' GROUP BY ALL
+)
+SELECT stock_code, row_number() OVER (PARTITION BY stock_code ORDER BY lift DESC, recommended_code) AS rank,
+       recommended_code, lift, n_rules
+FROM offers QUALIFY rank <= 5
+"""
+
 RECOMMEND_FOR_CARTS = f"""{WITH_COUNTRY_RULES},
 carts AS (
     SELECT cart_id, list_distinct(list(stock_code)) AS codes,

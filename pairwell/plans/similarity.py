@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from pairwell.operators import item_based
 from pairwell.operators.evaluation import exposure, hit_rates, latest_favourites
-from pairwell.operators.film_similarity import film_correlations, film_moments, most_similar, sampled_film_moments
-from pairwell.operators.item_based import all_item_based_lists, item_based_lists
+from pairwell.operators.film_similarity import (
+    film_correlations,
+    film_moments,
+    most_similar,
+    sampled_film_moments,
+    seed_correlations,
+)
+from pairwell.operators.item_based import all_item_based_lists, item_based_lists, seeds_of
+from pairwell.operators.lookup import Lookup
 from pairwell.operators.popularity import MIN_COUNT, with_titles
-from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.plans.inputs import read_film_tables, read_history, read_targets
+from pairwell.plans.inputs import read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import materialize, output_folder
@@ -28,6 +34,14 @@ def item_correlations(spark: SparkSession, data_dir: str, *, min_count: int = MI
     return correlations.withColumnsRenamed({"a": "item_a", "b": "item_b"})
 
 
+def seed_film_correlations(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
+    """Correlate the targets' seed films with every other film, and show how many users each figure rests on."""
+    history = read_history(spark, data_dir, min_count)
+    seeds = Lookup.of(seeds_of(history.ratings, read_targets(spark, data_dir)))
+    titled = with_titles(seed_correlations(history.by_film(), seeds), history.films)
+    return titled.select("seed_item_id", "item_id", "title", "n_common", "correlation")
+
+
 def item_similarity_table(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +80,11 @@ def recommend_item_based(
     output_dir: str | None = None,
     min_count: int = MIN_COUNT,
     count: int = LIST_LENGTH,
+    targets: tuple[int, ...] = (),
 ) -> DataFrame:
     """Recommend to each target the films that correlate best with their seed. Writes ``item_based_lists``."""
     history = read_history(spark, data_dir, min_count)
-    lists = item_based_lists(history, read_targets(spark, data_dir), count)
+    lists = item_based_lists(history, read_targets(spark, data_dir, targets), count)
     return write_table(lists, output_folder(spark, output_dir), "item_based_lists")
 
 
@@ -95,7 +110,6 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, *, min_count: in
 
 def item_based_holdout_hit_rate(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Hide every user's latest five-star film, and count how often their item-based list finds it."""
-    movies, ratings = read_film_tables(spark, data_dir)
-    hidden = materialize(latest_favourites(ratings))
-    history = RatingHistory.of(movies, ratings, min_count, hidden)
-    return hit_rates(hidden, all_item_based_lists(history))
+    history = read_history(spark, data_dir, min_count)
+    hidden = materialize(latest_favourites(history.ratings))
+    return hit_rates(hidden, all_item_based_lists(history.without(hidden)))

@@ -32,6 +32,11 @@ ITEM_CORRELATIONS = f"""{WITH_ITEM_BASED}
 SELECT seed_item_id AS item_a, item_id AS item_b, n_common, correlation FROM film_pairs WHERE seed_item_id < item_id
 """
 
+SEED_FILM_CORRELATIONS = f"""{WITH_ITEM_BASED}
+SELECT seed_item_id, item_id, title, n_common, correlation
+FROM similar_films WHERE seed_item_id IN (SELECT seed_item_id FROM seeds JOIN targets ON user_id = target_id)
+"""
+
 ITEM_SIMILARITY_TABLE = f"""{WITH_ITEM_BASED}
 SELECT seed_item_id AS item_id, rank, item_id AS similar_item_id, title AS similar_title, n_common, correlation
 FROM similar_films WHERE rank <= 5

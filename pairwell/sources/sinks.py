@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairwell.workspace import list_folder, locate
+from pairwell.workspace import exists, list_folder, locate
 
 COMPLETE = "_COMPLETE"
 VERSION_NAME = "v{:06d}"
@@ -44,8 +44,7 @@ def current_version(spark: SparkSession, folder: str, name: str) -> str:
     """The path of the latest complete version; raises ``FileNotFoundError`` if there is none."""
     for number in sorted(_versions(spark, f"{folder}/{name}"), reverse=True):
         path = f"{folder}/{name}/{VERSION_NAME.format(number)}"
-        file_system, marker = locate(spark, f"{path}/{COMPLETE}")
-        if file_system.exists(marker):
+        if exists(spark, f"{path}/{COMPLETE}"):
             return path
     raise FileNotFoundError(f"{folder} holds no complete version of {name}")
 

@@ -3,8 +3,14 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairwell.functions.times import parse_timestamp
+from pairwell.sources.sinks import read_csv
+from pairwell.sources.workbooks import parse_workbooks, skipped_workbooks, workbook_lines
+from pairwell.workspace import exists, materialize
+
 SCHEMAS = {
     "retail_lines": (
         "invoice string, stock_code string, description string, quantity bigint, "
@@ -41,14 +47,55 @@ def require_columns(frame: DataFrame, table: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, after checking its columns."""
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, after checking its columns.
+
+    Where it is absent, a raw export may stand in: ``movies.csv``, ``ratings.csv`` or ``retail_lines.xlsx``.
+    """
     path = f"{data_dir}/{table}.parquet"
+    if table in RAW_EXPORTS and not exists(spark, path):
+        suffix, read_export = RAW_EXPORTS[table]
+        if exists(spark, export := f"{data_dir}/{table}.{suffix}"):
+            return read_export(spark, export)
     require_columns(spark.read.parquet(path), table)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, received_at, content)`` for a file, or for each file in a folder."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
+        "content",
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow ``<data_dir>/<table>.parquet``, a file or a growing folder, as a stream."""
     # The file source takes a single file only through a glob pattern.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{table}.parquet}}"
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def _read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv(spark, path, SCHEMAS["movies"])
+
+
+def _read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """No field spans lines, so Spark splits even a single huge file over many tasks."""
+    lines = read_csv(spark, path, "user_id bigint, item_id bigint, rating double, rated_at string", multiLine="false")
+    return lines.withColumn("rated_at", parse_timestamp(F.col("rated_at")))
+
+
+def _read_retail_xlsx(spark: SparkSession, path: str) -> DataFrame:
+    parsed = materialize(parse_workbooks(read_files(spark, path).withColumnRenamed("content", "xlsx_bytes")))
+    if skipped := skipped_workbooks(parsed).first():
+        raise SchemaError(f"{skipped.file_name} cannot stand in for retail_lines: {skipped.reason}")
+    return workbook_lines(parsed).drop("file_name", "row_no")
+
+
+RAW_EXPORTS = {
+    "movies": ("csv", _read_movies_csv),
+    "ratings": ("csv", _read_ratings_csv),
+    "retail_lines": ("xlsx", _read_retail_xlsx),
+}

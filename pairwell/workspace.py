@@ -38,10 +38,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location, be it local, HDFS or an object store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = locate(spark, folder)

@@ -56,7 +56,8 @@ def test_the_first_description_is_found_by_date_then_invoice_as_text(frame):
         line("10", "b", description="x"),
         line("10", "b", description=""),
     ]
-    assert rows(first_descriptions(frame(lines, "retail_lines"))) == [("a", "untrimmed ", day(0), 3), ("b", "", day(0), 2)]
+    names = first_descriptions(frame(lines, "retail_lines"))
+    assert rows(names) == [("a", "untrimmed ", day(0), 3), ("b", "", day(0), 2)]
 
 
 def test_presence_is_judged_on_net_quantities_and_an_emptied_basket_stays(frame):

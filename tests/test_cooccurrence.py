@@ -72,7 +72,8 @@ def test_a_threshold_is_reached_after_rounding(frame):
 
 def test_components_follow_a_long_shuffled_chain(frame):
     chain = random.Random(2).sample(range(60), 60)
-    links = [tuple(sorted(link)) for link in pairwise(chain)] + [(100, 102), (101, 102), *combinations(range(200, 204), 2)]
+    links = [tuple(sorted(link)) for link in pairwise(chain)]
+    links += [(100, 102), (101, 102), *combinations(range(200, 204), 2)]
     expected = [(node, node // 100 * 100) for node in {*chain, 101, 102, 201, 202, 203} - {0}]
     assert_same_rows(connected_components(frame(links, "a int, b int")), expected)
 

@@ -7,12 +7,15 @@ import pytest
 from pairwell.cli import all_jobs, main
 from pairwell.operators.rules import with_text_sides
 from pairwell.plans import films_sql, mining_sql, ratings_sql, shop_sql, transactions_sql
-from pairwell.plans.films import film_recommender_job
+from pairwell.plans.films import film_recommender_job, recommend_for_sampled_users
 from pairwell.plans.ingest_sql import LOAD_RATING_FILES
+from pairwell.plans.inputs import read_film_tables
+from pairwell.plans.ratings import sample_users
 from pairwell.plans.refresh_sql import UPSERT_CATALOG
 from pairwell.sources.sinks import read_result
-from tests.support import assert_same_rows, basket_lines, line, rows, sql_rows
-from tests.workbook_builder import retail_workbook
+from pairwell.sources.tables import SchemaError, read_table
+from tests.support import assert_same_rows, basket_lines, day, line, rows, sql_rows
+from tests.workbook_builder import retail_workbook, workbook
 
 
 def table_names(output):
@@ -79,6 +82,37 @@ def test_the_command_line_passes_targets_and_thresholds(spark, inputs, output):
     assert rows(read_result(spark, output, "recommendations")) == [(2, "user_based", 1, 1, "a", 5.0)]
 
 
+def test_a_single_workbook_is_enough_to_suggest_for_given_products(spark, tmp_path, output):
+    lines = [line("1", 21987), line("1", "21988A"), line("2", 22747)]
+    (tmp_path / "retail_lines.xlsx").write_bytes(retail_workbook(lines))
+    main(["recommend_for_products", str(tmp_path), output, "--products", "21987", "22747", "--show", "0"])
+    assert rows(read_result(spark, output, "suggestions")) == [
+        ("21987", "name of 21987", "21988A", "name of 21988A", 2.0)
+    ]
+
+
+def test_a_workbook_that_stands_in_for_a_table_must_be_readable(spark, tmp_path):
+    (tmp_path / "retail_lines.xlsx").write_bytes(workbook({"Other": ""}))
+    with pytest.raises(SchemaError, match="missing_sheet"):
+        read_table(spark, str(tmp_path), "retail_lines")
+
+
+def test_csv_exports_can_stand_in_for_the_film_tables(spark, tmp_path):
+    (tmp_path / "movies.csv").write_bytes(b'movieId,title,genres\r\n1,"A ""B"", C (1999)",\r\n')
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,1,5,1262563200\n2,1,,2010-01-05 00:00:00")
+    movies, ratings = read_film_tables(spark, str(tmp_path))
+    assert rows(movies) == [(1, 'A "B", C (1999)', None)]
+    assert rows(ratings) == [(1, 1, 5.0, day(0)), (2, 1, None, day(1))]
+
+
+def test_sampled_users_get_the_lists_they_would_get_on_request(spark, small_data_dir, inputs):
+    drawn = [(user, None) for _, user, _ in rows(sample_users(spark, small_data_dir, count=20))]
+    stored = {table: rows(sql_rows(small_data_dir, f"FROM {table}")) for table in ("movies", "ratings")}
+    expected = sql_rows(inputs.add(**stored, target_users=drawn), films_sql.RECOMMEND_HYBRID)
+    assert len(expected) > 0
+    assert_same_rows(recommend_for_sampled_users(spark, small_data_dir), expected)
+
+
 def test_a_report_is_written_under_the_name_of_its_job(spark, small_data_dir, output, capsys):
     main(["retail_null_counts", small_data_dir, output])
     assert "n_missing" in capsys.readouterr().out

@@ -124,7 +124,10 @@ def test_several_suggestions_are_ranked_and_named(frame, rules):
     products = frame([("a",), ("a",), ("d",), (None,)], "stock_code string")
     suggestions = suggest_for_products(rules, frame(basket_lines(["abcd"]), "retail_lines"), products, "confidence", 2)
     assert suggestions.columns[2::3] == ["rank", "confidence"]
-    assert rows(suggestions) == [("a", "name of a", 1, "b", "name of b", 1.0), ("a", "name of a", 2, "b", "name of b", 0.75)]
+    assert rows(suggestions) == [
+        ("a", "name of a", 1, "b", "name of b", 1.0),
+        ("a", "name of a", 2, "b", "name of b", 0.75),
+    ]
 
 
 def test_a_rule_that_never_fails_has_the_highest_conviction(rules):

@@ -49,7 +49,9 @@ def test_shares_outside_the_unit_interval_are_refused(frame):
         exact_quantiles(column(frame, [1.0]), ["x"], [1.5])
 
 
-@pytest.mark.parametrize(("whole", "low", "high", "data_type"), [(["x"], -36, 65, "bigint"), ([], -36.5, 65.5, "double")])
+@pytest.mark.parametrize(
+    ("whole", "low", "high", "data_type"), [(["x"], -36, 65, "bigint"), ([], -36.5, 65.5, "double")]
+)
 def test_fences_are_truncated_toward_zero_on_request_and_nulls_survive(frame, whole, low, high, data_type):
     values = column(frame, [1, 2, 3, 100, None], "bigint")
     fences = fit_fences(values, ["x"], whole, shares=(0.25, 0.75))
@@ -85,6 +87,7 @@ def test_estimated_fences_keep_their_rank_error(spark, data_dir):
         ordered = sorted(kept[name].to_pylist())
         assert n == len(ordered)
         for share, estimate in ((0.01, p01), (0.99, p99)):
-            assert ordered[math.floor((share - 0.001) * n) - 1] <= estimate <= ordered[math.ceil((share + 0.001) * n) - 1]
+            first, last = math.floor((share - 0.001) * n), math.ceil((share + 0.001) * n)
+            assert ordered[first - 1] <= estimate <= ordered[last - 1]
         ends = p01 - 1.5 * (p99 - p01), p99 + 1.5 * (p99 - p01)
         assert [low, high] == pytest.approx([math.trunc(end) if name == "quantity" else end for end in ends])

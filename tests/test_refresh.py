@@ -63,7 +63,7 @@ def test_only_a_newer_rating_replaces_the_current_one(spark, inputs, output):
 
 def test_refreshed_similarities_equal_a_full_computation(spark, inputs, output, stop_at_commit):
     draw = random.Random(1)
-    stored = [(draw.randrange(700), film, draw.randint(1, 10) / 2, None) for film in (1, 2, 3) for _ in range(1003 - film)]
+    stored = [(draw.randrange(700), film, draw.randint(1, 10) / 2, None) for film in [1, 2, 3] * 1000 + [1, 2]]
     delivered = [f"{draw.randrange(720)},{draw.randint(1, 4)},{draw.randint(1, 5)}," for _ in range(80)]
     inputs.add(movies=[(1, "a", None), (2, "b", None), (3, "just rare", None), (4, None, None)])
     inputs.add(ratings=stored, rating_files=[])

@@ -59,7 +59,8 @@ def test_a_stop_neither_loses_nor_doubles_lines(spark, inputs, output, stop_at_c
 
 
 def test_a_later_line_undoes_a_pair(spark, inputs, output):
-    assert len(rows(stream_pair_rules(spark, inputs.add(retail_lines=basket_lines(["ab", "ac"])), output_dir=output))) == 4
+    inputs.add(retail_lines=basket_lines(["ab", "ac"]))
+    assert stream_pair_rules(spark, inputs.path, output_dir=output).count() == 4
     rules = stream_pair_rules(spark, inputs.add(retail_lines=[line("1", "a", -1)]), output_dir=output)
     assert rows(rules) == [("a", "b", 1, 0.5, 1.0, 2.0), ("b", "a", 1, 0.5, 1.0, 2.0)]
 

@@ -16,7 +16,8 @@ def parse(frame, content):
 
 
 def test_stored_lines_survive_a_round_trip(frame, small_data_dir):
-    lines = rows(sql_rows(small_data_dir, f"{WITH_KEPT} SELECT * REPLACE (nullif(description, '') AS description) FROM lines"))
+    statement = f"{WITH_KEPT} SELECT * REPLACE (nullif(description, '') AS description) FROM lines"
+    lines = rows(sql_rows(small_data_dir, statement))
     assert parse(frame, retail_workbook(lines)) == [(number, *record) for number, record in enumerate(lines, start=2)]
 
 

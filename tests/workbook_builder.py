@@ -16,10 +16,11 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 def sheet_xml(records: Sequence[Sequence]) -> str:
     """Rows of text, numbers, times, None for an absent cell, or ``(type, content)`` for a cell as written."""
-    return "".join(
-        f'<row r="{number}">{"".join(map(_cell_xml, (f"{letter}{number}" for letter in ascii_uppercase), record))}</row>'
-        for number, record in enumerate(records, start=1)
-    )
+    xml = []
+    for number, record in enumerate(records, start=1):
+        cells = "".join(_cell_xml(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, record))
+        xml.append(f'<row r="{number}">{cells}</row>')
+    return "".join(xml)
 
 
 def workbook(sheets: dict[str, str], shared_strings: Sequence[str] = ()) -> bytes:
