@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCORE_DECIMALS = 6
+# An exact half, such as 127/128, may come out a hair too small. This factor lifts it over that noise.
+HALF_LIFT = 1 + 1e-13
+
 MOMENTS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
 # A variance below this share of the mean square is floating-point noise: the side is constant.
@@ -12,7 +15,7 @@ VARIANCE_NOISE = 1e-12
 
 def rounded(score: Column | str) -> Column:
     """A score as it is compared, so that the order of additions cannot decide a tie or a threshold."""
-    return F.round(score, SCORE_DECIMALS)
+    return F.round((F.col(score) if isinstance(score, str) else score) * HALF_LIFT, SCORE_DECIMALS)
 
 
 def reaches(score: Column, threshold: float) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.scores import SCORE_DECIMALS
+from pairwell.functions.scores import HALF_LIFT, SCORE_DECIMALS
 from pairwell.operators.lookup import join_lookup
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.sparse import product_terms
@@ -48,13 +48,12 @@ def _best_films(targets: pa.Table, ratings: pa.Table, count: int, min_score: flo
     rater, totals, counts = (ratings[name].to_numpy() for name in ("user_id", "rating_sum", "n_ratings"))
     films, film = np.unique(ratings["item_id"].to_numpy(), return_inverse=True)
     first = np.searchsorted(rater, neighbor)
-    scale = 10**SCORE_DECIMALS
 
     picks, scores = [np.empty(0, np.int64)], [np.empty(0)]
     for link, rating in product_terms(target, first, np.searchsorted(rater, neighbor, side="right") - first):
         slot, pairs = pd.factorize(target[link] * len(films) + film[rating])
         mean = np.bincount(slot, correlation[link] * totals[rating]) / np.bincount(slot, counts[rating])
-        score = np.floor(mean * scale + 0.5) / scale
+        score = np.round(mean * HALF_LIFT, SCORE_DECIMALS)
         good = np.flatnonzero(score >= min_score)
         good = good[np.lexsort((pairs[good], -score[good], pairs[good] // len(films)))]
         owner = pairs[good] // len(films)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.scores import SCORE_DECIMALS, VARIANCE_NOISE
+from pairwell.functions.scores import HALF_LIFT, SCORE_DECIMALS, VARIANCE_NOISE
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.neighbors import NeighborRule
 from pairwell.operators.ranking import top_k
@@ -121,7 +121,8 @@ def _search(users: Profiles, members: Profiles, n_titles: int, rule: NeighborRul
             n_common, correlation = _correlate(users.ratings[cells][row], stars.take(theirs), rated.take(theirs))
             user, neighbor_id = rows[row], members.ids[step][column]
 
-            accepted = (correlation.round(SCORE_DECIMALS) >= rule.min_correlation) & (neighbor_id != users.ids[user])
+            alike = np.round(correlation * HALF_LIFT, SCORE_DECIMALS) >= rule.min_correlation
+            accepted = alike & (neighbor_id != users.ids[user])
             user, entries = user[accepted], np.rec.fromarrays([neighbor_id, n_common, correlation], NEIGHBOR)[accepted]
             place = n_found[user] + np.arange(len(user)) - np.searchsorted(user, user)
             fits = place < count

@@ -3,9 +3,9 @@
 from pairwell.plans.ratings_sql import MATRICES, WITH_MATRICES, WITH_STORED
 
 # Pearson correlation of the joined cells ``x`` and ``y``; null if either side is constant. The last
-# digits of ``corr`` are noise, which would tip an exact half, such as 9/128, to either side.
+# digits of ``corr`` are noise; the factor keeps them from tipping an exact half, such as 9/128, down.
 CORRELATION = """if(
-    min(x.rating) < max(x.rating) AND min(y.rating) < max(y.rating), round(corr(x.rating, y.rating), 13), NULL
+    min(x.rating) < max(x.rating) AND min(y.rating) < max(y.rating), corr(x.rating, y.rating) * (1 + 1e-13), NULL
 )"""
 
 USER_BASED = f"""

@@ -28,6 +28,7 @@ REJECTED_LINES = Table("rejected_lines", REJECTED_SCHEMA)
 LEDGER = Table(
     "ledger",
     "file_name string, n_accepted bigint, n_rejected bigint, first_rated_at timestamp_ntz, last_rated_at timestamp_ntz",
+    keys=("file_name",),
 )
 
 CELL_SCHEMA = "user_id bigint, title string, rating double, n_ratings bigint"

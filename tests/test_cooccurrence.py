@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairwell.functions.scores import moment_sums, pearson, reaches
+from pairwell.functions.scores import moment_sums, pearson, reaches, rounded
 from pairwell.operators.cooccurrence import pair_sums
 from pairwell.operators.graphs import connected_components, page_rank
 from tests.support import assert_same_rows, rows
@@ -70,6 +70,11 @@ def test_a_threshold_is_reached_after_rounding(frame):
     assert rows(scores.where(reaches(F.col("x"), 0.65))) == [(0.6499995,), (0.65,), (0.7,)]
 
 
+def test_noise_does_not_tip_an_exact_half(frame):
+    halves = frame([(127 / 128 - 1e-15,), (127 / 128,), (-127 / 128 + 1e-15,), (127 / 128 - 1e-11,)], "x double")
+    assert rows(halves.select(rounded("x"))) == [(-0.992188,), (0.992187,), (0.992188,), (0.992188,)]
+
+
 def test_components_follow_a_long_shuffled_chain(frame):
     chain = random.Random(2).sample(range(60), 60)
     links = [tuple(sorted(link)) for link in pairwise(chain)]
