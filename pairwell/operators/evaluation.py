@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.missing import is_present
 from pairwell.functions.scores import rounded
 from pairwell.operators.item_based import TOP_RATING, item_based_lists, latest_top_rated, seeds_of
-from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, overlap_candidates, watched_titles
 from pairwell.operators.profiling import aggregate_rows
 from pairwell.operators.rating_matrix import RatingHistory
@@ -48,7 +48,7 @@ def exposure(history: RatingHistory, lists: DataFrame) -> DataFrame:
     """Per catalogue film, how often ``lists`` hold it, put it first, or repeat it to a user who has seen it."""
     seen = history.totals.select(F.col("user_id").alias("target_id"), "item_id", F.lit(True).alias("seen"))
     counts = materialize(
-        lists.join(seen, ["target_id", "item_id"], "left")
+        lists.join(never_broadcast(seen), ["target_id", "item_id"], "left")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("n_recommended"),

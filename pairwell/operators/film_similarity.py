@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.scores import MOMENTS, moment_sums, pearson, rounded
 from pairwell.operators.cooccurrence import both_directions, pair_sums
-from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.operators.ranking import top_k
 from pairwell.workspace import materialize
 
@@ -73,7 +73,7 @@ def seed_correlations(matrix: DataFrame, seeds: Lookup, few_seeds: int = FEW_SEE
         return _directed(film_moments(matrix)).join(wanted.frame.distinct(), "seed_item_id", "left_semi")
     seed_cells = join_lookup(matrix.toDF("user_id", "seed_item_id", "seed_rating"), wanted, "seed_item_id", "left_semi")
     moments = (
-        matrix.join(seed_cells.hint("merge"), "user_id")
+        matrix.join(never_broadcast(seed_cells), "user_id")
         .where(F.col("item_id") != F.col("seed_item_id"))
         .groupBy(F.col("seed_item_id").alias("a"), F.col("item_id").alias("b"))
         .agg(*moment_sums(F.col("seed_rating"), F.col("rating")))

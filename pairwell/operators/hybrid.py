@@ -23,7 +23,7 @@ def unseen_hybrid_lists(
     history: RatingHistory, targets: Lookup, rule: NeighborRule = DEFAULT_RULE, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Like ``hybrid_lists``, but every film is new to the target and listed once."""
-    seen = materialize(history.seen_by(targets))
+    seen = history.seen_by(targets)
     by_users = materialize(user_based_lists(history, similar_users(history, targets, rule), count, exclude=seen))
     taken = seen.union(by_users.select(seen.columns))
     return _stack(by_users, item_based_lists(history, targets, count, exclude=taken))

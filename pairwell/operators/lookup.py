@@ -53,7 +53,12 @@ def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str
     stable = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint", "string", "timestamp_ntz")]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*keys, *stable), F.lit(N_SALTS)))
     copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data. Spark would judge it by its far smaller compressed size."""
+    return frame.hint("merge")
 
 
 def iterate_lookup(state: Lookup, step: Callable[[Lookup], DataFrame], iterations: int) -> Lookup:

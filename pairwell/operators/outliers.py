@@ -91,11 +91,6 @@ def fence_table(spark: SparkSession, fences: Fences) -> DataFrame:
     return literal_table(spark, [(name, *astuple(fence)) for name, fence in fences.items()], FENCE_SCHEMA)
 
 
-def read_fences(table: DataFrame) -> Fences:
-    """The fences of a stored ``fence_table``."""
-    return {name: Fence(*figures) for name, *figures in table.collect()}
-
-
 def count_outliers(frame: DataFrame, fences: Fences) -> DataFrame:
     """The ``fence_table`` with the number of rows strictly below and above each column's fences."""
     schema = f"{FENCE_SCHEMA}, n_below bigint, n_above bigint"

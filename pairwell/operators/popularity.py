@@ -15,9 +15,9 @@ from pairwell.operators.profiling import rows_occurring_once
 # A title with this many rows or fewer is rare.
 MIN_COUNT = 1000
 
-# A sketch keeps the 2^14 smallest hashes: exact up to that many raters, then within about 0.8%.
+# A sketch keeps the 2^13 smallest hashes: exact up to that many raters, then within about 1%.
 # Unlike HyperLogLog's, its estimate depends on neither the order nor the partitioning of the rows.
-AUDIENCE_SKETCH_BITS = 14
+AUDIENCE_SKETCH_BITS = 13
 
 
 def count_by_film(ratings: DataFrame) -> DataFrame:
@@ -29,6 +29,12 @@ def count_by_film(ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_title_ids(movies: DataFrame) -> DataFrame:
+    """``(item_id, title, title_id)`` for the films that have a title, with ``title_id`` as in ``title_counts``."""
+    ids = movies.groupBy("title").agg(F.min("item_id").alias("title_id"))
+    return movies.join(ids, "title").select("item_id", "title", "title_id")
+
+
 def title_counts(movies: DataFrame, film_counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """One row per non-null title. ``title_id``, its smallest film id, stands in for the text in shuffles."""
     return (

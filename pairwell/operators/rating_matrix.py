@@ -140,4 +140,4 @@ class RatingHistory:
     def seen_by(self, targets: Lookup) -> DataFrame:
         """``(target_id, item_id)`` for every film that a target has any row for."""
         own = join_lookup(self.totals, targets, "user_id", "left_semi")
-        return own.select(F.col("user_id").alias("target_id"), "item_id")
+        return materialize(own.select(F.col("user_id").alias("target_id"), "item_id"))

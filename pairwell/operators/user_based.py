@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import reaches, rounded
-from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.operators.popularity import with_titles
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory, mean_rating
@@ -19,7 +19,7 @@ LIST_LENGTH = 5
 
 def neighbor_scores(history: RatingHistory, neighbors: DataFrame) -> DataFrame:
     """``(target_id, item_id, score, n_ratings)`` for every film that a neighbour rated, unrounded."""
-    weighted = neighbors.join(history.totals.where(F.col("n_ratings") > 0), "user_id")
+    weighted = neighbors.join(never_broadcast(history.totals.where(F.col("n_ratings") > 0)), "user_id")
     return weighted.groupBy("target_id", "item_id").agg(
         (F.sum(F.col("correlation") * F.col("rating_sum")) / F.sum("n_ratings")).alias("score"),
         F.sum("n_ratings").alias("n_ratings"),
@@ -49,7 +49,7 @@ def user_based_lists(
 def strongest_backers(history: RatingHistory, neighbors: DataFrame, lists: Lookup, count: int) -> DataFrame:
     """For each listed film, the ``count`` neighbours with the highest correlation times mean rating of it."""
     rated = join_lookup(history.totals.where(F.col("n_ratings") > 0), lists.select("item_id"), "item_id", "left_semi")
-    opinions = neighbors.join(rated.select("user_id", "item_id", mean_rating().alias("rating")), "user_id")
+    opinions = neighbors.join(never_broadcast(rated), "user_id").withColumn("rating", mean_rating())
     backing = join_lookup(opinions, lists.select("target_id", "item_id", "title", "score"), ["target_id", "item_id"])
     weighted = rounded(F.col("correlation") * F.col("rating"))
     return top_k(backing, ["target_id", "item_id"], [weighted.desc(), "user_id"], count).select(

@@ -9,61 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import itemset_text
-from pairwell.operators.baskets import merge_quantities, net_quantities
-from pairwell.operators.cleaning import fit_line_fences, kept_lines
-from pairwell.operators.drift import as_periods, compare_itemsets
-from pairwell.operators.film_similarity import add_moments, film_moments, most_similar
-from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets
-from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.operators.outliers import FENCE_SCHEMA, cap_outliers, fence_table, read_fences
-from pairwell.operators.popularity import MIN_COUNT, judge_films
-from pairwell.operators.rating_matrix import CELL_KEY, add_up, film_matrix, rating_totals
-from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, QUANTITIES, upsert_baskets
+from pairwell.operators.cleaning import kept_lines
+from pairwell.operators.popularity import MIN_COUNT
+from pairwell.operators.rating_matrix import CELL_KEY
 from pairwell.operators.upserts import catalogue_changes, current_ratings, newest_films, rating_changes
-from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import DEFAULT_COUNTRY, read_kept_lines
-from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_movie_files, parse_rating_files, rejected
-from pairwell.sources.deliveries import claim_new_files, read_deliveries
-from pairwell.sources.store import Table, TableStore
+from pairwell.sources.csv_files import parse_movie_files, parse_rating_files
+from pairwell.sources.deliveries import claim_new_files, quarantine_records, quarantine_workbooks, read_deliveries
+from pairwell.sources.store import Table, TableStore, open_store
 from pairwell.sources.tables import SCHEMAS, read_table
-from pairwell.sources.workbooks import DEFAULT_SHEET, parse_workbooks, skipped_workbooks, workbook_lines
-from pairwell.workspace import materialize, output_folder
+from pairwell.sources.workbooks import DEFAULT_SHEET, parse_workbooks
+from pairwell.state.itemsets import ITEMSET_CHANGES, merge_lines, start_itemsets
+from pairwell.state.similarities import SIMILARITIES, merge_ratings, start_similarities
+from pairwell.workspace import output_folder
 
-REJECTED = Table("rejected_records", REJECTED_SCHEMA)
 CATALOGUE = Table("catalogue", f"{SCHEMAS['movies']}, received_at timestamp_ntz, file_name string", keys=("item_id",))
 CURRENT_RATINGS = Table("current_ratings", f"{SCHEMAS['ratings']}, change_kind string", keys=tuple(CELL_KEY))
 
-SKIPPED = Table("skipped_workbooks", "file_name string, reason string")
-FENCES = Table("fences", FENCE_SCHEMA)
-ITEMSETS = Table("itemsets", ITEMSET_SCHEMA)
-ITEMSET_CHANGES = Table("itemset_changes", "items array<string>, freq_before bigint, freq_after bigint, status string")
-
-TALLY_SCHEMA = "n_rows bigint, n_ratings bigint, rating_sum double"
-TOTALS = Table("rating_totals", f"user_id bigint, item_id bigint, {TALLY_SCHEMA}", keys=tuple(CELL_KEY))
-FILM_COUNTS = Table("film_counts", f"item_id bigint, {TALLY_SCHEMA}")
-VERDICTS = Table("film_verdicts", "item_id bigint, is_rare boolean")
-FILM_MOMENTS = Table(
-    "film_moments",
-    "a bigint, b bigint, n_common bigint, sum_x double, sum_y double, sum_xx double, sum_yy double, sum_xy double",
-)
-SIMILARITIES = Table(
-    "item_similarities",
-    "seed_item_id bigint, rank bigint, item_id bigint, n_common bigint, correlation double, previous_rank bigint",
-)
-
 
 def upsert_catalog(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Merge delivered catalogue files into the film catalogue, and tell how each film differs from ``movies``."""
-    store = TableStore(spark, output_folder(spark, output_dir))
     movies = read_table(spark, data_dir, "movies")
-    if store.is_new:
+
+    def start(store: TableStore) -> None:
         store.replace(CATALOGUE, movies.withColumns({"received_at": F.lit(None), "file_name": F.lit(None)}))
-        store.commit()
+
+    store = open_store(spark, output_folder(spark, output_dir), start)
     files = claim_new_files(store, read_deliveries(spark, data_dir, "movie_files", drop_folder))
     if files is not None:
-        records = _quarantine(store, parse_movie_files(files)).join(files.drop("csv_text"), "file_name")
+        records = quarantine_records(store, parse_movie_files(files)).join(files.drop("csv_text"), "file_name")
         rivals = store.read(CATALOGUE).join(records, "item_id", "left_semi")
         store.add(CATALOGUE, newest_films(records.unionByName(rivals)))
         store.commit()
@@ -74,14 +50,15 @@ def upsert_latest_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Keep one current rating per user and film as rating files arrive. Only changed ratings are written."""
-    store = TableStore(spark, output_folder(spark, output_dir))
-    if store.is_new:
+
+    def start(store: TableStore) -> None:
         current = current_ratings(read_table(spark, data_dir, "ratings"))
         store.replace(CURRENT_RATINGS, current.withColumn("change_kind", F.lit("unchanged")))
-        store.commit()
+
+    store = open_store(spark, output_folder(spark, output_dir), start)
     files = claim_new_files(store, read_deliveries(spark, data_dir, "rating_files", drop_folder))
     if files is not None:
-        delivered = _quarantine(store, parse_rating_files(files))
+        delivered = quarantine_records(store, parse_rating_files(files))
         store.add(CURRENT_RATINGS, rating_changes(store.read(CURRENT_RATINGS), delivered))
         store.commit()
     return store.read(CURRENT_RATINGS)
@@ -100,24 +77,14 @@ def refresh_itemsets(
 
     New lines are capped with the stored fences, so earlier baskets stay as they are.
     """
-    store = TableStore(spark, output_folder(spark, output_dir))
-
-    def quantities_of(kept: DataFrame) -> DataFrame:
-        clean = cap_outliers(kept.where(F.col("country") == country), read_fences(store.read(FENCES)))
-        return net_quantities(clean, BASKET_KEY)
-
-    if store.is_new:
-        kept = read_kept_lines(spark, data_dir)
-        store.replace(FENCES, fence_table(spark, fit_line_fences(kept)))
-        itemsets = store.replace(ITEMSETS, frequent_itemsets(upsert_baskets(store, quantities_of(kept))))
-        unchanged = {"freq_before": F.col("freq"), "freq_after": F.col("freq"), "status": F.lit("kept")}
-        store.replace(ITEMSET_CHANGES, itemsets.withColumns(unchanged))
-        store.commit()
+
+    def start(store: TableStore) -> None:
+        start_itemsets(store, read_kept_lines(spark, data_dir), country)
+
+    store = open_store(spark, output_folder(spark, output_dir), start)
     files = claim_new_files(store, read_deliveries(spark, data_dir, "retail_workbooks", drop_folder))
     if files is not None:
-        parsed = materialize(parse_workbooks(files, sheet))
-        store.add(SKIPPED, skipped_workbooks(parsed))
-        _merge_quantities(store, materialize(quantities_of(kept_lines(workbook_lines(parsed)))))
+        merge_lines(store, kept_lines(quarantine_workbooks(store, parse_workbooks(files, sheet))), country)
         store.commit()
     changes = store.read(ITEMSET_CHANGES)
     return changes.select(itemset_text("items").alias("itemset"), "freq_before", "freq_after", "status")
@@ -132,70 +99,14 @@ def refresh_item_similarities(
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Bring the film similarity table up to date with delivered ratings, and show each pair's previous rank."""
-    store = TableStore(spark, output_folder(spark, output_dir))
     movies = read_table(spark, data_dir, "movies")
 
-    def judge_with(new_totals: DataFrame) -> Lookup:
-        counts = add_up(store.read(FILM_COUNTS).unionByName(new_totals.drop("user_id")), "item_id")
-        return judge_films(movies, store.replace(FILM_COUNTS, counts), min_count)
+    def start(store: TableStore) -> None:
+        start_similarities(store, movies, read_table(spark, data_dir, "ratings"), min_count)
 
-    if store.is_new:
-        totals = store.replace(TOTALS, rating_totals(read_table(spark, data_dir, "ratings")))
-        films = judge_with(totals)
-        _publish_similarities(store, films, film_moments(film_matrix(totals, films)))
+    store = open_store(spark, output_folder(spark, output_dir), start)
     files = claim_new_files(store, read_deliveries(spark, data_dir, "rating_files", drop_folder))
     if files is not None:
-        delivered = materialize(rating_totals(_quarantine(store, parse_rating_files(files))))
-        films = judge_with(delivered)
-        _publish_similarities(store, films, _merge_ratings(store, delivered, films))
+        merge_ratings(store, movies, quarantine_records(store, parse_rating_files(files)), min_count)
+        store.commit()
     return store.read(SIMILARITIES).withColumnsRenamed({"item_id": "similar_item_id", "seed_item_id": "item_id"})
-
-
-def _quarantine(store: TableStore, parsed: DataFrame) -> DataFrame:
-    """Store the rejected records and return the accepted ones."""
-    parsed = materialize(parsed)
-    store.add(REJECTED, rejected(parsed))
-    return accepted(parsed)
-
-
-def _merge_quantities(store: TableStore, delivered: DataFrame) -> None:
-    baskets_before, itemsets_before = store.read(BASKETS), store.read(ITEMSETS)
-    touched = store.read(QUANTITIES).join(delivered, list(QUANTITIES.keys), "left_semi")
-    upsert_baskets(store, merge_quantities(touched.unionByName(delivered), BASKET_KEY))
-    baskets = store.read(BASKETS)
-    itemsets = store.replace(ITEMSETS, frequent_itemsets(materialize(baskets.select("items"))))
-    store.replace(
-        ITEMSET_CHANGES, compare_itemsets(as_periods(itemsets_before, itemsets), as_periods(baskets_before, baskets))
-    )
-
-
-def _merge_ratings(store: TableStore, delivered: DataFrame, films: Lookup) -> DataFrame:
-    """Add ``delivered`` totals to the stored ones, and return the updated moments.
-
-    A cell changes if it was delivered or its film enters or leaves the matrix. Only the products that
-    involve such a cell are taken out of the stored moments and put in anew.
-    """
-    old_totals, old_films = store.read(TOTALS), Lookup.of(store.read(VERDICTS))
-    touched = old_totals.join(delivered, CELL_KEY, "left_semi")
-    merged = store.add(TOTALS, add_up(touched.unionByName(delivered), *CELL_KEY))
-
-    was_kept, is_kept = (judged.frame.where(~F.col("is_rare")).select("item_id") for judged in (old_films, films))
-    moved = Lookup.of(was_kept.union(is_kept).groupBy("item_id").count().where(F.col("count") == 1))
-    changed = join_lookup(old_totals, moved, "item_id", "left_semi").select(CELL_KEY).union(merged.select(CELL_KEY))
-    changed = materialize(changed.distinct().withColumn("passive", F.lit(False)))
-    raters_totals = old_totals.join(changed, "user_id", "left_semi").join(changed, CELL_KEY, "left")
-    before = materialize(raters_totals.fillna({"passive": True}))
-    after = before.join(merged, CELL_KEY, "left_anti").unionByName(merged.withColumn("passive", F.lit(False)))
-    return add_moments(
-        store.read(FILM_MOMENTS),
-        film_moments(film_matrix(after, films)),
-        minus=film_moments(film_matrix(before, old_films)),
-    )
-
-
-def _publish_similarities(store: TableStore, films: Lookup, moments: DataFrame) -> None:
-    previous = store.read(SIMILARITIES).select("seed_item_id", "item_id", F.col("rank").alias("previous_rank"))
-    similar = most_similar(store.replace(FILM_MOMENTS, moments), LIST_LENGTH)
-    store.replace(SIMILARITIES, similar.join(previous, ["seed_item_id", "item_id"], "left"))
-    store.replace(VERDICTS, films.frame)
-    store.commit()

@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Ratings compress to a few bytes per row, so even a small file is worth splitting.
+    # Ratings compress to a few bytes per row: even a small file is worth splitting, and too large to broadcast.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A job is many short queries: keep their generated code, and spare the bookkeeping meant for the web UI.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

@@ -7,6 +7,7 @@ writer at a time, and nothing is ever removed: folders that no recent commit nam
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,3 +101,12 @@ class TableStore:
         if not pieces:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table.name}/{piece}" for piece in pieces))
+
+
+def open_store(spark: SparkSession, root: str, fill: Callable[[TableStore], object]) -> TableStore:
+    """Open a store. If it has no commit yet, let ``fill`` write its first contents and commit them."""
+    store = TableStore(spark, root)
+    if store.is_new:
+        fill(store)
+        store.commit()
+    return store

@@ -4,6 +4,8 @@ Each job follows a table in ``data_dir`` and returns its result once it has caug
 the same ``output_dir`` to take in only the files that have arrived since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,32 +14,20 @@ from pairwell.functions.times import week_start
 from pairwell.operators.film_similarity import film_moments, most_similar
 from pairwell.operators.item_based import latest_top_rated
 from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.operators.popularity import MIN_COUNT, title_counts
+from pairwell.operators.popularity import MIN_COUNT, with_title_ids
 from pairwell.operators.ranking import in_rank_order, top_k
-from pairwell.operators.rating_matrix import TALLIES, add_up, mean_rating, rating_tallies
+from pairwell.operators.rating_matrix import add_up, mean_rating, rating_tallies
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import read_history
-from pairwell.sources.csv_files import REJECTED_SCHEMA, accepted, parse_rating_files, rejected
-from pairwell.sources.store import Table, TableStore
-from pairwell.sources.tables import SCHEMAS, read_table, stream_table
-from pairwell.streaming.sinks import maintain_tables
+from pairwell.sources.store import Table, TableStore, open_store
+from pairwell.sources.tables import read_table, stream_table
+from pairwell.state.ledger import LEDGER, ingest_rating_files
+from pairwell.state.matrix import MATRIX, running_tallies, update_matrix
+from pairwell.streaming.sinks import FITTED, maintain_tables
 from pairwell.workspace import materialize, output_folder
 
-DELIVERED_RATINGS = Table("ratings", f"file_name string, {SCHEMAS['ratings']}")
-REJECTED_LINES = Table("rejected_lines", REJECTED_SCHEMA)
-LEDGER = Table(
-    "ledger",
-    "file_name string, n_accepted bigint, n_rejected bigint, first_rated_at timestamp_ntz, last_rated_at timestamp_ntz",
-    keys=("file_name",),
-)
-
-CELL_SCHEMA = "user_id bigint, title string, rating double, n_ratings bigint"
-MATRIX = Table("title_matrix", CELL_SCHEMA, keys=("user_id", "title"))
-WAITING_CELLS = Table("waiting_cells", CELL_SCHEMA, keys=("user_id", "title"))
-FILM_COUNTS = Table("film_counts", "item_id bigint, n_rows bigint, n_ratings bigint", keys=("item_id",))
-TITLE_COUNTS = Table("title_counts", "title string, n_films bigint, title_rows bigint, is_rare boolean")
-
-SIMILARITIES = Table("item_similarities", "seed_item_id bigint, rank bigint, item_id bigint, correlation double")
+TITLED_FILMS = Table("titled_films", "item_id bigint, title string, title_id bigint")
+SIMILAR_FILMS = Table("similar_films", "seed_item_id bigint, rank bigint, item_id bigint, correlation double")
 SEED_LISTS = Table(
     "seed_lists",
     "user_id bigint, seed_item_id bigint, seed_rated_at timestamp_ntz, recommended_ids array<bigint>",
@@ -56,7 +46,8 @@ def stream_rating_files(
 ) -> DataFrame:
     """Ingest each arriving rating file once: its ratings, its rejected lines and its row of the returned ledger."""
     output = output_folder(spark, output_dir)
-    maintain_tables(stream_table(spark, data_dir, "rating_files"), output, _ingest_files, interval).awaitTermination()
+    files = stream_table(spark, data_dir, "rating_files")
+    maintain_tables(files, output, ingest_rating_files, interval).awaitTermination()
     return TableStore(spark, output).read(LEDGER)
 
 
@@ -68,20 +59,20 @@ def stream_rating_matrix(
     interval: str | None = None,
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
-    """Keep the user-by-title matrix current. A rare title's cells wait, and enter when it becomes common."""
+    """Keep the user-by-title matrix current as ratings arrive and titles stop being rare.
+
+    The catalogue stays as it was when the stream first started.
+    """
     output = output_folder(spark, output_dir)
-    movies = _titled_movies(spark, data_dir)
-    tallies = join_lookup(rating_tallies(stream_table(spark, data_dir, "ratings")), movies, "item_id")
-    # One aggregate keeps both kinds of running total: per film, and per user and title.
-    totals = tallies.groupingSets([["item_id"], ["user_id", "title"]], "item_id", "user_id", "title").agg(
-        *(F.sum(name).alias(name) for name in TALLIES)
-    )
 
-    def apply(store: TableStore, changes: DataFrame) -> None:
-        _update_matrix(store, materialize(changes), movies.frame, min_count)
+    def fit(store: TableStore) -> None:
+        store.replace(TITLED_FILMS, with_title_ids(read_table(spark, data_dir, "movies")))
 
-    maintain_tables(totals, output, apply, interval).awaitTermination()
-    return TableStore(spark, output).read(MATRIX)
+    titled = Lookup.of(open_store(spark, f"{output}/{FITTED}", fit).read(TITLED_FILMS))
+    tallies = running_tallies(stream_table(spark, data_dir, "ratings"), titled)
+    apply = partial(update_matrix, titled=titled, min_count=min_count)
+    maintain_tables(tallies, output, apply, interval).awaitTermination()
+    return TableStore(spark, output).read(MATRIX).drop("title_id")
 
 
 def stream_seed_recommendations(
@@ -94,12 +85,13 @@ def stream_seed_recommendations(
 ) -> DataFrame:
     """Replace a user's item-based list when a newer five-star rating arrives. Similarities are computed once."""
     output = output_folder(spark, output_dir)
-    fitted = TableStore(spark, f"{output}/fitted")
-    if fitted.is_new:
-        history = read_history(spark, data_dir, min_count)
-        fitted.replace(SIMILARITIES, most_similar(film_moments(history.by_film()), LIST_LENGTH))
-        fitted.commit()
-    lists = Lookup.of(fitted.read(SIMILARITIES).groupBy("seed_item_id").agg(in_rank_order("item_id").alias("ids")))
+
+    def fit(store: TableStore) -> None:
+        moments = film_moments(read_history(spark, data_dir, min_count).by_film())
+        store.replace(SIMILAR_FILMS, most_similar(moments, LIST_LENGTH))
+
+    similar = open_store(spark, f"{output}/{FITTED}", fit).read(SIMILAR_FILMS)
+    lists = Lookup.of(similar.groupBy("seed_item_id").agg(in_rank_order("item_id").alias("ids")))
 
     def apply(store: TableStore, seeds: DataFrame) -> None:
         named = seeds.withColumnsRenamed({"item_id": "seed_item_id", "rated_at": "seed_rated_at"})
@@ -122,7 +114,8 @@ def stream_trending_titles(
     """Keep each week's most rated titles current, as a list for users whom neither recommender serves."""
     output = output_folder(spark, output_dir)
     dated = stream_table(spark, data_dir, "ratings").where(F.isnotnull("rated_at"))
-    tallies = join_lookup(rating_tallies(dated), _titled_movies(spark, data_dir), "item_id")
+    titled = Lookup.of(read_table(spark, data_dir, "movies").select("item_id", "title").na.drop())
+    tallies = join_lookup(rating_tallies(dated), titled, "item_id")
     totals = add_up(tallies.withColumn("week_start", week_start(F.col("rated_at"))), "week_start", "title")
 
     def apply(store: TableStore, changes: DataFrame) -> None:
@@ -134,36 +127,3 @@ def stream_trending_titles(
 
     maintain_tables(totals, output, apply, interval).awaitTermination()
     return TableStore(spark, output).read(TRENDING)
-
-
-def _titled_movies(spark: SparkSession, data_dir: str) -> Lookup:
-    return Lookup.of(read_table(spark, data_dir, "movies").select("item_id", "title").na.drop())
-
-
-def _ingest_files(store: TableStore, arrived: DataFrame) -> None:
-    files = arrived.join(store.read(LEDGER), "file_name", "left_anti")
-    parsed = materialize(parse_rating_files(files))
-    store.add(DELIVERED_RATINGS, accepted(parsed))
-    store.add(REJECTED_LINES, rejected(parsed))
-    accepted_time = F.when(F.isnull("reason"), F.col("rated_at"))
-    counts = parsed.groupBy("file_name").agg(
-        F.count_if(F.isnull("reason")).alias("n_accepted"),
-        F.count("reason").alias("n_rejected"),
-        F.min(accepted_time).alias("first_rated_at"),
-        F.max(accepted_time).alias("last_rated_at"),
-    )
-    store.add(LEDGER, files.select("file_name").join(counts, "file_name", "left").fillna(0))
-
-
-def _update_matrix(store: TableStore, changes: DataFrame, movies: DataFrame, min_count: int) -> None:
-    store.add(FILM_COUNTS, changes.where(F.isnotnull("item_id")))
-    were_rare = store.read(TITLE_COUNTS).where("is_rare")
-    titles = store.replace(TITLE_COUNTS, title_counts(movies, store.read(FILM_COUNTS), min_count))
-    common = Lookup.of(titles.where("NOT is_rare").select("title").join(were_rare, "title", "left"))
-
-    cells = changes.where(F.isnull("item_id") & (F.col("n_ratings") > 0))
-    cells = cells.select("user_id", "title", mean_rating().alias("rating"), "n_ratings")
-    promoted = join_lookup(store.read(WAITING_CELLS), common.where(F.col("is_rare")), "title", "left_semi")
-    entering = promoted.join(cells, list(MATRIX.keys), "left_anti")
-    store.add(MATRIX, entering.unionByName(join_lookup(cells, common, "title", "left_semi")))
-    store.add(WAITING_CELLS, join_lookup(cells, common, "title", "left_anti"))

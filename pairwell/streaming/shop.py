@@ -4,27 +4,28 @@ Each job follows a table in ``data_dir`` and returns its result once it has caug
 the same ``output_dir`` to take in only the files that have arrived since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.times import local_time
 from pairwell.operators.baskets import net_quantities
-from pairwell.operators.cleaning import fit_line_fences, kept_lines
-from pairwell.operators.cooccurrence import both_directions
-from pairwell.operators.itemsets import MIN_SUPPORT, min_count
+from pairwell.operators.cleaning import kept_lines
+from pairwell.operators.itemsets import MIN_SUPPORT
 from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.operators.outliers import cap_outliers, fence_table, is_outlier, read_fences
+from pairwell.operators.outliers import cap_outliers, is_outlier
 from pairwell.operators.rules import METRICS, association_rules
-from pairwell.operators.stored_baskets import BASKETS, BASKET_KEY, upsert_baskets
 from pairwell.operators.suggestions import named_suggestions
-from pairwell.operators.together import BasketCounts, with_pair_metrics
 from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_clean_lines, read_kept_lines
 from pairwell.plans.mining import country_itemsets
-from pairwell.plans.refresh import FENCES
-from pairwell.sources.store import Table, TableStore
+from pairwell.sources.store import Table, TableStore, open_store
 from pairwell.sources.tables import stream_table
-from pairwell.streaming.sinks import append_stream, maintain_tables
-from pairwell.workspace import literal_table, output_folder
+from pairwell.state.baskets import BASKETS, BASKET_KEY, upsert_baskets
+from pairwell.state.fences import store_fences, stored_fences
+from pairwell.state.pair_rules import PAIR_RULES, update_pair_rules
+from pairwell.streaming.sinks import FITTED, append_stream, maintain_tables
+from pairwell.workspace import output_folder
 
 RULES = Table(
     "rules", "antecedent array<string>, consequent array<string>, " + ", ".join(f"{name} double" for name in METRICS)
@@ -33,14 +34,6 @@ SUGGESTIONS = Table(
     "suggestions", "stock_code string, recommended_code string, recommended_description string, lift double"
 )
 
-BASKET_COUNT = Table("basket_count", "n_baskets bigint")
-PRODUCT_COUNTS = Table("product_counts", "stock_code string, n_holding bigint")
-PAIR_COUNTS = Table("pair_counts", "a string, b string, freq bigint")
-PAIR_RULES = Table(
-    "pair_rules",
-    "antecedent string, consequent string, n_together bigint, support double, confidence double, lift double",
-)
-
 
 def stream_clean_lines(
     spark: SparkSession,
@@ -52,12 +45,11 @@ def stream_clean_lines(
 ) -> DataFrame:
     """Append arriving lines to ``clean_lines``, capped with fences fitted once on the lines before ``fit_before``."""
     output = output_folder(spark, output_dir)
-    fitted = TableStore(spark, f"{output}/fitted")
-    if fitted.is_new:
-        early = read_kept_lines(spark, data_dir).where(F.col("invoice_date") < local_time(fit_before))
-        fitted.replace(FENCES, fence_table(spark, fit_line_fences(early)))
-        fitted.commit()
-    fences = read_fences(fitted.read(FENCES))
+
+    def fit(store: TableStore) -> None:
+        store_fences(store, read_kept_lines(spark, data_dir).where(F.col("invoice_date") < local_time(fit_before)))
+
+    fences = stored_fences(open_store(spark, f"{output}/{FITTED}", fit))
     kept = kept_lines(stream_table(spark, data_dir, "retail_lines"))
     clean = cap_outliers(kept.withColumn("was_capped", is_outlier(fences)), fences)
     append_stream(clean, output, "clean_lines", interval).awaitTermination()
@@ -74,12 +66,13 @@ def stream_cart_recommendations(
 ) -> DataFrame:
     """Append every add-to-cart event to ``cart_answers``, with a suggestion from rules that are mined once."""
     output = output_folder(spark, output_dir)
-    fitted = TableStore(spark, f"{output}/fitted")
-    if fitted.is_new:
+
+    def fit(store: TableStore) -> None:
         clean = read_clean_lines(spark, data_dir)
-        rules = fitted.replace(RULES, association_rules(country_itemsets(clean, country)))
-        fitted.replace(SUGGESTIONS, named_suggestions(rules, clean))
-        fitted.commit()
+        rules = store.replace(RULES, association_rules(country_itemsets(clean, country)))
+        store.replace(SUGGESTIONS, named_suggestions(rules, clean))
+
+    fitted = open_store(spark, f"{output}/{FITTED}", fit)
     events = stream_table(spark, data_dir, "cart_lines")
     answers = join_lookup(events, Lookup.of(fitted.read(SUGGESTIONS)), "stock_code", "left").select(
         "cart_id", "stock_code", "added_at", "recommended_code", "recommended_description", "lift"
@@ -109,14 +102,8 @@ def stream_pair_rules(
 ) -> DataFrame:
     """Keep one country's product-to-product rules current. Each batch recounts only the baskets it changes."""
     output = output_folder(spark, output_dir)
-
-    def apply(store: TableStore, quantities: DataFrame) -> None:
-        earlier = store.read(BASKETS)
-        changed = upsert_baskets(store, quantities)
-        replaced = earlier.join(changed, list(BASKET_KEY), "left_semi")
-        _update_pair_rules(store, BasketCounts.of(changed), BasketCounts.of(replaced), min_support)
-
     lines = stream_table(spark, data_dir, "retail_lines").where(F.col("country") == country)
+    apply = partial(update_pair_rules, min_support=min_support)
     maintain_tables(_running_quantities(lines), output, apply, interval).awaitTermination()
     return TableStore(spark, output).read(PAIR_RULES)
 
@@ -125,19 +112,3 @@ def _running_quantities(lines: DataFrame) -> DataFrame:
     """Quantities are uncapped here, so they are summed as decimals that cannot overflow."""
     kept = kept_lines(lines).withColumn("quantity", F.col("quantity").cast("decimal(19, 0)"))
     return net_quantities(kept, BASKET_KEY)
-
-
-def _update_pair_rules(store: TableStore, added: BasketCounts, removed: BasketCounts, min_support: float) -> None:
-    def adjust(table: Table, plus: DataFrame, minus: DataFrame) -> DataFrame:
-        *keys, count = plus.columns
-        entries = store.read(table).union(plus).union(minus.withColumn(count, -F.col(count)))
-        return store.replace(table, entries.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0))
-
-    counted = store.read(BASKET_COUNT).first()
-    n_baskets = (counted.n_baskets if counted else 0) + added.baskets.count() - removed.baskets.count()
-    store.replace(BASKET_COUNT, literal_table(store.spark, [(n_baskets,)], BASKET_COUNT.schema))
-    products = Lookup.of(adjust(PRODUCT_COUNTS, added.products(), removed.products()))
-    pairs = adjust(PAIR_COUNTS, added.pairs(), removed.pairs())
-    frequent = pairs.where(F.col("freq") >= min_count(n_baskets, min_support))
-    rules = with_pair_metrics(both_directions(frequent, "antecedent", "consequent"), products, n_baskets)
-    store.replace(PAIR_RULES, rules.withColumnRenamed("freq", "n_together"))

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairwell.sources.store import TableStore
 
+# The store, below a stream's folder, of what it computes once and must find unchanged when it resumes.
+FITTED = "fitted"
+
 # State grows with the baskets and users, so it is kept on disk unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -18,7 +18,7 @@ from pairwell.plans import models
 from pairwell.plans.baskets_sql import BASKETS_BY_CODE
 from pairwell.plans.transactions_sql import WITH_CLEAN
 from pairwell.sources.sinks import current_version, read_result
-from tests.support import NAN, assert_same_rows, day, rows, sql_rows
+from tests.support import NAN, InputFolder, assert_same_rows, day, rows, sql_rows
 
 SPLIT = """
 SELECT * EXCLUDE (latest), count(*) OVER (PARTITION BY user_id) >= 5
@@ -89,6 +89,18 @@ def test_predictions_beat_the_film_means(spark, data_dir, cells, output):
     assert_same_rows(read_result(spark, output, "report"), [(len(found), error, baseline)])
 
 
+def test_held_out_values_do_not_leak_into_the_predictions(spark, tmp_path):
+    def predictions(latest):
+        ratings = [
+            (user, (user + n) % 8, latest if n == 5 else 1.0 + user * n % 5, day(n))
+            for user in range(30)
+            for n in range(6)
+        ]
+        return models.predict_ratings(spark, InputFolder(tmp_path / str(latest)).add(ratings=ratings)).drop("actual")
+
+    assert_same_rows(predictions(0.5), predictions(5.0))
+
+
 def test_copies_of_a_hot_film_learn_the_same_tastes_and_strangers_get_a_prediction(spark, frame, output):
     grid = spark.range(1200).selectExpr("id DIV 6 + 5000000000 AS user_id", "id % 6 AS item_id")
     cells = grid.selectExpr("*", "if((user_id + item_id) % 2 = 0, 4.5D, 1.5D) AS rating")

@@ -8,13 +8,12 @@ import pytest
 from pairwell.plans import refresh_sql
 from pairwell.plans.refresh import (
     CATALOGUE,
-    REJECTED,
-    SKIPPED,
     refresh_item_similarities,
     refresh_itemsets,
     upsert_catalog,
     upsert_latest_ratings,
 )
+from pairwell.sources.deliveries import REJECTED, SKIPPED
 from pairwell.sources.store import TableStore
 from tests.brute_force import frequent, itemset_counts
 from tests.support import NAN, assert_same_rows, basket_lines, day, line, rows, sql_rows

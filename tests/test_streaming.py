@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairwell.sources.deliveries import REJECTED
 from pairwell.sources.store import TableStore
+from pairwell.state.ledger import DELIVERED_RATINGS
 from pairwell.streaming.films import (
-    DELIVERED_RATINGS,
-    REJECTED_LINES,
     stream_rating_files,
     stream_rating_matrix,
     stream_seed_recommendations,
@@ -73,7 +73,7 @@ def test_each_rating_file_is_ingested_once(spark, inputs, output, stop_at_commit
     ledger = stream_rating_files(spark, inputs.add(rating_files=[delivery, ("b.csv", day(0), "")]), output_dir=output)
     assert rows(ledger) == [("a.csv", 1, 1, day(1), day(1)), ("b.csv", 0, 0, None, None)]
     assert rows(TableStore(spark, output).read(DELIVERED_RATINGS)) == [("a.csv", 1, 2, 3.0, day(1))]
-    assert TableStore(spark, output).read(REJECTED_LINES).count() == 1
+    assert TableStore(spark, output).read(REJECTED).count() == 1
 
 
 def test_fences_stay_as_fitted_when_the_stream_resumes(spark, inputs, output):
