@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An invoice with lines in two countries is two baskets. Sorts run faster with the more selective key first.
+BASKET_KEY = ("invoice", "country")
+
 
 def net_quantities(lines: DataFrame, keys: Sequence[str] = ("invoice",), item: str = "stock_code") -> DataFrame:
     """One row per basket and product, with lines taken back set off. Works on streams too."""

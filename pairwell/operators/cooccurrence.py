@@ -90,41 +90,42 @@ def _n_shards(n_cells: float, cores: int) -> int:
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's sums per pair. Members are numbered in their order, so that ``a < b`` in every task."""
     cells = pa.Table.from_batches(batches)
     members = cells["member"].unique().sort()
     width = len(members)
     member = pc.index_in(cells["member"], members).to_numpy().astype(np.int64)
-    side = cells["side"].to_numpy()
-    lane = 2 * pd.factorize(cells["group"].to_numpy())[0] + (side > 0)
-    order = np.argsort(lane * width + member)
-    lane, member = lane[order], member[order]
-    values = cells["value"].to_numpy()[order] if "value" in cells.column_names else None
-    passive = cells["passive"].to_numpy()[order] if "passive" in cells.column_names else np.zeros(len(cells), bool)
-    pool, first, n_partners = _partner_runs(lane, lane ^ side.any(), member, passive)
-
-    for own, in_pool in product_terms(member, first, n_partners):
-        partner = pool[in_pool]
-        slot, pairs = pd.factorize(member[own] * width + member[partner], size_hint=width)
+    left, right, first, length = _partner_runs(cells, member, width)
+    a, b = member[left], member[right]
+    if has_values := "value" in cells.column_names:
+        left_values, right_values = (cells["value"].to_numpy()[side] for side in (left, right))
+
+    for i, j in product_terms(a, first, length):
+        slot, pairs = pd.factorize(a[i] * width + b[j], size_hint=width)
         sums = [np.bincount(slot)]
-        if values is not None:
-            x, y = values[own], values[partner]
+        if has_values:
+            x, y = left_values[i], right_values[j]
             sums += [np.bincount(slot, terms) for terms in (x, y, x * x, y * y, x * y)]
         ends = {"a": members.take(pairs // width), "b": members.take(pairs % width)}
         yield pa.record_batch(ends | dict(zip(MOMENTS, sums)))
 
 
-def _partner_runs(
-    lane: np.ndarray, partner_lane: np.ndarray, member: np.ndarray, passive: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A pool of cell numbers, and the start and length of each cell's run of partners in it.
+def _partner_runs(cells: pa.Table, member: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cell numbers ``left`` and ``right``, such that ``left[i]`` meets ``length[i]`` of ``right`` from ``first[i]`` on.
 
-    Cells are sorted by lane (one block of one group) and member. A cell's partners are the greater
-    members of its partner lane. The pool lists all cells and then, for the passive ones, the active only.
+    A lane is one group's cells on one side. A cell meets the greater members of the opposite lane, or of
+    its own lane if the task has no sides. Sorted by lane and member, those lie next to each other.
     """
-    width, n_lanes = member.max() + 1, lane[-1] + 2
-    active = np.flatnonzero(~passive)
-    pool = np.concatenate([np.arange(len(lane)), active])
-    position = np.concatenate([lane, lane[active] + n_lanes]) * width + member[pool]
-    start = (partner_lane + passive * n_lanes) * width
-    first = np.searchsorted(position, start + member, side="right")
-    return pool, first, np.searchsorted(position, start + width) - first
+    side = cells["side"].to_numpy()
+    lane = 2 * pd.factorize(cells["group"].to_numpy())[0] + (side > 0)
+    left = right = np.argsort(lane * width + member)
+    lane, member = lane[left], member[left]
+    position, partner_lane = lane * width + member, lane ^ side.any()
+    if "passive" in cells.column_names:
+        # The active cells are listed a second time, in further lanes, and passive cells look only there.
+        passive, n_lanes = cells["passive"].to_numpy()[left], lane[-1] + 2
+        right = np.append(left, left[~passive])
+        position = np.append(position, position[~passive] + n_lanes * width)
+        partner_lane += passive * n_lanes
+    first = np.searchsorted(position, partner_lane * width + member, side="right")
+    return left, right, first, np.searchsorted(position, (partner_lane + 1) * width) - first

@@ -15,7 +15,8 @@ def product_terms(row: np.ndarray, first: np.ndarray, length: np.ndarray) -> Ite
     entries = np.flatnonzero(length)
     if not len(entries):
         return
-    entries = entries[np.argsort(row[entries], kind="stable")]
+    # NumPy sorts narrow integers by radix, in linear time.
+    entries = entries[np.argsort(row[entries].astype(np.min_scalar_type(row.max())), kind="stable")]
     stripe_of_row = np.cumsum(np.bincount(row, length)) // PRODUCTS_PER_STRIPE
     for stripe in np.split(entries, np.flatnonzero(np.diff(stripe_of_row[row[entries]])) + 1):
         runs = length[stripe]

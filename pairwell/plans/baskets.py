@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import n_items
-from pairwell.operators.baskets import build_baskets, country_baskets, net_quantities
+from pairwell.operators.baskets import BASKET_KEY, build_baskets, country_baskets, net_quantities
 from pairwell.operators.itemsets import MIN_SUPPORT, frequent_items
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.together import BasketCounts, bundles, centrality, top_partners
@@ -16,8 +16,9 @@ from pairwell.workspace import materialize, output_folder
 
 def basket_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the net quantity of each product on each invoice, which decides whether it is in the basket."""
-    quantities = net_quantities(read_clean_lines(spark, data_dir), ("country", "invoice"))
-    return quantities.drop("first_at", "last_at").withColumn("in_basket", F.col("quantity") > 0)
+    quantities = net_quantities(read_clean_lines(spark, data_dir), BASKET_KEY)
+    in_basket = F.col("quantity") > 0
+    return quantities.select("country", "invoice", "stock_code", "quantity", "n_lines", in_basket.alias("in_basket"))
 
 
 def baskets_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairwell.operators.baskets import build_baskets
+from pairwell.operators.baskets import BASKET_KEY, build_baskets
 from pairwell.operators.cleaning import clean_lines, kept_lines
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import target_ids
@@ -27,7 +27,7 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_all_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets of stock codes of all countries, one per country and invoice."""
-    return build_baskets(read_clean_lines(spark, data_dir), ("country", "invoice"))
+    return build_baskets(read_clean_lines(spark, data_dir), BASKET_KEY)
 
 
 def read_film_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

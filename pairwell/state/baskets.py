@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from pairwell.operators.baskets import gather_baskets
+from pairwell.operators.baskets import BASKET_KEY, gather_baskets
 from pairwell.sources.store import Table, TableStore
 
-BASKET_KEY = ("country", "invoice")
 BASKET_FACTS = "n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 QUANTITIES = Table(
     "quantities",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.baskets import merge_quantities, net_quantities
+from pairwell.operators.baskets import BASKET_KEY, merge_quantities, net_quantities
 from pairwell.operators.drift import as_periods, compare_itemsets
 from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets
 from pairwell.operators.outliers import cap_outliers
 from pairwell.sources.store import Table, TableStore
-from pairwell.state.baskets import BASKETS, BASKET_KEY, QUANTITIES, upsert_baskets
+from pairwell.state.baskets import BASKETS, QUANTITIES, upsert_baskets
 from pairwell.state.fences import store_fences, stored_fences
 from pairwell.workspace import materialize
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairwell.operators.baskets import BASKET_KEY
 from pairwell.operators.cooccurrence import both_directions
 from pairwell.operators.itemsets import min_count
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.rules import SIDES
 from pairwell.operators.together import BasketCounts, with_pair_metrics
 from pairwell.sources.store import Table, TableStore
-from pairwell.state.baskets import BASKETS, BASKET_KEY, upsert_baskets
+from pairwell.state.baskets import BASKETS, upsert_baskets
 from pairwell.workspace import literal_table
 
 BASKET_COUNT = Table("basket_count", "n_baskets bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.times import local_time
-from pairwell.operators.baskets import net_quantities
+from pairwell.operators.baskets import BASKET_KEY, net_quantities
 from pairwell.operators.cleaning import kept_lines
 from pairwell.operators.itemsets import MIN_SUPPORT
 from pairwell.operators.lookup import Lookup, join_lookup
@@ -21,7 +21,7 @@ from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_clean
 from pairwell.plans.mining import country_itemsets
 from pairwell.sources.store import Table, TableStore, open_store
 from pairwell.sources.tables import stream_table
-from pairwell.state.baskets import BASKETS, BASKET_KEY, upsert_baskets
+from pairwell.state.baskets import BASKETS, upsert_baskets
 from pairwell.state.fences import store_fences, stored_fences
 from pairwell.state.pair_rules import PAIR_RULES, update_pair_rules
 from pairwell.streaming.sinks import FITTED, append_stream, maintain_tables
