@@ -9,7 +9,9 @@ from pairwell.operators.popularity import with_titles
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH
 
+# Only a film given exactly these stars can be a seed.
 TOP_RATING = 5.0
+
 LIST_COLUMNS = ["target_id", "rank", "seed_item_id", "item_id", "title", "correlation"]
 
 

@@ -16,10 +16,13 @@ from pairwell.functions.itemsets import n_items, n_splits
 from pairwell.operators.profiling import aggregate_rows
 from pairwell.workspace import literal_table
 
+# The share of all baskets that makes an itemset frequent.
 MIN_SUPPORT = 0.01
+
 # A frequent set of this size has a billion frequent subsets. Beyond it, mining stops with an error.
 MAX_ITEMSET_SIZE = 30
 TOO_LARGE = f"a frequent itemset has over {MAX_ITEMSET_SIZE} items; raise the minimum support"
+
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint"
 
 

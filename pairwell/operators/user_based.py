@@ -13,6 +13,7 @@ from pairwell.operators.popularity import with_titles
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory, mean_rating
 
+# The score that a film needs, and the number of films that each recommender lists.
 MIN_SCORE = 3.5
 LIST_LENGTH = 5
 

@@ -12,10 +12,10 @@ from pairwell.functions.times import from_day_serial
 from pairwell.sources.xlsx import SkippedWorkbook, read_sheet
 from pairwell.tasks import task_count
 
-DEFAULT_SHEET = "Year 2010-2011"
 FILES_PER_TASK = 500
 
-# The worksheet's column headers.
+# The worksheet of the current trading year, and its column headers.
+DEFAULT_SHEET = "Year 2010-2011"
 HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "CustomerID", "Country")
 
 UNPACKED_SCHEMA = "file_name string, row_no bigint, texts array<string>, numbers array<string>, reason string"
@@ -87,6 +87,6 @@ def _whole_number(header: str) -> Column:
 
 
 def _text(header: str) -> Column:
-    """Codes made of digits are stored as numbers, and must read ``21987`` rather than ``21987.0``."""
+    """Codes made of digits are stored as numbers, and must read ``40575`` rather than ``40575.0``."""
     text = F.get("texts", HEADERS.index(header))
     return F.coalesce(text, _whole_number(header).cast("string"), _number_as_written(header))

@@ -83,11 +83,11 @@ def test_the_command_line_passes_targets_and_thresholds(spark, inputs, output):
 
 
 def test_a_single_workbook_is_enough_to_suggest_for_given_products(spark, tmp_path, output):
-    lines = [line("1", 21987), line("1", "21988A"), line("2", 22747)]
+    lines = [line("1", 40575), line("1", "40576A"), line("2", 61720)]
     (tmp_path / "retail_lines.xlsx").write_bytes(retail_workbook(lines))
-    main(["recommend_for_products", str(tmp_path), output, "--products", "21987", "22747", "--show", "0"])
+    main(["recommend_for_products", str(tmp_path), output, "--products", "40575", "61720", "--show", "0"])
     assert rows(read_result(spark, output, "suggestions")) == [
-        ("21987", "name of 21987", "21988A", "name of 21988A", 2.0)
+        ("40575", "name of 40575", "40576A", "name of 40576A", 2.0)
     ]
 
 

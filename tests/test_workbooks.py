@@ -26,7 +26,7 @@ def test_cells_are_typed_by_their_column(frame):
     shared = ['<r><t>RED</t></r><r><rPr/><t xml:space="preserve"> MUG </t></r><rPh><t>sound</t></rPh>', "<t/>"]
     records = [
         HEADERS,
-        (536365.0, "85123A", runs, 6.0, 40513.351388888885, 3, 2**62 + 1, ("str", "<f>A1</f><v>Peru</v>")),
+        (500211.0, "72620A", runs, 6.0, 40513.351388888885, 3, 2**62 + 1, ("str", "<f>A1</f><v>Peru</v>")),
         (None,) * 8,
         (("n", "<v>5.36E+5</v>"), 1.5, error, 2.5, "yesterday", "3.5", "17", empty),
         ("", empty, None, None, None, None, None, None),
@@ -35,7 +35,7 @@ def test_cells_are_typed_by_their_column(frame):
     reordered = sheet_xml([record[::-1] for record in records])
     sheets = {"Year 2009-2010": sheet_xml([HEADERS, line("1", "other year")]), DEFAULT_SHEET: reordered}
     assert parse(frame, workbook(sheets, shared)) == [
-        (2, "536365", "85123A", "RED MUG ", 6, datetime(2010, 12, 1, 8, 26), 3.0, 2**62 + 1, "Peru"),
+        (2, "500211", "72620A", "RED MUG ", 6, datetime(2010, 12, 1, 8, 26), 3.0, 2**62 + 1, "Peru"),
         (4, "536000", "1.5", None, None, None, None, None, None),
         (6, None, None, None, None, None, None, None, None),
     ]
