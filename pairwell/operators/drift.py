@@ -1,42 +1,34 @@
-"""How itemsets and rules differ between two sets of baskets, the segments ``before`` and ``after``."""
+"""Comparing results between segments of baskets, such as before and after a date."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.rules import SIDES
-from pairwell.operators.segment_itemsets import count_itemsets, shard_baskets
 
 PERIODS = ("before", "after")
 
 
-def as_periods(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Stack two tables, told apart by ``segment``."""
-    return before.withColumn("segment", F.lit("before")).unionByName(after.withColumn("segment", F.lit("after")))
-
+def stack_segments(**segments: DataFrame) -> DataFrame:
+    """Stack tables of the same columns, told apart by ``segment``."""
+    return reduce(DataFrame.unionByName, (rows.withColumn("segment", F.lit(name)) for name, rows in segments.items()))
 
-def compare_rules(rules: DataFrame) -> DataFrame:
-    """One row per rule with its status, and its support and lift in each period where it is frequent."""
-    figures = [
-        _in_period(metric, period).alias(f"{metric}_{period}") for metric in ("support", "lift") for period in PERIODS
-    ]
-    return rules.groupBy(*SIDES).agg(_status("support"), *figures)
 
+def in_segment(name: str, segment: str) -> Column:
+    """Aggregate to the value that a group has in one segment; null if it has no row there."""
+    return F.max(F.when(F.col("segment") == segment, F.col(name)))
 
-def compare_itemsets(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """One row per itemset with its status and its true count in both periods, also where it is not frequent."""
-    other_period = F.when(F.min("segment") == "before", "after").otherwise("before").alias("segment")
-    one_sided = itemsets.groupBy("items").agg(other_period, F.count("*").alias("n")).where(F.col("n") == 1)
-    counts = itemsets.withColumn("frequent", F.lit(True))
-    if not one_sided.isEmpty():
-        counts = counts.unionByName(count_itemsets(shard_baskets(baskets), one_sided), allowMissingColumns=True)
-    figures = [F.zeroifnull(_in_period("freq", period)).alias(f"freq_{period}") for period in PERIODS]
-    return counts.groupBy("items").agg(*figures, _status("frequent"))
 
+def change_status(before: Column, after: Column) -> Column:
+    """``kept``, ``new`` or ``lost``, from whether something was frequent before and after."""
+    return F.when(before & after, "kept").when(after, "new").otherwise("lost")
 
-def _in_period(name: str, period: str) -> Column:
-    return F.max(F.when(F.col("segment") == period, F.col(name)))
 
-
-def _status(evidence: str) -> Column:
-    before, after = (_in_period(evidence, period).isNotNull() for period in PERIODS)
-    return F.when(before & after, "kept").when(after, "new").otherwise("lost").alias("status")
+def compare_rules(rules: DataFrame) -> DataFrame:
+    """One row per rule of the ``PERIODS``, with its status and, where it is frequent, its support and lift."""
+    status = change_status(*(in_segment("support", period).isNotNull() for period in PERIODS))
+    figures = [
+        in_segment(metric, period).alias(f"{metric}_{period}") for metric in ("support", "lift") for period in PERIODS
+    ]
+    return rules.groupBy(*SIDES).agg(status.alias("status"), *figures)

@@ -47,10 +47,14 @@ def of_workable_size(items: str) -> Column:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """All frequent itemsets of any size, by parallel FP-growth. Pass stored baskets: they are read several times."""
-    spark = baskets.sparkSession
+    """All frequent itemsets of any size. Pass stored baskets: they are read several times."""
     n_baskets = baskets.count()
-    needed = min_count(n_baskets, min_support)
+    return itemsets_reaching(baskets, min_count(n_baskets, min_support), n_baskets)
+
+
+def itemsets_reaching(baskets: DataFrame, needed: int, n_baskets: int) -> DataFrame:
+    """The itemsets found in at least ``needed`` of the ``n_baskets`` baskets, by parallel FP-growth."""
+    spark = baskets.sparkSession
     if not n_baskets:
         return literal_table(spark, [], ITEMSET_SCHEMA)
     # FP-growth multiplies in floating point and takes the ceiling; half a basket less makes that exact.

@@ -1,12 +1,18 @@
-"""One country's stored baskets and frequent itemsets, and what the latest merge changed about them."""
+"""One country's stored baskets and frequent itemsets, and what the latest merge changed about them.
 
-from pyspark.sql import DataFrame
+A merge mines only the baskets that it changes (Cheung et al., 1996). To become frequent, a set must make
+up in those for the rise of the threshold, so they show every candidate. Stored counts are then adjusted,
+and the other baskets are read only to count candidates that have no stored count.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.baskets import BASKET_KEY, merge_quantities, net_quantities
-from pairwell.operators.drift import as_periods, compare_itemsets
-from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets
+from pairwell.operators.drift import change_status, in_segment, stack_segments
+from pairwell.operators.itemsets import ITEMSET_SCHEMA, MIN_SUPPORT, frequent_itemsets, itemsets_reaching, min_count
 from pairwell.operators.outliers import cap_outliers
+from pairwell.operators.segment_itemsets import count_itemsets, shard_baskets
 from pairwell.sources.store import Table, TableStore
 from pairwell.state.baskets import BASKETS, QUANTITIES, upsert_baskets
 from pairwell.state.fences import store_fences, stored_fences
@@ -15,6 +21,9 @@ from pairwell.workspace import materialize
 ITEMSETS = Table("itemsets", ITEMSET_SCHEMA)
 ITEMSET_CHANGES = Table("itemset_changes", "items array<string>, freq_before bigint, freq_after bigint, status string")
 
+# Where fewer baskets could make a set frequent, long ones would give countless candidates, so all are mined.
+MIN_GAIN = 5
+
 
 def start_itemsets(store: TableStore, kept: DataFrame, country: str) -> None:
     """Store the fences of all ``kept`` lines, and the baskets and itemsets of ``country``."""
@@ -26,17 +35,42 @@ def start_itemsets(store: TableStore, kept: DataFrame, country: str) -> None:
 
 
 def merge_lines(store: TableStore, kept: DataFrame, country: str) -> None:
-    """Add ``kept`` lines to the baskets and mine those again. The earlier lines are not read."""
-    baskets_before, itemsets_before = store.read(BASKETS), store.read(ITEMSETS)
+    """Add ``kept`` lines to the baskets and bring the itemsets up to date."""
+    before = store.read(BASKETS)
     delivered = materialize(_capped_quantities(store, kept, country))
     touched = store.read(QUANTITIES).join(delivered, list(QUANTITIES.keys), "left_semi")
-    upsert_baskets(store, merge_quantities(touched.unionByName(delivered), BASKET_KEY))
+    added = upsert_baskets(store, merge_quantities(touched.unionByName(delivered), BASKET_KEY))
+    removed = materialize(before.join(added, list(BASKET_KEY), "left_semi"))
 
-    baskets = materialize(store.read(BASKETS))
-    itemsets = store.replace(ITEMSETS, frequent_itemsets(baskets))
-    changes = compare_itemsets(as_periods(itemsets_before, itemsets), as_periods(baskets_before, baskets))
-    store.replace(ITEMSET_CHANGES, changes)
+    n_before, n_added = before.count(), added.count()
+    n_after = n_before + n_added - removed.count()
+    needed_before, needed_after = (max(min_count(n_baskets, MIN_SUPPORT), 1) for n_baskets in (n_before, n_after))
+    gain = needed_after - needed_before + 1
+    if gain >= MIN_GAIN:
+        candidates = itemsets_reaching(added, gain, n_added)
+    else:
+        candidates = itemsets_reaching(store.read(BASKETS), needed_after, n_after)
+
+    counts = _recount(store.read(ITEMSETS), candidates, stack_segments(before=before, removed=removed, added=added))
+    was_frequent, is_frequent = F.col("freq_before") >= needed_before, F.col("freq_after") >= needed_after
+    judged = counts.where(was_frequent | is_frequent).withColumn("status", change_status(was_frequent, is_frequent))
+    frequent = store.replace(ITEMSET_CHANGES, judged).where(is_frequent)
+    store.replace(ITEMSETS, frequent.withColumns({"freq": F.col("freq_after"), "n_baskets": F.lit(n_after)}))
 
 
 def _capped_quantities(store: TableStore, kept: DataFrame, country: str) -> DataFrame:
     return net_quantities(cap_outliers(kept.where(F.col("country") == country), stored_fences(store)), BASKET_KEY)
+
+
+def _recount(known: DataFrame, candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``(items, freq_before, freq_after)`` for the ``known`` itemsets and the ``candidates``."""
+    unknown = materialize(candidates.select("items").join(known, "items", "left_anti"))
+    every = known.select("items").union(unknown)
+    counts = count_itemsets(shard_baskets(baskets), stack_segments(before=unknown, removed=every, added=every))
+
+    def freq_in(segment: str) -> Column:
+        return F.zeroifnull(in_segment("freq", segment))
+
+    freq_after = freq_in("before") - freq_in("removed") + freq_in("added")
+    itemsets = counts.unionByName(stack_segments(before=known)).groupBy("items")
+    return itemsets.agg(freq_in("before").alias("freq_before"), freq_after.alias("freq_after"))

@@ -88,22 +88,31 @@ def german_baskets(lines):
     return [{code for (invoice, code), total in net.items() if invoice == own and total > 0} for own in invoices]
 
 
-def test_refreshed_itemsets_have_true_counts_on_both_sides(spark, inputs, output):
-    stored = basket_lines(["ab"] * 98 + ["cd"] * 2 + ["ef"] + ["a"] * 49) + basket_lines(["b"] * 50, "x", quantity=3)
-    taken_back = [line("0", "a", -1), line("x0", "b", -50)]
-    ignored = [line("1", "POST"), line("z", "a", country="Peru")]
-    delivered = basket_lines(["ef", "ef", "a"], "new") + taken_back + ignored
-    workbooks = [("a.xlsx", day(0), retail_workbook(delivered)), ("empty.xlsx", day(0), b"")]
-    inputs.add(retail_lines=stored, retail_workbooks=workbooks)
-
-    before, after = german_baskets(stored), german_baskets(stored + delivered)
+def itemset_changes(lines_before, lines_after):
+    before, after = german_baskets(lines_before), german_baskets(lines_after)
     was, now = frequent(before, 0.01).keys(), frequent(after, 0.01).keys()
-    expected = [
+    return {
         (",".join(items), itemset_counts(before)[items], itemset_counts(after)[items], status)
         for status, group in {"kept": was & now, "new": now - was, "lost": was - now}.items()
         for items in group
-    ]
-    assert {("b", 148, 148, "kept"), ("e,f", 1, 3, "new"), ("c,d", 2, 2, "lost")} <= set(expected)
+    }
+
+
+def test_refreshed_itemsets_have_true_counts_after_a_small_and_a_large_delivery(spark, inputs, output):
+    stored = basket_lines(["ab"] * 98 + ["cd"] * 2 + ["ef"] + ["a"] * 49) + basket_lines(["b"] * 50, "x", quantity=3)
+    taken_back = [line("0", "a", -1), line("x0", "b", -50)]
+    ignored = [line("1", "POST"), line("z", "a", country="Peru")]
+    small = basket_lines(["ef", "ef", "a"], "new") + taken_back + ignored
+    workbooks = [("a.xlsx", day(0), retail_workbook(small)), ("empty.xlsx", day(0), b"")]
+    inputs.add(retail_lines=stored, retail_workbooks=workbooks)
+    expected = itemset_changes(stored, stored + small)
+    assert {("b", 148, 148, "kept"), ("e,f", 1, 3, "new"), ("c,d", 2, 2, "lost")} <= expected
     for _ in range(2):
         assert_same_rows(refresh_itemsets(spark, inputs.path, output_dir=output), expected)
     assert rows(TableStore(spark, output).read(SKIPPED)) == [("empty.xlsx", "empty_file")]
+
+    large = basket_lines(["cd"] * 5 + ["gh"] * 6 + ["i"] * 400, "more") + [line("new0", "e", -1), line("1", "g")]
+    inputs.add(retail_workbooks=[("b.xlsx", day(1), retail_workbook(large))])
+    expected = itemset_changes(stored + small, stored + small + large)
+    assert {("c,d", 2, 7, "new"), ("g", 0, 7, "new"), ("e,f", 3, 2, "lost")} <= expected
+    assert_same_rows(refresh_itemsets(spark, inputs.path, output_dir=output), expected)
