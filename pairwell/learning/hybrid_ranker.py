@@ -33,7 +33,7 @@ def hybrid_candidates(history: RatingHistory, targets: Lookup) -> DataFrame:
         F.log1p("n_ratings").alias("user_evidence"),
     )
     seeds = Lookup.of(seeds_of(history.ratings, targets))
-    correlated = seed_correlations(history.by_film(), seeds).join(seeds.frame, "seed_item_id")
+    correlated = seed_correlations(history, seeds).join(seeds.frame, "seed_item_id")
     by_items = correlated.select(
         *PAIR, F.lit(1.0).alias("from_items"), "correlation", F.log1p("n_common").alias("item_evidence")
     )

@@ -10,6 +10,7 @@ from pairwell.functions.scores import MOMENTS, moment_sums, pearson, rounded
 from pairwell.operators.cooccurrence import both_directions, pair_sums
 from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.operators.ranking import top_k
+from pairwell.operators.rating_matrix import RatingHistory, film_matrix
 from pairwell.workspace import materialize
 
 # Up to this many seeds, correlating only them is cheaper than correlating all films.
@@ -66,12 +67,13 @@ def best_correlated(correlations: DataFrame, per: str, count: int) -> DataFrame:
     return top_k(correlations, [per], [F.desc("correlation"), "item_id"], count)
 
 
-def seed_correlations(matrix: DataFrame, seeds: Lookup, few_seeds: int = FEW_SEEDS) -> DataFrame:
+def seed_correlations(history: RatingHistory, seeds: Lookup, few_seeds: int = FEW_SEEDS) -> DataFrame:
     """``(seed_item_id, item_id, n_common, correlation)`` wherever defined, once per distinct seed."""
-    wanted = seeds.select("seed_item_id")
-    if wanted.frame.distinct().count() > few_seeds:
-        return _directed(film_moments(matrix)).join(wanted.frame.distinct(), "seed_item_id", "left_semi")
-    seed_cells = join_lookup(matrix.toDF("user_id", "seed_item_id", "seed_rating"), wanted, "seed_item_id", "left_semi")
+    wanted = seeds.select("seed_item_id").distinct()
+    if wanted.frame.count() > few_seeds:
+        return _directed(film_moments(history.by_film())).join(wanted.frame, "seed_item_id")
+    matrix = film_matrix(history.by_user, history.films)
+    seed_cells = join_lookup(matrix.toDF("user_id", "seed_item_id", "seed_rating"), wanted, "seed_item_id")
     moments = (
         matrix.join(never_broadcast(seed_cells), "user_id")
         .where(F.col("item_id") != F.col("seed_item_id"))

@@ -39,6 +39,10 @@ class Lookup:
         """Some of the columns, under the same bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def distinct(self) -> "Lookup":
+        """The rows without repeats, under the same bound."""
+        return replace(self, frame=self.frame.distinct())
+
 
 def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join without ever gathering a hot key of ``facts`` in one task.

@@ -68,7 +68,7 @@ def with_title_text(matrix: DataFrame, films: Lookup) -> DataFrame:
 
 def film_matrix(totals: DataFrame, films: Lookup) -> DataFrame:
     """``(user_id, item_id, rating)`` over the catalogue films whose title is not rare."""
-    kept = join_lookup(totals, films.where(~F.col("is_rare")).select("item_id"), "item_id", "left_semi")
+    kept = join_lookup(totals, films.where(~F.col("is_rare")).select("item_id"), "item_id")
     carried = [name for name in totals.columns if name not in TALLIES]
     return kept.where(F.col("n_ratings") > 0).select(*carried, mean_rating().alias("rating"))
 
@@ -124,14 +124,14 @@ class RatingHistory:
         return judge_films(self.movies, add_up(self.totals, "item_id"), self.min_count)
 
     @cached_property
-    def n_user_tasks(self) -> int:
-        """The number of partitions for work that multiplies each user's rows."""
-        return task_count(self.totals.sparkSession, self.totals.count(), CELLS_PER_USER_TASK)
+    def by_user(self) -> DataFrame:
+        """The totals that hold a rating, partitioned by user. All work per user in a query shares this one shuffle."""
+        n_tasks = task_count(self.totals.sparkSession, self.totals.count(), CELLS_PER_USER_TASK)
+        return self.totals.where(F.col("n_ratings") > 0).na.drop(subset=CELL_KEY).repartition(n_tasks, "user_id")
 
     def by_title(self) -> DataFrame:
-        """The matrix by title, partitioned by user so that work per user needs no further shuffle."""
-        tallies = common_title_tallies(self.totals, self.films).repartition(self.n_user_tasks, "user_id")
-        return add_up(tallies, "user_id", "title_id").select("user_id", "title_id", mean_rating().alias("rating"))
+        """The matrix by title, partitioned by user."""
+        return title_matrix(self.by_user, self.films)
 
     def by_film(self) -> DataFrame:
         """The matrix by film."""

@@ -38,7 +38,7 @@ def seed_film_correlations(spark: SparkSession, data_dir: str, *, min_count: int
     """Correlate the targets' seed films with every other film, and show how many users each figure rests on."""
     history = read_history(spark, data_dir, min_count)
     seeds = Lookup.of(seeds_of(history.ratings, read_targets(spark, data_dir)))
-    titled = with_titles(seed_correlations(history.by_film(), seeds), history.films)
+    titled = with_titles(seed_correlations(history, seeds), history.films)
     return titled.select("seed_item_id", "item_id", "title", "n_common", "correlation")
 
 

@@ -63,8 +63,16 @@ def test_unseen_lists_offer_no_film_twice(history, first_user):
 
 
 def test_few_and_many_seeds_give_the_same_correlations(history):
-    matrix, seeds = history.by_film(), Lookup.of(seeds_of(history.ratings))
-    assert_same_rows(seed_correlations(matrix, seeds, few_seeds=0), seed_correlations(matrix, seeds, few_seeds=99))
+    seeds = Lookup.of(seeds_of(history.ratings))
+    assert_same_rows(seed_correlations(history, seeds, few_seeds=0), seed_correlations(history, seeds, few_seeds=99))
+
+
+def test_both_halves_share_one_shuffle_of_the_ratings(history, first_user, capsys):
+    lists = hybrid_lists(history, first_user)
+    lists.collect()
+    lists.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("+- Exchange hashpartitioning(user_id") == 1
 
 
 def test_the_seed_is_the_latest_five_with_ties_to_the_smallest_id(frame):
