@@ -23,7 +23,7 @@ from pairwell.operators.sparse import product_terms
 from pairwell.tasks import by_task, shard_of
 
 MEMBERS_PER_BLOCK = 1024
-CELLS_PER_TASK = (50_000, 3_000_000)
+CELLS_PER_TASK = (50_000, 2_000_000)
 # Group sizes are estimated from this many cells per block. They decide the layout, never the result.
 PROBES_PER_BLOCK = 32
 
@@ -68,7 +68,7 @@ def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
 
     n_blocks = math.ceil(longest / members_per_block)
     n_tiles = math.comb(n_blocks + 1, 2)
-    shards_per_tile = _n_shards(2 * large_cells / n_blocks, cores // n_tiles)
+    shards_per_tile = _n_shards(2 * large_cells / n_blocks, max(cores // n_tiles, 1))
     block, other = F.pmod(F.hash("member"), F.lit(n_blocks)), F.col("other_block")
     greater = F.greatest(block, other)
     tile = F.shiftright(greater * (greater + 1), 1) + F.least(block, other)
@@ -84,9 +84,10 @@ def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
 
 
 def _n_shards(n_cells: float, cores: int) -> int:
-    """One shard per core, as far as that keeps their size within ``CELLS_PER_TASK``."""
+    """Whole waves of one shard per core, as far as that keeps a shard's size within ``CELLS_PER_TASK``."""
     fewest_cells, most_cells = CELLS_PER_TASK
-    return math.ceil(max(1, n_cells / most_cells, min(cores, n_cells / fewest_cells)))
+    waves = math.ceil(n_cells / most_cells / cores)
+    return max(min(waves * cores, math.ceil(n_cells / fewest_cells)), 1)
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,11 +66,15 @@ def with_title_text(matrix: DataFrame, films: Lookup) -> DataFrame:
     return join_lookup(matrix, titles, "title_id").select("user_id", "title", "rating")
 
 
+def of_kept_films(rows: DataFrame, films: Lookup) -> DataFrame:
+    """The rows of catalogue films whose title is not rare."""
+    return join_lookup(rows, films.where(~F.col("is_rare")).select("item_id"), "item_id").select(rows.columns)
+
+
 def film_matrix(totals: DataFrame, films: Lookup) -> DataFrame:
-    """``(user_id, item_id, rating)`` over the catalogue films whose title is not rare."""
-    kept = join_lookup(totals, films.where(~F.col("is_rare")).select("item_id"), "item_id")
-    carried = [name for name in totals.columns if name not in TALLIES]
-    return kept.where(F.col("n_ratings") > 0).select(*carried, mean_rating().alias("rating"))
+    """``(user_id, item_id, rating)`` over the kept films. Any further columns of ``totals`` stay."""
+    filled = of_kept_films(totals, films).where(F.col("n_ratings") > 0)
+    return filled.withColumn("rating", mean_rating()).drop(*TALLIES)
 
 
 def matrix_sizes(tallies: DataFrame, films: Lookup, min_counts: tuple[int, ...]) -> DataFrame:
@@ -127,7 +131,7 @@ class RatingHistory:
     def by_user(self) -> DataFrame:
         """The totals that hold a rating, partitioned by user. All work per user in a query shares this one shuffle."""
         n_tasks = task_count(self.totals.sparkSession, self.totals.count(), CELLS_PER_USER_TASK)
-        return self.totals.where(F.col("n_ratings") > 0).na.drop(subset=CELL_KEY).repartition(n_tasks, "user_id")
+        return self.totals.where(F.col("n_ratings") > 0).repartition(n_tasks, "user_id")
 
     def by_title(self) -> DataFrame:
         """The matrix by title, partitioned by user."""

@@ -47,10 +47,15 @@ def rule_metrics() -> dict[str, Column]:
     }
 
 
-def metric_score(metric: str) -> Column:
-    """A metric as rules are compared by it: rounded, and with a null conviction as infinite."""
+def require_metric(metric: str) -> None:
+    """Raise ``ValueError`` unless ``metric`` is one of the ``METRICS``."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
+
+
+def metric_score(metric: str) -> Column:
+    """A metric as rules are compared by it: rounded, and with a null conviction as infinite."""
+    require_metric(metric)
     return F.coalesce(rounded(metric), F.lit(float("inf")))
 
 

@@ -56,11 +56,14 @@ def learned_product_recommendations(
 def taste_segments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_segments: int = 8, seed: int = 42
 ) -> DataFrame:
-    """Divide the users into groups that rate alike. Writes ``segment_centres``, by which new users can be assigned."""
-    cells = _stored_star_cells(spark, data_dir)
+    """Divide the users into groups that rate alike, as coarse neighbourhoods.
+
+    Writes ``user_segments``, and the ``segment_centres`` by which new users can be assigned.
+    """
+    output, cells = output_folder(spark, output_dir), _stored_star_cells(spark, data_dir)
     centres = fit_segments(cells, n_segments, seed=seed)
-    write_table(centres.frame, output_folder(spark, output_dir), "segment_centres")
-    return assign_segments(cells, centres)
+    write_table(centres.frame, output, "segment_centres")
+    return write_table(assign_segments(cells, centres), output, "user_segments")
 
 
 def product_embeddings(

@@ -9,7 +9,7 @@ from pairwell.operators.cleaning import describe_capping, kept_lines, without_po
 from pairwell.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from pairwell.operators.outliers import cap_outliers
 from pairwell.operators.profiling import null_counts
-from pairwell.operators.rules import RANKING_METRICS, association_rules, with_text_sides
+from pairwell.operators.rules import RANKING_METRICS, association_rules, require_metric, with_text_sides
 from pairwell.operators.suggestions import (
     best_rules,
     distinct_suggestions,
@@ -45,6 +45,7 @@ def basket_recommender_job(
     ``clean_lines``, ``baskets``, ``itemsets``, ``rules`` and ``suggestions``. Each step replaces its
     table and depends only on the inputs, so a stopped run is repaired by running the job again.
     """
+    require_metric(metric)
     output = output_folder(spark, output_dir)
     stored, asked = read_table(spark, data_dir, "retail_lines"), read_products(spark, data_dir, products)
     delivered = load_retail_workbooks(spark, data_dir, output_dir=output, drop_folder=drop_folder, sheet=sheet)

@@ -24,10 +24,10 @@ def retail_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Count the lines that each filter removes. Writes them with their reason to ``rejected_lines``."""
-    lines = read_table(spark, data_dir, "retail_lines")
-    write_table(cleaning.rejected_lines(lines), output_folder(spark, output_dir), "rejected_lines")
-    return cleaning.filter_funnel(lines)
+    """Count the lines that each filter removes. Writes ``funnel``, and ``rejected_lines`` with their reason."""
+    output, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "retail_lines")
+    write_table(cleaning.rejected_lines(lines), output, "rejected_lines")
+    return write_table(cleaning.filter_funnel(lines), output, "funnel")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

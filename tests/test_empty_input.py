@@ -1,11 +1,18 @@
 """No job fails on empty tables. Reports keep their fixed rows, and everything else is empty."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from pairwell.cli import all_jobs
 from pairwell.sources.tables import SCHEMAS
 from tests.support import InputFolder, assert_same_rows, run_selected_jobs, sql_rows, statement_of
 
+JOB_LIST = Path(__file__).resolve().parents[1] / "docs" / "jobs.md"
+
+pytestmark = pytest.mark.parametrize("job", all_jobs().values())
+
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
@@ -18,7 +25,11 @@ def results(request, spark, empty_dir):
         yield futures
 
 
-@pytest.mark.parametrize("job", all_jobs().values())
 def test_job_on_empty_tables(job, results, empty_dir):
     statement = statement_of(job)
     assert_same_rows(results[job].result(), sql_rows(empty_dir, statement) if statement else [])
+
+
+def test_job_has_its_documented_columns(job, results):
+    documented = re.search(rf"^\| `{job.__name__}` \|.*\| (.*) \|$", JOB_LIST.read_text(), re.MULTILINE)
+    assert results[job].result().column_names == documented[1].replace("**", "").split(", ")
