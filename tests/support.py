@@ -57,7 +57,9 @@ class InputFolder:
         for table, records in tables.items():
             files = self.folder / f"{table}.parquet"
             files.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(records, table), files / f"part-{len(list(files.iterdir()))}.parquet")
+            # Written under a hidden name first, so that a running stream never sees half a file.
+            pq.write_table(arrow_table(records, table), files / "_draft")
+            (files / "_draft").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
         return self.path
 
 

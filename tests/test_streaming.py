@@ -5,8 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairwell.operators.baskets import BASKET_KEY, net_quantities
 from pairwell.sources.deliveries import REJECTED
 from pairwell.sources.store import TableStore
+from pairwell.sources.tables import stream_table
+from pairwell.state.baskets import BASKETS, upsert_baskets
 from pairwell.state.ledger import DELIVERED_RATINGS
 from pairwell.streaming.films import (
     stream_rating_files,
@@ -15,7 +18,7 @@ from pairwell.streaming.films import (
     stream_trending_titles,
 )
 from pairwell.streaming.shop import stream_baskets, stream_cart_recommendations, stream_clean_lines, stream_pair_rules
-from pairwell.streaming.sinks import STATE_DEFAULTS
+from pairwell.streaming.sinks import STATE_DEFAULTS, maintain_tables
 from tests.support import assert_same_rows, basket_lines, day, line, rows, sql_rows, statement_of
 
 
@@ -104,6 +107,18 @@ def test_a_late_older_rating_does_not_replace_the_seed(spark, inputs, output):
     assert rows(lists) == [(1, 1, day(5), [2]), (2, 99, day(6), [])]
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, inputs, output):
+    lines = stream_table(spark, inputs.add(retail_lines=[line("1", "b")]), "retail_lines")
+    query = maintain_tables(net_quantities(lines, BASKET_KEY), output, upsert_baskets, interval="1 second")
+    try:
+        query.processAllAvailable()
+        inputs.add(retail_lines=[line("1", "a")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(TableStore(spark, output).read(BASKETS).select("invoice", "items")) == [("1", ["a", "b"])]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, inputs):
     stream_baskets(spark, inputs.add(retail_lines=[]))
     assert [spark.conf.get(key, None) for key in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
