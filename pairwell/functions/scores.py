@@ -21,7 +21,8 @@ def rounded(score: Column | str) -> Column:
 def reaches(score: Column, threshold: float) -> Column:
     """Whether the rounded score is at least ``threshold``. Only close calls pay for the rounding."""
     step = 10.0**-SCORE_DECIMALS
-    return (score >= threshold - step) & ((score >= threshold + step) | (rounded(score) >= threshold))
+    in_reach = ~F.isnan(score) & (score >= threshold - step)
+    return in_reach & ((score >= threshold + step) | (rounded(score) >= threshold))
 
 
 def moment_sums(x: Column, y: Column) -> list[Column]:

@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or join a session, with ``settings`` over the defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("pairwell").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

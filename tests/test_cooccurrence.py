@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairwell.functions.scores import moment_sums, pearson, reaches, rounded
 from pairwell.operators.cooccurrence import pair_sums
 from pairwell.operators.graphs import connected_components, page_rank
-from tests.support import assert_same_rows, rows
+from tests.support import NAN, assert_same_rows, rows
 
 CELL_SCHEMA = "group bigint, member bigint, value double, passive boolean"
 
@@ -66,7 +66,7 @@ def test_correlation_is_null_where_it_is_undefined(frame):
 
 
 def test_a_threshold_is_reached_after_rounding(frame):
-    scores = frame([(0.6499994,), (0.6499995,), (0.65,), (0.7,), (None,)], "x double")
+    scores = frame([(0.6499994,), (0.6499995,), (0.65,), (0.7,), (None,), (NAN,)], "x double")
     assert rows(scores.where(reaches(F.col("x"), 0.65))) == [(0.6499995,), (0.65,), (0.7,)]
 
 
