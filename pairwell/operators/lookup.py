@@ -43,6 +43,14 @@ class Lookup:
         """The rows without repeats, under the same bound."""
         return replace(self, frame=self.frame.distinct())
 
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's limit for broadcasts."""
+        return self.n_bytes <= int(self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+    def side(self) -> DataFrame:
+        """The table as a side of a join that has no hot keys: broadcast if it fits, and else shuffled."""
+        return F.broadcast(self.frame) if self.fits_broadcast() else never_broadcast(self.frame)
+
 
 def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join without ever gathering a hot key of ``facts`` in one task.
@@ -51,7 +59,7 @@ def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str
     each key are dealt out over the copies. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else on
-    if lookup.n_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    if lookup.fits_broadcast():
         return facts.join(F.broadcast(lookup.frame), keys, how)
     # A task that is run again must give a row the same salt, which computed floats and lists do not ensure.
     stable = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint", "string", "timestamp_ntz")]
