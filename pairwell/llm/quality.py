@@ -21,9 +21,9 @@ from pairwell.llm.descent import descend
 from pairwell.llm.text_features import FEATURES, text_features
 
 MAX_EXAMPLES = 10_000
-# A text of this many words has its deviations halved: in a short text they say little.
-WEAK_EVIDENCE_WORDS = 10
-MIN_SPREAD = 0.02
+# In a text of this many words, chance adds as much variance to a feature as the differences between texts do.
+NOISY_WORDS = 30
+MIN_SPREAD = 0.01
 # Divided by the number of trusted texts: the fewer there are, the wider the margin that is left around them.
 WEIGHT_DECAY = 0.5
 N_STEPS, RATE = 400, 0.1
@@ -40,7 +40,7 @@ class QualityModel:
 
     def deviations(self, features: np.ndarray) -> np.ndarray:
         """The inputs of the model: each feature's excess and shortfall on a logarithmic scale, and a constant."""
-        evidence = features[:, :1] / (features[:, :1] + WEAK_EVIDENCE_WORDS)
+        evidence = np.sqrt(features[:, :1] / (features[:, :1] + NOISY_WORDS))
         distances = (features[:, 1:] - self.centres) / self.spreads * evidence
         sides = np.log(np.maximum(np.hstack([distances, -distances]), 1))
         return np.column_stack([sides, np.ones(len(features))])
