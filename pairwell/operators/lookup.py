@@ -10,7 +10,9 @@ from pairwell.workspace import locate, write_scratch
 
 BROADCAST_SETTING = "spark.pairwell.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
-N_SALTS = 16
+MIN_SALTS = 16
+COPIED_BYTES_PER_TASK = 8 * 1024 * 1024
+STABLE_TYPES = ("int", "bigint", "string", "date", "timestamp_ntz")
 ITERATIONS_PER_CUT = 5
 
 # Without compression and dictionaries, the bytes on disk are a true measure of the bytes in memory.
@@ -61,13 +63,28 @@ def join_lookup(facts: DataFrame, lookup: Lookup, on: str | list[str], how: str
     keys = [on] if isinstance(on, str) else on
     if lookup.fits_broadcast():
         return facts.join(F.broadcast(lookup.frame), keys, how)
-    # A task that is run again must give a row the same salt, which computed floats and lists do not ensure.
-    stable = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint", "string", "timestamp_ntz")]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*keys, *stable), F.lit(N_SALTS)))
-    copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    # A hot key is spread over as many tasks as the copies can serve without outweighing the facts.
+    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = max(min(n_tasks, n_tasks * COPIED_BYTES_PER_TASK // lookup.n_bytes), MIN_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(row_salt(facts, keys), F.lit(n_salts)))
+    copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return salted.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
 
 
+def row_salt(facts: DataFrame, keys: list[str]) -> Column:
+    """A number that differs between the rows of a key, and that a task gives a row again if it is repeated.
+
+    Computed floats and the order of a list may vary, so the former are left out and the latter is sorted. Rows that
+    nothing else tells apart are salted by the partition that they come from.
+    """
+    marks = []
+    for name, data_type in facts.dtypes:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        if name not in keys and data_type.removeprefix("array<").removesuffix(">") in STABLE_TYPES:
+            marks.append(column if data_type in STABLE_TYPES else F.sort_array(column))
+    return F.hash(*marks) if marks else F.spark_partition_id()
+
+
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the data. Spark would judge it by its far smaller compressed size."""
     return frame.hint("merge")

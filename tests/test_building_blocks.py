@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pairwell.operators.lookup import BROADCAST_SETTING, Lookup, join_lookup
+from pairwell.operators.lookup import BROADCAST_SETTING, Lookup, join_lookup, row_salt
 from pairwell.operators.ranking import sample_keys, top_k, with_global_rank
 from pairwell.operators.wide import column_legend, pivot_wide, unpivot_wide
 from pairwell.plans.ratings import sample_users
@@ -44,6 +44,12 @@ def test_a_salted_join_equals_a_plain_one(frame, without_broadcasts, how):
     assert_same_rows(join_lookup(facts, Lookup.of(small), "key", how), facts.join(small, "key", how))
 
 
+@pytest.mark.parametrize("other", ["id AS `a.b`", "array(string(id), 'x')", "0.5D"])
+def test_one_key_is_spread_over_several_salts_whatever_else_its_rows_hold(spark, other):
+    facts = spark.range(0, 200, 1, 8).selectExpr("'hot' AS key", other)
+    assert facts.select(F.pmod(row_salt(facts, ["key"]), F.lit(16))).distinct().count() >= 8
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit_however_well_it_compresses(spark, capsys):
     lookup = Lookup.of(spark.range(1000).withColumn("text", F.repeat(F.lit("x"), 1000)))
     assert lookup.n_bytes > 1_000_000
