@@ -4,6 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from pairwell.plans import (
     baskets,
     films,
     ingest,
+    matrices,
     mining,
     models,
     neighbors,
@@ -27,14 +29,16 @@ from pairwell.streaming import shop as shop_streams
 
 SHOP_MODULES = (shop, transactions, baskets, mining, shop_streams)
 FILM_MODULES = (films, ratings, neighbors, similarity, film_streams)
-SHARED_MODULES = (ingest, refresh, models)
+SHARED_MODULES = (ingest, matrices, refresh, models)
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs(modules: Sequence[ModuleType] = (*SHOP_MODULES, *FILM_MODULES, *SHARED_MODULES)) -> Jobs:
     """The public functions of the job modules that take a session and a folder of input tables."""
     return {
         name: function
-        for module in (*SHOP_MODULES, *FILM_MODULES, *SHARED_MODULES)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -42,9 +46,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job. One that writes no tables of its own has its result written under the job's name."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, master, data_dir, n_shown = (options.pop(name) for name in ("job", "master", "data_dir", "show"))
     spark = build_session(master)
     if "output_dir" in inspect.signature(job).parameters:
@@ -56,10 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pairwell", description="Basket analysis and film recommendations on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pairwell", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

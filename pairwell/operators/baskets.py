@@ -37,9 +37,9 @@ def build_baskets(lines: DataFrame, keys: Sequence[str] = ("invoice",), item: st
     return gather_baskets(net_quantities(lines, keys, item), keys, item)
 
 
-def country_baskets(lines: DataFrame, country: str) -> DataFrame:
-    """One country's baskets of stock codes."""
-    return build_baskets(lines.where(F.col("country") == country))
+def country_baskets(lines: DataFrame, country: str, item: str = "stock_code") -> DataFrame:
+    """One country's baskets of stock codes, or of another ``item`` column."""
+    return build_baskets(lines.where(F.col("country") == country), item=item)
 
 
 def _line_figures() -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import HALF_LIFT, SCORE_DECIMALS
-from pairwell.operators.lookup import join_lookup
+from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.sparse import product_terms
 from pairwell.operators.user_based import LIST_LENGTH, MIN_SCORE
@@ -31,7 +31,8 @@ def lists_for_all_users(
     n_tasks = task_count(found.sparkSession, found.count(), TARGETS_PER_TASK)
     targets = found.select("target_id", "neighbors", shard_of("target_id", n_tasks).alias("task"))
     needed = materialize(targets.select("task", F.explode("neighbors.user_id").alias("user_id")).distinct())
-    listed = join_lookup(history.totals, history.films.select("item_id"), "item_id", "left_semi")
+    theirs = history.totals_of(Lookup.of(needed.select("user_id").distinct()), "user_id")
+    listed = join_lookup(theirs, history.films.select("item_id"), "item_id", "left_semi")
     lent = listed.where(F.col("n_ratings") > 0).drop("n_rows").join(needed, "user_id")
 
     def score(shard: pa.Table, ratings: pa.Table) -> pa.Table:

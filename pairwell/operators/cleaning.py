@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.missing import is_present
-from pairwell.operators.outliers import Fences, cap_outliers, capped_quantiles, fences_from, fit_fences
+from pairwell.operators.outliers import FENCE_SHARES, Fences, cap_outliers, capped_quantiles, fences_from, fit_fences
 from pairwell.operators.profiling import SUMMARY_SHARES, aggregate_rows, describe_numeric
 from pairwell.operators.quantiles import exact_quantiles
 
@@ -40,15 +40,15 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(reduce(and_, (~fault for fault in line_faults(lines).values())))
 
 
-def fit_line_fences(kept: DataFrame) -> Fences:
-    """Exact fences for quantity and price."""
-    return fit_fences(kept, CAPPED_COLUMNS, WHOLE_COLUMNS)
+def fit_line_fences(kept: DataFrame, shares: tuple[float, float] = FENCE_SHARES) -> Fences:
+    """Exact fences for quantity and price, from the quantiles at ``shares``."""
+    return fit_fences(kept, CAPPED_COLUMNS, WHOLE_COLUMNS, shares)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, shares: tuple[float, float] = FENCE_SHARES) -> DataFrame:
     """Filter and cap. The fences come from all of ``lines``, so pick a country afterwards, not before."""
     kept = kept_lines(lines)
-    return cap_outliers(kept, fit_line_fences(kept))
+    return cap_outliers(kept, fit_line_fences(kept, shares))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -50,8 +50,10 @@ def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
 
 def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
     """Group the cells by task. ``side`` is -1 or 1 for the two blocks of a tile, and otherwise 0."""
-    share = min(PROBES_PER_BLOCK / members_per_block, 1.0)
-    sizes = cells.sample(share, seed=0).groupBy("group").agg((F.count("*") / share).alias("size"))
+    one_in = max(members_per_block // PROBES_PER_BLOCK, 1)
+    # Unlike a random sample, a filter on the keys is pushed below whatever aggregate produced the cells.
+    probes = cells.where(F.pmod(F.xxhash64("group", "member"), F.lit(one_in)) == 0)
+    sizes = probes.groupBy("group").agg((F.count("*") * one_in).alias("size"))
     size = F.col("size")
     is_large = size > members_per_block
     figures = F.sum(F.when(~is_large, size)), F.sum(F.when(is_large, size)), F.max(size)

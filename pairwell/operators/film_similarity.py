@@ -1,20 +1,15 @@
 """Pearson correlations between films, each over the users who rated both."""
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.scores import MOMENTS, moment_sums, pearson, rounded
+from pairwell.functions.scores import MOMENTS, pearson, rounded
 from pairwell.operators.cooccurrence import both_directions, pair_sums
-from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
+from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import top_k
-from pairwell.operators.rating_matrix import RatingHistory, film_matrix
-from pairwell.workspace import materialize
-
-# Up to this many seeds, correlating only them is cheaper than correlating all films.
-FEW_SEEDS = 64
+from pairwell.operators.rating_matrix import RatingHistory
 
 
 def film_moments(matrix: DataFrame) -> DataFrame:
@@ -22,26 +17,10 @@ def film_moments(matrix: DataFrame) -> DataFrame:
     return pair_sums(matrix.withColumnsRenamed({"user_id": "group", "item_id": "member", "rating": "value"}))
 
 
-def sampled_film_moments(matrix: DataFrame, one_in: int = 8, min_raters: int = 1000) -> DataFrame:
-    """``film_moments`` in which pairs of widely rated films, the costliest, use one user in ``one_in``.
-
-    From ``min_raters`` users, a correlation's standard error is about ``1 / sqrt(min_raters)`` at most.
-    If any pair's sample turns out smaller, the other users are added. All other pairs are exact anyway.
-    """
-    n_users = matrix.agg(F.approx_count_distinct("user_id")).first()[0]
-    # Two films with this many independent raters expect twice the required sample.
-    enough = math.sqrt(2 * min_raters * one_in * n_users)
-    wide = Lookup.of(matrix.groupBy("item_id").count().where(F.col("count") >= enough))
-    passive = F.isnotnull("count") & (F.pmod(F.hash("user_id"), F.lit(one_in)) != 0)
-    cells = join_lookup(matrix, wide, "item_id", "left").select(*matrix.columns, passive.alias("passive"))
-    moments = materialize(film_moments(cells))
-
-    well_sampled = moments.where((F.col("n_common") >= min_raters) & pearson().isNotNull())
-    for end in "ab":
-        well_sampled = join_lookup(well_sampled, wide.select(F.col("item_id").alias(end)), end, "left_semi")
-    if well_sampled.count() == math.comb(wide.frame.count(), 2):
-        return moments
-    return add_moments(moments, film_moments(cells.where("passive").drop("passive")))
+def seed_moments(matrix: DataFrame, seeds: Lookup) -> DataFrame:
+    """The ``film_moments`` of the pairs with at least one ``seed_item_id``. No other product is computed."""
+    marks = seeds.select(F.col("seed_item_id").alias("item_id"), F.lit(False).alias("passive")).distinct()
+    return film_moments(join_lookup(matrix, marks, "item_id", "left").fillna({"passive": True}))
 
 
 def add_moments(*parts: DataFrame, minus: DataFrame | None = None) -> DataFrame:
@@ -67,25 +46,11 @@ def best_correlated(correlations: DataFrame, per: str, count: int) -> DataFrame:
     return top_k(correlations, [per], [F.desc("correlation"), "item_id"], count)
 
 
-def seed_correlations(history: RatingHistory, seeds: Lookup, few_seeds: int = FEW_SEEDS) -> DataFrame:
+def seed_correlations(history: RatingHistory, seeds: Lookup) -> DataFrame:
     """``(seed_item_id, item_id, n_common, correlation)`` wherever defined, once per distinct seed."""
-    wanted = seeds.select("seed_item_id").distinct()
-    if wanted.frame.count() > few_seeds:
-        return _directed(film_moments(history.by_film())).join(wanted.frame, "seed_item_id")
-    matrix = film_matrix(history.by_user, history.films)
-    seed_cells = join_lookup(matrix.toDF("user_id", "seed_item_id", "seed_rating"), wanted, "seed_item_id")
-    moments = (
-        matrix.join(never_broadcast(seed_cells), "user_id")
-        .where(F.col("item_id") != F.col("seed_item_id"))
-        .groupBy(F.col("seed_item_id").alias("a"), F.col("item_id").alias("b"))
-        .agg(*moment_sums(F.col("seed_rating"), F.col("rating")))
-    )
-    return _defined(moments).withColumnsRenamed({"a": "seed_item_id", "b": "item_id"})
-
-
-def _defined(moments: DataFrame) -> DataFrame:
-    return film_correlations(moments.where(pearson().isNotNull()))
+    distinct = seeds.select("seed_item_id").distinct()
+    return join_lookup(_directed(seed_moments(history.by_film(), seeds)), distinct, "seed_item_id")
 
 
 def _directed(moments: DataFrame) -> DataFrame:
-    return both_directions(_defined(moments), "seed_item_id", "item_id")
+    return both_directions(film_correlations(moments.where(pearson().isNotNull())), "seed_item_id", "item_id")

@@ -14,52 +14,66 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import n_items, n_splits
 from pairwell.operators.profiling import aggregate_rows
+from pairwell.tasks import task_count
 from pairwell.workspace import literal_table
 
 # The share of all baskets that makes an itemset frequent.
 MIN_SUPPORT = 0.01
 
-# A frequent set of this size has a billion frequent subsets. Beyond it, mining stops with an error.
-MAX_ITEMSET_SIZE = 30
-TOO_LARGE = f"a frequent itemset has over {MAX_ITEMSET_SIZE} items; raise the minimum support"
+# The subsets of an itemset are numbered by the bits of a long, so those of a larger one cannot be listed.
+MASK_BITS = 62
+TOO_LARGE = f"an itemset of over {MASK_BITS} items has too many subsets to list; raise the minimum support"
+MASKS_PER_CHUNK = 4096
+# An FP-tree cannot spill, so there is a partition for every so many baskets.
+BASKETS_PER_TREE = 250_000
 
 ITEMSET_SCHEMA = "items array<string>, freq bigint, n_baskets bigint"
 
 
 def min_count(n_baskets: int, min_support: float) -> int:
     """The fewest baskets that reach ``min_support``, worked out exactly: 7 of 100 reach 0.07."""
-    if not 0 < min_support <= 1:
-        raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    return math.ceil(Fraction(str(min_support)) * n_baskets)
+    return math.ceil(_share(min_support) * n_baskets)
+
 
+def fewest_baskets(min_support: float) -> int:
+    """The smallest population in which a single basket is not frequent on its own."""
+    return math.floor(1 / _share(min_support)) + 1
 
-def is_frequent(min_support: float) -> Column:
-    """Whether ``freq`` reaches ``min_support`` of ``n_baskets``, compared in whole numbers."""
-    share = Fraction(str(min_support))
-    return F.col("freq").cast("decimal(19, 0)") * share.denominator >= (
+
+def is_frequent(min_support: float, freq: str = "freq") -> Column:
+    """Whether the count ``freq`` reaches ``min_support`` of ``n_baskets``, compared in whole numbers."""
+    share = _share(min_support)
+    return F.col(freq).cast("decimal(19, 0)") * share.denominator >= (
         F.col("n_baskets").cast("decimal(19, 0)") * share.numerator
     )
 
 
 def of_workable_size(items: str) -> Column:
-    """The itemset, or an error if it is larger than ``MAX_ITEMSET_SIZE``."""
-    return F.when(F.size(items) <= MAX_ITEMSET_SIZE, F.col(items)).otherwise(F.raise_error(TOO_LARGE))
+    """The itemset, or an error if it has more than ``MASK_BITS`` items."""
+    return F.when(F.size(items) <= MASK_BITS, F.col(items)).otherwise(F.raise_error(TOO_LARGE))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """All frequent itemsets of any size. Pass stored baskets: they are read several times."""
-    n_baskets = baskets.count()
-    return itemsets_reaching(baskets, min_count(n_baskets, min_support), n_baskets)
+def with_masks(itemsets: DataFrame, items: str, proper: bool = False) -> DataFrame:
+    """One row per non-empty subset, as the bit ``mask`` that picks it. A large set's masks are spread over tasks."""
+    first, last = F.col("first_mask"), n_splits(of_workable_size(items)) + int(not proper)
+    return (
+        itemsets.where(F.size(items) > int(proper))
+        .withColumn("first_mask", F.explode(F.sequence(F.lit(1), last, F.lit(MASKS_PER_CHUNK))))
+        .repartition(items, "first_mask")
+        .withColumn("mask", F.explode(F.sequence(first, F.least(first + MASKS_PER_CHUNK - 1, last))))
+        .drop("first_mask")
+    )
 
 
-def itemsets_reaching(baskets: DataFrame, needed: int, n_baskets: int) -> DataFrame:
-    """The itemsets found in at least ``needed`` of the ``n_baskets`` baskets, by parallel FP-growth."""
-    spark = baskets.sparkSession
+def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """All frequent itemsets of any size, by parallel FP-growth. Pass stored baskets: they are read several times."""
+    spark, n_baskets = baskets.sparkSession, baskets.count()
+    needed = min_count(n_baskets, min_support)
     if not n_baskets:
         return literal_table(spark, [], ITEMSET_SCHEMA)
     # FP-growth multiplies in floating point and takes the ceiling; half a basket less makes that exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
-    return miner.fit(baskets.select("items")).freqItemsets.select(
+    support, n_trees = (needed - 0.5) / n_baskets, task_count(spark, n_baskets, BASKETS_PER_TREE)
+    return FPGrowth(minSupport=support, numPartitions=n_trees).fit(baskets.select("items")).freqItemsets.select(
         F.sort_array(of_workable_size("items")).alias("items"), "freq", F.lit(n_baskets).cast("long").alias("n_baskets")
     )
 
@@ -70,23 +84,6 @@ def frequent_items(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     return counts.where(F.col("count") >= min_count(baskets.count(), min_support)).drop("count")
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The itemsets that no superset matches in ``freq``, marked ``is_maximal`` if no superset is frequent.
-
-    Frequency only falls as a set grows, so it is enough to look at the supersets with one more item.
-    """
-    supersets = (
-        itemsets.select("items", "freq", F.explode("items").alias("extra"))
-        .groupBy(F.array_remove("items", F.col("extra")).alias("items"))
-        .agg(F.max("freq").alias("superset_freq"))
-    )
-    return (
-        itemsets.join(supersets, "items", "left")
-        .where(~F.col("superset_freq").eqNullSafe(F.col("freq")))
-        .select(*itemsets.columns, F.isnull("superset_freq").alias("is_maximal"))
-    )
-
-
 def support_sweep(itemsets: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """What each minimum support would yield, from itemsets mined once at the lowest of them."""
 
@@ -103,3 +100,9 @@ def support_sweep(itemsets: DataFrame, permilles: Sequence[int]) -> DataFrame:
 
     members = itemsets.select("*", F.posexplode("items").alias("position", "code"))
     return aggregate_rows(members, [figures(permille) for permille in permilles])
+
+
+def _share(min_support: float) -> Fraction:
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
+    return Fraction(str(min_support))

@@ -1,26 +1,33 @@
-"""A few true neighbours for every user, in time that grows with the users rather than with their pairs.
+"""A few true neighbours for every user, without comparing all pairs of users.
 
-Users are first compared with a panel of bounded size. Whether that found enough is then checked, never
-assumed: by counting the slots left empty, or else by searching exactly for a sample of the users left
-short. If the recall may be too low, all of those users get the exact search.
+A first pass compares everybody with one panel of likely neighbours. Users who are left short then go on among the
+raters of their own rarest titles, of which every neighbour must have rated one, four times as many in each pass.
+Their most popular title is never among those, so a blockbuster pairs nobody.
+
+The search ends once the recall is shown, never assumed: by counting the slots that could still be filled, or else
+by searching to the end for a sample of the users left short.
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairwell.operators.lookup import Lookup
-from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, similar_users
+from pairwell.functions.missing import or_empty
+from pairwell.functions.scores import moment_sums, pearson
+from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
+from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule
 from pairwell.operators.panel import NEIGHBOR, PanelSize, choose_panel, search_panel
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.workspace import materialize
 
 DEFAULT_PANEL = PanelSize()
-AUDIT_USERS = 256
-# The chance that the audit passes a search whose recall is too low.
+FIRST_RATERS = 32
+# The chance that an audit passes a search whose recall is too low.
 AUDIT_RISK = 1e-4
+PAIR = ["target_id", "user_id"]
 
 
 def find_neighbors(
@@ -32,36 +39,100 @@ def find_neighbors(
 ) -> DataFrame:
     """One stored row per user of the matrix: ``target_id`` and up to ``count`` ``neighbors``.
 
-    A neighbour is ``(user_id, n_common, correlation)`` as in ``similar_users``. Recall is their number
-    over the number that an exhaustive search would give. With a ``min_recall`` of 1, every user gets
-    ``count`` neighbours or all that exist.
+    A neighbour is ``(user_id, n_common, correlation)`` as in ``similar_users``. Recall is their number over the number
+    that an exhaustive search would give. With a ``min_recall`` of 1, every user gets ``count`` neighbours or all that
+    exist. ``panel_size`` changes only the speed, and which of a user's neighbours are found.
     """
     if not 0 < min_recall <= 1:
         raise ValueError(f"min_recall must be above 0 and at most 1, not {min_recall}")
-    found = materialize(search_panel(history, choose_panel(history, panel_size), rule, count))
     # Somebody who always gives the same stars has no neighbour to miss.
-    is_short, size = F.col("varies") & (F.size("neighbors") < count), F.size("neighbors")
-    short = found.where(is_short).select(F.col("target_id").alias("user_id"), size.alias("n_found"))
-
-    sums = (F.zeroifnull(F.sum(slots)) for slots in (size, F.when(is_short, count - size)))
-    n_found, n_empty, n_short = found.agg(*sums, F.count_if(is_short)).first()
-    may_miss = n_found / min_recall - n_found
-    if n_empty <= may_miss or _audit_passes(history, short, rule, count, may_miss / n_short):
-        return found.drop("varies")
-
-    exact = similar_users(history, Lookup.of(short), rule)
-    best = top_k(exact, ["target_id"], [F.desc("correlation"), "user_id"], count)
-    lists = best.groupBy("target_id").agg(F.collect_list(F.struct(*NEIGHBOR.names)).alias("exact"))
-    completed = found.join(lists, "target_id", "left")
-    return materialize(completed.select("target_id", F.coalesce("exact", "neighbors").alias("neighbors")))
-
-
-def _audit_passes(history: RatingHistory, short: DataFrame, rule: NeighborRule, count: int, allowance: float) -> bool:
-    """Whether a short user misses at most ``allowance`` neighbours on average, by Hoeffding's bound on a sample."""
-    margin = count * math.sqrt(-math.log(AUDIT_RISK) / (2 * AUDIT_USERS))
-    if margin >= allowance:
+    found = search_panel(history, choose_panel(history, panel_size), rule, count).withColumnRenamed("varies", "is_open")
+    size, index, n_tried = F.size("neighbors"), None, 0
+    is_short = F.col("is_open") & (size < count)
+    while True:
+        found = materialize(found)
+        sums = (F.zeroifnull(F.sum(slots)) for slots in (size, F.when(is_short, count - size)))
+        n_found, n_empty, n_short = found.agg(*sums, F.count_if(is_short)).first()
+        may_miss = n_found / min_recall - n_found
+        if n_empty <= may_miss:
+            return found.drop("is_open")
+        index, short = index or RareTitleIndex.of(history, rule), found.where(is_short)
+        if _audit_passes(index, short, n_short, count, may_miss / n_short):
+            return found.drop("is_open")
+        n_raters = max(4 * n_tried, FIRST_RATERS)
+        more = index.further_neighbors(short, count, n_tried, n_raters)
+        found = found.join(more, "target_id", "left").join(index.depths(), "target_id", "left").select(
+            "target_id",
+            (F.col("is_open") & (F.zeroifnull("depth") > n_raters)).alias("is_open"),
+            F.slice(F.concat("neighbors", or_empty("more")), 1, count).alias("neighbors"),
+        )
+        n_tried = n_raters
+
+
+@dataclass(frozen=True)
+class RareTitleIndex:
+    """The stored matrix, with the user's ``n_watched``, the title's ``n_raters`` and the flag ``is_rarest``.
+
+    Whoever shares t of a user's w titles has rated one of the w - t + 1 rarest (Bayardo et al., 2007).
+    """
+
+    cells: DataFrame
+    rule: NeighborRule
+
+    @classmethod
+    def of(cls, history: RatingHistory, rule: NeighborRule) -> "RareTitleIndex":
+        """A correlation takes two shared titles, whatever the rule asks for."""
+        matrix = materialize(history.by_title())
+        raters = Lookup.of(matrix.groupBy("title_id").agg(F.count("*").alias("n_raters")))
+        user, n_watched = Window.partitionBy("user_id"), F.col("n_watched")
+        rarity = F.row_number().over(user.orderBy("n_raters", "title_id"))
+        is_rarest = rarity <= n_watched - F.greatest(rule.needed_overlap(n_watched), F.lit(2)) + 1
+        counted = join_lookup(matrix, raters, "title_id").withColumn("n_watched", F.count("*").over(user))
+        return cls(materialize(counted.withColumn("is_rarest", is_rarest)), rule)
+
+    def depths(self) -> DataFrame:
+        """``(target_id, depth)``: the number of raters per title after which a user has met all candidates."""
+        rarest = self.cells.where("is_rarest").groupBy(F.col("user_id").alias("target_id"))
+        return rarest.agg(F.max("n_raters").alias("depth"))
+
+    def candidates(self, targets: DataFrame, first: float, end: float) -> DataFrame:
+        """Pair ``targets`` with the raters of their rarest titles, from place ``first`` to ``end`` in a random order."""
+        own = self.cells.where("is_rarest").select(F.col("user_id").alias("target_id"), "title_id", "n_watched")
+        place = F.pmod(F.xxhash64("user_id"), F.lit(1 << 52)) / (1 << 52) * F.col("n_raters")
+        raters = self.cells.where((place >= first) & (place < end))
+        raters = Lookup.of(raters.select("title_id", "user_id", F.col("n_watched").alias("n_theirs")))
+        met = join_lookup(own.join(targets, "target_id", "left_semi"), raters, "title_id")
+        possible = F.col("n_theirs") >= self.rule.needed_overlap(F.col("n_watched"))
+        return met.where(possible & (F.col("user_id") != F.col("target_id"))).select(*PAIR, "n_watched").distinct()
+
+    def further_neighbors(self, found: DataFrame, count: int, first: float, end: float) -> DataFrame:
+        """``(target_id, more)``: up to ``count`` of the ``candidates`` that are neighbours and not ``found`` yet."""
+        known = found.select("target_id", F.explode("neighbors.user_id").alias("user_id"))
+        theirs = self.cells.select("user_id", "title_id", "rating")
+        verified = (
+            self.candidates(found, first, end)
+            .join(known, PAIR, "left_anti")
+            .join(never_broadcast(theirs.toDF("target_id", "title_id", "target_rating")), "target_id")
+            .join(never_broadcast(theirs), ["user_id", "title_id"])
+            .groupBy(*PAIR, "n_watched")
+            .agg(*moment_sums(F.col("target_rating"), F.col("rating")))
+            .withColumn("correlation", pearson())
+            .where(self.rule.accepts())
+        )
+        best = top_k(verified, ["target_id"], [F.desc("correlation"), "user_id"], count)
+        return best.groupBy("target_id").agg(F.sort_array(F.collect_list(F.struct(*NEIGHBOR.names))).alias("more"))
+
+
+def _audit_passes(index: RareTitleIndex, short: DataFrame, n_short: int, count: int, allowance: float) -> bool:
+    """Whether a short user misses at most ``allowance`` neighbours on average, by Hoeffding's bound on a sample.
+
+    The sample is as large as a margin of half the allowance demands. If that is everybody, searching on is cheaper.
+    """
+    margin = allowance / 2
+    n_sampled = math.ceil(-math.log(AUDIT_RISK) * (count / margin) ** 2 / 2) if margin else n_short
+    if n_sampled >= n_short:
         return False
-    sample = Lookup.of(short.orderBy(F.xxhash64(F.lit("audit"), "user_id")).limit(AUDIT_USERS))
-    true_counts = similar_users(history, sample, rule).groupBy(F.col("target_id").alias("user_id")).count()
-    missed = F.least(F.zeroifnull("count"), F.lit(count)) - F.col("n_found")
-    return sample.frame.join(true_counts, "user_id", "left").agg(F.avg(missed)).first()[0] + margin <= allowance
+    sample = materialize(short.orderBy(F.xxhash64(F.lit(n_short), "target_id")).limit(n_sampled))
+    audited = sample.join(index.further_neighbors(sample, count, 0, math.inf), "target_id", "left")
+    missed = F.least(F.size(or_empty("more")), count - F.size("neighbors"))
+    return audited.agg(F.avg(missed)).first()[0] + margin <= allowance

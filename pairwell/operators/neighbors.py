@@ -47,7 +47,7 @@ def target_ids(requests: DataFrame) -> Lookup:
 
 def watched_titles(history: RatingHistory, targets: Lookup) -> Lookup:
     """The targets' cells, as ``(target_id, title_id, target_rating, n_watched)``."""
-    own = title_matrix(join_lookup(history.totals, targets, "user_id", "left_semi"), history.films)
+    own = title_matrix(history.totals_of(targets, "user_id"), history.films)
     counted = own.withColumn("n_watched", F.count("*").over(Window.partitionBy("user_id")))
     return Lookup.of(counted.withColumnsRenamed({"user_id": "target_id", "rating": "target_rating"}))
 
@@ -109,7 +109,7 @@ def group_correlations(
 ) -> DataFrame:
     """The correlation, over one target's titles, of every two users among the target and their candidates."""
     own = watched.where(F.col("target_id") == target_id).select("title_id", "n_watched")
-    cells = materialize(
+    cells = (
         join_lookup(history.by_title(), own, "title_id")
         .withColumn("n_common", F.count("*").over(Window.partitionBy("user_id")))
         .where(F.col("n_common") >= rule.needed_overlap(F.col("n_watched")))
@@ -118,8 +118,8 @@ def group_correlations(
     )
     # One more title that everybody rates 0 adds nothing to any sum, but brings out pairs that share no title.
     everybody = cells.select(F.lit("everybody"), "member", F.lit(0.0)).distinct()
-    pairs = pair_sums(cells.union(everybody), GROUP_USERS_PER_BLOCK).withColumn("n_common", F.col("n_common") - 1)
-    correlations = pairs.select(
+    pairs = pair_sums(materialize(cells.union(everybody)), GROUP_USERS_PER_BLOCK)
+    correlations = pairs.withColumn("n_common", F.col("n_common") - 1).select(
         F.lit(target_id).cast("long").alias("target_id"),
         F.col("a").alias("user_a"),
         F.col("b").alias("user_b"),

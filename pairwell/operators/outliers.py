@@ -14,7 +14,8 @@ from pairwell.operators.quantiles import Quantile, Quantiles, exact_quantiles
 from pairwell.workspace import literal_table
 
 # The fences stand 1.5 times the distance between the 1st and 99th percentiles outside them.
-FENCE_SHARES = (0.01, 0.99)
+LOW_PERCENTILE, HIGH_PERCENTILE = 1.0, 99.0
+FENCE_SHARES = (LOW_PERCENTILE / 100, HIGH_PERCENTILE / 100)
 FENCE_REACH = Fraction(3, 2)
 
 FENCE_SCHEMA = "column_name string, p01 double, p99 double, low_fence double, high_fence double"
@@ -38,6 +39,13 @@ class Fence:
 Fences = dict[str, Fence]
 
 
+def fence_shares(low_percentile: float, high_percentile: float) -> tuple[float, float]:
+    """Two percentiles as shares, divided as the decimals that they are written as."""
+    if not 0 <= low_percentile <= high_percentile <= 100:
+        raise ValueError(f"percentiles must rise from 0 to 100, unlike {low_percentile} and {high_percentile}")
+    return float(Fraction(str(low_percentile)) / 100), float(Fraction(str(high_percentile)) / 100)
+
+
 def fences_from(
     quantiles: Quantiles, whole: Collection[str] = (), shares: tuple[float, float] = FENCE_SHARES
 ) -> Fences:

@@ -11,14 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import HALF_LIFT, SCORE_DECIMALS, VARIANCE_NOISE
-from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import NeighborRule
 from pairwell.operators.ranking import top_k
-from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies, mean_rating, title_matrix
+from pairwell.operators.rating_matrix import RatingHistory, title_matrix
 
 CELLS_PER_SEARCH = 250_000
 MEMBERS_PER_STEP = 128
@@ -31,11 +31,11 @@ FOUND_SCHEMA = (
 
 @dataclass(frozen=True)
 class PanelSize:
-    """A panel has at most ``most_active + per_level * log2(max_films)`` members of ``max_films`` cells each."""
+    """The ``most_active`` users and ``per_level`` of each level of activity, as far as they fit into ``max_cells``."""
 
     most_active: int = 1024
     per_level: int = 128
-    max_films: int = 1024
+    max_cells: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -60,22 +60,20 @@ class Profiles:
 def choose_panel(history: RatingHistory, size: PanelSize) -> pa.Table:
     """The panel's cells of the matrix by title. A level of activity is a doubling of the films rated."""
     n_films, luck = F.col("n_films"), F.xxhash64("user_id")
-    eligible = (
-        common_title_tallies(history.totals, history.films)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_films"), (F.min(mean_rating()) < F.max(mean_rating())).alias("varies"))
-        .where(F.col("varies") & (n_films <= size.max_films))
-    )
-    most_active = eligible.orderBy(n_films.desc(), luck).limit(size.most_active)
-    levels = eligible.withColumn("level", F.floor(F.log2(F.greatest(n_films, F.lit(4)))))
-    members = most_active.select("user_id").union(top_k(levels, ["level"], [luck], size.per_level).select("user_id"))
-    totals = join_lookup(history.totals, Lookup.of(members), "user_id", "left_semi")
-    return title_matrix(totals, history.films).toArrow().sort_by("user_id")
+    raters = history.by_film().groupBy("user_id")
+    eligible = raters.agg(F.count("*").alias("n_films"), (F.min("rating") < F.max("rating")).alias("varies"))
+    levels = eligible.where("varies").withColumn("level", F.floor(F.log2(F.greatest(n_films, F.lit(4)))))
+    most_active = levels.orderBy(n_films.desc(), luck).limit(size.most_active)
+    chosen = most_active.union(top_k(levels, ["level"], [luck], size.per_level).drop("rank")).distinct()
+    # Both parts are bounded, so one task can keep the running total.
+    n_cells = F.sum("n_films").over(Window.orderBy("n_films", "user_id"))
+    members = Lookup.of(chosen.withColumn("n_cells", n_cells).where(F.col("n_cells") <= size.max_cells))
+    return title_matrix(history.totals_of(members, "user_id"), history.films).toArrow().sort_by("user_id")
 
 
 def search_panel(history: RatingHistory, panel: pa.Table, rule: NeighborRule, count: int) -> DataFrame:
     """One row per user of the matrix: whether their ratings vary, and up to ``count`` neighbours from the panel."""
-    shared = history.totals.sparkSession.sparkContext.broadcast(panel)
+    shared = history.ratings.sparkSession.sparkContext.broadcast(panel)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value["title_id"].unique()
@@ -106,9 +104,10 @@ def _search(users: Profiles, members: Profiles, n_titles: int, rule: NeighborRul
     needed = np.maximum(users.lengths * rule.overlap_pct // 100, 2)
     n_found = np.zeros(len(users.ids), np.int64)
     found = np.zeros((len(users.ids), count), NEIGHBOR)
+    counter = np.min_scalar_type(n_titles)
 
     for step in _slices(np.argsort(members.lengths, kind="stable"), MEMBERS_PER_STEP):
-        rated, stars = np.zeros((n_titles, len(step)), np.uint16), np.zeros((n_titles, len(step)))
+        rated, stars = np.zeros((n_titles, len(step)), counter), np.zeros((n_titles, len(step)))
         for column, member in enumerate(step):
             own = slice(members.starts[member], members.starts[member] + members.lengths[member])
             rated[members.titles[own], column], stars[members.titles[own], column] = 1, members.ratings[own]
@@ -116,7 +115,7 @@ def _search(users: Profiles, members: Profiles, n_titles: int, rule: NeighborRul
         searching = np.flatnonzero(varies & (n_found < count) & (needed <= members.lengths[step].max()))
         for rows, cells in _rectangles(users, searching):
             titles = users.titles[cells]
-            row, column = np.nonzero(rated[titles].sum(axis=1, dtype=np.uint16) >= needed[rows[0]])
+            row, column = np.nonzero(rated[titles].sum(axis=1, dtype=counter) >= needed[rows[0]])
             theirs = titles[row] * len(step) + column[:, None]
             n_common, correlation = _correlate(users.ratings[cells][row], stars.take(theirs), rated.take(theirs))
             user, neighbor_id = rows[row], members.ids[step][column]

@@ -73,8 +73,7 @@ def of_kept_films(rows: DataFrame, films: Lookup) -> DataFrame:
 
 def film_matrix(totals: DataFrame, films: Lookup) -> DataFrame:
     """``(user_id, item_id, rating)`` over the kept films. Any further columns of ``totals`` stay."""
-    filled = of_kept_films(totals, films).where(F.col("n_ratings") > 0)
-    return filled.withColumn("rating", mean_rating()).drop(*TALLIES)
+    return _filled_cells(of_kept_films(totals, films))
 
 
 def matrix_sizes(tallies: DataFrame, films: Lookup, min_counts: tuple[int, ...]) -> DataFrame:
@@ -105,32 +104,39 @@ def matrix_sizes(tallies: DataFrame, films: Lookup, min_counts: tuple[int, ...])
 
 @dataclass(frozen=True)
 class RatingHistory:
-    """What every film recommender starts from: the catalogue, the ratings and their stored totals."""
+    """What every film recommender starts from: the catalogue and the ratings.
+
+    Nothing of the size of the ratings is stored. Each view filters the rows that it needs before it shuffles them.
+    """
 
     movies: DataFrame
     ratings: DataFrame
-    totals: DataFrame
-    min_count: int
-
-    @classmethod
-    def of(cls, movies: DataFrame, ratings: DataFrame, min_count: int = MIN_COUNT) -> "RatingHistory":
-        """Add up the ratings once."""
-        return cls(movies, ratings, materialize(rating_totals(ratings)), min_count)
+    min_count: int = MIN_COUNT
 
     def without(self, hidden: DataFrame) -> "RatingHistory":
-        """The history as if the stored ``(user_id, item_id)`` pairs of ``hidden`` had never been rated."""
-        ratings, totals = (rows.join(hidden, CELL_KEY, "left_anti") for rows in (self.ratings, self.totals))
-        return replace(self, ratings=ratings, totals=materialize(totals))
+        """The history as if the ``(user_id, item_id)`` pairs of ``hidden`` had never been rated."""
+        pairs = Lookup.of(hidden.select(CELL_KEY))
+        return replace(self, ratings=self.ratings.join(pairs.side(), CELL_KEY, "left_anti"))
 
     @cached_property
     def films(self) -> Lookup:
         """The catalogue, with popularity judged on these ratings."""
-        return judge_films(self.movies, add_up(self.totals, "item_id"), self.min_count)
+        return judge_films(self.movies, add_up(rating_tallies(self.ratings), "item_id"), self.min_count)
+
+    @property
+    def totals(self) -> DataFrame:
+        """One tally per user and film."""
+        return rating_totals(self.ratings)
+
+    def totals_of(self, wanted: Lookup, key: str) -> DataFrame:
+        """The totals of some users or some films."""
+        return rating_totals(join_lookup(self.ratings, wanted.select(key), key, "left_semi"))
 
     @cached_property
     def by_user(self) -> DataFrame:
         """The totals that hold a rating, partitioned by user. All work per user in a query shares this one shuffle."""
-        n_tasks = task_count(self.totals.sparkSession, self.totals.count(), CELLS_PER_USER_TASK)
+        n_ratings = self.films.frame.agg(F.zeroifnull(F.sum("film_ratings"))).first()[0]
+        n_tasks = task_count(self.ratings.sparkSession, n_ratings, CELLS_PER_USER_TASK)
         return self.totals.where(F.col("n_ratings") > 0).repartition(n_tasks, "user_id")
 
     def by_title(self) -> DataFrame:
@@ -139,9 +145,12 @@ class RatingHistory:
 
     def by_film(self) -> DataFrame:
         """The matrix by film."""
-        return film_matrix(self.totals, self.films)
+        return _filled_cells(rating_totals(of_kept_films(self.ratings, self.films)))
 
     def seen_by(self, targets: Lookup) -> DataFrame:
         """``(target_id, item_id)`` for every film that a target has any row for."""
-        own = join_lookup(self.totals, targets, "user_id", "left_semi")
-        return materialize(own.select(F.col("user_id").alias("target_id"), "item_id"))
+        return materialize(self.totals_of(targets, "user_id").select(F.col("user_id").alias("target_id"), "item_id"))
+
+
+def _filled_cells(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("n_ratings") > 0).withColumn("rating", mean_rating()).drop(*TALLIES)

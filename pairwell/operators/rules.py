@@ -8,17 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.itemsets import itemset_text, n_splits, picked_by
+from pairwell.functions.itemsets import itemset_text, picked_by
 from pairwell.functions.scores import rounded
-from pairwell.operators.itemsets import of_workable_size
+from pairwell.operators.itemsets import with_masks
 from pairwell.operators.ranking import with_global_rank
 
 SIDES = ("antecedent", "consequent")
 METRICS = ("antecedent_support", "consequent_support", "support", "confidence", "lift", "leverage", "conviction")
 RANKING_METRICS = ("lift", "confidence", "support")
 
-SPLITS_PER_CHUNK = 4096
-
 
 def association_rules(itemsets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """All rules of a stored itemset table, with their ``METRICS``; ``per`` names its segment columns.
@@ -26,11 +24,22 @@ def association_rules(itemsets: DataFrame, per: Sequence[str] = ()) -> DataFrame
     Each metric is one division of whole counts, so equal ratios are equal numbers. Conviction is null
     where it would be infinite.
     """
-    splits = _splits(itemsets)
+    sides = {"antecedent": picked_by(F.col("mask"), "items"), "consequent": picked_by(F.bitwise_not("mask"), "items")}
+    splits = with_side_counts(with_masks(itemsets, "items", proper=True).withColumns(sides), itemsets, per)
+    return splits.select(*per, *SIDES, "n_baskets", *(metric.alias(name) for name, metric in rule_metrics().items()))
+
+
+def with_side_counts(splits: DataFrame, itemsets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``antecedent_freq`` and ``consequent_freq`` from a stored itemset table."""
     for side in SIDES:
         counts = itemsets.select(*per, F.col("items").alias(side), F.col("freq").alias(f"{side}_freq"))
         splits = splits.join(counts, [*per, side])
-    return splits.select(*per, *SIDES, "n_baskets", *(metric.alias(name) for name, metric in rule_metrics().items()))
+    return splits
+
+
+def fewest_rules(items: str) -> Column:
+    """How many rules a frequent itemset and its subsets give. It is a double, since it can exceed any integer."""
+    return F.pow(3, F.size(items)) - F.pow(2, F.size(items) + 1) + 1
 
 
 def rule_metrics() -> dict[str, Column]:
@@ -77,18 +86,3 @@ def rank_rules(rules: DataFrame, metric: str) -> DataFrame:
 def with_text_sides(rules: DataFrame) -> DataFrame:
     """Write both sides as comma-joined text."""
     return rules.withColumns({side: itemset_text(side) for side in SIDES})
-
-
-def _splits(itemsets: DataFrame) -> DataFrame:
-    """One row per bit mask that picks an antecedent. A large itemset's masks are spread over tasks in chunks."""
-    last_mask = n_splits(of_workable_size("items"))
-    first = F.col("first_mask")
-    return (
-        itemsets.where(F.size("items") > 1)
-        .withColumn("first_mask", F.explode(F.sequence(F.lit(1), last_mask, F.lit(SPLITS_PER_CHUNK))))
-        .repartition("items", "first_mask")
-        .withColumn("mask", F.explode(F.sequence(first, F.least(first + SPLITS_PER_CHUNK - 1, last_mask))))
-        .withColumn("antecedent", picked_by(F.col("mask"), "items"))
-        .withColumn("consequent", picked_by(F.bitwise_not("mask"), "items"))
-        .drop("items", "first_mask", "mask")
-    )

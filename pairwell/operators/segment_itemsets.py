@@ -1,137 +1,92 @@
 """Itemsets of many segments at once, each judged against its own number of baskets.
 
-FP-growth has a single threshold and cannot count given itemsets, so this uses the partition method of
-Savasere, Omiecinski and Navathe (1995). Every segment is dealt out into shards of bounded size. A set
-that is frequent in a segment is frequent in at least one of its shards, so one pass over the shards
-finds all candidates and a second completes their counts. A hot segment is simply more shards.
+The search visits only the closed itemsets, each once, by prefix-preserving closure extension (Uno et al., 2004). A
+long order that is placed again and again is therefore one row, not all its subsets. Each step is one join of the
+baskets with the sets found last and one aggregate, so no task ever holds a segment, however large or dense it is.
+
+Baskets have a ``segment``, an ``invoice`` and ``items``, and should be stored.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
-from operator import and_
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.itemsets import MAX_ITEMSET_SIZE, MIN_SUPPORT, TOO_LARGE, is_frequent, min_count
+from pairwell.functions.itemsets import is_subset, picked_by
+from pairwell.operators.itemsets import MIN_SUPPORT, is_frequent, with_masks
 from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.tasks import shard_of
+from pairwell.tasks import task_count
 from pairwell.workspace import materialize
 
-BASKETS_PER_SHARD = 50_000
-ITEMSETS_PER_BATCH = 10_000
-SHARD_COUNTS_SCHEMA = "segment string, items array<string>, freq bigint"
-SHARD_COUNTS = pa.schema({"segment": pa.string(), "items": pa.list_(pa.string()), "freq": pa.int64()})
-
-
-@dataclass(frozen=True)
-class ShardedBaskets:
-    """Baskets as ``(segment, shard, items)``, and each segment's ``n_baskets`` and ``n_shards``."""
-
-    baskets: DataFrame
-    segments: Lookup
-
-
-def shard_baskets(baskets: DataFrame, min_baskets: int = 1, shard_size: int = BASKETS_PER_SHARD) -> ShardedBaskets:
-    """Deal out stored baskets with a ``segment`` and an ``invoice``. Segments below ``min_baskets`` are left out."""
-    sizes = baskets.groupBy("segment").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
-    segments = Lookup.of(sizes.withColumn("n_shards", F.ceil(F.col("n_baskets") / shard_size).cast("int")))
-    shard = shard_of("invoice", F.col("n_shards")).alias("shard")
-    dealt = join_lookup(baskets.select("segment", "invoice", "items"), segments, "segment")
-    return ShardedBaskets(dealt.select("segment", "n_shards", shard, "items"), segments)
-
+BASKETS_PER_TASK = 250_000
 
-def segment_itemsets(sharded: ShardedBaskets, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """The exact itemset table of every segment."""
-    candidates = materialize(_mine_shards(sharded, min_support, min_support))
-    complete = F.col("n_reports") == F.col("n_shards")
-    counted = candidates.where(complete).select("segment", "items", "freq", "n_baskets")
-    incomplete = candidates.where(~complete)
-    if not incomplete.isEmpty():
-        counted = counted.unionByName(count_itemsets(sharded, incomplete))
-    return counted.where(is_frequent(min_support))
 
+def closed_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_baskets: int = 1) -> DataFrame:
+    """Per segment of at least ``min_baskets``, the frequent itemsets that no superset matches in ``freq``.
 
-def estimate_itemsets(sharded: ShardedBaskets, min_support: float, max_error: float) -> DataFrame:
-    """An itemset table from a single pass. ``freq`` is never too high, and less than ``max_error`` too low.
-
-    Each shard reports whatever reaches ``max_error`` of its baskets, so all that goes unreported adds up
-    to less than that share of the segment. A segment that fits one shard is exact.
+    The result is a stored itemset table with ``segment``, and ``is_maximal`` where no superset is frequent.
     """
-    candidates = _mine_shards(sharded, min_support, min(max_error, min_support))
-    return candidates.where(is_frequent(min_support)).select("segment", "items", "freq", "n_baskets")
+    sizes = baskets.groupBy("segment").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
+    bought = baskets.select("segment", "invoice", F.explode("items").alias("item"))
+    counts = bought.groupBy("segment", "item").agg(F.count("*").alias("freq"))
+    singles = counts.join(sizes, "segment").where(is_frequent(min_support))
+    frontier = Lookup.of(singles.withColumn("items", F.array("item")))
 
+    frequent = join_lookup(bought, frontier.select("segment", "item"), ["segment", "item"], "left_semi")
+    reduced = frequent.groupBy("segment", "invoice").agg(F.sort_array(F.collect_list("item")).alias("basket"))
+    distinct = reduced.groupBy("segment", "basket").agg(F.count("*").alias("weight"))
+    n_tasks = task_count(baskets.sparkSession, baskets.count(), BASKETS_PER_TASK)
+    distinct = materialize(distinct.repartition(n_tasks, "basket"))
 
-def count_itemsets(sharded: ShardedBaskets, wanted: DataFrame) -> DataFrame:
-    """The itemset table for the distinct ``(segment, items)`` rows of ``wanted``, frequent or not."""
-    asked = join_lookup(wanted.select("segment", "items"), sharded.segments, "segment").select(
-        "segment", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"), "items"
-    )
-    counts = (
-        sharded.baskets.groupBy("segment", "shard")
-        .cogroup(asked.groupBy("segment", "shard"))
-        .applyInArrow(_count_in_shard, SHARD_COUNTS_SCHEMA)
-    )
-    return _add_up(counts, sharded).select("segment", "items", "freq", "n_baskets")
+    closed = level = materialize(_close(distinct, frontier, min_support))
+    while not (extended := _extend(level)).isEmpty():
+        level = materialize(_close(distinct, Lookup.of(extended), min_support))
+        closed = closed.unionByName(level)
+    return closed.select("segment", "items", "freq", "n_baskets", "is_maximal")
 
 
-def _mine_shards(sharded: ShardedBaskets, lone_support: float, shared_support: float) -> DataFrame:
-    """Sum what the shards find, at one support if a segment has a single shard and at another if not."""
+def all_itemsets(closed: DataFrame) -> DataFrame:
+    """Every segment's whole itemset table. A set is as frequent as the most frequent closed set that contains it."""
+    subsets = with_masks(closed, "items").withColumn("items", picked_by(F.col("mask"), "items"))
+    return subsets.groupBy("segment", "items").agg(F.max("freq").alias("freq"), F.max("n_baskets").alias("n_baskets"))
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        baskets = pa.Table.from_batches(batches)
-        support = lone_support if baskets["n_shards"][0].as_py() == 1 else shared_support
-        needed = min_count(len(baskets), support)
-        found = _grow([], sorted(_holders(baskets, needed).items()), needed)
-        while some := list(islice(found, ITEMSETS_PER_BATCH)):
-            yield from _shard_counts(baskets, some).to_batches()
 
-    counts = sharded.baskets.groupBy("segment", "shard").applyInArrow(mine, SHARD_COUNTS_SCHEMA)
-    return _add_up(counts, sharded)
+def segment_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, min_baskets: int = 1) -> DataFrame:
+    """The itemset table of every segment that has at least ``min_baskets``."""
+    return all_itemsets(closed_itemsets(baskets, min_support, min_baskets))
 
 
-def _add_up(counts: DataFrame, sharded: ShardedBaskets) -> DataFrame:
-    totals = counts.groupBy("segment", "items").agg(F.sum("freq").alias("freq"), F.count("*").alias("n_reports"))
-    return join_lookup(totals, sharded.segments, "segment")
+def count_itemsets(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(segment, items, freq)`` for the rows of ``wanted`` that are in any basket, frequent or not."""
+    sets = Lookup.of(wanted.select("segment", "items", F.array_max("items").alias("item")).distinct())
+    held = holding_baskets(baskets.select("segment", F.col("items").alias("basket")), sets, ["segment"])
+    return held.groupBy("segment", "items").agg(F.count("*").alias("freq"))
 
 
-def _count_in_shard(baskets: pa.Table, asked: pa.Table) -> pa.Table:
-    holders = _holders(baskets, 1) if len(baskets) and len(asked) else {}
-    itemsets = asked["items"].to_pylist()
-    counts = [reduce(and_, (holders.get(item, 0) for item in items)).bit_count() for items in itemsets]
-    return _shard_counts(asked, zip(itemsets, counts))
+def holding_baskets(baskets: DataFrame, sets: Lookup, per: Sequence[str] = ()) -> DataFrame:
+    """Pair each set of ``items`` with every ``basket`` that contains it. They meet through one ``item`` of the set."""
+    probes = baskets.withColumn("item", F.explode("basket"))
+    return join_lookup(probes, sets, [*per, "item"]).where(is_subset("items", of="basket"))
 
 
-def _holders(baskets: pa.Table, needed: int) -> dict[str, int]:
-    """For each item in at least ``needed`` baskets, a bit set of the baskets that hold it."""
-    lists = baskets["items"].combine_chunks()
-    items = lists.flatten().dictionary_encode()
-    codes = items.indices.to_numpy()
-    rows = lists.value_parent_indices().to_numpy()[np.argsort(codes)]
-    holders = {}
-    for item, holding in zip(items.dictionary.to_pylist(), np.split(rows, np.cumsum(np.bincount(codes)))):
-        if len(holding) >= needed:
-            flags = np.zeros(len(lists), dtype=bool)
-            flags[holding] = True
-            holders[item] = int.from_bytes(np.packbits(flags).tobytes(), "big")
-    return holders
+def _close(baskets: DataFrame, frontier: Lookup, min_support: float) -> DataFrame:
+    """Complete each set by the items that all its baskets share, and list the later items that it can take on.
 
-
-def _grow(prefix: list[str], extensions: list[tuple[str, int]], needed: int) -> Iterator[tuple[list[str], int]]:
-    """Depth first, every frequent itemset that starts with ``prefix``."""
-    if extensions and len(prefix) == MAX_ITEMSET_SIZE:
-        raise ValueError(TOO_LARGE)
-    for position, (item, holding) in enumerate(extensions):
-        items = [*prefix, item]
-        yield items, holding.bit_count()
-        joint = ((other, holding & theirs) for other, theirs in extensions[position + 1 :])
-        yield from _grow(items, [(other, both) for other, both in joint if both.bit_count() >= needed], needed)
+    A set whose completion adds an item before its newest, ``item``, is reached through that item too, and is dropped.
+    """
+    node, other = frontier.frame.columns, F.col("other")
+    companions = holding_baskets(baskets, frontier, ["segment"]).withColumn("other", F.explode("basket"))
+    counts = companions.groupBy(*node, "other").agg(F.sum("weight").alias("joint"))
+    always = F.col("joint") == F.col("freq")
+    completed = counts.where(is_frequent(min_support, "joint")).groupBy(*node).agg(
+        F.sort_array(F.collect_list(F.when(always, other))).alias("closure"),
+        F.collect_list(F.when(~always & (other > F.col("item")), F.struct("other", "joint"))).alias("extensions"),
+        F.bool_and(always).alias("is_maximal"),
+    )
+    is_first_visit = F.forall(F.array_except("closure", "items"), lambda added: added > F.col("item"))
+    return completed.where(is_first_visit).drop("items", "item").withColumnRenamed("closure", "items")
 
 
-def _shard_counts(shard: pa.Table, counts: Iterable[tuple[list[str], int]]) -> pa.Table:
-    rows = [{"segment": shard["segment"][0].as_py(), "items": items, "freq": freq} for items, freq in counts]
-    return pa.Table.from_pylist(rows, SHARD_COUNTS)
+def _extend(closed: DataFrame) -> DataFrame:
+    extended = closed.select("segment", "n_baskets", "items", F.inline("extensions").alias("item", "freq"))
+    return extended.withColumn("items", F.array_append("items", F.col("item")))

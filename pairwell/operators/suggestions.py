@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.functions.itemsets import is_subset
-from pairwell.functions.scores import rounded
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.products import first_descriptions
 from pairwell.operators.profiling import aggregate_rows
@@ -68,38 +66,6 @@ def suggest_for_products(
     return named_suggestions(rules, lines, metric, count).join(asked, "stock_code", "left_semi")
 
 
-def suggest_for_carts(rules: DataFrame, cart_lines: DataFrame, fallback_country: str, count: int = 5) -> DataFrame:
-    """Per cart, the new products with the highest lift among rules whose whole antecedent is in the cart.
-
-    ``rules`` has a ``country``; a cart from a country without rules uses those of ``fallback_country``.
-    A cart meets a rule only through the rule's first product, so each match is tested once.
-    """
-    offers = Lookup.of(
-        rules.withColumn("recommended_code", F.explode("consequent"))
-        .groupBy(F.col("country").alias("rule_country"), "antecedent", "recommended_code")
-        .agg(F.max("lift").alias("lift"))
-        .withColumn("stock_code", F.array_min("antecedent"))
-    )
-    countries = Lookup.of(rules.select("country", F.col("country").alias("rule_country")).distinct())
-    carts = cart_lines.groupBy("cart_id").agg(
-        F.collect_set("stock_code").alias("codes"), F.min("country").alias("country")
-    )
-    probes = join_lookup(carts, countries, "country", "left").select(
-        "cart_id",
-        "codes",
-        F.coalesce("rule_country", F.lit(fallback_country)).alias("rule_country"),
-        F.explode("codes").alias("stock_code"),
-    )
-    candidates = (
-        join_lookup(probes, offers, ["rule_country", "stock_code"])
-        .where(~F.array_contains("codes", F.col("recommended_code")) & is_subset("antecedent", of="codes"))
-        .groupBy("cart_id", "rule_country", "recommended_code")
-        .agg(F.max("lift").alias("lift"))
-    )
-    best = top_k(candidates, ["cart_id"], [rounded("lift").desc(), "recommended_code"], count)
-    return best.select("cart_id", "rank", "rule_country", "recommended_code", "lift")
-
-
 def suggestion_hit_rates(rules: DataFrame, baskets: DataFrame, metrics: Sequence[str] = RANKING_METRICS) -> DataFrame:
     """Per metric, how often a product's best suggestion lies in the same one of ``baskets``."""
     picks = best_rules(rules, metrics, 1).groupBy("stock_code").pivot("metric", list(metrics))

@@ -49,7 +49,7 @@ def user_based_lists(
 
 def strongest_backers(history: RatingHistory, neighbors: DataFrame, lists: Lookup, count: int) -> DataFrame:
     """For each listed film, the ``count`` neighbours with the highest correlation times mean rating of it."""
-    rated = join_lookup(history.totals.where(F.col("n_ratings") > 0), lists.select("item_id"), "item_id", "left_semi")
+    rated = history.totals_of(lists, "item_id").where(F.col("n_ratings") > 0)
     opinions = neighbors.join(never_broadcast(rated), "user_id").withColumn("rating", mean_rating())
     backing = join_lookup(opinions, lists.select("target_id", "item_id", "title", "score"), ["target_id", "item_id"])
     weighted = rounded(F.col("correlation") * F.col("rating"))

@@ -41,17 +41,19 @@ def basket_matrix_wide(
     output_dir: str | None = None,
     country: str = DEFAULT_COUNTRY,
     min_support: float = MIN_SUPPORT,
+    key: str = "stock_code",
 ) -> DataFrame:
     """Export one country's baskets as 0/1 flags of its frequent products, for tools that want a dense matrix.
 
-    Writes ``basket_matrix``, with one column per product, and its legend ``basket_matrix_columns``.
+    Writes ``basket_matrix``, with one column per product, and its legend ``basket_matrix_columns``. The ``key`` of
+    a product is its ``stock_code`` or its ``description``.
     """
     output = output_folder(spark, output_dir)
-    baskets = materialize(country_baskets(read_clean_lines(spark, data_dir), country).select("invoice", "items"))
-    legend = column_legend(frequent_items(baskets, min_support), "stock_code")
+    baskets = materialize(country_baskets(read_clean_lines(spark, data_dir), country, key).select("invoice", "items"))
+    legend = column_legend(frequent_items(baskets, min_support).toDF(key), key)
     legend = write_table(legend, output, "basket_matrix_columns")
-    bought = baskets.select("invoice", F.explode_outer("items").alias("stock_code"), F.lit(1).alias("value"))
-    cells = join_lookup(bought, Lookup.of(legend), "stock_code", "left")
+    bought = baskets.select("invoice", F.explode_outer("items").alias(key), F.lit(1).alias("value"))
+    cells = join_lookup(bought, Lookup.of(legend), key, "left")
     wide = write_table(pivot_wide(cells, "invoice", legend.count(), default=0), output, "basket_matrix")
     flags = wide.select("invoice", row_values(wide, "int").alias("flags"))
     return flags.withColumn("n_present", n_items(F.array_remove("flags", 0)))

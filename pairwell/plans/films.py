@@ -1,21 +1,20 @@
-"""Jobs that combine the user-based and the item-based recommender."""
+"""Jobs that combine the user-based and the item-based recommender, or serve those whom neither reaches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators.evaluation import coverage
+from pairwell.operators.genres import genre_lists
 from pairwell.operators.hybrid import hybrid_lists, unseen_hybrid_lists
 from pairwell.operators.neighbors import target_ids
 from pairwell.operators.popularity import MIN_COUNT
 from pairwell.operators.ranking import sample_keys
-from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies
-from pairwell.operators.upserts import newest_films
+from pairwell.operators.rating_matrix import RatingHistory, common_title_tallies, rating_tallies
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.plans.ingest import load_movie_files, load_rating_files
+from pairwell.plans.ingest import with_deliveries
 from pairwell.plans.inputs import read_film_tables, read_history, read_targets
 from pairwell.plans.ratings import write_title_matrix
-from pairwell.sources.deliveries import read_deliveries
-from pairwell.sources.sinks import write_csv, write_table
+from pairwell.sources.sinks import export_csv, export_parquet, write_table
 from pairwell.workspace import output_folder
 
 
@@ -37,17 +36,9 @@ def film_recommender_job(
     run is repaired by running the job again.
     """
     output = output_folder(spark, output_dir)
-    movies, ratings = read_film_tables(spark, data_dir)
     asking = read_targets(spark, data_dir, targets)
-
-    records = load_movie_files(spark, data_dir, output_dir=output, drop_folder=movie_folder)
-    arrivals = read_deliveries(spark, data_dir, "movie_files", movie_folder).select("file_name", "received_at")
-    versions = movies.unionByName(records.join(arrivals, "file_name"), allowMissingColumns=True)
-    catalogue = write_table(newest_films(versions).select(movies.columns), output, "catalogue")
-    delivered = load_rating_files(spark, data_dir, output_dir=output, drop_folder=rating_folder)
-
-    history = RatingHistory.of(catalogue, ratings.unionByName(delivered.select(ratings.columns)), min_count)
-    write_title_matrix(history.totals, history.films, output)
+    history = RatingHistory(*with_deliveries(spark, data_dir, output, movie_folder, rating_folder), min_count)
+    write_title_matrix(rating_tallies(history.ratings), history.films, output)
     write_table(history.by_film(), output, "film_matrix")
     return write_table(hybrid_lists(history, asking), output, "recommendations")
 
@@ -71,7 +62,7 @@ def recommend_for_sampled_users(
 ) -> DataFrame:
     """Give hybrid lists to users drawn at random from the matrix, as a spot check that no request has biased."""
     history = read_history(spark, data_dir, min_count)
-    drawn = sample_keys(common_title_tallies(history.totals, history.films), "user_id", n_users, seed)
+    drawn = sample_keys(common_title_tallies(rating_tallies(history.ratings), history.films), "user_id", n_users, seed)
     return hybrid_lists(history, target_ids(drawn))
 
 
@@ -82,13 +73,25 @@ def recommend_hybrid_unseen(
     return unseen_hybrid_lists(read_history(spark, data_dir, min_count), read_targets(spark, data_dir), count=count)
 
 
+def recommend_by_genre(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = LIST_LENGTH
+) -> DataFrame:
+    """Give every user unseen films of the genres they like, rare and unrated ones too. Writes ``genre_lists``."""
+    lists = genre_lists(*read_film_tables(spark, data_dir), count)
+    return write_table(lists, output_folder(spark, output_dir), "genre_lists")
+
+
 def export_recommendations(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, min_count: int = MIN_COUNT
 ) -> DataFrame:
-    """Publish the hybrid lists as ``recommendations`` (Parquet) and ``recommendations_csv``, and read both back."""
+    """Publish the hybrid lists as ``recommendations`` (Parquet) and ``recommendations_csv``, and read both back.
+
+    Both are plain folders that any reader can open. Exporting again replaces them.
+    """
     output = output_folder(spark, output_dir)
-    from_parquet = recommend_hybrid(spark, data_dir, output_dir=output, min_count=min_count)
-    from_csv = write_csv(from_parquet, output, "recommendations_csv")
+    lists = hybrid_lists(read_history(spark, data_dir, min_count), read_targets(spark, data_dir))
+    from_parquet = export_parquet(lists, output, "recommendations")
+    from_csv = export_csv(from_parquet, output, "recommendations_csv")
     return from_parquet.select(F.lit("parquet").alias("file_format"), "*").union(from_csv.select(F.lit("csv"), "*"))
 
 

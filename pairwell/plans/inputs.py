@@ -37,7 +37,7 @@ def read_film_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def read_history(spark: SparkSession, data_dir: str, min_count: int) -> RatingHistory:
     """The ratings, prepared for the recommenders."""
-    return RatingHistory.of(*read_film_tables(spark, data_dir), min_count)
+    return RatingHistory(*read_film_tables(spark, data_dir), min_count)
 
 
 def read_targets(spark: SparkSession, data_dir: str, targets: tuple[int, ...] = ()) -> Lookup:

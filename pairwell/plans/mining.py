@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.itemsets import itemset_text, n_items
 from pairwell.functions.times import local_time
-from pairwell.operators import itemsets
+from pairwell.operators import itemsets, segment_itemsets
 from pairwell.operators.baskets import country_baskets
 from pairwell.operators.drift import compare_rules
-from pairwell.operators.itemsets import MIN_SUPPORT
-from pairwell.operators.rules import SIDES, association_rules, filter_rules, rank_rules, with_text_sides
-from pairwell.operators.segment_itemsets import estimate_itemsets, segment_itemsets, shard_baskets
+from pairwell.operators.follow_ups import follow_up_rules
+from pairwell.operators.itemsets import MIN_SUPPORT, fewest_baskets
+from pairwell.operators.rules import SIDES, association_rules, fewest_rules, filter_rules, rank_rules, with_text_sides
 from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines
 from pairwell.sources.sinks import replace_partition, write_partitioned, write_table
 from pairwell.workspace import materialize, output_folder
 
+MAX_RULES = 10**10
+
+
+class TooManyRules(RuntimeError):
+    """Some countries have more rules than may be written. Those of all others have been published."""
+
 
 def country_itemsets(clean: DataFrame, country: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """One country's itemset table, stored."""
@@ -29,14 +35,6 @@ def write_country_rules(clean: DataFrame, output: str, country: str, min_support
     return write_table(association_rules(frequent), output, "rules")
 
 
-def rules_per_country(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """The rules of every country so large that a single basket is not frequent on its own."""
-    segmented = materialize(baskets.select(F.col("country").alias("segment"), "invoice", "items"))
-    sharded = shard_baskets(segmented, min_baskets=int(1 / min_support) + 1)
-    rules = association_rules(materialize(segment_itemsets(sharded, min_support)), per=["segment"])
-    return rules.withColumnRenamed("segment", "country")
-
-
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
@@ -49,17 +47,14 @@ def closed_itemsets(
     spark: SparkSession, data_dir: str, *, country: str = DEFAULT_COUNTRY, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """Condense the frequent itemsets, without loss, to those that no larger one implies."""
-    frequent = country_itemsets(read_clean_lines(spark, data_dir), country, min_support)
-    return itemsets.closed_itemsets(frequent).select(*_itemset_columns(), "freq", "is_maximal")
+    baskets = _segmented(country_baskets(read_clean_lines(spark, data_dir), country), F.lit(country))
+    return segment_itemsets.closed_itemsets(baskets, min_support).select(*_itemset_columns(), "freq", "is_maximal")
 
 
-def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT, max_error: float = 0.002
-) -> DataFrame:
-    """Estimate the frequent itemsets of all countries together in one pass, within ``max_error`` of support."""
-    pooled = materialize(read_all_baskets(spark, data_dir).select(F.lit("all").alias("segment"), "invoice", "items"))
-    estimates = estimate_itemsets(shard_baskets(pooled), min_support, max_error)
-    return estimates.select(*_itemset_columns(), (F.col("freq") / F.col("n_baskets")).alias("support_estimate"))
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Find the frequent itemsets of all countries together. Counts add up across tasks, so the estimates are exact."""
+    found = segment_itemsets.segment_itemsets(_segmented(read_all_baskets(spark, data_dir), F.lit("all")), min_support)
+    return found.select(*_itemset_columns(), (F.col("freq") / F.col("n_baskets")).alias("support_estimate"))
 
 
 def support_threshold_sweep(
@@ -105,18 +100,30 @@ def rules_by_country(
     output_dir: str | None = None,
     min_support: float = MIN_SUPPORT,
     only_country: str | None = None,
+    max_rules: int = MAX_RULES,
 ) -> DataFrame:
     """Mine every sizeable country's rules in one run. Writes ``country_rules``, partitioned by country.
 
-    With ``only_country``, just that country is mined and replaced.
+    With ``only_country``, just that country is mined and replaced. A long order that recurs in a small country can
+    give more rules than anyone could store. Where one itemset gives over ``max_rules``, the other countries are
+    written and the job then fails, naming the country; mine it alone with a higher support.
     """
-    output = output_folder(spark, output_dir)
-    baskets = read_all_baskets(spark, data_dir)
+    output, baskets = output_folder(spark, output_dir), read_all_baskets(spark, data_dir)
+    if only_country is not None:
+        baskets = baskets.where(F.col("country") == only_country)
+    baskets = _segmented(baskets, F.col("country"))
+    closed = segment_itemsets.closed_itemsets(baskets, min_support, fewest_baskets(min_support))
+    excessive = closed.where(fewest_rules("items") > max_rules).select("segment").distinct()
+
+    frequent = materialize(segment_itemsets.all_itemsets(closed.join(excessive, "segment", "left_anti")))
+    rules = association_rules(frequent, per=["segment"]).withColumnRenamed("segment", "country")
+    refused = [row.segment for row in excessive.orderBy("segment").take(100)]
     if only_country is None:
-        rules = write_partitioned(rules_per_country(baskets, min_support), output, "country_rules", by="country")
-    else:
-        rules = rules_per_country(baskets.where(F.col("country") == only_country), min_support)
+        rules = write_partitioned(rules, output, "country_rules", by="country")
+    elif not refused:
         rules = replace_partition(rules, output, "country_rules", only_country)
+    if refused:
+        raise TooManyRules(f"{output} lacks {excessive.count()} countries with over {max_rules} rules each: {refused}")
     return with_text_sides(rules).select("country", *SIDES, "n_baskets", "support", "confidence", "lift")
 
 
@@ -125,9 +132,26 @@ def rule_drift(
 ) -> DataFrame:
     """Compare the rules of the baskets begun before and from ``split_at``: which are new, lost or kept."""
     period = F.when(F.col("first_at") < local_time(split_at), "before").otherwise("after")
-    baskets = country_baskets(read_clean_lines(spark, data_dir), country)
-    sharded = shard_baskets(materialize(baskets.select(period.alias("segment"), "invoice", "items")))
-    return with_text_sides(compare_rules(association_rules(materialize(segment_itemsets(sharded)), per=["segment"])))
+    baskets = _segmented(country_baskets(read_clean_lines(spark, data_dir), country), period)
+    rules = association_rules(materialize(segment_itemsets.segment_itemsets(baskets)), per=["segment"])
+    return with_text_sides(compare_rules(rules))
+
+
+def next_purchase_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """Mine which product customers buy on a later invoice after buying another. Writes ``next_purchase_rules``."""
+    lines = read_clean_lines(spark, data_dir).where(F.col("country") == country)
+    return write_table(follow_up_rules(lines, min_support), output_folder(spark, output_dir), "next_purchase_rules")
+
+
+def _segmented(baskets: DataFrame, segment: Column) -> DataFrame:
+    return materialize(baskets.select(segment.alias("segment"), "invoice", "items"))
 
 
 def _itemset_columns() -> list[Column]:

@@ -86,3 +86,23 @@ SELECT antecedent, consequent,
 FROM (FROM rules WHERE segment = 'before') b
 FULL JOIN (FROM rules WHERE segment = 'after') a USING (antecedent, consequent)
 """
+
+NEXT_PURCHASE_RULES = f"""{WITH_BASKETS},
+visits AS (
+    SELECT customer_id, stock_code, sum(quantity) AS quantity,
+           min(min(invoice_date)) OVER (PARTITION BY customer_id, invoice) AS visited_at
+    FROM clean WHERE country = 'Germany' GROUP BY customer_id, invoice, stock_code
+),
+purchases AS (SELECT DISTINCT customer_id, stock_code, visited_at FROM visits WHERE quantity > 0),
+firsts AS (SELECT customer_id, stock_code, min(visited_at) AS visited_at FROM purchases GROUP BY ALL),
+buyers AS (SELECT stock_code, count(*) AS n FROM firsts GROUP BY ALL),
+follows AS (
+    SELECT a.stock_code, b.stock_code AS next_code, count(DISTINCT customer_id) AS n_customers,
+           (SELECT count(DISTINCT customer_id) FROM visits) AS total
+    FROM firsts a JOIN purchases b USING (customer_id) WHERE a.visited_at < b.visited_at GROUP BY 1, 2
+)
+SELECT follows.stock_code, next_code, n_customers, n_customers / total AS support, n_customers / a.n AS confidence,
+       confidence / (b.n / total) AS lift
+FROM follows JOIN buyers a USING (stock_code) JOIN buyers b ON b.stock_code = next_code
+WHERE 100 * n_customers >= total
+"""

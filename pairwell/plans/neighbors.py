@@ -8,8 +8,9 @@ from pairwell.operators import neighbors
 from pairwell.operators.bulk_lists import lists_for_all_users
 from pairwell.operators.evaluation import latest_films, scores_against_actual
 from pairwell.operators.lookup import Lookup
-from pairwell.operators.neighbor_search import find_neighbors
+from pairwell.operators.neighbor_search import DEFAULT_PANEL, find_neighbors
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule
+from pairwell.operators.panel import PanelSize
 from pairwell.operators.popularity import MIN_COUNT, with_titles
 from pairwell.operators.user_based import (
     LIST_LENGTH,
@@ -126,10 +127,20 @@ def user_based_holdout_scores(spark: SparkSession, data_dir: str, *, min_count:
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, count: int = 10, min_recall: float = 0.9
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_count: int = MIN_COUNT,
+    count: int = 10,
+    min_recall: float = 0.9,
+    panel_users: int = DEFAULT_PANEL.most_active,
 ) -> DataFrame:
-    """Find up to ``count`` true neighbours for every user without comparing all pairs of users."""
-    found = find_neighbors(read_history(spark, data_dir, min_count), count=count, min_recall=min_recall)
+    """Find up to ``count`` true neighbours for every user without comparing all pairs of users.
+
+    Everybody first meets the ``panel_users`` most active users. ``min_recall`` holds whatever their number.
+    """
+    history = read_history(spark, data_dir, min_count)
+    found = find_neighbors(history, DEFAULT_RULE, count, min_recall, PanelSize(panel_users))
     pairs = found.select("target_id", F.inline("neighbors")).withColumn("correlation", rounded("correlation"))
     return pairs.toDF("user_id", "neighbor_id", "n_common", "correlation")
 
@@ -142,8 +153,9 @@ def recommend_user_based_all_users(
     min_count: int = MIN_COUNT,
     n_neighbors: int = 10,
     min_recall: float = 0.9,
+    panel_users: int = DEFAULT_PANEL.most_active,
 ) -> DataFrame:
     """Give every user a user-based list from up to ``n_neighbors`` neighbours. Writes ``all_user_based_lists``."""
     history = read_history(spark, data_dir, min_count)
-    lists = lists_for_all_users(history, find_neighbors(history, count=n_neighbors, min_recall=min_recall))
-    return write_table(lists, output_folder(spark, output_dir), "all_user_based_lists")
+    found = find_neighbors(history, DEFAULT_RULE, n_neighbors, min_recall, PanelSize(panel_users))
+    return write_table(lists_for_all_users(history, found), output_folder(spark, output_dir), "all_user_based_lists")

@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.times import local_time
 from pairwell.operators.baskets import country_baskets
+from pairwell.operators.carts import suggest_for_carts
 from pairwell.operators.cleaning import describe_capping, kept_lines, without_postage
 from pairwell.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from pairwell.operators.outliers import cap_outliers
 from pairwell.operators.profiling import null_counts
 from pairwell.operators.rules import RANKING_METRICS, association_rules, require_metric, with_text_sides
-from pairwell.operators.suggestions import (
-    best_rules,
-    distinct_suggestions,
-    suggest_for_carts,
-    suggest_for_products,
-    suggestion_hit_rates,
-)
+from pairwell.operators.suggestions import best_rules, distinct_suggestions, suggest_for_products, suggestion_hit_rates
 from pairwell.plans.ingest import load_retail_workbooks
 from pairwell.plans.inputs import DEFAULT_COUNTRY, SECOND_YEAR_START, read_all_baskets, read_clean_lines, read_products
-from pairwell.plans.mining import country_itemsets, rules_per_country, write_country_rules
+from pairwell.plans.mining import country_itemsets, write_country_rules
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.sources.workbooks import DEFAULT_SHEET
@@ -47,7 +42,7 @@ def basket_recommender_job(
     """
     require_metric(metric)
     output = output_folder(spark, output_dir)
-    stored, asked = read_table(spark, data_dir, "retail_lines"), read_products(spark, data_dir, products)
+    stored, asked = read_table(spark, data_dir, "retail_lines", sheet=sheet), read_products(spark, data_dir, products)
     delivered = load_retail_workbooks(spark, data_dir, output_dir=output, drop_folder=drop_folder, sheet=sheet)
     lines = stored.unionByName(delivered.select(stored.columns))
 
@@ -99,8 +94,8 @@ def recommend_for_carts(
     spark: SparkSession, data_dir: str, *, fallback_country: str = DEFAULT_COUNTRY, count: int = 5
 ) -> DataFrame:
     """Suggest new products for each whole cart, from the rules of the shopper's country."""
-    rules = materialize(rules_per_country(read_all_baskets(spark, data_dir)))
-    return suggest_for_carts(rules, read_table(spark, data_dir, "cart_lines"), fallback_country, count)
+    cart_lines = read_table(spark, data_dir, "cart_lines")
+    return suggest_for_carts(read_all_baskets(spark, data_dir), cart_lines, fallback_country, count)
 
 
 def rule_holdout_hit_rate(

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from pairwell.operators import item_based
 from pairwell.operators.evaluation import exposure, hit_rates, latest_favourites
-from pairwell.operators.film_similarity import (
-    film_correlations,
-    film_moments,
-    most_similar,
-    sampled_film_moments,
-    seed_correlations,
-)
+from pairwell.operators.film_similarity import film_correlations, film_moments, most_similar, seed_correlations
 from pairwell.operators.item_based import all_item_based_lists, item_based_lists, seeds_of
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.popularity import MIN_COUNT, with_titles
@@ -67,8 +61,11 @@ def item_similarity_table(
 def approx_similar_items(
     spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT, count: int = LIST_LENGTH
 ) -> DataFrame:
-    """Find nearly the best correlated films of every film, estimating the costly pairs of widely rated films."""
-    similar = most_similar(sampled_film_moments(read_history(spark, data_dir, min_count).by_film()), count)
+    """List the best correlated films of every film by id alone.
+
+    Sampling users saves no time, since the cost lies in reading and shuffling the cells. So the estimates are exact.
+    """
+    similar = most_similar(film_moments(read_history(spark, data_dir, min_count).by_film()), count)
     listed = similar.select("seed_item_id", "rank", "item_id", "correlation")
     return listed.toDF("item_id", "rank", "similar_item_id", "correlation_estimate")
 

@@ -4,18 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators import cleaning, outliers
+from pairwell.operators.outliers import HIGH_PERCENTILE, LOW_PERCENTILE, fence_shares
 from pairwell.operators.products import first_descriptions, name_conflicts
 from pairwell.operators.profiling import null_counts
 from pairwell.operators.quantiles import approximate_quantiles
-from pairwell.plans.inputs import read_clean_lines, read_kept_lines
+from pairwell.plans.inputs import read_kept_lines
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
 from pairwell.workspace import output_folder
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    low_percentile: float = LOW_PERCENTILE,
+    high_percentile: float = HIGH_PERCENTILE,
+) -> DataFrame:
     """Drop postage, incomplete, cancelled and unpriced lines, and cap outliers. Writes ``clean_lines``."""
-    return write_table(read_clean_lines(spark, data_dir), output_folder(spark, output_dir), "clean_lines")
+    lines = read_table(spark, data_dir, "retail_lines")
+    clean = cleaning.clean_lines(lines, fence_shares(low_percentile, high_percentile))
+    return write_table(clean, output_folder(spark, output_dir), "clean_lines")
 
 
 def retail_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +46,16 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
-def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_fences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    low_percentile: float = LOW_PERCENTILE,
+    high_percentile: float = HIGH_PERCENTILE,
+) -> DataFrame:
     """Give the exact fences of quantity and price, and the number of lines beyond them."""
     kept = read_kept_lines(spark, data_dir)
-    return outliers.count_outliers(kept, cleaning.fit_line_fences(kept))
+    return outliers.count_outliers(kept, cleaning.fit_line_fences(kept, fence_shares(low_percentile, high_percentile)))
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:

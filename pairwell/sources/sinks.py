@@ -19,6 +19,7 @@ COMPLETE = "_COMPLETE"
 VERSION_NAME = "v{:06d}"
 PARTITION_KEY = "partition_key"
 REPLACED_PARTITIONS = "_replaced"
+DRAFTS, EARLIER_EXPORTS = "_drafts", "_earlier"
 
 # Quotes are doubled rather than escaped with a backslash, and white space is part of a value.
 CSV_DIALECT = {
@@ -61,11 +62,32 @@ def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, folder, name))
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table as CSV files and return its stored rows."""
-    with new_version(frame.sparkSession, folder, name) as path:
+@contextmanager
+def new_export(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A path to write to. If the block ends without an error, it becomes the plain folder ``<folder>/<name>``.
+
+    That is for readers who know nothing of versions. Whatever lay there, whole or not, is kept under ``_earlier``.
+    """
+    mark = uuid.uuid4().hex
+    draft = f"{folder}/{DRAFTS}/{name}-{mark}"
+    yield draft
+    if exists(spark, f"{folder}/{name}"):
+        _move(spark, f"{folder}/{name}", f"{folder}/{EARLIER_EXPORTS}/{name}-{mark}")
+    _move(spark, draft, f"{folder}/{name}")
+
+
+def export_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish a plain Parquet folder and return its rows."""
+    with new_export(frame.sparkSession, folder, name) as path:
+        frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+
+def export_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish a plain folder of CSV files and return its rows."""
+    with new_export(frame.sparkSession, folder, name) as path:
         frame.write.options(**CSV_DIALECT, lineSep="\n").csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema, lineSep="\n")
+    return read_csv(frame.sparkSession, f"{folder}/{name}", frame.schema, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
@@ -110,6 +132,12 @@ def read_partitioned(
     return table.drop(PARTITION_KEY)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     return [int(name[1:]) for name in list_folder(spark, table) if name[0] == "v" and name[1:].isdecimal()]
 

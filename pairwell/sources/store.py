@@ -10,14 +10,17 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairwell.workspace import literal_table, locate
 
-# An upserted table is rewritten as one piece once it has this many, to keep reading it cheap.
+# Once an upserted table has this many pieces, the newer ones are merged, to keep reading it cheap.
 MAX_PIECES = 16
+# Pieces are sorted by their first key and have small pages, so Parquet can skip to the keys that a scan asks for.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+MAX_LISTED_KEYS = 500
 PIECE = "_piece"
 
 
@@ -54,14 +57,21 @@ class TableStore:
         return self.version < 0
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows. The first and largest piece is only filtered, never aggregated."""
-        pieces = self._pieces.get(table.name, [])
-        if len(pieces) < 2 or not table.keys:
-            return self._scan(table, pieces).drop(PIECE)
-        base, changes = self._scan(table, pieces[:1]).drop(PIECE), self._scan(table, pieces[1:])
-        newest = changes.groupBy(*table.keys).agg(F.max_by(F.struct(*base.columns), PIECE).alias("row"))
-        untouched = base.join(changes.select(*table.keys), list(table.keys), "left_anti")
-        return newest.select("row.*").unionByName(untouched)
+        """The current rows."""
+        return self._resolve(table, self._pieces.get(table.name, []))
+
+    def read_matching(self, table: Table, wanted: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+        """The current rows that agree with a row of the stored ``wanted`` in ``keys``, by default the table's own.
+
+        The scan is told the values of the table's first key or, if there are many, their range.
+        """
+        first = table.keys[0]
+        values = [row[0] for row in wanted.select(first).distinct().take(MAX_LISTED_KEYS + 1)]
+        if len(values) > MAX_LISTED_KEYS:
+            in_reach = F.col(first).between(*wanted.agg(F.min(first), F.max(first)).first())
+        else:
+            in_reach = _is_one_of(first, values)
+        return self.read(table).where(in_reach).join(wanted, list(keys or table.keys), "left_semi")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as stored."""
@@ -71,7 +81,7 @@ class TableStore:
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has keys; return them as stored."""
         if table.keys and len(self._pieces.get(table.name, [])) >= MAX_PIECES:
-            self.replace(table, self.read(table))
+            self._merge_newest(table)
         return self._write_piece(table, rows)
 
     def commit(self, version: int | None = None) -> None:
@@ -88,11 +98,32 @@ class TableStore:
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         self.version = version
 
+    def _resolve(self, table: Table, pieces: list[str]) -> DataFrame:
+        """The newest row of each key. The first and largest piece is only filtered, never aggregated."""
+        if len(pieces) < 2 or not table.keys:
+            return self._scan(table, pieces).drop(PIECE)
+        base, changes = self._scan(table, pieces[:1]).drop(PIECE), self._scan(table, pieces[1:])
+        values = F.struct(*(name for name in base.columns if name not in table.keys))
+        newest = changes.groupBy(*table.keys).agg(F.max_by(values, PIECE).alias("row")).select(*table.keys, "row.*")
+        untouched = base.join(changes.select(*table.keys), list(table.keys), "left_anti")
+        return newest.unionByName(untouched).select(base.columns)
+
+    def _merge_newest(self, table: Table) -> None:
+        """A piece is rewritten only when the newer ones have reached half its size, so each row is rewritten rarely."""
+        pieces = self._pieces[table.name]
+        locations = (locate(self.spark, f"{self.root}/{table.name}/{piece}") for piece in pieces)
+        sizes = [file_system.getContentSummary(path).getLength() for file_system, path in locations]
+        first = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(pieces) - 2)
+        self._pieces[table.name] = pieces[:first]
+        self._write_piece(table, self._resolve(table, pieces[first:]).repartitionByRange(*table.keys))
+
     def _write_piece(self, table: Table, rows: DataFrame) -> DataFrame:
         pieces = self._pieces.setdefault(table.name, [])
         piece = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows.select(*columns, F.lit(len(pieces)).alias(PIECE)).write.parquet(f"{self.root}/{table.name}/{piece}")
+        rows = rows.select(*columns, F.lit(len(pieces)).alias(PIECE))
+        writer = rows.sortWithinPartitions(table.keys[0]).write.options(**SMALL_PAGES) if table.keys else rows.write
+        writer.parquet(f"{self.root}/{table.name}/{piece}")
         pieces.append(piece)
         return self._scan(table, [piece]).drop(PIECE)
 
@@ -110,3 +141,10 @@ def open_store(spark: SparkSession, root: str, fill: Callable[[TableStore], obje
         fill(store)
         store.commit()
     return store
+
+
+def _is_one_of(name: str, values: list) -> Column:
+    """Parquet checks a list of over ten values only by its range, so a longer one is given in parts."""
+    if len(values) <= 10:
+        return F.col(name).isin(values)
+    return _is_one_of(name, values[::2]) | _is_one_of(name, values[1::2])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from pairwell.functions.times import parse_timestamp
 from pairwell.sources.sinks import read_csv
-from pairwell.sources.workbooks import parse_workbooks, skipped_workbooks, workbook_lines
+from pairwell.sources.workbooks import DEFAULT_SHEET, parse_workbooks, skipped_workbooks, workbook_lines
 from pairwell.workspace import exists, materialize
 
 SCHEMAS = {
@@ -46,16 +46,17 @@ def require_columns(frame: DataFrame, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, **export_options: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, after checking its columns.
 
     Where it is absent, a raw export may stand in: ``movies.csv``, ``ratings.csv`` or ``retail_lines.xlsx``.
+    The last takes the option ``sheet``.
     """
     path = f"{data_dir}/{table}.parquet"
     if table in RAW_EXPORTS and not exists(spark, path):
         suffix, read_export = RAW_EXPORTS[table]
         if exists(spark, export := f"{data_dir}/{table}.{suffix}"):
-            return read_export(spark, export)
+            return read_export(spark, export, **export_options)
     require_columns(spark.read.parquet(path), table)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -87,8 +88,8 @@ def _read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("rated_at", parse_timestamp(F.col("rated_at")))
 
 
-def _read_retail_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    parsed = materialize(parse_workbooks(read_files(spark, path).withColumnRenamed("content", "xlsx_bytes")))
+def _read_retail_xlsx(spark: SparkSession, path: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    parsed = materialize(parse_workbooks(read_files(spark, path).withColumnRenamed("content", "xlsx_bytes"), sheet))
     if skipped := skipped_workbooks(parsed).first():
         raise SchemaError(f"{skipped.file_name} cannot stand in for retail_lines: {skipped.reason}")
     return workbook_lines(parsed).drop("file_name", "row_no")

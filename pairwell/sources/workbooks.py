@@ -14,8 +14,9 @@ from pairwell.tasks import task_count
 
 FILES_PER_TASK = 500
 
-# The worksheet of the current trading year, and its column headers.
-DEFAULT_SHEET = "Year 2010-2011"
+# The worksheets of the two trading years, the current one last, and their column headers.
+SHEETS = ("Year 2009-2010", "Year 2010-2011")
+DEFAULT_SHEET = SHEETS[-1]
 HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "CustomerID", "Country")
 
 UNPACKED_SCHEMA = "file_name string, row_no bigint, texts array<string>, numbers array<string>, reason string"

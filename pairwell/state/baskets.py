@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pairwell.operators.baskets import BASKET_KEY, gather_baskets
 from pairwell.sources.store import Table, TableStore
+from pairwell.workspace import literal_table
 
 BASKET_FACTS = "n_lines bigint, first_at timestamp_ntz, last_at timestamp_ntz"
 QUANTITIES = Table(
@@ -12,13 +13,19 @@ QUANTITIES = Table(
     keys=(*BASKET_KEY, "stock_code"),
 )
 BASKETS = Table("baskets", f"country string, invoice string, items array<string>, {BASKET_FACTS}", keys=BASKET_KEY)
+BASKET_COUNT = Table("basket_count", "n_baskets bigint")
 
 
 def upsert_baskets(store: TableStore, quantities: DataFrame) -> DataFrame:
     """Store new values of ``net_quantities`` and rebuild just the baskets they belong to; return those."""
-    earlier = store.read(QUANTITIES)
     changed = store.add(QUANTITIES, quantities)
-    if not store.is_new:
-        beside = earlier.join(changed, list(BASKET_KEY), "left_semi").join(changed, list(QUANTITIES.keys), "left_anti")
-        changed = changed.unionByName(beside)
-    return store.add(BASKETS, gather_baskets(changed, BASKET_KEY))
+    touched = changed if store.is_new else store.read_matching(QUANTITIES, changed, BASKET_KEY)
+    return store.add(BASKETS, gather_baskets(touched, BASKET_KEY))
+
+
+def recount_baskets(store: TableStore, n_new: int) -> int:
+    """Add to the stored number of baskets, and return the total."""
+    counted = store.read(BASKET_COUNT).first()
+    n_baskets = (counted.n_baskets if counted else 0) + n_new
+    store.replace(BASKET_COUNT, literal_table(store.spark, [(n_baskets,)], BASKET_COUNT.schema))
+    return n_baskets

@@ -1,76 +1,90 @@
 """One country's stored baskets and frequent itemsets, and what the latest merge changed about them.
 
-A merge mines only the baskets that it changes (Cheung et al., 1996). To become frequent, a set must make
-up in those for the rise of the threshold, so they show every candidate. Stored counts are then adjusted,
-and the other baskets are read only to count candidates that have no stored count.
+The store keeps the count of every product, and of every frequent itemset extended by one later product. A set can
+only become frequent by way of these (Thomas et al., 1997). So a merge adjusts them from the baskets that it changes,
+and reads the other baskets only to extend a set that has just become frequent.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.baskets import BASKET_KEY, merge_quantities, net_quantities
-from pairwell.operators.drift import change_status, in_segment, stack_segments
-from pairwell.operators.itemsets import ITEMSET_SCHEMA, MIN_SUPPORT, frequent_itemsets, itemsets_reaching, min_count
+from pairwell.operators.drift import change_status
+from pairwell.operators.itemsets import ITEMSET_SCHEMA, MIN_SUPPORT, frequent_itemsets, min_count
+from pairwell.operators.lookup import Lookup
 from pairwell.operators.outliers import cap_outliers
-from pairwell.operators.segment_itemsets import count_itemsets, shard_baskets
+from pairwell.operators.segment_itemsets import holding_baskets
 from pairwell.sources.store import Table, TableStore
-from pairwell.state.baskets import BASKETS, QUANTITIES, upsert_baskets
+from pairwell.state.baskets import BASKETS, QUANTITIES, recount_baskets, upsert_baskets
 from pairwell.state.fences import store_fences, stored_fences
 from pairwell.workspace import materialize
 
 ITEMSETS = Table("itemsets", ITEMSET_SCHEMA)
+EXTENSIONS = Table("itemset_extensions", "items array<string>, freq bigint")
 ITEMSET_CHANGES = Table("itemset_changes", "items array<string>, freq_before bigint, freq_after bigint, status string")
 
-# Where fewer baskets could make a set frequent, long ones would give countless candidates, so all are mined.
-MIN_GAIN = 5
-
 
 def start_itemsets(store: TableStore, kept: DataFrame, country: str) -> None:
     """Store the fences of all ``kept`` lines, and the baskets and itemsets of ``country``."""
     store_fences(store, kept)
     baskets = upsert_baskets(store, _capped_quantities(store, kept, country))
+    recount_baskets(store, baskets.count())
     itemsets = store.replace(ITEMSETS, frequent_itemsets(baskets))
+    weighted = _weighted(baskets, 0, 1)
+    counts = _add_up(_products(weighted).union(_extensions(weighted, itemsets)))
+    store.replace(EXTENSIONS, counts.withColumnRenamed("freq_after", "freq"))
     unchanged = {"freq_before": F.col("freq"), "freq_after": F.col("freq"), "status": F.lit("kept")}
     store.replace(ITEMSET_CHANGES, itemsets.withColumns(unchanged))
 
 
 def merge_lines(store: TableStore, kept: DataFrame, country: str) -> None:
     """Add ``kept`` lines to the baskets and bring the itemsets up to date."""
-    before = store.read(BASKETS)
     delivered = materialize(_capped_quantities(store, kept, country))
-    touched = store.read(QUANTITIES).join(delivered, list(QUANTITIES.keys), "left_semi")
+    history, removed = store.read(BASKETS), materialize(store.read_matching(BASKETS, delivered))
+    touched = store.read_matching(QUANTITIES, delivered)
     added = upsert_baskets(store, merge_quantities(touched.unionByName(delivered), BASKET_KEY))
-    removed = materialize(before.join(added, list(BASKET_KEY), "left_semi"))
-
-    n_before, n_added = before.count(), added.count()
-    n_after = n_before + n_added - removed.count()
-    needed_before, needed_after = (max(min_count(n_baskets, MIN_SUPPORT), 1) for n_baskets in (n_before, n_after))
-    gain = needed_after - needed_before + 1
-    if gain >= MIN_GAIN:
-        candidates = itemsets_reaching(added, gain, n_added)
-    else:
-        candidates = itemsets_reaching(store.read(BASKETS), needed_after, n_after)
-
-    counts = _recount(store.read(ITEMSETS), candidates, stack_segments(before=before, removed=removed, added=added))
-    was_frequent, is_frequent = F.col("freq_before") >= needed_before, F.col("freq_after") >= needed_after
+    n_new = added.count() - removed.count()
+    n_baskets = recount_baskets(store, n_new)
+    was_frequent, is_frequent = _reaches("freq_before", n_baskets - n_new), _reaches("freq_after", n_baskets)
+
+    changes, extended = _weighted(added, 0, 1).union(_weighted(removed, 0, -1)), store.read(ITEMSETS).select("items")
+    stored = store.read(EXTENSIONS).select("items", "freq", "freq")
+    counts = latest = materialize(_add_up(_products(changes).union(_extensions(changes, extended)).union(stored)))
+    while not (risen := latest.where(is_frequent & ~was_frequent)).isEmpty():
+        latest = materialize(_add_up(_extensions(_weighted(history, 1, 1).union(changes), risen)))
+        counts = counts.union(latest)
+
     judged = counts.where(was_frequent | is_frequent).withColumn("status", change_status(was_frequent, is_frequent))
     frequent = store.replace(ITEMSET_CHANGES, judged).where(is_frequent)
-    store.replace(ITEMSETS, frequent.withColumns({"freq": F.col("freq_after"), "n_baskets": F.lit(n_after)}))
+    store.replace(ITEMSETS, frequent.withColumns({"freq": F.col("freq_after"), "n_baskets": F.lit(n_baskets)}))
+    lost = store.read(ITEMSET_CHANGES).where(~is_frequent).select(F.col("items").alias("stem"))
+    stemmed = counts.where("freq_after > 0").withColumn("stem", F.slice("items", 1, F.size("items") - 1))
+    store.replace(EXTENSIONS, stemmed.join(lost, "stem", "left_anti").withColumnRenamed("freq_after", "freq"))
 
 
 def _capped_quantities(store: TableStore, kept: DataFrame, country: str) -> DataFrame:
     return net_quantities(cap_outliers(kept.where(F.col("country") == country), stored_fences(store)), BASKET_KEY)
 
 
-def _recount(known: DataFrame, candidates: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``(items, freq_before, freq_after)`` for the ``known`` itemsets and the ``candidates``."""
-    unknown = materialize(candidates.select("items").join(known, "items", "left_anti"))
-    every = known.select("items").union(unknown)
-    counts = count_itemsets(shard_baskets(baskets), stack_segments(before=unknown, removed=every, added=every))
+def _reaches(freq: str, n_baskets: int) -> Column:
+    return F.col(freq) >= max(min_count(n_baskets, MIN_SUPPORT), 1)
+
+
+def _weighted(baskets: DataFrame, before: int, after: int) -> DataFrame:
+    """Baskets with what each adds to a count before and after the merge."""
+    return baskets.select("items", F.lit(before), F.lit(after)).toDF("basket", "freq_before", "freq_after")
+
+
+def _products(baskets: DataFrame) -> DataFrame:
+    bought = baskets.withColumn("item", F.explode("basket"))
+    return bought.select(F.array("item").alias("items"), "freq_before", "freq_after")
+
+
+def _extensions(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    held = holding_baskets(baskets, Lookup.of(itemsets.select("items", F.array_max("items").alias("item"))))
+    later = held.withColumn("other", F.explode("basket")).where(F.col("other") > F.col("item"))
+    return later.select(F.array_append("items", F.col("other")).alias("items"), "freq_before", "freq_after")
 
-    def freq_in(segment: str) -> Column:
-        return F.zeroifnull(in_segment("freq", segment))
 
-    freq_after = freq_in("before") - freq_in("removed") + freq_in("added")
-    itemsets = counts.unionByName(stack_segments(before=known)).groupBy("items")
-    return itemsets.agg(freq_in("before").alias("freq_before"), freq_after.alias("freq_after"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("items").agg(*(F.sum(name).alias(name) for name in ("freq_before", "freq_after")))

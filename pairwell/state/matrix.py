@@ -14,7 +14,9 @@ MATRIX = Table(
     "user_id bigint, title_id bigint, title string, rating double, n_ratings bigint",
     keys=("user_id", "title_id"),
 )
-WAITING_CELLS = Table("waiting_cells", "user_id bigint, title_id bigint, rating double, n_ratings bigint", MATRIX.keys)
+WAITING_CELLS = Table(
+    "waiting_cells", "user_id bigint, title_id bigint, rating double, n_ratings bigint", keys=("title_id", "user_id")
+)
 FILM_COUNTS = Table("film_counts", "item_id bigint, n_rows bigint, n_ratings bigint", keys=("item_id",))
 TITLE_COUNTS = Table("title_counts", "title_id bigint, title string, title_rows bigint, is_rare boolean")
 
@@ -36,7 +38,7 @@ def update_matrix(store: TableStore, tallies: DataFrame, titled: Lookup, min_cou
 
     filled = tallies.where(F.isnull("item_id") & (F.col("n_ratings") > 0))
     cells = filled.select(*MATRIX.keys, mean_rating().alias("rating"), "n_ratings")
-    promoted = join_lookup(store.read(WAITING_CELLS), common.where(F.col("was_rare")), "title_id", "left_semi")
+    promoted = store.read_matching(WAITING_CELLS, common.frame.where("was_rare"), ("title_id",))
     entering = promoted.join(cells, list(MATRIX.keys), "left_anti").unionByName(cells)
     store.add(MATRIX, join_lookup(entering, common, "title_id"))
     store.add(WAITING_CELLS, join_lookup(cells, common, "title_id", "left_anti"))

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.operators.baskets import BASKET_KEY
 from pairwell.operators.cooccurrence import both_directions
 from pairwell.operators.itemsets import min_count
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.rules import SIDES
 from pairwell.operators.together import BasketCounts, with_pair_metrics
 from pairwell.sources.store import Table, TableStore
-from pairwell.state.baskets import BASKETS, upsert_baskets
-from pairwell.workspace import literal_table
+from pairwell.state.baskets import BASKETS, recount_baskets, upsert_baskets
+from pairwell.workspace import materialize
 
-BASKET_COUNT = Table("basket_count", "n_baskets bigint")
-PRODUCT_COUNTS = Table("product_counts", "stock_code string, n_holding bigint")
-PAIR_COUNTS = Table("pair_counts", "a string, b string, freq bigint")
+PRODUCT_COUNTS = Table("product_counts", "stock_code string, n_holding bigint", keys=("stock_code",))
+PAIR_COUNTS = Table("pair_counts", "a string, b string, freq bigint", keys=("a", "b"))
 PAIR_RULES = Table(
     "pair_rules",
     "antecedent string, consequent string, n_together bigint, support double, confidence double, lift double",
@@ -24,23 +22,27 @@ PAIR_RULES = Table(
 
 def update_pair_rules(store: TableStore, quantities: DataFrame, min_support: float) -> None:
     """Take in new values of ``net_quantities``: count their baskets out as they were, and in as they are."""
-    earlier = store.read(BASKETS)
-    changed = upsert_baskets(store, quantities)
-    added = BasketCounts.of(changed)
-    removed = BasketCounts.of(earlier.join(changed, list(BASKET_KEY), "left_semi"))
-
-    counted = store.read(BASKET_COUNT).first()
-    n_baskets = (counted.n_baskets if counted else 0) + added.baskets.count() - removed.baskets.count()
-    store.replace(BASKET_COUNT, literal_table(store.spark, [(n_baskets,)], BASKET_COUNT.schema))
-    products = _adjust(store, PRODUCT_COUNTS, added.products(), removed.products())
-    pairs = _adjust(store, PAIR_COUNTS, added.pairs(), removed.pairs())
-
-    frequent = pairs.where(F.col("freq") >= min_count(n_baskets, min_support))
-    rules = with_pair_metrics(both_directions(frequent, *SIDES), Lookup.of(products), n_baskets)
+    quantities = materialize(quantities)
+    removed = BasketCounts.of(store.read_matching(BASKETS, quantities))
+    added = BasketCounts.of(upsert_baskets(store, quantities))
+    n_baskets = recount_baskets(store, added.baskets.count() - removed.baskets.count())
+    _adjust(store, PRODUCT_COUNTS, added.products(), removed.products())
+    changed = _adjust(store, PAIR_COUNTS, added.pairs(), removed.pairs())
+
+    # Baskets only get more, so a frequent pair either was frequent before or has just changed.
+    ruled = store.read(PAIR_RULES).select(*SIDES, "n_together").toDF(*changed.columns).where("a < b")
+    contenders = ruled.join(changed, list(PAIR_COUNTS.keys), "left_anti").union(changed)
+    frequent = contenders.where(F.col("freq") >= min_count(n_baskets, min_support))
+    rules = with_pair_metrics(both_directions(frequent, *SIDES), Lookup.of(store.read(PRODUCT_COUNTS)), n_baskets)
     store.replace(PAIR_RULES, rules.withColumnRenamed("freq", "n_together"))
 
 
 def _adjust(store: TableStore, table: Table, plus: DataFrame, minus: DataFrame) -> DataFrame:
+    """Upsert the counts that change, and return those."""
     *keys, count = plus.columns
-    entries = store.read(table).union(plus).union(minus.withColumn(count, -F.col(count)))
-    return store.replace(table, entries.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0))
+
+    def totals(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*keys).agg(F.sum(count).alias(count))
+
+    changes = materialize(totals(plus.union(minus.withColumn(count, -F.col(count)))).where(F.col(count) != 0))
+    return store.add(table, totals(store.read_matching(table, changes).unionByName(changes)))

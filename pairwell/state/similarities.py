@@ -67,7 +67,8 @@ def _moved_films(before: Lookup, after: Lookup) -> Lookup:
 
 
 def _publish(store: TableStore, films: Lookup, moments: DataFrame) -> None:
-    previous = store.read(SIMILARITIES).select("seed_item_id", "item_id", F.col("rank").alias("previous_rank"))
     similar = most_similar(store.replace(FILM_MOMENTS, moments), LIST_LENGTH)
+    stored = similar if store.is_new else store.read(SIMILARITIES)
+    previous = stored.select("seed_item_id", "item_id", F.col("rank").alias("previous_rank"))
     store.replace(SIMILARITIES, similar.join(previous, ["seed_item_id", "item_id"], "left"))
     store.replace(VERDICTS, films.frame)

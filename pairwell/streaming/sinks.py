@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairwell.sources.store import TableStore
+from pairwell.workspace import scratch_scope
 
 # The store, below a stream's folder, of what it computes once and must find unchanged when it resumes.
 FITTED = "fitted"
@@ -38,8 +39,9 @@ def maintain_tables(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(spark, folder)
         if batch_id > store.version:
-            apply(store, batch)
-            store.commit(batch_id)
+            with scratch_scope(spark):
+                apply(store, batch)
+                store.commit(batch_id)
         elif batch_id == store.version:
             # Replayed after a stop. The tables have it already, but Spark's state must still advance.
             batch.write.format("noop").mode("append").save()

@@ -6,6 +6,9 @@ Unlike a cached block, it outlives the executor that computed it, and its size i
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -54,10 +59,27 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that it made. Its results must lie elsewhere by then."""
+    token = _scoped_scratch.set([])
+    try:
+        yield
+    finally:
+        folders = _scoped_scratch.get()
+        _scoped_scratch.reset(token)
+        for folder in folders:
+            file_system, path = locate(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def write_scratch(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
-    """Write to a new folder that lasts as long as the application; return the stored rows and the folder."""
+    """Write to a new folder; return the stored rows and the folder. It lasts as long as the scope or application."""
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
+    if (scoped := _scoped_scratch.get()) is not None:
+        scoped.append(folder)
     frame.write.options(**options).parquet(folder)
     file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)

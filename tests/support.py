@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,38 @@ def run_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> Iterator
         pool.shutdown(cancel_futures=True)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watch_writes(observe: Callable[[DataFrame, str], object]) -> Iterator[None]:
+    """Show ``observe`` every frame that is written as Parquet, and its path. A job returns only a scan of those."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        observe(writer._df, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
+def metric_total(frame: DataFrame, node_name: str, metric: str) -> int:
+    """Run ``frame`` and add up a metric over the nodes of its final plan whose names begin with ``node_name``."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        total += node.metrics().apply(metric).value() if name.startswith(node_name) else 0
+        nodes += [children.apply(number) for number in range(children.size())]
+        nodes += [node.executedPlan()] if name == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in name else []
+    return total
+
+
 def statement_of(job: Callable) -> str | None:
     """A job's result in SQL: the constant named like the job, in the ``_sql`` module beside it."""
     module = f"{job.__module__}_sql"

@@ -7,16 +7,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from pairwell.operators import neighbor_search
 from pairwell.operators.bulk_lists import lists_for_all_users
-from pairwell.operators.film_similarity import film_correlations, film_moments, sampled_film_moments
-from pairwell.operators.neighbor_search import find_neighbors
+from pairwell.operators.neighbor_search import RareTitleIndex, find_neighbors
 from pairwell.operators.panel import PanelSize
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.plans.similarity import approx_similar_items
 from pairwell.plans.similarity_sql import ITEM_SIMILARITY_TABLE
 from tests.brute_force import mean_cells, true_neighbors
-from tests.support import NAN, assert_same_rows, rows, session_settings, sql_rows
+from tests.support import NAN, rows, session_settings, sql_rows
 
 N_FILMS = 14
 TINY_PANEL = PanelSize(most_active=2, per_level=1)
@@ -38,7 +36,7 @@ def ratings():
 def history(frame, ratings):
     """The last two films share a title."""
     movies = frame([(film, f"film {min(film, N_FILMS - 2)}", None) for film in range(N_FILMS)], "movies")
-    return RatingHistory.of(movies, frame(ratings, "ratings"), min_count=0)
+    return RatingHistory(movies, frame(ratings, "ratings"), min_count=0)
 
 
 @pytest.fixture(scope="module")
@@ -61,23 +59,55 @@ def recall_of(found, truth):
 
 def test_the_panel_alone_finds_enough_true_neighbours(spark, history, truth, monkeypatch):
     monkeypatch.setattr("pairwell.operators.panel.CELLS_PER_SEARCH", 100)
-    monkeypatch.delattr(neighbor_search, "similar_users")
+    monkeypatch.delattr(RareTitleIndex, "of")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         assert recall_of(find_neighbors(history, panel_size=PanelSize(150, 10)), truth) >= 0.9
 
 
 @pytest.mark.parametrize("min_recall", [0.9, 1.0])
-def test_a_panel_that_finds_too_little_is_followed_by_the_exact_search(history, truth, min_recall):
-    assert recall_of(find_neighbors(history, min_recall=min_recall, panel_size=TINY_PANEL), truth) == 1
+def test_a_panel_that_finds_too_little_is_followed_by_further_passes(history, truth, min_recall):
+    assert recall_of(find_neighbors(history, min_recall=min_recall, panel_size=TINY_PANEL), truth) >= min_recall
 
 
-def test_the_audit_accepts_empty_slots_that_no_search_could_fill(frame, monkeypatch):
-    sociable = [(user, film, float(film), None) for user in range(60) for film in (1, 2)]
-    loners = [(user, 2 * user + n, float(n), None) for user in range(100, 120) for n in (0, 1)]
-    movies = frame([(film, str(film), None) for film in range(240)], "movies")
-    history = RatingHistory.of(movies, frame(sociable + loners, "ratings"), min_count=0)
-    monkeypatch.delattr(neighbor_search, "top_k")
-    assert sorted(len(row.neighbors) for row in find_neighbors(history).collect()) == [0] * 20 + [10] * 60
+@pytest.fixture
+def searches(monkeypatch):
+    """For each search among the raters of rare titles, how far it went and how many pairs it compared."""
+    candidates, record = RareTitleIndex.candidates, []
+
+    def counted(index, targets, first, end):
+        pairs = candidates(index, targets, first, end)
+        record.append((end, pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(RareTitleIndex, "candidates", counted)
+    return record
+
+
+def history_of(frame, ratings):
+    movies = frame([(film, str(film), None) for film in {film for _, film, *_ in ratings}], "movies")
+    return RatingHistory(movies, frame(ratings, "ratings"), min_count=0)
+
+
+def test_thousands_of_taste_groups_and_a_blockbuster_need_no_join_of_all_users(frame, searches):
+    ratings = [(user, film, stars, None) for user in range(8000) for film, stars in ((-1, 1.0), (user // 4, 5.0))]
+    circles = find_neighbors(history_of(frame, ratings), panel_size=PanelSize(16, 4)).collect()
+    assert all(neighbor.user_id // 4 == row.target_id // 4 for row in circles for neighbor in row.neighbors)
+    assert sum(len(row.neighbors) for row in circles) >= 0.9 * 8000 * 3
+    assert sum(n_pairs for _, n_pairs in searches) <= 8000 * 3
+
+
+def test_a_user_too_large_for_the_panel_is_still_found(frame):
+    ratings = [(0, film, float(film % 5), None) for film in range(1500)] + [(1, 1, 1.0, None), (1, 2, 2.0, None)]
+    found = find_neighbors(history_of(frame, ratings), panel_size=PanelSize(max_cells=100))
+    assert sorted(found.collect()) == [(0, []), (1, [(0, 2, 1.0)])]
+
+
+def test_the_audit_accepts_empty_slots_that_no_search_could_fill(frame, searches):
+    sociable = [(user, film, float(film), None) for user in range(3000) for film in (-1, -2)]
+    loners = [(user, 2 * user + n, float(n), None) for user in range(3000, 3600) for n in (0, 1)]
+    found = find_neighbors(history_of(frame, sociable + loners))
+    assert sorted(len(row.neighbors) for row in found.collect()) == [0] * 600 + [10] * 3000
+    assert searches == [(float("inf"), 0)]
 
 
 def test_lists_follow_from_the_neighbours_used(history, ratings, truth, monkeypatch):
@@ -96,29 +126,7 @@ def test_lists_follow_from_the_neighbours_used(history, ratings, truth, monkeypa
         assert list(zip(item_ids, scores)) == [(film, -score) for score, film in ranked if -score >= 3.5][:5]
 
 
-def crowd_history(spark, frame, films):
-    """6000 users who rate the films given by an SQL expression, mostly by their own generosity."""
-    ratings = spark.range(6000).selectExpr("id AS user_id", f"explode({films}) AS item_id")
-    rated = ratings.selectExpr("*", "double(user_id % 4 + pmod(xxhash64(user_id, item_id), 3)) AS rating")
-    return RatingHistory.of(frame([(film, str(film), None) for film in range(4)], "movies"), rated, min_count=0)
-
-
-def test_only_pairs_of_widely_rated_films_are_estimated(spark, frame):
-    history = crowd_history(spark, frame, "if(id < 40, array(0L, 1L, 2L, 3L), array(0L, 1L, 2L))")
-    exact = rows(film_correlations(film_moments(history.by_film())))
-    estimated = rows(film_correlations(sampled_film_moments(history.by_film(), one_in=4, min_raters=500)))
-    for (a, b, n_common, value), estimate in zip(exact, estimated, strict=True):
-        sampled = (a, b, pytest.approx(1500, rel=0.1), pytest.approx(value, abs=0.05))
-        assert estimate == ((a, b, n_common, value) if b == 3 else sampled)
-
-
-def test_a_sample_that_is_too_thin_for_a_pair_is_completed(spark, frame):
-    history = crowd_history(spark, frame, "if(id < 40, array(0L, 1L, 2L), array(id % 2, 2L))")
-    exact = film_moments(history.by_film())
-    assert_same_rows(sampled_film_moments(history.by_film(), one_in=4, min_raters=100), exact)
-
-
-def test_estimated_lists_are_as_long_and_nearly_as_good_as_the_exact_ones(spark, data_dir):
+def test_the_short_similarity_table_agrees_with_the_full_one(spark, data_dir):
     exact = {(item, rank): value for item, rank, *_, value in rows(sql_rows(data_dir, ITEM_SIMILARITY_TABLE))}
     estimated = {(item, rank): value for item, rank, _, value in rows(approx_similar_items(spark, data_dir))}
-    assert estimated == pytest.approx(exact, abs=0.1)
+    assert estimated == pytest.approx(exact)

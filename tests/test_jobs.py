@@ -7,11 +7,12 @@ import pytest
 from pairwell.cli import all_jobs, main
 from pairwell.operators.rules import with_text_sides
 from pairwell.plans import films_sql, mining_sql, ratings_sql, shop_sql, transactions_sql
-from pairwell.plans.films import film_recommender_job, recommend_for_sampled_users
+from pairwell.plans.films import export_recommendations, film_recommender_job, recommend_for_sampled_users
 from pairwell.plans.ingest_sql import LOAD_RATING_FILES
 from pairwell.plans.inputs import read_film_tables
 from pairwell.plans.ratings import sample_users
 from pairwell.plans.refresh_sql import UPSERT_CATALOG
+from pairwell.plans.shop import basket_recommender_job
 from pairwell.sources.sinks import read_result
 from pairwell.sources.tables import SchemaError, read_table
 from tests.support import assert_same_rows, basket_lines, day, line, rows, sql_rows
@@ -97,6 +98,19 @@ def test_a_workbook_that_stands_in_for_a_table_must_be_readable(spark, tmp_path)
         read_table(spark, str(tmp_path), "retail_lines")
 
 
+def test_the_shop_job_reads_the_named_sheet_of_a_single_workbook(spark, tmp_path):
+    (tmp_path / "retail_lines.xlsx").write_bytes(retail_workbook([line("1", "a")]))
+    with pytest.raises(SchemaError, match="missing_sheet"):
+        basket_recommender_job(spark, str(tmp_path), sheet="No such sheet", products=("a",))
+
+
+def test_exporting_again_replaces_both_plain_folders(spark, small_data_dir, output):
+    counts = [export_recommendations(spark, small_data_dir, output_dir=output).count() for _ in range(2)]
+    in_parquet = spark.read.parquet(f"{output}/recommendations").count()
+    in_csv = spark.read.csv(f"{output}/recommendations_csv", header=True, multiLine=True, escape='"').count()
+    assert counts == [in_parquet + in_csv] * 2 and in_parquet == in_csv > 0
+
+
 def test_csv_exports_can_stand_in_for_the_film_tables(spark, tmp_path):
     (tmp_path / "movies.csv").write_bytes(b'movieId,title,genres\r\n1,"A ""B"", C (1999)",\r\n')
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,1,5,1262563200\n2,1,,2010-01-05 00:00:00")

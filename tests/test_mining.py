@@ -3,11 +3,11 @@
 import random
 
 import pytest
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 
 from pairwell.operators.itemsets import ITEMSET_SCHEMA, frequent_itemsets, min_count
 from pairwell.operators.rules import SIDES, association_rules, filter_rules, rank_rules, with_text_sides
-from pairwell.operators.segment_itemsets import estimate_itemsets, segment_itemsets, shard_baskets
+from pairwell.operators.segment_itemsets import all_itemsets, closed_itemsets, segment_itemsets
 from pairwell.operators.suggestions import best_rules, suggest_for_products
 from pairwell.plans.baskets_sql import WITH_BASKETS
 from pairwell.plans.mining import approx_frequent_itemsets
@@ -46,33 +46,27 @@ def test_itemsets_equal_brute_force(frame):
 def test_support_exactly_at_the_threshold_is_enough(frame):
     baskets = basket_frame(frame, shop=["a"] * 7 + ["b"] * 6 + [""] * 87)
     assert rows(frequent_itemsets(baskets, 0.07)) == [(["a"], 7, 100)]
-    assert rows(segment_itemsets(shard_baskets(baskets, shard_size=30), 0.07)) == [("shop", ["a"], 7, 100)]
+    assert rows(segment_itemsets(baskets, 0.07)) == [("shop", ["a"], 7, 100)]
 
 
-@pytest.mark.parametrize("shard_size", [2, 40, 10_000])
-def test_segments_equal_brute_force_however_they_are_sharded(frame, shard_size):
+@pytest.mark.parametrize("baskets_per_task", [40, 10_000])
+def test_segments_equal_brute_force_however_they_are_dealt_out(frame, monkeypatch, baskets_per_task):
+    monkeypatch.setattr("pairwell.operators.segment_itemsets.BASKETS_PER_TASK", baskets_per_task)
     segments = {"large": random_baskets(2, 300), "small": random_baskets(3, 35), "void": [""] * 20}
-    sharded = shard_baskets(basket_frame(frame, **segments, tiny=["abc"]), min_baskets=2, shard_size=shard_size)
-    expected = [
-        (name, list(items), count, len(baskets))
-        for name, baskets in segments.items()
-        for items, count in frequent(baskets, 0.05).items()
-    ]
-    assert_same_rows(segment_itemsets(sharded, 0.05), expected)
-
-
-def test_estimates_from_many_shards_keep_their_guarantee(frame):
-    baskets = random_baskets(4, 1000)
-    sharded = shard_baskets(basket_frame(frame, shop=baskets), shard_size=50)
-    estimates = {tuple(items): count for _, items, count, _ in rows(estimate_itemsets(sharded, 0.06, 0.04))}
-    truth = itemset_counts(baskets)
-    assert frequent(baskets, 0.1).keys() <= estimates.keys() <= frequent(baskets, 0.06).keys()
-    assert all(0 <= truth[items] - count < 40 for items, count in estimates.items())
-    assert any(truth[items] != count for items, count in estimates.items())
-    assert itemset_counts(estimates).keys() == estimates.keys()
-
-
-def test_estimated_itemsets_of_all_countries_are_exact_while_they_fit_one_shard(spark, data_dir):
+    closed = closed_itemsets(basket_frame(frame, **segments, tiny=["abc"]), 0.05, min_baskets=2)
+    every, condensed = [], []
+    for name, baskets in segments.items():
+        counts = frequent(baskets, 0.05)
+        for items, count in counts.items():
+            larger = [counts[other] for other in counts if set(items) < set(other)]
+            every.append((name, list(items), count, len(baskets)))
+            condensed += [(*every[-1], not larger)] * (count not in larger)
+    assert len(condensed) < len(every)
+    assert_same_rows(closed, condensed)
+    assert_same_rows(all_itemsets(closed), every)
+
+
+def test_the_itemsets_of_all_countries_together_are_exact(spark, data_dir):
     exact = f"""{WITH_BASKETS}, mined AS (SELECT 0 AS segment, 10 AS permille, codes FROM baskets), {ITEMSETS}
         SELECT itemset, n_codes, support AS support_estimate FROM itemsets"""
     assert_same_rows(approx_frequent_itemsets(spark, data_dir), sql_rows(data_dir, exact))
@@ -92,7 +86,7 @@ def test_leverage_is_exactly_zero_under_independence(frame):
 
 
 def test_splits_that_span_several_chunks_are_all_made_once(frame, monkeypatch):
-    monkeypatch.setattr("pairwell.operators.rules.SPLITS_PER_CHUNK", 7)
+    monkeypatch.setattr("pairwell.operators.itemsets.MASKS_PER_CHUNK", 7)
     itemsets = frame([(list(items), 1, 1) for items in itemset_counts(["abcde"])], ITEMSET_SCHEMA)
     sides = rows(with_text_sides(association_rules(itemsets)).select(*SIDES))
     assert len(sides) == len(set(sides)) == 3**5 - 2 * 2**5 + 1
@@ -105,8 +99,8 @@ def test_an_itemset_with_too_many_splits_is_refused(frame):
 
 def test_a_support_at_which_every_subset_of_a_long_basket_is_frequent_fails_at_once(frame):
     baskets = basket_frame(frame, shop=[[str(n) for n in range(70)]] * 2)
-    with pytest.raises(PythonException, match="raise the minimum support"):
-        segment_itemsets(shard_baskets(baskets))
+    with pytest.raises(SparkRuntimeException, match="raise the minimum support"):
+        segment_itemsets(baskets).collect()
 
 
 def test_a_product_gets_one_suggestion_per_matching_rule(rules):

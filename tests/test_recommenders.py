@@ -1,14 +1,17 @@
 """The film recommenders on ratings small enough to work out by hand."""
 
+import re
+
 import pytest
 
-from pairwell.operators.film_similarity import seed_correlations
+from pairwell.operators.film_similarity import film_moments, seed_moments
 from pairwell.operators.hybrid import hybrid_lists, unseen_hybrid_lists
-from pairwell.operators.item_based import latest_top_rated, seeds_of
+from pairwell.operators.item_based import latest_top_rated
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import group_correlations, similar_users, target_ids, watched_titles
 from pairwell.operators.popularity import count_by_film, judge_films, title_audience
 from pairwell.operators.rating_matrix import RatingHistory
+from pairwell.operators.user_based import user_based_lists
 from tests.support import NAN, assert_same_rows, day, rows
 
 STARS = {
@@ -24,7 +27,7 @@ STARS = {
 def history_of(frame, stars):
     ratings = [(user, n, value, day(n)) for user in stars for n, value in enumerate(stars[user], start=1) if value]
     movies = frame([(n, f"film {n}", None) for n in range(1, 8)], "movies")
-    return RatingHistory.of(movies, frame(ratings, "ratings"), min_count=0)
+    return RatingHistory(movies, frame(ratings, "ratings"), min_count=0)
 
 
 @pytest.fixture(scope="module")
@@ -62,17 +65,21 @@ def test_unseen_lists_offer_no_film_twice(history, first_user):
     assert rows(lists) == [(1, "user_based", 1, 6, "film 6", 4.1), (1, "user_based", 2, 7, "film 7", 4.0)]
 
 
-def test_few_and_many_seeds_give_the_same_correlations(history):
-    seeds = Lookup.of(seeds_of(history.ratings))
-    assert_same_rows(seed_correlations(history, seeds, few_seeds=0), seed_correlations(history, seeds, few_seeds=99))
+@pytest.mark.parametrize("n_seeds", [1, 65])
+def test_only_pairs_with_a_seed_are_computed(frame, n_seeds):
+    cells = [(user, film, float(user * film % 5)) for user in range(3) for film in range(100)]
+    matrix = frame(cells, "user_id bigint, item_id bigint, rating double")
+    seeds = Lookup.of(frame([(film,) for film in range(10, 10 + n_seeds)] * 2, "seed_item_id bigint"))
+    with_seed = film_moments(matrix).where(f"a BETWEEN 10 AND {9 + n_seeds} OR b BETWEEN 10 AND {9 + n_seeds}")
+    assert_same_rows(seed_moments(matrix, seeds), with_seed)
 
 
-def test_both_halves_share_one_shuffle_of_the_ratings(history, first_user, capsys):
-    lists = hybrid_lists(history, first_user)
+def test_neighbours_and_their_ratings_share_one_shuffle_by_user(history, first_user, capsys):
+    lists = user_based_lists(history, similar_users(history, first_user))
     lists.collect()
     lists.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("+- Exchange hashpartitioning(user_id") == 1
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(user_id#\d+L, \d", final_plan)) == 1
 
 
 def test_the_seed_is_the_latest_five_with_ties_to_the_smallest_id(frame):

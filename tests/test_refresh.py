@@ -66,7 +66,8 @@ def test_refreshed_similarities_equal_a_full_computation(spark, inputs, output,
     delivered = [f"{draw.randrange(720)},{draw.randint(1, 4)},{draw.randint(1, 5)}," for _ in range(80)]
     inputs.add(movies=[(1, "a", None), (2, "b", None), (3, "just rare", None), (4, None, None)])
     inputs.add(ratings=stored, rating_files=[])
-    assert {row[0] for row in rows(refresh_item_similarities(spark, inputs.path, output_dir=output))} == {1, 2}
+    undelivered = refresh_item_similarities(spark, inputs.path, output_dir=output)
+    assert rows(undelivered.select("item_id", "rank", "previous_rank")) == [(1, 1, 1), (2, 1, 1)]
 
     inputs.add(rating_files=[csv_file("a.csv", 0, *delivered), csv_file("resent.csv", 1, *delivered[:9])])
     stop_at_commit()

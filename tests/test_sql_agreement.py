@@ -1,32 +1,39 @@
 """Every job that has a statement in SQL gives the same rows as DuckDB, through a plan fit for large data."""
 
+import threading
+
 import pytest
 
 from pairwell.cli import all_jobs
-from tests.support import assert_same_rows, run_selected_jobs, sql_rows, statement_of
+from tests.support import assert_same_rows, plan_of, run_selected_jobs, sql_rows, statement_of, watch_writes
+
+UNFIT_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 pytestmark = pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_of(job)])
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
+    """Per job, its rows and the plans that it wrote or returned. Streams write from other threads, and share theirs."""
+    running, in_streams = threading.local(), []
+
     def run(job):
+        running.plans = []
         result = job(spark, data_dir)
-        return result, result.toArrow()
+        return result.toArrow(), [*running.plans, plan_of(result), *(in_streams if "stream" in job.__name__ else [])]
 
-    with run_selected_jobs(request, run) as futures:
-        yield futures
+    with watch_writes(lambda frame, _: getattr(running, "plans", in_streams).append(plan_of(frame))):
+        with run_selected_jobs(request, run) as futures:
+            yield futures
 
 
 def test_job_agrees_with_sql(job, outcomes, data_dir):
-    _, table = outcomes[job].result()
+    table, _ = outcomes[job].result()
     assert len(table) > 0
     assert_same_rows(table, sql_rows(data_dir, statement_of(job)))
 
 
-def test_plan_has_no_cross_join_and_no_python_per_row(job, outcomes, capsys):
-    result, _ = outcomes[job].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+def test_no_plan_has_a_cross_join_or_python_per_row(job, outcomes):
+    _, plans = outcomes[job].result()
+    assert len(plans) > 1 or "Writes" not in job.__doc__
+    assert not [node for node in UNFIT_NODES for plan in plans if node in plan]

@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 
 from pairwell.sources.sinks import (
-    current_version,
+    export_csv,
+    export_parquet,
+    new_export,
     new_version,
     read_partitioned,
     read_result,
     replace_partition,
-    write_csv,
     write_partitioned,
     write_table,
 )
@@ -39,12 +41,24 @@ def test_text_survives_csv_exactly(spark, frame, output):
     titles += ["null", "\\N", "\t", "Café", "Cafe" + chr(0x301), chr(0xFEFF), "x" * 5000]
     records = [(title, n, n / 7, title) for n, title in enumerate(titles)]
     table = frame(records, "title string, n bigint, score double, again string").coalesce(1)
-    assert rows(write_csv(table, output, "titles")) == rows(records)
-    text = next(Path(current_version(spark, output, "titles")).glob("*.csv")).read_text(encoding="utf-8")
+    assert rows(export_csv(table, output, "titles")) == rows(records)
+    text = next(Path(output, "titles").glob("*.csv")).read_text(encoding="utf-8")
     assert text.startswith("title,n,score,again\n")
     assert '"A ""B"", C"' in text
 
 
+@pytest.mark.parametrize(("export", "file_format"), [(export_parquet, "parquet"), (export_csv, "csv")])
+def test_plain_readers_see_one_copy_after_two_exports_and_a_half_written_one(spark, output, export, file_format):
+    export(spark.range(5), output, "numbers")
+    with pytest.raises(InterruptedError), new_export(spark, output, "numbers") as path:
+        spark.range(50).write.save(path, file_format)
+        raise InterruptedError
+    assert pyarrow.dataset.dataset(f"{output}/numbers", format=file_format).count_rows() == 5
+    export(spark.range(7), output, "numbers")
+    assert rows(pyarrow.dataset.dataset(f"{output}/numbers", format=file_format).to_table()) == rows(spark.range(7))
+    assert spark.read.load(f"{output}/numbers", file_format, header=True).count() == 7
+
+
 def test_one_partition_is_read_and_replaced_alone(spark, frame, output):
     countries = ["Germany", "germany", "Germany ", "", "Türkiye", "../a=b", "x" * 400]
     table = frame([(country, 1) for country in countries], "country string, n int")
@@ -84,6 +98,26 @@ def test_the_latest_upsert_wins_also_across_a_compaction(spark, frame, output, m
     assert len({Path(path).parent for path in store.read(PRICES).inputFiles()}) == 3
 
 
+def test_twenty_small_upserts_do_not_rewrite_the_base(spark, frame, output):
+    store = TableStore(spark, output)
+    base = store.add(PRICES, spark.range(100_000).selectExpr("id AS code", "0 AS price")).inputFiles()
+    for step in range(1, 21):
+        store.add(PRICES, frame([(step % 3, step)], PRICES.schema).coalesce(1))
+    files = store.read(PRICES).inputFiles()
+    assert set(base) < set(files) and len(files) < len(base) + 10
+    assert rows(store.read(PRICES).where("code < 4")) == [(0, 18), (1, 19), (2, 20), (3, 0)]
+
+
+@pytest.mark.parametrize("n_wanted", [0, 25, 600])
+def test_matching_rows_are_found_for_few_keys_or_many(spark, frame, output, n_wanted):
+    store = TableStore(spark, output)
+    store.add(PRICES, frame([(code, 0) for code in range(2000)], PRICES.schema))
+    store.add(PRICES, frame([(3, 1)], PRICES.schema))
+    wanted = [(3 * number,) for number in range(n_wanted)]
+    found = store.read_matching(PRICES, frame(wanted, "code int"))
+    assert rows(found) == [(code, int(code == 3)) for (code,) in wanted]
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, output):
     first, second = TableStore(spark, output), TableStore(spark, output)
     first.commit()
