@@ -112,7 +112,7 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     def least_weight(codes: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
             entering, leaving = codes[i], F.get(codes, i - window)
-            loss = F.coalesce(gains[before.counts[leaving] - 1], F.lit(0.0))
+            loss = F.when(i >= window, gains[before.counts[leaving] - 1]).otherwise(0.0)
             weight = before.weight - loss + gains[before.counts[entering] - entering.eqNullSafe(leaving).cast("int")]
             counts = F.transform(
                 before.counts, lambda n, code: n + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")

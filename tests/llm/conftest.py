@@ -1,8 +1,25 @@
 """Fixtures for the corpus tests."""
 
+from collections.abc import Callable
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from pairwell.llm.jobs import default_piece_model
+from tests.support import arrow_table
+
+
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[list[tuple], str], DataFrame]:
+    """Build a DataFrame by way of a file. Over literal rows, Spark evaluates expressions before optimizing them."""
+
+    def stored(records: list[tuple], schema: str) -> DataFrame:
+        path = tmp_path_factory.mktemp("rows") / "rows.parquet"
+        pq.write_table(arrow_table(records, schema), path)
+        return spark.read.schema(schema).parquet(str(path))
+
+    return stored
 
 
 @pytest.fixture(scope="session")

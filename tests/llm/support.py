@@ -25,9 +25,5 @@ def prose(seed: int, n_words: int, syllables: str = "ta ri on el mu sa ke do in
     return " ".join(sentences)
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def runs_python(plan: str) -> bool:
     return bool(re.search("EvalPython|InPandas|InArrow", plan))

@@ -9,7 +9,8 @@ import pytest
 
 from pairwell.llm import batches, jobs
 from pairwell.llm.decontamination import OverlapRule, benchmark_overlap, cut_benchmark_passages, drop_contaminated
-from tests.llm.support import DOCS, ODD_TEXTS, by_id, numbered, plan_of
+from tests.llm.support import DOCS, ODD_TEXTS, by_id, numbered
+from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
 

@@ -8,7 +8,8 @@ import pytest
 from pairwell.llm import jobs
 from pairwell.llm.gru import PADDING, Network
 from pairwell.llm.language_id import Training, fit_language_model, identify_language
-from tests.llm.support import DOCS, by_id, numbered, plan_of, prose
+from tests.llm.support import DOCS, by_id, numbered, prose
+from tests.support import plan_of
 
 # Two languages made up for the test, with the same letters in another order.
 SYLLABLES = {"xa": "ka lo mi", "xb": "ak ol im"}
