@@ -80,6 +80,7 @@ class Element:
     first_block: int
     end_block: int = 0
     holds_main: bool = False
+    holds_title: bool = False
     in_content: bool = False
     in_header: bool = False
     dropped: bool = False
@@ -212,6 +213,7 @@ class Page:
 
     def _measure(self) -> None:
         """Sum the text upwards, drop furniture downwards, then weigh upwards what is left."""
+        n_page_chars = sum(len(block.text) for block in self._blocks)
         for text, element, n_link_chars in self._blocks:
             element.n_chars += len(text)
             element.n_link_chars += n_link_chars
@@ -220,7 +222,9 @@ class Page:
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_link_chars
             parent.n_links += element.n_links
-            parent.holds_main |= element.holds_main or element.tag == "main" or _is_article_title(element)
+            element.holds_main |= element.tag == "main" or element.holds_title and 2 * element.n_chars > n_page_chars
+            parent.holds_main |= element.holds_main or _is_article_title(element)
+            parent.holds_title |= element.holds_title or element.tag == "h1"
 
         for element in self._elements[1:]:
             parent, traits = element.parent, element.traits
