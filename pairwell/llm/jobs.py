@@ -5,12 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwell.llm import sentence_pieces
 from pairwell.llm.decontamination import benchmark_overlap
 from pairwell.llm.html_extraction import extract_main_text
 from pairwell.llm.language_id import fit_language_model, identify_language
 from pairwell.llm.quality import QualityModel, fit_quality_model, score_quality
 from pairwell.llm.secret_scan import ENTROPY_KIND, KINDS, scan_secrets
+from pairwell.llm.sentence_pieces import encode
 from pairwell.llm.simhash import near_duplicate_groups
 from pairwell.llm.surrogates import replace_personal_data
 from pairwell.llm.token_counts import count_tokens, read_vocabulary
@@ -123,8 +123,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def encoded_with_digests(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``. The digests let a consumer verify its tokenizer."""
-    model_path = model_path or default_piece_model()
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model_path), model_path).select(
+    return encode(docs, model_path or default_piece_model(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pairwell.llm.batches import SLICE_SIZE, sliced_udf, slices, utf8_bytes
-from pairwell.llm.columns import whole_text
+from pairwell.llm.columns import whole_text, with_fields
 from pairwell.workspace import materialize
 
 MARKER = "▁"
@@ -85,17 +85,26 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
-def encode(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES, text: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``: what the library gives for the whole text, without begin and end ids and without sampling.
 
     A null or empty text has no ids. Every row is kept, repeats too, and an earlier ``ids`` column is replaced.
-    ``table_bytes`` bounds the chunks in the broadcast table and has no effect on the result.
+    ``table_bytes`` bounds the chunks in the broadcast table and has no effect on the result. With ``round_trip``, the
+    result is that of ``decode`` after ``encode``, but a task needs one Python worker rather than two.
     """
     context = docs.sparkSession.sparkContext
     model = context.broadcast(PieceModel.read(model_path))
     table = context.broadcast(chunk_table(docs, model_path, table_bytes, text).toArrow().combine_chunks())
-    ids = sliced_udf(lambda texts: _encode_slice(texts, model.value, table.value), "array<int>", SLICE_BYTES)
-    return docs.withColumn("ids", ids(whole_text(text)))
+
+    def compute(texts: pa.Array) -> pa.StructArray:
+        ids = _encode_slice(texts, model.value, table.value)
+        columns = {"ids": ids, "decoded": model.value.decode(ids)} if round_trip else {"ids": ids}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return with_fields(docs, sliced_udf(compute, schema, SLICE_BYTES)(whole_text(text)))
 
 
 def decode(docs: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
