@@ -3,13 +3,13 @@
 The dimensions are cut into m slices. Each slice gives a query a list of partial scores, and a candidate's score is
 the sum of its m entries.
 
-1. Every block of candidates reports the head of its local lists. Those candidates are scored, and the k-th best is
-   a safe cutoff: the true k-th best cannot be lower.
-2. The cutoff goes out to all blocks, which report every entry of at least cutoff / m. A candidate without such an
+1. Every block of candidates reports the heads of its local lists with their sums. The k-th best of those is a safe
+   cutoff: the true k-th best cannot be lower.
+2. The cutoff goes out to all blocks, which report the entries of at least cutoff / m. A candidate without such an
    entry cannot reach the cutoff. Those seen in every list raise the cutoff; the others have an upper bound.
 3. The few whose bound still reaches the cutoff are scored exactly.
 
-A block of queries meets a block of candidates as one matrix product; the scores of all pairs never leave a task.
+A block of queries meets a block of candidates in matrix products; the scores of all pairs never leave a task.
 """
 
 import math
@@ -31,7 +31,8 @@ from pairwell.workspace import materialize
 # Below this squared length, no sum of products of two vectors overflows a long.
 MAX_SQUARED_LENGTH = 2.0**61
 
-# From a block of queries, the candidates' ids and their partial scores: the row, column and threshold of each entry.
+# From a block of queries, the candidates' ids and the partial scores by (list, query, candidate): the queries and
+# candidates to report, an upper bound on each one's score, and whether that bound is the score itself.
 Selector = Callable[[pa.StructArray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
@@ -70,18 +71,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Search
     candidates = materialize(_without_surplus_copies(_one_per_id(candidates), k))
     search = _Search(queries, candidates, layout)
 
-    heads = search.entries(queries, partial(_list_heads, k=k))
-    heads = _best(heads.withColumnRenamed("partial", "score"), k, "list").select("query_id", "vec_id").distinct()
-    first_best = materialize(_best(search.resolve(heads), k))
-    cutoffs = Lookup.of(_cutoffs(first_best))
+    heads = search.reports(queries, partial(_list_heads, k=k))
+    first_best = materialize(_best(heads.drop("exact"), k))
 
-    entries = search.entries(join_lookup(queries, cutoffs, "query_id"), partial(_reaching, n_lists=layout.n_lists))
-    n_unseen = layout.n_lists - F.count("*")
-    bound = (F.sum("partial") + n_unseen * (F.max("threshold") - 1)).alias("score")
-    seen = materialize(entries.groupBy("query_id", "vec_id").agg(bound, (n_unseen == 0).alias("exact")))
+    advised = join_lookup(queries, _cutoffs(first_best), "query_id")
+    seen = materialize(search.reports(advised, _above_threshold))
     second_best = materialize(_best(first_best.drop("rank").union(seen.where("exact").drop("exact")).distinct(), k))
 
-    bounded = join_lookup(seen.where(~F.col("exact")), Lookup.of(_cutoffs(second_best)), "query_id")
+    bounded = join_lookup(seen.where(~F.col("exact")), _cutoffs(second_best), "query_id")
     remaining = bounded.where(F.col("score") >= F.col("cutoff")).select("query_id", "vec_id")
     best = _best(second_best.drop("rank").union(search.resolve(remaining)).distinct(), k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -96,16 +93,16 @@ class _Search:
         self.n_blocks = max(math.ceil(candidates.count() / layout.candidates_per_block), 1)
         self.blocks = materialize(_packed(candidates, "vec_id", self.n_blocks).toDF("block", "candidates"))
 
-    def entries(self, queries: DataFrame, select: Selector) -> DataFrame:
-        """``(query_id, vec_id, list, partial, threshold)`` for the entries that ``select`` picks in each local list."""
+    def reports(self, queries: DataFrame, select: Selector) -> DataFrame:
+        """``(query_id, vec_id, score, exact)`` for what ``select`` picks from the lists of each block."""
         query_blocks = _packed(queries, "query_id", self.n_query_blocks).toDF("query_block", "queries")
         keys = ["query_block", "block"]
         n_tasks = task_count(queries.sparkSession, self.n_query_blocks * self.n_blocks, rows_per_task=64)
         left = query_blocks.withColumn("block", _each_below(self.n_blocks)).repartition(n_tasks, *keys)
         right = self.blocks.withColumn("query_block", _each_below(self.n_query_blocks)).repartition(n_tasks, *keys)
         tiles = left.join(never_broadcast(right), keys).select("queries", "candidates")
-        report = partial(_report_entries, select=select, n_lists=self.layout.n_lists)
-        return tiles.mapInArrow(report, "query_id long, vec_id long, list long, partial long, threshold long")
+        report = partial(_report, select=select, n_lists=self.layout.n_lists)
+        return tiles.mapInArrow(report, "query_id long, vec_id long, score long, exact boolean")
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
         """``(query_id, vec_id, score)`` with the exact score of each pair."""
@@ -126,14 +123,15 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("number", number).where(F.col("number") <= k + 1).drop("number")
 
 
-def _best(scores: DataFrame, k: int, *within: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "vec_id"))
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scores.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _cutoffs(best: DataFrame) -> DataFrame:
+def _cutoffs(best: DataFrame) -> Lookup:
     """Per query, the score and id of its last result so far."""
-    return best.groupBy("query_id").agg(F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("cutoff_id"))
+    last = [F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("cutoff_id")]
+    return Lookup.of(best.groupBy("query_id").agg(*last))
 
 
 def _packed(vectors: DataFrame, key: str, n_blocks: int) -> DataFrame:
@@ -144,38 +142,35 @@ def _each_below(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
 
 
-def _report_entries(batches: Iterator[pa.RecordBatch], select: Selector, n_lists: int) -> Iterator[pa.RecordBatch]:
+def _report(batches: Iterator[pa.RecordBatch], select: Selector, n_lists: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for queries, candidates in ((left.values, right.values) for left, right in zip(*batch.columns)):
             query_ids, ids = queries.field("query_id").to_numpy(), candidates.field("vec_id").to_numpy()
             left, right = _matrix(queries.field("query")), _matrix(candidates.field("vector"))
-            for number in range(n_lists):
-                dimensions = slice(number, min(left.shape[1], right.shape[1]), n_lists)
-                partials = _exact_product(left[:, dimensions], right[:, dimensions].T)
-                rows, columns, thresholds = select(queries, ids, partials)
-                entries = {
-                    "query_id": query_ids[rows],
-                    "vec_id": ids[columns],
-                    "list": np.full(len(rows), number),
-                    "partial": partials[rows, columns],
-                    "threshold": thresholds,
-                }
-                yield pa.record_batch(entries).filter(entries["query_id"] != entries["vec_id"])
+            slices = (slice(number, min(left.shape[1], right.shape[1]), n_lists) for number in range(n_lists))
+            partials = np.stack([_exact_product(left[:, part], right[:, part].T) for part in slices])
+            rows, columns, scores, exact = select(queries, ids, partials)
+            reported = {"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores, "exact": exact}
+            yield pa.record_batch(reported).filter(query_ids[rows] != ids[columns])
 
 
 def _list_heads(queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The best ``k`` of each list, and one more in case the query itself is among them."""
-    n = min(k + 1, len(ids))
-    columns = np.argpartition(partials, -n, axis=1)[:, -n:].ravel()
-    return np.repeat(np.arange(len(queries)), n), columns, np.zeros_like(columns)
+    n, is_head = min(k + 1, len(ids)), np.zeros(partials.shape[1:], bool)
+    for entries in partials:
+        np.put_along_axis(is_head, np.argpartition(entries, -n, axis=1)[:, -n:], True, axis=1)
+    rows, columns = np.nonzero(is_head)
+    return rows, columns, partials[:, rows, columns].sum(axis=0), np.ones(len(rows), bool)
 
 
-def _reaching(queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray, n_lists: int) -> tuple[np.ndarray, ...]:
-    """The entries of at least cutoff / m. A candidate that would lose the tie must exceed the cutoff."""
+def _above_threshold(queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The candidates with an entry of at least cutoff / m. One that would lose the tie must exceed the cutoff."""
     needed = queries.field("cutoff").to_numpy()[:, None] + (ids > queries.field("cutoff_id").to_numpy()[:, None])
-    thresholds = -(-needed // n_lists)
-    rows, columns = np.nonzero(partials >= thresholds)
-    return rows, columns, thresholds[rows, columns]
+    thresholds = -(-needed // len(partials))
+    rows, columns = np.nonzero(partials.max(axis=0) >= thresholds)
+    entries, threshold = partials[:, rows, columns], thresholds[rows, columns]
+    bounds = np.where(entries >= threshold, entries, threshold - 1).sum(axis=0)
+    return rows, columns, bounds, (entries >= threshold).all(axis=0)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
