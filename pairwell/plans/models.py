@@ -45,6 +45,17 @@ def learned_film_recommendations(
     return _learn_lists(star_cells(read_table(spark, data_dir, "ratings")), output_folder(spark, output_dir), count)
 
 
+def learned_taste_recommendations(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = 10
+) -> DataFrame:
+    """Recommend unrated films from ``taste_ratings``, a history in which users choose films by taste, not by fame.
+
+    Writes ``model``, ``lists`` and a ``report`` that shows what personal lists gain there over the most popular films.
+    """
+    cells = star_cells(read_table(spark, data_dir, "taste_ratings"))
+    return _learn_lists(cells, output_folder(spark, output_dir), count)
+
+
 def learned_product_recommendations(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = 10
 ) -> DataFrame:

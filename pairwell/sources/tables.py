@@ -20,6 +20,7 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_linenumber int, l_extendedprice double",
     "movies": "item_id bigint, title string, genres string",
     "ratings": "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz",
+    "taste_ratings": "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz",
     "target_users": "user_id bigint, requested_at timestamp_ntz",
     "retail_workbooks": "file_name string, received_at timestamp_ntz, xlsx_bytes binary",
     "movie_files": "file_name string, received_at timestamp_ntz, csv_text string",

@@ -26,14 +26,18 @@ SELECT * EXCLUDE (latest), count(*) OVER (PARTITION BY user_id) >= 5
 FROM cells"""
 
 
-@pytest.fixture(scope="module")
-def cells(data_dir):
+def split_cells(data_dir, table):
     statement = f"""WITH cells AS (
         SELECT user_id, item_id, avg(rating) AS rating, max(rated_at) AS latest
-        FROM ratings WHERE rating BETWEEN 0.5 AND 5 GROUP BY ALL) {SPLIT}"""
+        FROM {table} WHERE rating BETWEEN 0.5 AND 5 GROUP BY ALL) {SPLIT}"""
     return sql_rows(data_dir, statement).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def cells(data_dir):
+    return split_cells(data_dir, "ratings")
+
+
 @pytest.fixture(scope="module")
 def purchases(data_dir):
     statement = f"""{WITH_CLEAN}, cells AS (
@@ -128,6 +132,12 @@ def test_film_lists_are_personal_and_about_as_good_as_the_most_popular(spark, da
     assert_same_rows(read_result(spark, output, "report"), [(cells.held_out.sum(), hit_rate, baseline)])
 
 
+def test_film_lists_beat_the_most_popular_where_users_choose_by_taste(spark, data_dir):
+    lists = rows(models.learned_taste_recommendations(spark, data_dir))
+    hit_rate, baseline, _ = checked_hit_rates(lists, split_cells(data_dir, "taste_ratings"))
+    assert hit_rate > 1.3 * baseline
+
+
 def test_product_lists_beat_the_best_sellers(spark, frame, data_dir, purchases, output):
     lists = rows(models.learned_product_recommendations(spark, data_dir, output_dir=output))
     hit_rate, baseline, _ = checked_hit_rates(lists, purchases)
