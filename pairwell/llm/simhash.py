@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pairwell.llm.batches import offsets_of, sliced_udf
 from pairwell.llm.columns import let, spare_name, whole_text
 from pairwell.operators.graphs import connected_components
-from pairwell.operators.lookup import never_broadcast
+from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -32,6 +32,7 @@ ZONE_SIZE = 8192
 TILE_SIZE = 1024
 N_SALTS = 1024
 LINKS_PER_FOREST = 1 << 20
+CELL = ["band", "zone", "population"]
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -83,11 +84,18 @@ def fingerprint_links(
     """Links ``a < b`` among distinct fingerprints that connect just what all pairs within the radius do."""
     if not 0 <= radius < 32:
         raise ValueError("the radius must lie between 0 and 31 bits")
-    tiles = _tiles(prints, radius, zone_size, tile_size)
+    placed = _placed(prints, radius, zone_size)
+    sizes = Lookup.of(placed.groupBy(CELL).agg(F.ceil(F.count("*") / tile_size).alias("n_parts")))
+    # A crowded cell is dealt over as many tiles as it needs, and each tile is a join key of its own.
+    parts = join_lookup(placed, sizes, CELL).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "n_parts"))
+    tiles = materialize(parts.groupBy(*CELL, "part").agg(F.collect_list("fingerprint").alias("tile")))
+
+    place = F.struct("population", "part")
     within_reach = F.explode(F.sequence("population", F.col("population") + radius)).alias("population")
-    left = tiles.select("band", "zone", within_reach, F.struct("population", "part").alias("place"), "tile")
-    pairs = left.join(never_broadcast(tiles.withColumnRenamed("tile", "other")), ["band", "zone", "population"])
-    pairs = pairs.where(F.col("place") <= F.struct("population", "part")).select("tile", "other")
+    visits = join_lookup(tiles.select("band", "zone", within_reach, place.alias("origin"), "tile"), sizes, CELL)
+    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    others = never_broadcast(tiles.withColumnRenamed("tile", "other"))
+    pairs = visits.where(F.col("origin") <= place).join(others, [*CELL, "part"]).select("tile", "other")
     return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "a long, b long").distinct()
 
 
@@ -117,18 +125,13 @@ def _groups(rows: DataFrame, radius: int) -> DataFrame:
     return prints.join(never_broadcast(roots), "first", "left").withColumn("leader", F.coalesce("root", "first"))
 
 
-def _tiles(prints: DataFrame, radius: int, zone_size: int, tile_size: int) -> DataFrame:
-    """``(band, zone, population, part, tile)``. A crowded population count is dealt over as many parts as it needs."""
+def _placed(prints: DataFrame, radius: int, zone_size: int) -> DataFrame:
+    """Each fingerprint with its CELL in every band."""
     n_zones, width = max(math.ceil(prints.count() / zone_size), 1), min(64 // (radius + 1), 32)
     bands = [F.shiftright("fingerprint", band * width).bitwiseAND((1 << width) - 1) for band in range(radius + 1)]
     zones = F.array(*(F.pmod(F.xxhash64(band), F.lit(n_zones)) for band in bands))
-    placed = prints.select(
-        "fingerprint", F.posexplode(zones).alias("band", "zone"), F.bit_count("fingerprint").alias("population")
-    )
-    cell = ["band", "zone", "population"]
-    sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias("n_parts"))
-    parts = placed.join(sizes, cell).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "n_parts"))
-    return materialize(parts.groupBy(*cell, "part").agg(F.collect_list("fingerprint").alias("tile")))
+    population = F.bit_count("fingerprint").alias("population")
+    return prints.select("fingerprint", F.posexplode(zones).alias("band", "zone"), population)
 
 
 def _majority_bits(hashes: pa.ListArray) -> pa.Array:
