@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over a text column, a bounded slice at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 19
@@ -27,6 +29,16 @@ def sliced_udf(
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, so that executors need no copy of this package."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 def slices(values: pa.Array, slice_size: int) -> Iterator[pa.Array]:
     """Consecutive parts of an array of texts or lists. None exceeds ``slice_size`` by more than its first value."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.llm.batches import Tokens, sliced_udf, utf8_bytes
+from pairwell.llm.batches import Tokens, broadcast, sliced_udf, utf8_bytes
 from pairwell.llm.columns import covered_length, replace_spans, spare_name, whole_text
 from pairwell.workspace import materialize
 
@@ -156,7 +156,7 @@ def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _findings(items: DataFrame, rule: OverlapRule) -> Column:
-    windows = items.sparkSession.sparkContext.broadcast(WindowSet.of(items.toArrow(), rule.window_words))
+    windows = broadcast(items.sparkSession, WindowSet.of(items.toArrow(), rule.window_words))
     return sliced_udf(lambda texts: _scan_slice(texts, windows.value), FINDINGS)(whole_text("text"))
 
 

@@ -13,7 +13,6 @@ its slice. The ids are the same either way.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pairwell.llm.batches import SLICE_SIZE, sliced_udf, slices, utf8_bytes
+from pairwell.llm.batches import broadcast, sliced_udf, slices, utf8_bytes
 from pairwell.llm.columns import whole_text, with_fields
 from pairwell.workspace import materialize
 
@@ -38,9 +37,10 @@ VERBATIM_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A serialised SentencePiece model. It is broadcast, so executors need no copy of the file."""
+    """A SentencePiece model, with and without its normaliser. It is broadcast, so executors need no file."""
 
-    serialized: bytes
+    processor: SentencePieceProcessor
+    verbatim: SentencePieceProcessor
 
     @classmethod
     def read(cls, path: str) -> "PieceModel":
@@ -50,17 +50,7 @@ class PieceModel:
         for piece in processor.id_to_piece(list(range(len(processor)))):
             if re.search(f"[^{MARKER}]{MARKER}", piece):
                 raise ValueError(f"the piece {piece!r} crosses a marker, so words cannot be encoded one by one")
-        return cls(serialized)
-
-    @cached_property
-    def processor(self) -> SentencePieceProcessor:
-        """The model as it was trained."""
-        return SentencePieceProcessor(model_proto=self.serialized)
-
-    @cached_property
-    def verbatim(self) -> SentencePieceProcessor:
-        """The model without its normaliser."""
-        return SentencePieceProcessor(model_proto=self.serialized + VERBATIM_NORMALIZER)
+        return cls(processor, SentencePieceProcessor(model_proto=serialized + VERBATIM_NORMALIZER))
 
     def chunks(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
         """The chunks of all texts in a row, and the offsets between which those of each text lie."""
@@ -94,9 +84,8 @@ def encode(
     ``table_bytes`` bounds the chunks in the broadcast table and has no effect on the result. With ``round_trip``, the
     result is that of ``decode`` after ``encode``, but a task needs one Python worker rather than two.
     """
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast(PieceModel.read(model_path))
-    table = context.broadcast(chunk_table(docs, model_path, table_bytes, text).toArrow().combine_chunks())
+    model = broadcast(docs.sparkSession, PieceModel.read(model_path))
+    table = broadcast(docs.sparkSession, chunk_table(docs, model_path, table_bytes, text).toArrow().combine_chunks())
 
     def compute(texts: pa.Array) -> pa.StructArray:
         ids = _encode_slice(texts, model.value, table.value)
@@ -109,13 +98,13 @@ def encode(
 
 def decode(docs: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     """Add or replace ``decoded``: the library's text for each list of ids. It is empty for no ids and null for null."""
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel.read(model_path))
+    model = broadcast(docs.sparkSession, PieceModel.read(model_path))
     return docs.withColumn("decoded", sliced_udf(lambda lists: model.value.decode(lists), "string")(F.col(ids)))
 
 
 def chunk_table(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES, text: str = "text") -> DataFrame:
     """``(chunk, ids)`` for the chunks that occur in several slices; the most widespread ones if not all fit."""
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel.read(model_path))
+    model = broadcast(docs.sparkSession, PieceModel.read(model_path))
 
     def distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +119,7 @@ def chunk_table(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES
         n_bytes += size
         if n_bytes <= table_bytes:
             levels.append(level)
-    segment = sliced_udf(lambda chunks: model.value.segment(chunks), "array<int>", SLICE_SIZE)
+    segment = sliced_udf(lambda chunks: model.value.segment(chunks), "array<int>")
     return recurring.where(F.col("level").isin(levels)).select("chunk", segment(F.col("chunk")).alias("ids"))
 
 

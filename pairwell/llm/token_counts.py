@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from pairwell.llm.batches import offsets_of, sliced_udf
+from pairwell.llm.batches import broadcast, offsets_of, sliced_udf
 from pairwell.llm.columns import whole_text, with_fields
 
 # Begins every piece that can only open a word. Words are split at white space, so none contains it.
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str], text: str = "text")
     unknown token. A null or empty text counts zero. Every row is kept, repeats too, and nothing is shuffled; the
     broadcast automaton has one node per character of the vocabulary at most.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(PieceAutomaton.of(vocabulary))
+    automaton = broadcast(docs.sparkSession, PieceAutomaton.of(vocabulary))
     counts = sliced_udf(
         lambda texts: _count_slice(texts, automaton.value), "n_words long, n_tokens long, n_unknown long", SLICE_BYTES
     )
