@@ -8,6 +8,7 @@ from pairwell.operators.lookup import Lookup
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, similar_users
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH, user_based_lists
+from pairwell.tasks import side_by_side
 from pairwell.workspace import materialize
 
 
@@ -15,8 +16,14 @@ def hybrid_lists(
     history: RatingHistory, targets: Lookup, rule: NeighborRule = DEFAULT_RULE, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Up to ``count`` films per target and ``source``. A film may be in both halves, or already seen."""
-    by_users = user_based_lists(history, similar_users(history, targets, rule), count)
-    return _stack(by_users, item_based_lists(history, targets, count))
+    # Both halves need the films, so those are judged before the halves start.
+    spark = history.films.frame.sparkSession
+    halves = side_by_side(
+        spark,
+        lambda: user_based_lists(history, similar_users(history, targets, rule), count),
+        lambda: item_based_lists(history, targets, count),
+    )
+    return _stack(*halves)
 
 
 def unseen_hybrid_lists(

@@ -1,7 +1,11 @@
-"""Sizing stages whose work far exceeds their input, which Spark cannot tell from the bytes it shuffles."""
+"""Keeping a cluster busy: sizing stages whose work far exceeds their input, and overlapping independent steps."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,3 +26,10 @@ def shard_of(key: str, n_shards: int | Column) -> Column:
 def by_task(frame: DataFrame, n_tasks: int) -> GroupedData:
     """Group by the column ``task``, numbered from 0. Hashing the numbers would put several in one partition."""
     return frame.repartitionById(min(n_tasks, MAX_PARTITIONS), "task").groupBy("task")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
