@@ -1,7 +1,5 @@
 """Comparing results between segments of baskets, such as before and after a date."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,6 @@ from pairwell.operators.rules import SIDES
 PERIODS = ("before", "after")
 
 
-def stack_segments(**segments: DataFrame) -> DataFrame:
-    """Stack tables of the same columns, told apart by ``segment``."""
-    return reduce(DataFrame.unionByName, (rows.withColumn("segment", F.lit(name)) for name, rows in segments.items()))
-
-
 def in_segment(name: str, segment: str) -> Column:
     """Aggregate to the value that a group has in one segment; null if it has no row there."""
     return F.max(F.when(F.col("segment") == segment, F.col(name)))

@@ -96,12 +96,15 @@ class RareTitleIndex:
         return rarest.agg(F.max("n_raters").alias("depth"))
 
     def candidates(self, targets: DataFrame, first: float, end: float) -> DataFrame:
-        """Pair ``targets`` with the raters of their rarest titles, from place ``first`` to ``end`` in a random order."""
+        """Pair ``targets`` with the raters of their rarest titles, from place ``first`` to ``end`` of a shuffle."""
         own = self.cells.where("is_rarest").select(F.col("user_id").alias("target_id"), "title_id", "n_watched")
+        own = Lookup.of(own.join(targets, "target_id", "left_semi"))
         place = F.pmod(F.xxhash64("user_id"), F.lit(1 << 52)) / (1 << 52) * F.col("n_raters")
         raters = self.cells.where((place >= first) & (place < end))
-        raters = Lookup.of(raters.select("title_id", "user_id", F.col("n_watched").alias("n_theirs")))
-        met = join_lookup(own.join(targets, "target_id", "left_semi"), raters, "title_id")
+        raters = raters.select("title_id", "user_id", F.col("n_watched").alias("n_theirs"))
+        # The side that is copied is the small one: the targets in an audit, and the raters in a pass over many.
+        spread, copied = (raters, own) if own.fits_broadcast() else (own.frame, Lookup.of(raters))
+        met = join_lookup(spread, copied, "title_id")
         possible = F.col("n_theirs") >= self.rule.needed_overlap(F.col("n_watched"))
         return met.where(possible & (F.col("user_id") != F.col("target_id"))).select(*PAIR, "n_watched").distinct()
 

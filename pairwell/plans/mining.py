@@ -123,7 +123,7 @@ def rules_by_country(
     elif not refused:
         rules = replace_partition(rules, output, "country_rules", only_country)
     if refused:
-        raise TooManyRules(f"{output} lacks {excessive.count()} countries with over {max_rules} rules each: {refused}")
+        raise TooManyRules(f"countries with over {max_rules} rules ({excessive.count()}), not written: {refused}")
     return with_text_sides(rules).select("country", *SIDES, "n_baskets", "support", "confidence", "lift")
 
 
