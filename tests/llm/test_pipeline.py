@@ -4,7 +4,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.support import by_id, prose
+from tests.llm.support import ODD_TEXTS, by_id, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score int, n_replaced int"
 ITEM = prose(500, 30)
@@ -41,6 +41,13 @@ def test_every_stage_removes_or_mends_its_own_cases(spark, frame, folder, piece_
     assert by_id(encode(spark, docs, folder), "ids") == {doc_id: library.encode(text) for doc_id, text in final.items()}
 
 
+@pytest.mark.parametrize(("name", "n_kept"), list(zip(dict(corpus_pipeline.STAGES), [12, 5, 21, 21, 21], strict=True)))
+def test_every_stage_takes_odd_rows_on_its_own(spark, frame, folder, name, n_kept):
+    # Three of the seven texts have no words. No id is labelled, so the classifier keeps all others.
+    rows = [(doc_id, text, None, None, None, None, None) for text in ODD_TEXTS for doc_id in (None, 1, 1)]
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, frame(rows, DOCUMENTS), folder).collect()) == n_kept
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, frame, folder):
     frame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
