@@ -54,8 +54,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-# A container passes this share of its text up to its parent, and is favoured if marked as content or titled.
-INHERITED_SHARE, CONTENT_BOOST, TITLE_BOOST = 0.7, 2.0, 1.5
+# A container passes this share of its text up to its parent. It is favoured if it is marked as content, or if it is
+# the innermost that holds a title together with a body, meaning a text several times as long.
+INHERITED_SHARE, CONTENT_BOOST, TITLE_BOOST = 0.6, 2.0, 3.5
+BODY_TO_TITLE = 3
 MENU_LINK_SHARE = 0.8
 PATH_STEPS = 8
 
@@ -84,7 +86,7 @@ class Element:
     in_content: bool = False
     in_header: bool = False
     dropped: bool = False
-    titled: bool = False
+    title_weight: float = 0.0
     weight: float = 0.0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -102,7 +104,7 @@ class Element:
     @property
     def score(self) -> float:
         """How much the element looks like the container of the main text."""
-        return self.weight * CONTENT_BOOST**self.traits.content * TITLE_BOOST**self.titled
+        return self.weight * CONTENT_BOOST**self.traits.content * (TITLE_BOOST if self.title_weight else 1)
 
 
 class Block(NamedTuple):
@@ -122,7 +124,8 @@ class Page:
         self._elements = [Element("", Traits(""), None, 0)]
         self._open, self._n_open = [self._elements[0]], Counter()
         self._blocks: list[Block] = []
-        self._pieces, self._n_link_chars, self._in_link, self._skipped = [], 0, False, []
+        self._pieces, self._n_link_chars, self._skipped = [], 0, []
+        self._in_link = self._after_break = False
         self._read(source)
         self._measure()
         self.containers = [e for e in self._elements if not (e.dropped or e.in_header or e.tag in PART_TAGS)]
@@ -146,7 +149,7 @@ class Page:
             if tag:
                 tag = tag.lower()
                 if tag == "br":
-                    self._pieces.append(" ")
+                    self._line_break()
                 elif tag in INLINE_TAGS:
                     self._inline_tag(tag, attributes, closing=bool(slash))
                 elif tag in ("html", "head", "body") or self._skipped and self._skipped[0] in ("select", "svg"):
@@ -164,8 +167,16 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not self._skipped:
             self._pieces.append(html.unescape(text))
+            self._after_break &= text.isspace()
             self._n_link_chars += len(text.strip()) if self._in_link else 0
 
+    def _line_break(self) -> None:
+        """One is white space. Two in a row leave an empty line, and so end the block."""
+        if self._after_break:
+            self._end_block()
+        self._pieces.append(" ")
+        self._after_break = True
+
     def _inline_tag(self, tag: str, attributes: str, closing: bool) -> None:
         """Inline furniture is skipped up to its end tag or the end of the block, and leaves the block in one piece."""
         if tag == "a":
@@ -237,7 +248,9 @@ class Page:
             element.weight += len(text) - n_link_chars if _is_kept(element) else 0
         for element in reversed(self._elements[1:]):
             element.parent.weight += element.weight * (1 if element.tag in PART_TAGS else INHERITED_SHARE)
-            element.parent.titled |= element.titled or element.tag == "h1" and element.weight > 0
+            title_weight = element.weight if element.tag == "h1" else element.title_weight
+            if element.weight < BODY_TO_TITLE * title_weight:
+                element.parent.title_weight = max(element.parent.title_weight, title_weight)
 
 
 def _is_kept(element: Element) -> bool:

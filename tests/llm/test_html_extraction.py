@@ -35,6 +35,9 @@ def main_text(source: str) -> str:
         ("<form><div class='with-sidebar'><main><p>a</p><form>b</form><div hidden>c</div></main></div></form>", "a"),
         (f"<div class=post><h1>T</h1><div class=post-body><p>{BODY}</p></div></div><div>end</div>", f"T\n{BODY}"),
         (f"<div class='page sidebar-left'><h1>T</h1><p>{BODY}</p><div class=sidebar>s</div></div>", f"T\n{BODY}"),
+        (f"<div><div class=x><h1>T</h1><p>{BODY}</p></div><div class=y><p>{BODY}<p>{BODY}</div></div>", f"T\n{BODY}"),
+        (f"<div><div><h1>T</h1></div><div class=text><p>{BODY}</p></div></div><div>{BODY[:99]}</div>", f"T\n{BODY}"),
+        ("<div>one<br>line<br> <br/>next</div>", "one line\nnext"),
         (f"<article><section><p>{BODY}</section><section><p>b</section></article>", f"{BODY}\nb"),
         (f"<article><p>a</p><ul><li><a href=1>x</a><li><a href=2>y</a></ul><div id=userComments>{BODY}</div>", "a"),
         (f"<div class=entry><p>a</p></div><div class=comment-list><article><p>{BODY}</p></article></div>", "a"),
