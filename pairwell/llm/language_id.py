@@ -10,13 +10,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm.batches import offsets_of, owners_of, sliced_udf, utf8_bytes
 from pairwell.llm.columns import whole_text, with_fields
 from pairwell.llm.descent import descend
 from pairwell.llm.gru import PADDING, Network
+from pairwell.operators.lookup import Lookup, join_lookup
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -90,16 +91,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
-    """Only excerpts are shuffled. Taking ranks in turn from every language and bucket keeps rare languages in."""
-    usable = labelled.select("lang", whole_text("text").alias("text")).dropna().where(F.col("text").rlike(LETTER))
+    """Each text gets a random place among those of its language. The first places of all languages make the sample."""
+    sizes = Lookup.of(labelled.groupBy("lang").count())
+    usable = join_lookup(labelled.select("lang", whole_text("text").alias("text")), sizes, "lang")
     draw = F.xxhash64("text", F.lit(training.seed))
+    place = F.shiftrightunsigned(draw, 12) / (1 << 52) * F.col("count")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
-    # Spark trims a ranking before the shuffle for up to 1000 rows per group.
-    n_buckets = -(-training.max_documents // 100)
-    order = Window.partitionBy("lang", F.pmod(F.hash("draw"), F.lit(n_buckets))).orderBy("draw")
-    ranked = excerpts.withColumn("rank", F.dense_rank().over(order)).where("rank <= 100").distinct()
-    return ranked.orderBy("rank", "draw", "lang").limit(training.max_documents).select("lang", "excerpt")
+    in_reach = usable.where((place < training.max_documents) & F.col("text").rlike(LETTER))
+    excerpts = in_reach.select(place.alias("place"), "lang", F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
+    return excerpts.distinct().orderBy(excerpts.columns).limit(training.max_documents)
 
 
 def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
