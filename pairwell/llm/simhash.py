@@ -6,27 +6,29 @@ then compared in full with exclusive-or and bit counts.
 
 That alone would leave a fixed share of all pairs. So tiles are formed within zones: fingerprints within radius r
 agree on one of r + 1 bands of bits, and a band's values are hashed into as many zones as keep each small. No link
-is lost, and the work grows in proportion to the corpus.
+is lost, and the work grows in proportion to the corpus until every value has a zone of its own, which at radius 2
+takes 17 billion distinct fingerprints.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairwell.llm.batches import offsets_of, sliced_udf
-from pairwell.llm.columns import let, spare_name, whole_text
+from pairwell.llm.batches import owners_of, sliced_udf
+from pairwell.llm.columns import spare_name, whole_text
 from pairwell.operators.graphs import connected_components
 from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.workspace import materialize
 
 SHINGLE_WORDS = 3
+HASH_SEED = 42
 RADIUS = 2
 ZONE_SIZE = 8192
 TILE_SIZE = 1024
@@ -41,13 +43,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     A-Z are lower-cased and words split at ASCII white space. A bit is set if it is set in over half of the XXH64
     hashes (seed 42) of all shingles, repeats included. Fewer words make one shingle; none, or null, gives zero.
     """
-    name = spare_name(docs, "words")
-    lowered, words = F.translate(whole_text("text"), string.ascii_uppercase, string.ascii_lowercase), F.col(name)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice(words, start, shingle_words), " ")))
-    votes = F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0).cast("long")))
-    split = docs.withColumn(name, F.regexp_extract_all(lowered, F.lit(r"\S+"), 0))
-    return split.withColumn("fingerprint", sliced_udf(_majority_bits, "long", 1 << 16)(votes)).drop(name)
+    fingerprint = sliced_udf(partial(_fingerprints, shingle_words=shingle_words), "long")
+    return docs.withColumn("fingerprint", fingerprint(whole_text("text")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -134,14 +131,19 @@ def _placed(prints: DataFrame, radius: int, zone_size: int) -> DataFrame:
     return prints.select("fingerprint", F.posexplode(zones).alias("band", "zone"), population)
 
 
-def _majority_bits(hashes: pa.ListArray) -> pa.Array:
-    """Per list of hashes, none of them empty, the bits that over half of them have."""
-    lengths = pc.list_value_length(hashes).to_numpy()
-    values, starts = hashes.flatten().to_numpy(), offsets_of(lengths)[:-1]
-    majority = np.zeros(len(hashes), np.int64)
-    for bit in range(64):
-        majority |= (2 * np.add.reduceat((values >> bit) & 1, starts) > lengths).astype(np.int64) << bit
-    return pa.array(majority)
+def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """Votes are counted a byte at a time: how often each of its 256 values occurs, times the bits of that value."""
+    hashes = [_shingle_hashes(text.lower().split(), shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
+    lengths = np.array([len(of_text) for of_text in hashes])
+    slots, places = 256 * owners_of(lengths), np.concatenate(hashes).view(np.uint8).reshape(-1, 8).T
+    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
+    votes = [np.bincount(slots + values, minlength=256 * len(texts)).reshape(-1, 256) @ bits for values in places]
+    return pa.array(np.packbits(2 * np.hstack(votes) > lengths[:, None]).view(np.int64))
+
+
+def _shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words))))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
