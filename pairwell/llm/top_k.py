@@ -7,7 +7,7 @@ the sum of its m entries.
    cutoff: the true k-th best cannot be lower.
 2. The cutoff goes out to all blocks, which report the entries of at least cutoff / m. A candidate without such an
    entry cannot reach the cutoff. Those seen in every list raise the cutoff; the others have an upper bound.
-3. The few whose bound still reaches the cutoff are scored exactly.
+3. Those whose bound still reaches the cutoff are scored exactly.
 
 A block of queries meets a block of candidates in matrix products; the scores of all pairs never leave a task.
 """
@@ -67,14 +67,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Search
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = materialize(_one_per_id(queries).toDF("query_id", "query"))
+    queries = Lookup.of(_one_per_id(queries).toDF("query_id", "query"))
     candidates = materialize(_without_surplus_copies(_one_per_id(candidates), k))
     search = _Search(queries, candidates, layout)
 
-    heads = search.reports(queries, partial(_list_heads, k=k))
+    heads = search.reports(queries.frame, partial(_list_heads, k=k))
     first_best = materialize(_best(heads.drop("exact"), k))
 
-    advised = join_lookup(queries, _cutoffs(first_best), "query_id")
+    advised = join_lookup(queries.frame, _cutoffs(first_best), "query_id")
     seen = materialize(search.reports(advised, _above_threshold))
     second_best = materialize(_best(first_best.drop("rank").union(seen.where("exact").drop("exact")).distinct(), k))
 
@@ -87,9 +87,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Search
 class _Search:
     """The two ways to reach the vectors: all candidates by blocks, and single pairs by their ids."""
 
-    def __init__(self, queries: DataFrame, candidates: DataFrame, layout: SearchLayout):
+    def __init__(self, queries: Lookup, candidates: DataFrame, layout: SearchLayout):
         self.queries, self.candidates, self.layout = queries, candidates, layout
-        self.n_query_blocks = max(math.ceil(queries.count() / layout.queries_per_block), 1)
+        self.n_query_blocks = max(math.ceil(queries.frame.count() / layout.queries_per_block), 1)
         self.n_blocks = max(math.ceil(candidates.count() / layout.candidates_per_block), 1)
         self.blocks = materialize(_packed(candidates, "vec_id", self.n_blocks).toDF("block", "candidates"))
 
@@ -106,7 +106,7 @@ class _Search:
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
         """``(query_id, vec_id, score)`` with the exact score of each pair."""
-        vectors = pairs.join(never_broadcast(self.candidates), "vec_id").join(never_broadcast(self.queries), "query_id")
+        vectors = join_lookup(pairs.join(never_broadcast(self.candidates), "vec_id"), self.queries, "query_id")
         products = F.zip_with("query", "vector", lambda x, y: F.coalesce(x * y, F.lit(0)))
         score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
         return vectors.select("query_id", "vec_id", score.alias("score"))
