@@ -5,7 +5,9 @@ bytes, which for a mixed text are the shares of its languages. Texts are lower-c
 windows, so memory does not depend on their length. Prediction shuffles nothing.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 512
+SLICE_BYTES = 1 << 21
 EXCERPT_CHARS = 192
 
 
@@ -50,15 +53,29 @@ class LanguageModel:
     network: Network | None
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """By (text, language), the mean over all of the text's bytes; zero for an empty text."""
-        windows, owners = _windows(texts, WINDOW_BYTES)
+        """By (text, language), the mean over all of the text's bytes; zero for a text that cannot be judged."""
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), WINDOWS_AT_ONCE):
-            part = windows[first : first + WINDOWS_AT_ONCE].T
-            sums = (self.network.probabilities(part) * (part != PADDING)[:, None]).sum(axis=0)
-            np.add.at(totals, owners[first : first + WINDOWS_AT_ONCE], sums.T)
+        for symbols, owners, probabilities in self._read(texts):
+            np.add.at(totals, owners, (probabilities * (symbols != PADDING)[:, None]).sum(axis=0).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
+    def by_character(self, texts: pa.Array) -> list[np.ndarray]:
+        """Per text, the probabilities by (character, language), read at each character's first byte."""
+        rows, lengths = [np.zeros((0, len(self.languages)), np.float32)], np.zeros(len(texts), int)
+        for symbols, owners, probabilities in self._read(texts):
+            is_first = (symbols != PADDING) & (symbols & 0xC0 != 0x80)
+            rows.append(probabilities.transpose(2, 0, 1)[is_first.T])
+            np.add.at(lengths, owners, is_first.sum(axis=0))
+        return np.split(np.concatenate(rows), np.cumsum(lengths)[:-1])
+
+    def _read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some windows at a time: their symbols, the texts that own them, and the network's output."""
+        readable = pc.and_(pc.match_substring_regex(texts, LETTER), bool(self.languages))
+        windows, owners = _windows(pc.if_else(readable, texts, ""), WINDOW_BYTES)
+        for first in range(0, len(owners), WINDOWS_AT_ONCE):
+            part = slice(first, first + WINDOWS_AT_ONCE)
+            yield windows[part].T, owners[part], self.network.probabilities(windows[part].T)
+
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are ignored, and copies count once."""
@@ -87,7 +104,28 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     if the model knows no language. A tie goes to the first language. Every row is kept, repeats too.
     """
     schema = "lang_pred string, score double, lang_scores map<string, double>"
-    return with_fields(docs, sliced_udf(lambda texts: _identify(texts, model), schema, 1 << 21)(whole_text(text)))
+    identify = sliced_udf(lambda texts: _identify(texts, model), schema, SLICE_BYTES)
+    return with_fields(docs, identify(whole_text(text)))
+
+
+def find_language_spans(docs: DataFrame, model: LanguageModel, reach: int = 40, text: str = "text") -> DataFrame:
+    """Add or replace ``lang_spans``: the text cut into ``(lang, start, end)`` wherever its language changes.
+
+    A character is judged together with the ``reach`` characters on either side. An ``und`` text has no spans.
+    """
+
+    def spans(probabilities: np.ndarray) -> list[dict]:
+        sums = np.pad(probabilities, [(reach + 1, reach), (0, 0)]).cumsum(axis=0, dtype=float)
+        labels = (sums[2 * reach + 1 :] - sums[: len(probabilities)]).argmax(axis=1) if len(probabilities) else []
+        bounds = [*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]
+        return [{"lang": model.languages[labels[start]], "start": start, "end": end} for start, end in pairwise(bounds)]
+
+    span_lists = pa.list_(pa.struct({"lang": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+    cut = sliced_udf(
+        lambda texts: pa.array(map(spans, model.by_character(texts)), span_lists),
+        "array<struct<lang: string, start: int, end: int>>",
+    )
+    return docs.withColumn("lang_spans", cut(whole_text(text)))
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
@@ -114,9 +152,8 @@ def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    readable = pc.and_(pc.match_substring_regex(texts, LETTER), bool(model.languages))
     # Rounding hides the last bits, which vary with a window's place in the matrix products.
-    probabilities = model.probabilities(pc.if_else(readable, texts, "")).round(6).tolist()
+    probabilities = model.probabilities(texts).round(6).tolist()
     scores = [dict(zip(model.languages, row)) if any(row) else {} for row in probabilities]
     columns = {
         "lang_pred": pa.array(max(row, key=row.get, default=UNDETERMINED) for row in scores),

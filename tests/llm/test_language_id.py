@@ -7,7 +7,7 @@ import pytest
 
 from pairwell.llm import jobs
 from pairwell.llm.gru import PADDING, Network
-from pairwell.llm.language_id import Training, fit_language_model, identify_language
+from pairwell.llm.language_id import Training, find_language_spans, fit_language_model, identify_language
 from tests.llm.support import DOCS, by_id, numbered, prose
 from tests.support import plan_of
 
@@ -57,6 +57,15 @@ def test_the_whole_text_is_pooled_and_a_rare_language_is_learned(frame, model):
     assert row.lang_pred == "xb" and row.lang_scores == pytest.approx({"xa": 0.25, "xb": 0.75}, abs=0.05)
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(frame, model):
+    first, second = prose(902, 80, SYLLABLES["xa"]).replace(".", " –"), prose(903, 50, SYLLABLES["xb"])
+    docs = frame(numbered([None, f"{first} {second}", "123", second]), DOCS)
+    found = by_id(find_language_spans(docs, model), "lang_spans")
+    change = pytest.approx(len(first), abs=6)
+    assert list(map(tuple, found.pop(1))) == [("xa", 0, change), ("xb", change, len(first) + 1 + len(second))]
+    assert found == {0: [], 2: [], 3: [("xb", 0, len(second))]}
+
+
 def test_odd_rows_have_defined_results(frame, model):
     rows = [(None, text, "old") for text in (None, "", "12 😀 !", "kalo mika lo", "kalo mika lo")]
     found = identify_language(frame(rows, f"{DOCS}, score string"), model).select("lang_pred", "score").collect()
@@ -64,6 +73,7 @@ def test_odd_rows_have_defined_results(frame, model):
     assert identify_language(frame([], DOCS), model).collect() == []
     untrained = fit_language_model(frame([], "text string, lang string"))
     assert by_id(identify_language(frame(numbered(["text"]), DOCS), untrained), "lang_pred") == {0: "und"}
+    assert by_id(find_language_spans(frame(numbered(["text"]), DOCS), untrained), "lang_spans") == {0: []}
 
 
 def test_the_job_is_right_on_held_out_documents(spark, data_dir):
