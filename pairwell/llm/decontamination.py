@@ -183,8 +183,7 @@ def _scan_slice(texts: pa.Array, windows: WindowSet) -> pa.StructArray:
     owners = words.owners[firsts]
     continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
-    def spans(*bounds: np.ndarray) -> pa.ListArray:
-        origin, *edges = bounds
+    def spans(origin: np.ndarray, *edges: np.ndarray) -> pa.ListArray:
         relative = pa.StructArray.from_arrays([pa.array(edge - origin, pa.int32()) for edge in edges], ["start", "end"])
         return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), relative)
 

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+Arrays = Sequence[np.ndarray]
 
-def descend(weights: Sequence[np.ndarray], gradient: Callable[[], Sequence[np.ndarray]], n_steps: int, rate: float):
+
+def descend(weights: Arrays, gradient: Callable[[], Arrays], n_steps: int, rate: float) -> None:
     """Improve ``weights`` in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero in the second half."""
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
     for step in range(1, n_steps + 1):

@@ -110,7 +110,9 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     return float(np.clip(ratios[best] - errors[best], 0.01, 1))
 
 
-def non_negative_risk(positives: np.ndarray, mixture: np.ndarray, prior: float, weights: np.ndarray):
+def non_negative_risk(
+    positives: np.ndarray, mixture: np.ndarray, prior: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The risk under the sigmoid loss, and the direction in which to descend.
 
     Where the estimate for the bad part has gone below zero, the step climbs back instead, as in the paper.

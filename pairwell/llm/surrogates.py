@@ -26,7 +26,8 @@ def replace_personal_data(docs: DataFrame, key: str, count: str = "n_replaced")
 
     Names, e-mail and IP addresses, and phone, card, social security and bank account numbers are replaced. Texts
     without any, null and empty ones included, stay as they are. Every row is kept, whatever its ``doc_id``, and
-    repeated rows get the same text. Whoever has ``key`` can test a guess at an original, so keep it secret.
+    repeated rows get the same text. Whoever has ``key``, or its digest in the query plans, can test a guess at an
+    original, so keep both private.
 
     Only mentions are shuffled, unless the edits are too large to broadcast; then the texts are, once.
     """

@@ -38,7 +38,10 @@ Selector = Callable[[pa.StructArray, np.ndarray, np.ndarray], tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """How the work is cut; the result does not depend on it. More lists lower the threshold and report more entries."""
+    """How the work is cut; the result does not depend on it.
+
+    More lists lower the threshold and report more entries. With a single one, hardly more than ``k`` per query are.
+    """
 
     n_lists: int = 2
     queries_per_block: int = 512
