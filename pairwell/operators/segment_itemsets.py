@@ -4,7 +4,7 @@ The search visits only the closed itemsets, each once, by prefix-preserving clos
 long order that is placed again and again is therefore one row, not all its subsets. Each step is one join of the
 baskets with the sets found last and one aggregate, so no task ever holds a segment, however large or dense it is.
 
-Baskets have a ``segment``, an ``invoice`` and ``items``, and should be stored.
+Baskets have a ``segment``, an ``invoice`` that is unique within it, and ``items``. They should be stored.
 """
 
 from collections.abc import Sequence

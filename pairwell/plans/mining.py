@@ -53,7 +53,8 @@ def closed_itemsets(
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Find the frequent itemsets of all countries together. Counts add up across tasks, so the estimates are exact."""
-    found = segment_itemsets.segment_itemsets(_segmented(read_all_baskets(spark, data_dir), F.lit("all")), min_support)
+    pooled = read_all_baskets(spark, data_dir).withColumn("invoice", F.struct("invoice", "country"))
+    found = segment_itemsets.segment_itemsets(_segmented(pooled, F.lit("all")), min_support)
     return found.select(*_itemset_columns(), (F.col("freq") / F.col("n_baskets")).alias("support_estimate"))
 
 
