@@ -20,7 +20,7 @@ from pairwell.workspace import literal_table, locate
 MAX_PIECES = 16
 # Pieces are sorted by their first key and have small pages, so Parquet can skip to the keys that a scan asks for.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
-MAX_LISTED_KEYS = 500
+MAX_LISTED_KEYS = 160
 PIECE = "_piece"
 
 
@@ -63,14 +63,14 @@ class TableStore:
     def read_matching(self, table: Table, wanted: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         """The current rows that agree with a row of the stored ``wanted`` in ``keys``, by default the table's own.
 
-        The scan is told the values of the table's first key or, if there are many, their range.
+        The scan is told the smallest values of the table's first key one by one, and where the others begin. Keys
+        such as invoice numbers rise over time, so that singles out the late rows among a batch of new ones.
         """
         first = table.keys[0]
-        values = [row[0] for row in wanted.select(first).distinct().take(MAX_LISTED_KEYS + 1)]
-        if len(values) > MAX_LISTED_KEYS:
-            in_reach = F.col(first).between(*wanted.agg(F.min(first), F.max(first)).first())
-        else:
-            in_reach = _is_one_of(first, values)
+        values = [row[0] for row in wanted.select(first).distinct().orderBy(first).take(MAX_LISTED_KEYS)]
+        in_reach = _is_one_of(first, values)
+        if len(values) == MAX_LISTED_KEYS:
+            in_reach |= F.col(first) > values[-1]
         return self.read(table).where(in_reach).join(wanted, list(keys or table.keys), "left_semi")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
