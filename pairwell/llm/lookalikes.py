@@ -44,7 +44,7 @@ def written_like(written: Column, kind: Column, value: Column) -> Column:
         return F.when(F.get(characters, i).rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     return (
-        F.when(kind == NAME, F.initcap(value))
+        F.when(kind == NAME, F.when(written == F.upper(written), F.upper(value)).otherwise(F.initcap(value)))
         .when(kind.isin(*NUMBER_KINDS), F.array_join(F.transform(characters, from_the_right), ""))
         .otherwise(F.array_join(F.transform(F.split(value, ""), in_case), ""))
     )

@@ -17,8 +17,9 @@ _WORD = r"\p{LC}\p{Nd}_"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}+"
 _TITLE = rf"(?:{'|'.join(ALL_TITLES)})\.? "
-_GIVEN_NAME = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
-_NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_SECOND_HALF = r"(?:-\p{Lu}\p{LC}{1,30}+)?"
+_GIVEN_NAME = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}){_SECOND_HALF}"
+_NAME = r"(?:O'|Mc|Mac)?\p{Lu}(?:\p{Ll}{1,30}+|\p{Lu}{3,30}+)" + _SECOND_HALF
 
 # The first pattern that fits decides. A card number counts whatever its check digit, since a typo hides nothing.
 PATTERNS = {
@@ -55,14 +56,15 @@ def find_mentions(text: Column) -> Column:
 
     def with_lone_names(mentions: Column) -> Column:
         again = F.regexp_extract_all(text, _pattern_for(mentions), 0)
-        return F.when(F.size(_name_words(mentions)) > 0, again).otherwise(mentions)
+        return F.when(F.exists(mentions, _is_name), again).otherwise(mentions)
 
-    return let(F.regexp_extract_all(text, F.lit(_OPENING + _CLOSING), 0), with_lone_names)
+    return let(_full_mentions(text), with_lone_names)
 
 
 def replace_mentions(text: Column, mentions: Column, replacements: Column) -> Column:
     """The text with each of its ``mentions`` exchanged for the replacement at the same position."""
-    gaps = F.split(text, _pattern_for(mentions))
+    # The text must be cut by the very pattern that found the mentions, and that came from the full names alone.
+    gaps = F.split(text, _pattern_for(F.when(F.exists(mentions, _is_name), _full_mentions(text)).otherwise(mentions)))
     return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
@@ -80,7 +82,7 @@ def mention_parts(mention: Column) -> Column:
 
     def name_part(word: Column, i: Column) -> Column:
         follows_title = (i == 1) & (F.size(words) == 3)
-        known = [F.when(word.isin(names), gender) for gender, names in GIVEN_NAMES.items()]
+        known = [F.when(F.substring_index(word, "-", 1).isin(names), gender) for gender, names in GIVEN_NAMES.items()]
         titled = [F.when(follows_title & title.isin(TITLES[gender]), gender) for gender in GIVEN_NAMES]
         value = F.when((i > 0) | ~title.isin(ALL_TITLES), F.lower(word))
         return part(word, F.lit(NAME), value, F.coalesce(*known, *titled))
@@ -103,8 +105,16 @@ def _value(mention: Column, kind: Column) -> Column:
     )
 
 
+def _full_mentions(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_OPENING + _CLOSING), 0)
+
+
+def _is_name(mention: Column) -> Column:
+    return ~mention.rlike(r"[\d@:]")
+
+
 def _name_words(mentions: Column) -> Column:
-    names = F.filter(mentions, lambda mention: ~mention.rlike(r"[\d@:]"))
+    names = F.filter(mentions, _is_name)
     words = F.flatten(F.transform(names, lambda name: F.split(F.replace(name, F.lit(".")), " ")))
     return F.array_except(words, F.split(F.lit(" ".join(ALL_TITLES)), " "))
 
