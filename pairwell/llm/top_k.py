@@ -9,6 +9,10 @@ the sum of its m entries.
    entry cannot reach the cutoff. Those seen in every list raise the cutoff; the others have an upper bound.
 3. Those whose bound still reaches the cutoff are scored exactly.
 
+If an unseen entry were bounded by the threshold alone, a fixed share of all pairs would be left for phase 3. It is
+bounded by the top of its cell in a coarse histogram of the list instead (after Michel et al., VLDB 2005), and a block
+keeps back the candidates that this rules out. The bound is a true one, so no result is lost.
+
 A block of queries meets a block of candidates in matrix products; the scores of all pairs never leave a task.
 """
 
@@ -40,12 +44,14 @@ Selector = Callable[[pa.StructArray, np.ndarray, np.ndarray], tuple[np.ndarray,
 class SearchLayout:
     """How the work is cut; the result does not depend on it.
 
-    More lists lower the threshold and report more entries. With a single one, hardly more than ``k`` per query are.
+    More lists lower the threshold and leave more candidates to resolve. More histogram cells between zero and the
+    threshold leave fewer.
     """
 
     n_lists: int = 2
     queries_per_block: int = 512
     candidates_per_block: int = 4096
+    n_cells: int = 8
 
 
 def quantize(embedding: Column, scale: int = 1024) -> Column:
@@ -78,7 +84,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Search
     first_best = materialize(_best(heads.drop("exact"), k))
 
     advised = join_lookup(queries.frame, _cutoffs(first_best), "query_id")
-    seen = materialize(search.reports(advised, _above_threshold))
+    seen = materialize(search.reports(advised, partial(_above_threshold, n_cells=layout.n_cells)))
     second_best = materialize(_best(first_best.drop("rank").union(seen.where("exact").drop("exact")).distinct(), k))
 
     bounded = join_lookup(seen.where(~F.col("exact")), _cutoffs(second_best), "query_id")
@@ -109,7 +115,7 @@ class _Search:
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
         """``(query_id, vec_id, score)`` with the exact score of each pair."""
-        vectors = join_lookup(pairs.join(never_broadcast(self.candidates), "vec_id"), self.queries, "query_id")
+        vectors = join_lookup(self.candidates.join(Lookup.of(pairs).side(), "vec_id"), self.queries, "query_id")
         products = F.zip_with("query", "vector", lambda x, y: F.coalesce(x * y, F.lit(0)))
         score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
         return vectors.select("query_id", "vec_id", score.alias("score"))
@@ -166,14 +172,21 @@ def _list_heads(queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray,
     return rows, columns, partials[:, rows, columns].sum(axis=0), np.ones(len(rows), bool)
 
 
-def _above_threshold(queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The candidates with an entry of at least cutoff / m. One that would lose the tie must exceed the cutoff."""
+def _above_threshold(
+    queries: pa.StructArray, ids: np.ndarray, partials: np.ndarray, n_cells: int
+) -> tuple[np.ndarray, ...]:
+    """The candidates with an entry of at least cutoff / m and a bound that reaches the cutoff.
+
+    One that would lose the tie must exceed the cutoff.
+    """
     needed = queries.field("cutoff").to_numpy()[:, None] + (ids > queries.field("cutoff_id").to_numpy()[:, None])
     thresholds = -(-needed // len(partials))
     rows, columns = np.nonzero(partials.max(axis=0) >= thresholds)
     entries, threshold = partials[:, rows, columns], thresholds[rows, columns]
-    bounds = np.where(entries >= threshold, entries, threshold - 1).sum(axis=0)
-    return rows, columns, bounds, (entries >= threshold).all(axis=0)
+    seen, cell_width = entries >= threshold, np.abs(threshold) // n_cells + 1
+    bounds = np.where(seen, entries, entries + (threshold - 1 - entries) % cell_width).sum(axis=0)
+    in_reach = bounds >= needed[rows, columns]
+    return rows[in_reach], columns[in_reach], bounds[in_reach], seen.all(axis=0)[in_reach]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -4,11 +4,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.llm import jobs
 from pairwell.llm.top_k import SearchLayout, quantize, top_k
 from tests.llm.support import by_id, numbered
+from tests.support import watch_writes
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -33,6 +35,28 @@ def test_the_search_is_exact_with_ties_copies_and_negative_scores(frame, n_lists
     assert sorted(found.collect()) == plain_top_k(rows, rows, 4)
 
 
+def test_blocks_report_a_few_candidates_per_query_and_not_a_share_of_all(spark, frame):
+    draw = random.Random(5)
+    rows = numbered([[round(draw.gauss(0, 100)) for _ in range(16)] for _ in range(20_000)])
+    table, n_reported = frame(rows, VECTORS), []
+
+    def count_reports(written: DataFrame, path: str) -> None:
+        if "exact" in written.columns:
+            n_reported.append(spark.read.parquet(path).count())
+
+    with watch_writes(count_reports):
+        found = top_k(table.where("vec_id < 10"), table, 5)
+    assert sorted(found.collect()) == plain_top_k(rows[:10], rows, 5)
+    assert 50 <= sum(n_reported) < 250
+
+
+def test_the_search_is_the_same_where_nothing_may_be_broadcast(frame, without_broadcasts):
+    draw = random.Random(6)
+    rows = numbered([[draw.randint(-99, 99) for _ in range(6)] for _ in range(120)])
+    table = frame(rows, VECTORS)
+    assert sorted(top_k(table, table, 3, SearchLayout(3, 50, 50, n_cells=1)).collect()) == plain_top_k(rows, rows, 3)
+
+
 def test_odd_rows_have_defined_results(frame):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, -9]), (2, [4, 4]), (3, None), (None, [9, 9])]
     table = frame([(*row, 0, 0) for row in rows], f"{VECTORS}, score int, query_id int")
