@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pairwell.workspace import literal_table, locate
 
-# Once an upserted table has this many pieces, the newer ones are merged, to keep reading it cheap.
+# Once a table has this many pieces, the newer ones are merged, to keep reading it cheap and its commits small.
 MAX_PIECES = 16
 # Pieces are sorted by their first key and have small pages, so Parquet can skip to the keys that a scan asks for.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
@@ -80,7 +80,7 @@ class TableStore:
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has keys; return them as stored."""
-        if table.keys and len(self._pieces.get(table.name, [])) >= MAX_PIECES:
+        if len(self._pieces.get(table.name, [])) >= MAX_PIECES:
             self._merge_newest(table)
         return self._write_piece(table, rows)
 
@@ -115,7 +115,8 @@ class TableStore:
         sizes = [file_system.getContentSummary(path).getLength() for file_system, path in locations]
         first = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(pieces) - 2)
         self._pieces[table.name] = pieces[:first]
-        self._write_piece(table, self._resolve(table, pieces[first:]).repartitionByRange(*table.keys))
+        merged = self._resolve(table, pieces[first:])
+        self._write_piece(table, merged.repartitionByRange(*table.keys) if table.keys else merged.hint("rebalance"))
 
     def _write_piece(self, table: Table, rows: DataFrame) -> DataFrame:
         pieces = self._pieces.setdefault(table.name, [])

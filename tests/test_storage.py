@@ -108,6 +108,17 @@ def test_twenty_small_upserts_do_not_rewrite_the_base(spark, frame, output):
     assert rows(store.read(PRICES).where("code < 4")) == [(0, 18), (1, 19), (2, 20), (3, 0)]
 
 
+def test_appends_are_merged_and_keep_their_repeated_rows(spark, frame, output, monkeypatch):
+    monkeypatch.setattr("pairwell.sources.store.MAX_PIECES", 3)
+    for step in range(8):
+        store = TableStore(spark, output)
+        assert rows(store.add(EVENTS, frame([(step % 2,)], EVENTS.schema))) == [(step % 2,)]
+        store.commit()
+    events = TableStore(spark, output).read(EVENTS)
+    assert rows(events) == [(0,)] * 4 + [(1,)] * 4
+    assert len({Path(path).parent for path in events.inputFiles()}) <= 3
+
+
 @pytest.mark.parametrize("n_wanted", [0, 25, 600])
 def test_matching_rows_are_found_for_few_keys_or_many(spark, frame, output, n_wanted):
     store = TableStore(spark, output)
