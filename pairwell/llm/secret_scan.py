@@ -97,33 +97,45 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
     return F.transform(let(text, search), named)
 
 
-def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
+def peak_entropy(candidate: Column, window: int = WINDOW, enough: Column | float = math.inf) -> Column:
     """The highest entropy in bits per character among the windows of a string over ALPHABET; null if it is shorter.
 
     A window's entropy is ``log2(window) - weight / window``, its weight being the sum of ``n * log2(n)`` over its
     character counts. Each step lets one character leave and one enter, and corrects the weight by those two counts.
+    The window stops at the first entropy that is ``enough``, which settles a long encoded blob at once.
     """
     # gains[n] is what the weight grows by when a count goes from n to n + 1.
     gains = F.lit([(n + 1) * math.log2(n + 1) - n * math.log2(max(n, 1)) for n in range(window)])
+    # Every step copies the counts, so they are packed as bit fields into a few longs.
+    n_bits = window.bit_length()
+    cells, places = zip(*(divmod(code, 63 // n_bits) for code in range(len(ALPHABET))))
+    cell_of, shift_of = F.lit(list(cells)), F.lit([n_bits * place for place in places])
 
-    def state(counts: Column, weight: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
+    def count_of(counts: Column, code: Column) -> Column:
+        return F.call_function("shiftright", counts[cell_of[code]], shift_of[code]) % (1 << n_bits)
 
-    def least_weight(codes: Column) -> Column:
+    def one_in(cell: Column, code: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), shift_of[code])
+        return F.when(cell == cell_of[code], one).otherwise(0)
+
+    def state(counts: Column, weight: Column, peak: Column) -> Column:
+        return F.struct(counts.alias("counts"), weight.alias("weight"), peak.alias("peak"))
+
+    def peak_of(codes: Column, limit: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
             entering, leaving = codes[i], F.get(codes, i - window)
-            loss = F.when(i >= window, gains[before.counts[leaving] - 1]).otherwise(0.0)
-            weight = before.weight - loss + gains[before.counts[entering] - entering.eqNullSafe(leaving).cast("int")]
-            counts = F.transform(
-                before.counts, lambda n, code: n + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
-            )
-            return state(counts, weight, F.when(i >= window - 1, F.least(before.least, weight)))
+            loss = F.when(i >= window, gains[count_of(before.counts, leaving) - 1]).otherwise(0.0)
+            gain = gains[count_of(before.counts, entering) - entering.eqNullSafe(leaving).cast("int")]
+            weight = before.weight - loss + gain
+            counts = F.transform(before.counts, lambda n, cell: n - one_in(cell, leaving) + one_in(cell, entering))
+            peak = F.when(i >= window - 1, F.greatest(before.peak, math.log2(window) - weight / window))
+            return F.when(before.peak >= limit, before).otherwise(state(counts, weight, peak))
 
-        empty = state(F.array_repeat(F.lit(0), len(ALPHABET)), F.lit(0.0), F.lit(None).cast("double"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide).least
+        empty = state(F.array_repeat(F.lit(0).cast("long"), cells[-1] + 1), F.lit(0.0), F.lit(None).cast("double"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide).peak
 
-    codes = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
-    return math.log2(window) - let(codes, least_weight) / window
+    coded = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
+    return let(F.lit(enough), lambda limit: let(coded, lambda codes: peak_of(codes, limit)))
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:
@@ -137,6 +149,6 @@ def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
     def is_secret(match: Column) -> Column:
         threshold = F.coalesce(*(F.when(match.value.rlike(c.pattern), c.min_entropy) for c in CHARACTER_CLASSES))
         allowed = match.value.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-        return F.when(threshold.isNotNull() & ~allowed, peak_entropy(match.value) >= threshold)
+        return F.when(threshold.isNotNull() & ~allowed, peak_entropy(match.value, enough=threshold) >= threshold)
 
     return F.filter(find_matches(text, f"[A-Za-z0-9+/_-]{{{WINDOW},}}"), is_secret)
