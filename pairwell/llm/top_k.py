@@ -85,11 +85,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, layout: Search
 
     advised = join_lookup(queries.frame, _cutoffs(first_best), "query_id")
     seen = materialize(search.reports(advised, partial(_above_threshold, n_cells=layout.n_cells)))
-    second_best = materialize(_best(first_best.drop("rank").union(seen.where("exact").drop("exact")).distinct(), k))
+    second_best = materialize(_best(first_best.drop("rank").union(seen.where("exact").drop("exact")), k))
 
     bounded = join_lookup(seen.where(~F.col("exact")), _cutoffs(second_best), "query_id")
     remaining = bounded.where(F.col("score") >= F.col("cutoff")).select("query_id", "vec_id")
-    best = _best(second_best.drop("rank").union(search.resolve(remaining)).distinct(), k)
+    best = _best(second_best.drop("rank").union(search.resolve(remaining)), k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -133,8 +133,9 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scores.withColumn("rank", rank).where(F.col("rank") <= k)
+    """A pair found twice counts once. Ranking comes first, since Spark trims to ``k`` ranks before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
 def _cutoffs(best: DataFrame) -> Lookup:
