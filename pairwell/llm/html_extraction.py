@@ -2,33 +2,31 @@
 
 Every page scores its containers and votes for the generalised tag-and-class path of the best. Spark counts the
 votes per host, and every page is then read again at its host's winning path. A page whose own best guess is a long
-comment thread or a box of teasers thus still yields its article. Only votes are shuffled, summed per task first.
+comment thread or a box of teasers thus still yields its article. A host may have any number of winners: a page meets
+only those among its own paths. Votes and one choice per page are shuffled, and the pages themselves only if the
+list of those whose own guess did not win is too large to broadcast.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwell.llm.batches import SLICE_SIZE, slices
+from pairwell.llm.batches import SLICE_SIZE, sliced_udf, slices
 from pairwell.llm.columns import spare_name, whole_text, with_fields
 from pairwell.llm.html_blocks import Page
 from pairwell.operators.lookup import Lookup, join_lookup
+from pairwell.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path wins with ``min_votes``, if these are ``min_share`` of the host's pages that have the path at all.
-
-    A host keeps its ``max_paths`` most voted winners, one for each of its templates.
-    """
+    """A path wins with ``min_votes``, if these are ``min_share`` of the host's pages that have the path at all."""
 
     min_votes: int = 2
     min_share: float = 0.4
-    max_paths: int = 16
 
 
 def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -38,22 +36,20 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     space collapsed. A page that has none of its host's winning paths, or no host, is read at its own best container.
     Null or empty HTML gives an empty text. Every row is kept, and repeated rows each have a vote.
     """
-    host, paths = spare_name(pages, "host"), spare_name(pages, "paths")
-    winners = Lookup.of(winning_paths(pages, consensus).toDF(host, paths))
-    advised = join_lookup(pages.withColumn(host, host_of(F.col("url"))), winners, host, "left")
+    host, digest, winner, dissents = (spare_name(pages, name) for name in ("host", "digest", "winner", "dissents"))
+    dissenters = _dissenters(materialize(_ballots(pages)), consensus).toDF(host, digest, winner)
+    keyed = pages.withColumns({host: host_of(F.col("url")), digest: _digest(whole_text("html"))})
+    advised = join_lookup(keyed, Lookup.of(dissenters.withColumn(dissents, F.lit(True))), [host, digest], "left")
+    by_consensus = F.col(host).isNotNull() & (F.col(dissents).isNull() | F.col(winner).isNotNull())
     extract = F.arrow_udf(_extract, "text string, path string, by_consensus boolean").asNondeterministic()
-    return with_fields(advised, extract(whole_text("html"), F.col(paths))).drop(host, paths)
+    extracted = with_fields(advised, extract(whole_text("html"), F.col(winner), by_consensus))
+    return extracted.drop(host, digest, winner, dissents)
 
 
 def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """``(host, paths)`` with the most voted path first, and ties in alphabetical order."""
-    hosted = pages.select(host_of(F.col("url")).alias("host"), whole_text("html")).dropna()
-    ballots = hosted.mapInArrow(_vote, "host string, path string, n_pages long, votes long")
-    tally = ballots.groupBy("host", "path").agg(F.sum("n_pages").alias("n_pages"), F.sum("votes").alias("votes"))
-    won = tally.where(F.col("votes") >= F.greatest(F.lit(consensus.min_votes), consensus.min_share * F.col("n_pages")))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    ranked = won.withColumn("rank", rank).where(F.col("rank") <= consensus.max_paths)
-    return ranked.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).path.alias("paths"))
+    """``(host, paths)`` with all of the host's winners, the most voted first, and ties in alphabetical order."""
+    winners = _winners(_candidates(_ballots(pages)), consensus)
+    return winners.groupBy("host").agg(F.sort_array(F.collect_list(_precedence())).path.alias("paths"))
 
 
 def host_of(url: Column) -> Column:
@@ -62,34 +58,66 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_pages, votes, known_traits = Counter(), Counter(), {}
-        for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-            page = Page(source.as_py(), known_traits)
-            if (best := page.best_container()).score > 0:
-                n_pages.update({(host, container.path) for container in page.containers})
-                votes[host, best.path] += 1
-        if n_pages:
-            hosts, paths = zip(*n_pages)
-            counts = {"n_pages": list(n_pages.values()), "votes": [votes[key] for key in n_pages]}
-            yield pa.record_batch({"host": hosts, "path": paths, **counts})
+def _digest(source: Column) -> Column:
+    return F.unhex(F.sha2(source, 256))
+
+
+def _precedence() -> Column:
+    return F.struct((-F.col("votes")).alias("rank"), "path")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page with a host: its distinct ``paths``, the ``best`` of them, and whether it ``has_text`` to vote with."""
+    vote = sliced_udf(_vote, "paths array<string>, best string, has_text boolean")
+    hosted = pages.select(host_of(F.col("url")).alias("host"), whole_text("html").alias("html")).dropna()
+    return with_fields(hosted.withColumn("digest", _digest(F.col("html"))), vote(F.col("html"))).drop("html")
+
+
+def _candidates(ballots: DataFrame) -> DataFrame:
+    paths = ballots.withColumn("path", F.explode("paths"))
+    return paths.select("host", "digest", "path", "has_text", (F.col("path") == F.col("best")).alias("is_best"))
+
+
+def _winners(candidates: DataFrame, consensus: Consensus) -> DataFrame:
+    voters = candidates.where("has_text").groupBy("host", "path")
+    tally = voters.agg(F.count("*").alias("n_pages"), F.count_if("is_best").alias("votes"))
+    won = tally.where(F.col("votes") >= F.greatest(F.lit(consensus.min_votes), consensus.min_share * F.col("n_pages")))
+    return won.drop("n_pages")
+
+
+def _dissenters(ballots: DataFrame, consensus: Consensus) -> DataFrame:
+    """``(host, digest, path)`` of the pages whose most voted winner is not their own best; null if they have none."""
+    candidates = _candidates(ballots)
+    matched = join_lookup(candidates, Lookup.of(_winners(candidates, consensus)), ["host", "path"], "left")
+    # A page's own best that is no winner stays as its last resort.
+    options = matched.where(F.col("votes").isNotNull() | F.col("is_best")).fillna({"votes": -1})
+    first = F.min(F.struct(_precedence().alias("precedence"), "path", "votes", "is_best"))
+    choices = options.groupBy("host", "digest").agg(first.alias("choice")).select("host", "digest", "choice.*")
+    won = F.col("votes") >= 0
+    return choices.where(~(won & F.col("is_best"))).select("host", "digest", F.when(won, F.col("path")).alias("path"))
+
+
+def _vote(sources: pa.Array) -> pa.Array:
+    known_traits, ballots = {}, []
+    for source in sources.to_pylist():
+        page = Page(source, known_traits)
+        best = page.best_container()
+        ballots.append((sorted({container.path for container in page.containers}), best.path, best.score > 0))
+    return pa.StructArray.from_arrays(list(map(pa.array, zip(*ballots))), ["paths", "best", "has_text"])
 
 
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for sources, winners in batches:
-        known_traits, winners = {}, iter(winners.to_pylist())
+def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for sources, winners, agreed in batches:
+        known_traits, winners, agreed = {}, iter(winners.to_pylist()), iter(agreed.to_pylist())
         for part in slices(sources, SLICE_SIZE):
-            rows = [_read_page(Page(source, known_traits), next(winners) or []) for source in part.to_pylist()]
+            parsed = (Page(source, known_traits) for source in part.to_pylist())
+            rows = [(*_read_page(page, next(winners)), next(agreed)) for page in parsed]
             yield pa.StructArray.from_arrays(list(map(pa.array, zip(*rows))), ["text", "path", "by_consensus"])
 
 
-def _read_page(page: Page, winners: list[str]) -> tuple[str, str, bool]:
+def _read_page(page: Page, winner: str | None) -> tuple[str, str]:
     """An article may go on in several containers of one class. Those without a class have nothing in common."""
-    at_path = {}
-    for container in page.containers:
-        at_path.setdefault(container.path, []).append(container)
-    path = next((path for path in winners if path in at_path), page.best_container().path)
-    best = max(at_path[path], key=lambda container: container.score)
-    containers = [best] if best.traits.step == best.tag else at_path[path]
-    return page.text_of(containers), path, path in winners
+    path = page.best_container().path if winner is None else winner
+    at_path = [container for container in page.containers if container.path == path]
+    best = max(at_path, key=lambda container: container.score)
+    return page.text_of([best] if best.traits.step == best.tag else at_path), path

@@ -76,6 +76,27 @@ def test_the_host_outvotes_a_page_whose_replies_are_longer(frame, request, broad
     assert found == {i: (prose(i, 80), True) for i in range(4)} | outliers
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_every_template_of_a_host_keeps_its_winner(frame, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
+    templates = [f"t{first}{second}" for first in "abcde" for second in "abcdefgh"]
+    contents = [(prose(2, 80), "ok"), (prose(2, 80), "ok"), ("Short.", BODY)]
+    sources = [site_page(0, *content).replace('"w"', name) for name in templates for content in contents]
+    pages = frame([(i, "http://site.test/", source) for i, source in enumerate(sources)], PAGES)
+    paths = [f"div.{name}>div.c.k" for name in templates]
+    found = extract_main_text(pages).orderBy("page_id").select("text", "path", "by_consensus").collect()
+    assert found == [(article, path, True) for path in paths for article, _ in contents]
+    assert winning_paths(pages).collect() == [("site.test", paths)]
+
+
+def test_a_page_with_several_winners_takes_the_most_voted(frame):
+    sources = [f"<div class={name}><p>{BODY}</p></div>" for name in "xxyyyy"]
+    sources.append(f"<div class=x><p>{BODY}</p></div><div class=y><p>Short.</p></div>")
+    pages = frame([(i, "http://site.test/", source) for i, source in enumerate(sources)], PAGES)
+    assert by_id(extract_main_text(pages), "text", "page_id") == dict(enumerate([BODY] * 6 + ["Short."]))
+
+
 def test_odd_rows_have_defined_results(frame):
     rows = [(None, None, None), (1, "no url", ""), (2, None, "<p>a"), *[(3, "http://a.test", "<p>b" * 20_000)] * 2]
     result = extract_main_text(frame([(*row, 1, 2, 3) for row in rows], f"{PAGES}, text int, host int, paths int"))
