@@ -3,6 +3,10 @@
 Known shapes are always reported. Beyond them, every long run of key-like characters is a candidate. It gets the
 narrowest character class that covers it, a window slides over it, and it is a secret if the Shannon entropy of
 some window reaches the threshold of that class and no allow-list pattern excuses it.
+
+A run that is no secret as a whole may still hold one, behind a prefix or in a path. Each of its segments between
+slashes is then searched for the longest runs of the narrower alphabets. The segment is a secret if one of those
+reaches the threshold of its own class and no allow-list pattern excuses the segment.
 """
 
 import math
@@ -43,6 +47,8 @@ KINDS = (*(shape.kind for shape in SHAPES), ENTROPY_KIND)
 
 WINDOW = 20
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
+NARROW_ALPHABETS = ("0-9a-fA-F", "a-z0-9", "A-Z0-9", "a-z0-9+_-", "A-Z0-9+_-")
+UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 # Narrowest first. Each demands a mix of digits and letters, or frequent changes of case, which words lack.
 # A window holds at most log2(20) = 4.3 bits; random keys average 3.4 (hex), 3.8 (one case) and 4.0 (base64).
@@ -50,11 +56,13 @@ CHARACTER_CLASSES = (
     CharacterClass("hex", r"^(?=.*\d)(?=.*\D)[0-9a-fA-F]+$", 3.0),
     CharacterClass("one_case", r"^(?=(?:\D*+\d++){2})(?:[A-Z0-9]+|[a-z0-9]+)$", 3.5),
     CharacterClass("base64", r"^(?=(?:\D*+\d++){2}|(?>.*?[a-z][A-Z]{2}){2})(?=.*[a-z])(?=.*[A-Z])", 3.8),
+    # One case with separators. In slugs and file names, numbers stand alone or end a word, and a UUID is no secret.
+    CharacterClass("grouped", rf"^(?=(?>.*?\d[A-Za-z]){{2}})(?!.*{UUID})(?:[^a-z]++|[^A-Z]++)$", 3.5),
 )
 
 # Random-looking strings that are no secrets: UUIDs, integrity digests, placeholders, alphabets and file paths.
 ALLOW_LIST = (
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    f"^{UUID}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|dummy|redacted|x{6}",
     r"(?i)abcdefgh|01234567|12345678",
@@ -146,9 +154,27 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
 
 
 def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
-    def is_secret(match: Column) -> Column:
-        threshold = F.coalesce(*(F.when(match.value.rlike(c.pattern), c.min_entropy) for c in CHARACTER_CLASSES))
-        allowed = match.value.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-        return F.when(threshold.isNotNull() & ~allowed, peak_entropy(match.value, enough=threshold) >= threshold)
+    def is_allowed(value: Column) -> Column:
+        return value.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
+
+    def is_random(candidate: Column) -> Column:
+        threshold = F.coalesce(*(F.when(candidate.rlike(c.pattern), c.min_entropy) for c in CHARACTER_CLASSES))
+        return let(threshold, lambda bits: F.when(bits.isNotNull(), peak_entropy(candidate, enough=bits) >= bits))
+
+    def secrets_in(run: Column) -> Column:
+        def holds_secret(segment: Column) -> Column:
+            found = (F.regexp_extract_all(segment.value, F.lit(_run_of(members)), 0) for members in NARROW_ALPHABETS)
+            untried = F.array_remove(F.array_distinct(F.concat(*found)), run.value)
+            return F.when(~is_allowed(segment.value), F.exists(untried, is_random))
+
+        def placed(segment: Column) -> Column:
+            return segment.withField("start", run.start + segment.start).withField("end", run.start + segment.end)
+
+        segments = F.transform(F.filter(find_matches(run.value, _run_of("^/")), holds_secret), placed)
+        return F.when(~is_allowed(run.value) & is_random(run.value), F.array(run)).otherwise(segments)
+
+    return F.flatten(F.transform(find_matches(text, _run_of("A-Za-z0-9+/_-")), secrets_in))
+
 
-    return F.filter(find_matches(text, f"[A-Za-z0-9+/_-]{{{WINDOW},}}"), is_secret)
+def _run_of(members: str) -> str:
+    return f"[{members}]{{{WINDOW},}}"
