@@ -3,11 +3,16 @@
 Unlabelled text is a mixture of good and bad. Given the share of good text in it, the class prior, the loss on its bad
 part is its whole loss less that share of the loss on trusted text. The model minimises this unbiased risk, with the
 estimate for the bad part held at zero or above, which keeps it from memorising the trusted documents. The prior is
-itself estimated from the two samples (Garg et al., NeurIPS 2021).
+itself estimated from trusted and unlabelled text (Garg et al., NeurIPS 2021).
 
 The model is logistic in how far each measure of ``text_features`` lies above or below that of trusted text.
+
+Every unlabelled document counts, in the prior and in the risk. The loss and its gradient are summed over all of them
+every few steps, and a sample only tracks how the two change in between (Johnson and Zhang, NeurIPS 2013).
 """
 
+import itertools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,6 +24,7 @@ from pairwell.llm.batches import sliced_udf
 from pairwell.llm.columns import whole_text
 from pairwell.llm.descent import descend
 from pairwell.llm.text_features import FEATURES, text_features
+from pairwell.workspace import materialize
 
 MAX_EXAMPLES = 10_000
 # In a text of this many words, chance adds as much variance to a feature as the differences between texts do.
@@ -27,6 +33,9 @@ MIN_SPREAD = 0.01
 # Divided by the number of trusted texts: the fewer there are, the wider the margin that is left around them.
 WEIGHT_DECAY = 0.5
 N_STEPS, RATE = 400, 0.1
+STEPS_PER_PASS = 20
+# Terms are summed as whole multiples of this, so that a sum does not depend on how the rows are partitioned.
+SUM_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -50,26 +59,46 @@ class QualityModel:
         return _sigmoid((self.deviations(features) * self.weights).sum(axis=1)) * (features[:, 0] > 0)
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """The stored ``features`` of all unlabelled documents, and their number."""
+
+    frame: DataFrame
+    size: int
+
+    def mean(self, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The mean of the row of ``terms`` that each document's features give. Each task returns one row of sums."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (batch.column(0).flatten().to_numpy().reshape(-1, len(FEATURES) + 1) for batch in batches)
+            if sums := [np.rint(terms(part) / SUM_UNIT).astype(np.int64).sum(axis=0) for part in parts]:
+                yield pa.record_batch({"sums": [sum(sums)]})
+
+        rows = self.frame.select("features").mapInArrow(add_up, "sums array<long>").collect()
+        return np.array([sum(column) / self.size for column in zip(*(row.sums for row in rows))]) * SUM_UNIT
+
+
 def fit_quality_model(docs: DataFrame, trusted_ids: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``trusted_ids``, against all ``docs`` as unlabelled text.
 
-    Each side is a repeatable sample of at most ``max_examples`` ids, so the broadcast and the collected features are
-    bounded. Only texts with words are used, and a repeated id counts once. Without trusted text, every text with
-    words gets the same high score.
+    The trusted side is a repeatable sample of at most ``max_examples`` ids. All unlabelled documents take part, though
+    no more than that are collected. Only texts with words are used, and a repeated id counts once. Without trusted
+    text, every text with words gets the same high score.
     """
-    ids = docs.select("doc_id").dropna().distinct()
 
-    def drawn(population: DataFrame, trusted: bool) -> DataFrame:
-        return population.orderBy(F.xxhash64("doc_id")).limit(max_examples).withColumn("trusted", F.lit(trusted))
+    def drawn(population: DataFrame) -> np.ndarray:
+        chosen = population.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        return np.array([row.features for row in sorted(examples.join(F.broadcast(chosen), "doc_id").collect())])
 
-    chosen = drawn(ids.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), True).union(drawn(ids, False))
     measure = sliced_udf(lambda texts: pa.array(text_features(texts).tolist()), "array<double>")
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.select("doc_id", "trusted", measure(whole_text("text")).alias("features"))
-    examples = examples.groupBy("trusted", "doc_id").agg(F.max("features").alias("features"))
-    rows = sorted(examples.where(F.col("features")[0] > 0).collect())
-    trusted, unlabelled = (np.array([row.features for row in rows if row.trusted == side]) for side in (True, False))
-    return fit_features(trusted, unlabelled)
+    examples = docs.dropna(subset="doc_id").select("doc_id", measure(whole_text("text")).alias("features"))
+    examples = examples.groupBy("doc_id").agg(F.max("features").alias("features"))
+    # The features are small and read many times, so one file per core is enough.
+    n_files = docs.sparkSession.sparkContext.defaultParallelism
+    examples = materialize(examples.where(F.col("features")[0] > 0).coalesce(n_files))
+    ids, corpus = examples.select("doc_id"), Corpus(examples, examples.count())
+    trusted = drawn(ids.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"))
+    return fit_features(trusted, drawn(ids), corpus if corpus.size > max_examples else None)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", output: str = "score") -> DataFrame:
@@ -81,8 +110,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", outp
     return docs.withColumn(output, score(whole_text(text)))
 
 
-def fit_features(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit with an even prior, estimate the prior from how that model ranks both samples, and fit again."""
+def fit_features(trusted: np.ndarray, unlabelled: np.ndarray, corpus: Corpus | None = None) -> QualityModel:
+    """Fit with an even prior, estimate the prior from how that model ranks both sides, and fit again.
+
+    ``unlabelled`` is all of the unlabelled text, or else a sample of the given ``corpus``.
+    """
     n_features = len(FEATURES)
     start = np.append(np.zeros(2 * n_features), 2.0)
     if not (len(trusted) and len(unlabelled)):
@@ -90,9 +122,16 @@ def fit_features(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     low, centres, high = np.quantile(trusted[:, 1:], [0.1, 0.5, 0.9], axis=0)
     model = QualityModel(centres, np.maximum((high - low) / 2, MIN_SPREAD), start, 0.5)
     positives, mixture = model.deviations(trusted), model.deviations(unlabelled)
-    ranker = _minimise_risk(positives, mixture, model.prior, start)
-    prior = estimate_prior(positives @ ranker, mixture @ ranker)
-    return replace(model, weights=_minimise_risk(positives, mixture, prior, ranker), prior=prior)
+    ranker = _minimise_risk(positives, mixture, model, corpus)
+    if corpus is None:
+        prior = estimate_prior(positives @ ranker, mixture @ ranker)
+    else:
+        scores = (positives * ranker).sum(axis=1)
+        cuts = _cuts(scores)
+        shares = corpus.mean(lambda features: (model.deviations(features) * ranker).sum(axis=1)[:, None] >= cuts)
+        prior = _best_bin(scores, shares, corpus.size)
+    model = replace(model, weights=ranker, prior=prior)
+    return replace(model, weights=_minimise_risk(positives, mixture, model, corpus))
 
 
 def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
@@ -101,39 +140,63 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     The result is lowered by its standard error. Too high a prior would leave bad text unexplained and so let it pass,
     whereas one slightly too low does not move the best boundary.
     """
-    cuts = np.quantile(positive_scores, np.linspace(0, 0.5, 51), method="lower")
-    positives, unlabelled = ((scores >= cuts[:, None]).mean(axis=1) for scores in (positive_scores, unlabelled_scores))
-    variance = positives * (1 - positives) / len(positive_scores)
-    variance += unlabelled * (1 - unlabelled) / len(unlabelled_scores)
-    ratios, errors = unlabelled / positives, np.sqrt(variance) / positives
-    best = np.argmin(ratios + 3 * errors)
-    return float(np.clip(ratios[best] - errors[best], 0.01, 1))
+    shares = (unlabelled_scores >= _cuts(positive_scores)[:, None]).mean(axis=1)
+    return _best_bin(positive_scores, shares, len(unlabelled_scores))
 
 
 def non_negative_risk(
-    positives: np.ndarray, mixture: np.ndarray, prior: float, weights: np.ndarray
+    positives: np.ndarray, mixture: np.ndarray, prior: float, weights: np.ndarray, correction: np.ndarray | float = 0.0
 ) -> tuple[float, np.ndarray]:
     """The risk under the sigmoid loss, and the direction in which to descend.
 
-    Where the estimate for the bad part has gone below zero, the step climbs back instead, as in the paper.
+    Where the estimate for the bad part has gone below zero, the step climbs back instead, as in the paper. If
+    ``mixture`` is a sample, ``correction`` turns its mean score and that score's gradient into those of the whole.
     """
+    good, everything = _mean_acceptance(positives, weights), _mean_acceptance(mixture, weights) + correction
+    bad = everything - prior * good
+    return prior * (1 - good[0]) + max(bad[0], 0), bad[1:] - prior * good[1:] if bad[0] >= 0 else -bad[1:]
+
+
+def _cuts(positive_scores: np.ndarray) -> np.ndarray:
+    return np.quantile(positive_scores, np.linspace(0, 0.5, 51), method="lower")
+
+
+def _best_bin(positive_scores: np.ndarray, unlabelled: np.ndarray, n_unlabelled: int) -> float:
+    """The prior, given the share of the ``unlabelled`` documents that reaches each of the cuts."""
+    positives = (positive_scores >= _cuts(positive_scores)[:, None]).mean(axis=1)
+    variance = positives * (1 - positives) / len(positive_scores)
+    variance += unlabelled * (1 - unlabelled) / n_unlabelled
+    ratios, errors = unlabelled / positives, np.sqrt(variance) / positives
+    best = np.argmin(ratios + 3 * errors)
+    return float(np.clip(ratios[best] - errors[best], 0.01, 1))
+
+
+def _acceptance(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row, the score and then its gradient."""
+    scores = _sigmoid((inputs * weights).sum(axis=1, keepdims=True))
+    return np.hstack([scores, scores * (1 - scores) * inputs])
 
-    def accepted(inputs: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = _sigmoid(inputs @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
 
-    (good, good_slope), (everything, everything_slope) = accepted(positives), accepted(mixture)
-    bad, bad_slope = everything - prior * good, everything_slope - prior * good_slope
-    return prior * (1 - good) + max(bad, 0), bad_slope - prior * good_slope if bad >= 0 else -bad_slope
+def _mean_acceptance(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scores = _sigmoid(inputs @ weights)
+    return np.append(scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs))
 
 
-def _minimise_risk(positives: np.ndarray, mixture: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
-    weights = start.copy()
+def _minimise_risk(
+    positives: np.ndarray, mixture: np.ndarray, model: QualityModel, corpus: Corpus | None
+) -> np.ndarray:
+    weights, anchor, steps = model.weights.copy(), model.weights.copy(), itertools.count()
+    gap = np.zeros(len(weights) + 1)
 
     def gradient() -> list[np.ndarray]:
         # Straying from trusted text may never raise a score, not even in ways that the sample does not show.
         np.minimum(weights[:-1], 0, out=weights[:-1])
-        _, slope = non_negative_risk(positives, mixture, prior, weights)
+        if corpus is not None and next(steps) % STEPS_PER_PASS == 0:
+            anchor[:] = weights
+            whole = corpus.mean(lambda features: _acceptance(model.deviations(features), anchor))
+            gap[:] = whole - _mean_acceptance(mixture, anchor)
+        correction = np.append(gap[0] + gap[1:] @ (weights - anchor), gap[1:])
+        _, slope = non_negative_risk(positives, mixture, model.prior, weights, correction)
         return [slope + WEIGHT_DECAY / len(positives) * np.append(weights[:-1], 0)]
 
     descend([weights], gradient, N_STEPS, RATE)

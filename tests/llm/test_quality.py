@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pairwell.llm import jobs
 from pairwell.llm.quality import estimate_prior, fit_quality_model, non_negative_risk, score_quality
@@ -57,6 +58,18 @@ def test_junk_is_rejected_although_none_was_labelled(frame, max_examples):
     assert [scores[i] >= jobs.MIN_QUALITY for i in range(200)] == [True] * 140 + [False] * 60
 
 
+def test_junk_outside_the_collected_sample_shapes_the_prior_and_the_fit(spark, frame):
+    ids = [row.id for row in spark.range(400).orderBy(F.xxhash64("id")).collect()]
+    texts = [prose(i, 60 + i % 90) for i in range(400)]
+    docs = frame(list(zip(ids, texts[:320] + [text.upper() for text in texts[320:]])), DOCS)
+    trusted = frame([(doc_id,) for doc_id in ids[:320:4]], "doc_id long")
+    summed, collected = (fit_quality_model(docs, trusted, max_examples) for max_examples in (80, 400))
+    scores, exact = (by_id(score_quality(docs, model), "score") for model in (summed, collected))
+    assert [scores[doc_id] >= jobs.MIN_QUALITY for doc_id in ids] == [True] * 320 + [False] * 80
+    assert summed.prior == pytest.approx(collected.prior, abs=0.01)
+    assert scores == pytest.approx(exact, abs=0.05)
+
+
 def test_held_out_labels_and_the_layout_do_not_change_the_model(frame):
     docs = frame(numbered(corpus(0)), DOCS)
     labels = [(i, int(i < 140)) for i in range(200)]
