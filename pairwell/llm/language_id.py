@@ -129,13 +129,13 @@ def find_language_spans(docs: DataFrame, model: LanguageModel, reach: int = 40,
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
-    """Each text gets a random place among those of its language. The first places of all languages make the sample."""
-    sizes = Lookup.of(labelled.groupBy("lang").count())
-    usable = join_lookup(labelled.select("lang", whole_text("text").alias("text")), sizes, "lang")
+    """Each distinct text gets a random place among those of its language. The first places of all make the sample."""
+    usable = labelled.select("lang", whole_text("text").alias("text")).where(F.col("text").rlike(LETTER))
     draw = F.xxhash64("text", F.lit(training.seed))
-    place = F.shiftrightunsigned(draw, 12) / (1 << 52) * F.col("count")
+    sizes = Lookup.of(usable.groupBy("lang").agg(F.count_distinct(draw).alias("n_texts")))
+    place = F.shiftrightunsigned(draw, 12) / (1 << 52) * F.col("n_texts")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    in_reach = usable.where((place < training.max_documents) & F.col("text").rlike(LETTER))
+    in_reach = join_lookup(usable, sizes, "lang").where(place < training.max_documents)
     excerpts = in_reach.select(place.alias("place"), "lang", F.substring("text", start, EXCERPT_CHARS).alias("excerpt"))
     return excerpts.distinct().orderBy(excerpts.columns).limit(training.max_documents)
 

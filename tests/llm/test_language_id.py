@@ -57,6 +57,16 @@ def test_the_whole_text_is_pooled_and_a_rare_language_is_learned(frame, model):
     assert row.lang_pred == "xb" and row.lang_scores == pytest.approx({"xa": 0.25, "xb": 0.75}, abs=0.05)
 
 
+def test_copies_and_letterless_rows_do_not_cost_a_language_its_share(frame):
+    rows = [(prose(seed, 40, SYLLABLES[lang]), lang) for lang, n in (("xa", 300), ("xb", 5)) for seed in range(n)]
+    extras = [[], [rows[-1]] * 20_000, [(str(number), "xb") for number in range(20_000)]]
+    training = Training(max_documents=20, n_steps=3)
+    plain, *padded = (fit_language_model(frame(rows + extra, "text string, lang string"), training) for extra in extras)
+    for fitted in padded:
+        assert fitted.languages == ["xa", "xb"]
+        assert all(map(np.array_equal, fitted.network, plain.network))
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(frame, model):
     first, second = prose(902, 80, SYLLABLES["xa"]).replace(".", " –"), prose(903, 50, SYLLABLES["xb"])
     docs = frame(numbered([None, f"{first} {second}", "123", second]), DOCS)
