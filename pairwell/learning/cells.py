@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwell.operators.rating_audit import STAR_SCALE
-from pairwell.tasks import task_count
+from pairwell.tasks import spread_by, task_count
 from pairwell.workspace import materialize
 
 MIN_CELLS_TO_HOLD_OUT = 5
@@ -16,7 +16,7 @@ CELLS_PER_TASK = 1_000_000
 
 def star_cells(ratings: DataFrame) -> DataFrame:
     """``(user_id, item_id, rating, at)``: the mean and the latest time of the ratings that are on the scale."""
-    on_scale = ratings.where(F.col("rating").between(*STAR_SCALE))
+    on_scale = spread_by(ratings.where(F.col("rating").between(*STAR_SCALE)), "user_id", ratings.count())
     return on_scale.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("at"))
 
 

@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.learning.biases import fit_biases
+from pairwell.learning.factors import fit_factors, random_start
 from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.ranking import with_global_rank
 from pairwell.operators.rating_audit import STAR_SCALE
-from pairwell.tasks import shard_of, task_count
-from pairwell.workspace import literal_table
+from pairwell.tasks import shard_of, spread_by, task_count
+from pairwell.workspace import literal_table, materialize
 
 CELLS_PER_BLOCK = 2_000_000
 CELLS_PER_COPY = 250_000
@@ -22,8 +22,7 @@ USER_DAMPING = 3
 class RatingModel:
     """A mean, ``users`` with a bias and factors, and ``films`` with a bias and factors per ``copy``.
 
-    ALS gathers all ratings of a film in one task. A film with very many is therefore learned as several
-    copies, each from its own share of the users.
+    A film with very many ratings is learned as several copies, each from its own share of the users.
     """
 
     global_mean: float
@@ -65,22 +64,19 @@ def fit_rating_model(
     biases = fit_biases(cells, iterations=1, user_damping=USER_DAMPING)
     copies = biases.films.frame.withColumn("n_copies", F.ceil(F.col("film_cells") / cells_per_copy))
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    films = Lookup.of(with_global_rank(copies, ["item_id", "copy"], "item"))
-    users = with_global_rank(biases.users, ["user_id"], "user")
+    films = Lookup.of(with_global_rank(copies, ["item_id", "copy"], "item").withColumn("item", F.col("item") - 1))
 
-    numbered = _join_films(cells, films).join(users, "user_id")
-    residual = F.col("rating") - biases.global_mean - F.col("user_bias") - F.col("film_bias")
-    user_factors = film_factors = literal_table(cells.sparkSession, [], "id int, features array<float>")
+    starts = literal_table(cells.sparkSession, [], "user_id bigint, start array<float>")
     if n_cells := cells.count():
-        als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
-        als.setNumBlocks(task_count(cells.sparkSession, n_cells, CELLS_PER_BLOCK))
-        model = als.fit(numbered.select("user", "item", residual.alias("rating")))
-        user_factors, film_factors = model.userFactors, model.itemFactors
-    return RatingModel(
-        biases.global_mean,
-        users.join(user_factors.toDF("user", "user_factors"), "user").drop("user"),
-        films.frame.join(film_factors.toDF("item", "film_factors"), "item").drop("item"),
-    )
+        starts = random_start(biases.users, task_count(cells.sparkSession, n_cells, CELLS_PER_BLOCK), rank, seed)
+    own, users, starts = (spread_by(rows, "user_id", n_cells) for rows in (cells, biases.users, starts))
+    residual = F.col("rating") - biases.global_mean - F.col("user_bias") - F.col("film_bias")
+    cell = F.struct(F.col("item").cast("int").alias("items"), residual.cast("float").alias("residuals"))
+    rated = _join_films(own.join(users, "user_id"), films).where(F.isnotnull("item"))
+    gathered = rated.groupBy(users.columns).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    profiles = materialize(gathered.select(*users.columns, "cells.items", "cells.residuals").join(starts, "user_id"))
+    users, film_factors = fit_factors(profiles, films.frame.count(), rank, iterations, regularization)
+    return RatingModel(biases.global_mean, users, films.frame.join(film_factors, "item").drop("item"))
 
 
 def prediction_errors(predictions: DataFrame, training: DataFrame, global_mean: float) -> DataFrame:
