@@ -13,6 +13,7 @@ from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, overlap_can
 from pairwell.operators.profiling import aggregate_rows
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH, user_based_lists
+from pairwell.tasks import spread_by
 from pairwell.workspace import materialize
 
 # One film in this many is hidden from a target's history.
@@ -71,6 +72,8 @@ def latest_favourites(ratings: DataFrame) -> DataFrame:
 def hit_rates(hidden: DataFrame, lists: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For each ``k`` up to ``count``, how many users find their one hidden film at rank ``k`` or better."""
     trials = hidden.select(F.col("user_id").alias("target_id"), F.col("item_id").alias("hidden_id"))
+    n_listed = hidden.count() * count
+    trials, lists = (spread_by(rows, "target_id", n_listed) for rows in (trials, lists))
     rank = F.col("rank")
 
     def figures(k: int) -> dict[str, Column]:

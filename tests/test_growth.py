@@ -8,7 +8,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from pairwell.learning.rating_model import fit_rating_model
-from tests.support import day, rows
+from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
+from pairwell.plans.inputs import read_history
+from tests.support import assert_same_rows, day, metric_total, rows, session_settings
 
 N_USERS, N_FILMS = 500, 12
 N_RATINGS = N_USERS * N_FILMS
@@ -51,3 +53,23 @@ def test_the_factors_are_those_of_mllibs_als(spark):
     als = ALS(rank=8, maxIter=5, seed=42, userCol="user_id", itemCol="item_id").setNumBlocks(2).fit(residuals)
     found, expected = rows(model.users.select("user_id", "user_factors")), rows(als.userFactors)
     assert found == [(user, pytest.approx(factors, abs=1e-6)) for user, factors in expected]
+
+
+def shuffled(frame):
+    return metric_total(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def test_hiding_more_pairs_than_can_be_broadcast_leaves_the_other_ratings_in_place(spark, crowd):
+    history = read_history(spark, crowd, 0)
+    with session_settings(spark, {BROADCAST_SETTING: "2000"}):
+        past = history.without(history.ratings.where("item_id = 3")).ratings
+        assert shuffled(past) < N_RATINGS / 3
+    assert_same_rows(past, history.ratings.where("item_id != 3"))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_crowded_filter_of_keys_changes_no_row_of_a_join(spark, frame, how):
+    facts = frame([(n % 90 or None, n % 7 or None, n % 2) for n in range(900)], "a bigint, b bigint, c int")
+    wanted = facts.where("a IS NULL OR a < 5").select("a", "b")
+    with session_settings(spark, {BROADCAST_SETTING: "16"}):
+        assert_same_rows(join_keys(facts, wanted, how), facts.join(wanted, ["a", "b"], how))
