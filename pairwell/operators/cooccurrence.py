@@ -2,28 +2,30 @@
 
 This is the product of a sparse matrix with its transpose. A self-join would emit a row for every pair
 within every group and leave a large group to one task. Here the groups are dealt out into shards. A
-task multiplies one shard's cells in memory and emits one row per distinct pair, so a hot member is
-split over all shards. A large group is split as well: its members are hashed into blocks, and each
-tile, meaning each pair of blocks, is a task of its own.
+task multiplies one shard's cells, a few whole groups at a time, and shuffles one row per distinct pair,
+so a hot member is split over all shards. A large group is split as well: its members are hashed into
+blocks, and each tile, meaning each pair of blocks, is a task of its own.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.functions.scores import MOMENTS
 from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.operators.sparse import product_terms
-from pairwell.tasks import by_task, shard_of
+from pairwell.operators.sparse import product_terms, run_starts, whole_groups
+from pairwell.tasks import MAX_PARTITIONS, shard_of
 
 MEMBERS_PER_BLOCK = 1024
 CELLS_PER_TASK = (50_000, 2_000_000)
+CELLS_PER_STEP = 200_000
 # Group sizes are estimated from this many cells per block. They decide the layout, never the result.
 PROBES_PER_BLOCK = 32
 
@@ -38,7 +40,8 @@ def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> D
     sums = MOMENTS if "value" in cells.columns else MOMENTS[:1]
     member_type = cells.schema["member"].dataType.simpleString()
     schema = f"a {member_type}, b {member_type}, n_common bigint" + "".join(f", {name} double" for name in sums[1:])
-    partial_sums = _deal_out(cells, members_per_block).applyInArrow(_multiply, schema)
+    multiply = partial(_multiply, cells_per_step=CELLS_PER_STEP)
+    partial_sums = _deal_out(cells, members_per_block).mapInArrow(multiply, schema)
     return partial_sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in sums))
 
 
@@ -48,8 +51,8 @@ def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
-    """Group the cells by task. ``side`` is -1 or 1 for the two blocks of a tile, and otherwise 0."""
+def _deal_out(cells: DataFrame, members_per_block: int) -> DataFrame:
+    """Partition the cells by task and sort them by group. ``side`` is -1 or 1 for a tile's two blocks, or else 0."""
     one_in = max(members_per_block // PROBES_PER_BLOCK, 1)
     # Unlike a random sample, a filter on the keys is pushed below whatever aggregate produced the cells.
     probes = cells.where(F.pmod(F.xxhash64("group", "member"), F.lit(one_in)) == 0)
@@ -66,7 +69,7 @@ def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
         return groups.select(cells.columns).withColumns(placed)
 
     if not large_cells:
-        return by_task(whole(cells), n_shards)
+        return whole(cells.repartition(min(n_shards, MAX_PARTITIONS), "group").sortWithinPartitions("group"))
 
     n_blocks = math.ceil(longest / members_per_block)
     n_tiles = math.comb(n_blocks + 1, 2)
@@ -82,7 +85,8 @@ def _deal_out(cells: DataFrame, members_per_block: int) -> GroupedData:
         .select(*cells.columns, F.signum(block - other).cast("byte"), task)
     )
     dealt = whole(join_lookup(cells, large, "group", "left_anti")).union(tiled)
-    return by_task(dealt, n_shards + n_tiles * shards_per_tile)
+    n_tasks = min(n_shards + n_tiles * shards_per_tile, MAX_PARTITIONS)
+    return dealt.repartitionById(n_tasks, "task").sortWithinPartitions("group", "task")
 
 
 def _n_shards(n_cells: float, cores: int) -> int:
@@ -92,9 +96,14 @@ def _n_shards(n_cells: float, cores: int) -> int:
     return max(min(waves * cores, math.ceil(n_cells / fewest_cells)), 1)
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's sums per pair. Members are numbered in their order, so that ``a < b`` in every task."""
-    cells = pa.Table.from_batches(batches)
+def _multiply(batches: Iterator[pa.RecordBatch], cells_per_step: int = CELLS_PER_STEP) -> Iterator[pa.RecordBatch]:
+    """One task's sums per pair and step. Spark adds up the steps before it shuffles them."""
+    for cells in whole_groups(batches, "group", cells_per_step):
+        yield from _sum_products(cells)
+
+
+def _sum_products(cells: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Some whole groups' sums per pair. Members are numbered in their order, so that ``a < b`` in every step."""
     members = cells["member"].unique().sort()
     width = len(members)
     member = pc.index_in(cells["member"], members).to_numpy().astype(np.int64)
@@ -116,14 +125,15 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _partner_runs(cells: pa.Table, member: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Cell numbers ``left`` and ``right``, such that ``left[i]`` meets ``length[i]`` of ``right`` from ``first[i]`` on.
 
-    A lane is one group's cells on one side. A cell meets the greater members of the opposite lane, or of
-    its own lane if the task has no sides. Sorted by lane and member, those lie next to each other.
+    A lane is one group's cells on one side of a task. A cell meets the greater members of the opposite lane, or of
+    its own lane if it has no side. Sorted by lane and member, those lie next to each other.
     """
-    side = cells["side"].to_numpy()
-    lane = 2 * pd.factorize(cells["group"].to_numpy())[0] + (side > 0)
+    side, is_first = cells["side"].to_numpy(), np.zeros(len(cells), bool)
+    is_first[run_starts(cells["group"])] = is_first[run_starts(cells["task"])] = True
+    lane = 2 * np.cumsum(is_first) + (side > 0)
     left = right = np.argsort(lane * width + member)
     lane, member = lane[left], member[left]
-    position, partner_lane = lane * width + member, lane ^ side.any()
+    position, partner_lane = lane * width + member, lane ^ (side != 0)
     if "passive" in cells.column_names:
         # The active cells are listed a second time, in further lanes, and passive cells look only there.
         passive, n_lanes = cells["passive"].to_numpy()[left], lane[-1] + 2

@@ -1,13 +1,17 @@
 """A job moves the ratings as seldom as it can, and what one task holds does not grow with them."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from pairwell.learning.rating_model import fit_rating_model
+from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
 from pairwell.plans.inputs import read_history
 from tests.support import assert_same_rows, day, metric_total, rows, session_settings
@@ -73,3 +77,20 @@ def test_a_crowded_filter_of_keys_changes_no_row_of_a_join(spark, frame, how):
     wanted = facts.where("a IS NULL OR a < 5").select("a", "b")
     with session_settings(spark, {BROADCAST_SETTING: "16"}):
         assert_same_rows(join_keys(facts, wanted, how), facts.join(wanted, ["a", "b"], how))
+
+
+def test_the_memory_for_pair_sums_does_not_grow_with_the_cells_of_a_task():
+    def batches(n_cells):
+        for cell in np.split(np.arange(n_cells), n_cells // 10_000):
+            zeros = np.zeros(len(cell), np.int8)
+            yield pa.record_batch({"group": cell // 3, "member": cell % 30, "side": zeros, "task": zeros})
+
+    def peak(n_cells):
+        tracemalloc.start()
+        try:
+            assert sum(sums["n_common"].sum().as_py() for sums in cooccurrence._multiply(batches(n_cells))) == n_cells
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1_800_000) < 1.5 * peak(450_000)
