@@ -26,7 +26,9 @@ PAIR = ["target_id", "item_id"]
 
 def hybrid_candidates(history: RatingHistory, targets: Lookup) -> DataFrame:
     """Every unseen catalogue film that either recommender can offer a target, with its ``SIGNALS``."""
-    by_users = good_scores(neighbor_scores(history, similar_users(history, targets))).select(
+    # The search for neighbours drops rows without a film. With the same filter, the scores share its shuffle.
+    scores = neighbor_scores(history, similar_users(history, targets)).where(F.isnotnull("item_id"))
+    by_users = good_scores(scores).select(
         *PAIR,
         F.lit(1.0).alias("from_users"),
         F.col("score").alias("user_score"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
+from pairwell.plans import neighbors
 from pairwell.plans.inputs import read_history
-from tests.support import assert_same_rows, day, metric_total, rows, session_settings
+from tests.support import assert_same_rows, day, metric_total, rows, session_settings, watch_writes
 
 N_USERS, N_FILMS = 500, 12
 N_RATINGS = N_USERS * N_FILMS
@@ -94,3 +95,25 @@ def test_the_memory_for_pair_sums_does_not_grow_with_the_cells_of_a_task():
             tracemalloc.stop()
 
     assert peak(1_800_000) < 1.5 * peak(450_000)
+
+
+def shuffles_per_rating(job, spark, folder, **options):
+    """The rows that a job shuffles for all that it writes and returns, over the number of ratings."""
+    counts = []
+    with watch_writes(lambda written, _: counts.append(shuffled(written))):
+        result = job(spark, folder, **options)
+    return (sum(counts) + shuffled(result)) / N_RATINGS
+
+
+@pytest.fixture
+def titled_crowd(inputs):
+    draw = random.Random(2)
+    return inputs.add(
+        movies=[(film, str(film), None) for film in range(N_FILMS)],
+        ratings=[(n % N_USERS, n // N_USERS, float(draw.randint(1, 5)), day(n)) for n in range(N_RATINGS)],
+        target_users=[(user, None) for user in range(3)],
+    )
+
+
+def test_neighbours_and_their_scores_take_one_shuffle_of_the_ratings(spark, titled_crowd):
+    assert shuffles_per_rating(neighbors.recommend_user_based, spark, titled_crowd, min_count=0) < 1.5
