@@ -117,3 +117,14 @@ def titled_crowd(inputs):
 
 def test_neighbours_and_their_scores_take_one_shuffle_of_the_ratings(spark, titled_crowd):
     assert shuffles_per_rating(neighbors.recommend_user_based, spark, titled_crowd, min_count=0) < 1.5
+
+
+@pytest.mark.parametrize("members_per_block", [5, 1000])
+def test_pair_sums_are_whole_when_batches_and_steps_end_within_a_group(spark, frame, monkeypatch, members_per_block):
+    records = [(n % 23 or None, n // 23, n % 5 / 2, n % 3 == 0) for n in range(23 * 12)]
+    cells = frame(records, "group bigint, member bigint, value double, passive boolean")
+    at_once = cooccurrence.pair_sums(cells).toArrow()
+    monkeypatch.setattr(cooccurrence, "CELLS_PER_STEP", 10)
+    monkeypatch.setattr(cooccurrence, "MAX_PARTITIONS", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(cooccurrence.pair_sums(cells, members_per_block), at_once)
