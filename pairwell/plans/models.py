@@ -16,6 +16,7 @@ from pairwell.operators.together import BasketCounts
 from pairwell.plans.inputs import read_all_baskets, read_clean_lines, read_history, read_targets
 from pairwell.sources.sinks import new_version, write_table
 from pairwell.sources.tables import read_table
+from pairwell.tasks import spread_by
 from pairwell.workspace import materialize, output_folder
 
 
@@ -74,7 +75,8 @@ def taste_segments(
     output, cells = output_folder(spark, output_dir), _stored_star_cells(spark, data_dir)
     centres = fit_segments(cells, n_segments, seed=seed)
     write_table(centres.frame, output, "segment_centres")
-    return write_table(assign_segments(cells, centres), output, "user_segments")
+    segments = assign_segments(spread_by(cells, "user_id", cells.count()), centres)
+    return write_table(segments, output, "user_segments")
 
 
 def product_embeddings(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
-from pairwell.plans import neighbors
+from pairwell.plans import models, neighbors
 from pairwell.plans.inputs import read_history
 from tests.support import assert_same_rows, day, metric_total, rows, session_settings, watch_writes
 
@@ -128,3 +128,8 @@ def test_pair_sums_are_whole_when_batches_and_steps_end_within_a_group(spark, fr
     monkeypatch.setattr(cooccurrence, "MAX_PARTITIONS", 2)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(cooccurrence.pair_sums(cells, members_per_block), at_once)
+
+
+def test_users_are_assigned_to_segments_in_tasks_of_bounded_size(spark, crowd, monkeypatch):
+    monkeypatch.setattr("pairwell.tasks.ROWS_PER_TASK", N_RATINGS // 6)
+    assert len(models.taste_segments(spark, crowd).inputFiles()) == 6
