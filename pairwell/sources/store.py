@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairwell.operators.lookup import broadcast_limit, join_keys
 from pairwell.workspace import literal_table, locate
 
 # Once a table has this many pieces, the newer ones are merged, to keep reading it cheap and its commits small.
@@ -105,19 +106,25 @@ class TableStore:
         base, changes = self._scan(table, pieces[:1]).drop(PIECE), self._scan(table, pieces[1:])
         values = F.struct(*(name for name in base.columns if name not in table.keys))
         newest = changes.groupBy(*table.keys).agg(F.max_by(values, PIECE).alias("row")).select(*table.keys, "row.*")
-        untouched = base.join(changes.select(*table.keys), list(table.keys), "left_anti")
+        if self._n_bytes(table, pieces[0]) > broadcast_limit(self.spark):
+            untouched = join_keys(base, changes.select(*table.keys), "left_anti")
+        else:
+            untouched = base.join(changes.select(*table.keys), list(table.keys), "left_anti")
         return newest.unionByName(untouched).select(base.columns)
 
     def _merge_newest(self, table: Table) -> None:
         """A piece is rewritten only when the newer ones have reached half its size, so each row is rewritten rarely."""
         pieces = self._pieces[table.name]
-        locations = (locate(self.spark, f"{self.root}/{table.name}/{piece}") for piece in pieces)
-        sizes = [file_system.getContentSummary(path).getLength() for file_system, path in locations]
+        sizes = [self._n_bytes(table, piece) for piece in pieces]
         first = next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(pieces) - 2)
         self._pieces[table.name] = pieces[:first]
         merged = self._resolve(table, pieces[first:])
         self._write_piece(table, merged.repartitionByRange(*table.keys) if table.keys else merged.hint("rebalance"))
 
+    def _n_bytes(self, table: Table, piece: str) -> int:
+        file_system, path = locate(self.spark, f"{self.root}/{table.name}/{piece}")
+        return file_system.getContentSummary(path).getLength()
+
     def _write_piece(self, table: Table, rows: DataFrame) -> DataFrame:
         pieces = self._pieces.setdefault(table.name, [])
         piece = f"{self.version + 1:012d}-{uuid.uuid4().hex}"

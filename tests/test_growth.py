@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
-from pairwell.plans import models, neighbors
+from pairwell.plans import models, neighbors, refresh
 from pairwell.plans.inputs import read_history
-from tests.support import assert_same_rows, day, metric_total, rows, session_settings, watch_writes
+from tests.support import (
+    assert_same_rows,
+    day,
+    metric_total,
+    rows,
+    session_settings,
+    sql_rows,
+    statement_of,
+    watch_writes,
+)
 
 N_USERS, N_FILMS = 500, 12
 N_RATINGS = N_USERS * N_FILMS
@@ -133,3 +142,16 @@ def test_pair_sums_are_whole_when_batches_and_steps_end_within_a_group(spark, fr
 def test_users_are_assigned_to_segments_in_tasks_of_bounded_size(spark, crowd, monkeypatch):
     monkeypatch.setattr("pairwell.tasks.ROWS_PER_TASK", N_RATINGS // 6)
     assert len(models.taste_segments(spark, crowd).inputFiles()) == 6
+
+
+@pytest.fixture
+def delivery(inputs, crowd):
+    lines = "userId,movieId,rating,timestamp\n1,1,0.5,2030-01-01 00:00:00\n9999,2,4.0,2030-01-01 00:00:00\n"
+    return inputs.add(rating_files=[("a.csv", day(0), lines)])
+
+
+def test_an_upsert_shuffles_the_history_only_to_store_it(spark, delivery):
+    job = refresh.upsert_latest_ratings
+    with session_settings(spark, {BROADCAST_SETTING: "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_per_rating(job, spark, delivery) < 1.5
+        assert_same_rows(job(spark, delivery), sql_rows(delivery, statement_of(job)))
