@@ -7,6 +7,7 @@ from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import title_counts
 from pairwell.operators.rating_matrix import TALLIES, mean_rating, rating_tallies
 from pairwell.sources.store import Table, TableStore
+from pairwell.tasks import spread_by
 from pairwell.workspace import materialize
 
 MATRIX = Table(
@@ -40,5 +41,5 @@ def update_matrix(store: TableStore, tallies: DataFrame, titled: Lookup, min_cou
     cells = filled.select(*MATRIX.keys, mean_rating().alias("rating"), "n_ratings")
     promoted = store.read_matching(WAITING_CELLS, common.frame.where("was_rare"), ("title_id",))
     entering = promoted.join(cells, list(MATRIX.keys), "left_anti").unionByName(cells)
-    store.add(MATRIX, join_lookup(entering, common, "title_id"))
+    store.add(MATRIX, join_lookup(spread_by(entering, "user_id", tallies.count()), common, "title_id"))
     store.add(WAITING_CELLS, join_lookup(cells, common, "title_id", "left_anti"))

@@ -20,10 +20,11 @@ from pairwell.operators.rating_matrix import add_up, mean_rating, rating_tallies
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import read_history
 from pairwell.sources.store import Table, TableStore, open_store
-from pairwell.sources.tables import read_table, stream_table
+from pairwell.sources.tables import count_arrived, read_table, stream_table
 from pairwell.state.ledger import LEDGER, ingest_rating_files
 from pairwell.state.matrix import MATRIX, running_tallies, update_matrix
 from pairwell.streaming.sinks import FITTED, maintain_tables
+from pairwell.tasks import spread_by
 from pairwell.workspace import materialize, output_folder
 
 TITLED_FILMS = Table("titled_films", "item_id bigint, title string, title_id bigint")
@@ -69,9 +70,10 @@ def stream_rating_matrix(
         store.replace(TITLED_FILMS, with_title_ids(read_table(spark, data_dir, "movies")))
 
     titled = Lookup.of(open_store(spark, f"{output}/{FITTED}", fit).read(TITLED_FILMS))
-    tallies = running_tallies(stream_table(spark, data_dir, "ratings"), titled)
+    n_ratings = count_arrived(spark, data_dir, "ratings")
+    tallies = running_tallies(spread_by(stream_table(spark, data_dir, "ratings"), "user_id", n_ratings), titled)
     apply = partial(update_matrix, titled=titled, min_count=min_count)
-    maintain_tables(tallies, output, apply, interval).awaitTermination()
+    maintain_tables(tallies, output, apply, interval, n_ratings).awaitTermination()
     return TableStore(spark, output).read(MATRIX).drop("title_id")
 
 

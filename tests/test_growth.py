@@ -15,6 +15,7 @@ from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
 from pairwell.plans import models, neighbors, refresh
 from pairwell.plans.inputs import read_history
+from pairwell.streaming.films import stream_rating_matrix
 from tests.support import (
     assert_same_rows,
     day,
@@ -155,3 +156,13 @@ def test_an_upsert_shuffles_the_history_only_to_store_it(spark, delivery):
     with session_settings(spark, {BROADCAST_SETTING: "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles_per_rating(job, spark, delivery) < 1.5
         assert_same_rows(job(spark, delivery), sql_rows(delivery, statement_of(job)))
+
+
+def test_the_state_of_the_streamed_matrix_is_partitioned_for_the_waiting_ratings(
+    spark, titled_crowd, output, monkeypatch
+):
+    monkeypatch.setattr("pairwell.streaming.sinks.KEYS_PER_PARTITION", N_RATINGS // 6)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert stream_rating_matrix(spark, titled_crowd, output_dir=output, min_count=0).count() == N_RATINGS
+    assert len(list(Path(output).glob("_checkpoint/state/0/[0-9]*"))) == 6
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
