@@ -166,3 +166,8 @@ def test_the_state_of_the_streamed_matrix_is_partitioned_for_the_waiting_ratings
     assert stream_rating_matrix(spark, titled_crowd, output_dir=output, min_count=0).count() == N_RATINGS
     assert len(list(Path(output).glob("_checkpoint/state/0/[0-9]*"))) == 6
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_refresh_of_similarities_shuffles_only_the_users_of_the_delivery_again(spark, delivery):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_per_rating(refresh.refresh_item_similarities, spark, delivery) < 2.8
