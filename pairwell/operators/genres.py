@@ -19,7 +19,7 @@ from pairwell.operators.popularity import count_by_film
 from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import mean_rating, rating_totals
 from pairwell.operators.user_based import LIST_LENGTH
-from pairwell.tasks import by_task, shard_of, task_count
+from pairwell.tasks import by_task, shard_of, spread_by, task_count
 
 # The mean stars from which a film is liked, and the catalogue's word for a film without a genre.
 LIKED_STARS = 3.5
@@ -39,8 +39,10 @@ def genre_lists(movies: DataFrame, ratings: DataFrame, count: int = LIST_LENGTH)
     genres = F.sort_array(F.array_except(F.split("genres", r"\|"), F.lit(["", NO_GENRE])))
     described = movies.select("item_id", genres.alias("genres")).where(F.size("genres") > 0)
     films = Lookup.of(described.join(count_by_film(ratings).select("item_id", "n_rows"), "item_id", "left").fillna(0))
-    liked = F.flatten(F.collect_list(F.when(mean_rating() >= LIKED_STARS, F.col("genres"))))
-    rated = join_lookup(rating_totals(ratings), films.select("item_id", "genres"), "item_id")
+    # As one text, the liked genres take a fraction of the bytes of a list.
+    spelled = films.select("item_id", F.array_join("genres", "|").alias("genres"))
+    liked = F.array_join(F.collect_list(F.when(mean_rating() >= LIKED_STARS, F.col("genres"))), "|")
+    rated = join_lookup(rating_totals(spread_by(ratings, "user_id", ratings.count())), spelled, "item_id")
     users = rated.groupBy("user_id").agg(liked.alias("liked"), F.collect_list("item_id").alias("seen"))
 
     n_films, n_ratings = films.frame.agg(F.count("*"), F.zeroifnull(F.sum("n_rows"))).first()
@@ -53,7 +55,7 @@ def genre_lists(movies: DataFrame, ratings: DataFrame, count: int = LIST_LENGTH)
     def pick(askers: pa.Table, offers: pa.Table) -> pa.Table:
         return _best_unseen(askers, offers.sort_by([("n_rows", "descending"), ("item_id", "ascending")]), count)
 
-    tiles = by_task(askers.where(F.size("liked") > 0), last + 1).cogroup(by_task(offers, last + 1))
+    tiles = by_task(askers.where(F.col("liked") != ""), last + 1).cogroup(by_task(offers, last + 1))
     picks = tiles.applyInArrow(pick, "user_id bigint, item_id bigint, n_rows bigint, score double")
     best = top_k(picks, ["user_id"], [F.desc("score"), F.desc("n_rows"), "item_id"], count)
     return best.select("user_id", "rank", "item_id", "score")
@@ -63,6 +65,7 @@ def _best_unseen(users: pa.Table, films: pa.Table, count: int) -> pa.Table:
     """``films`` are sorted by popularity, so a film's row number breaks ties."""
     if not (len(users) and len(films)):
         return PICKS.empty_table()
+    users = users.drop_columns("liked").append_column("liked", pc.split_pattern(users["liked"], "|"))
     in_use = [pc.list_flatten(lists).unique() for lists in (users["liked"], films["genres"])]
     vocabulary = pa.concat_arrays(in_use).unique()
     kinds = pc.binary_join(films["genres"], "|").combine_chunks().dictionary_encode().indices.to_numpy()

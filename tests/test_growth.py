@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
-from pairwell.plans import models, neighbors, refresh
+from pairwell.plans import films, models, neighbors, refresh
 from pairwell.plans.inputs import read_history
 from pairwell.streaming.films import stream_rating_matrix
 from tests.support import (
@@ -171,3 +171,9 @@ def test_the_state_of_the_streamed_matrix_is_partitioned_for_the_waiting_ratings
 def test_a_refresh_of_similarities_shuffles_only_the_users_of_the_delivery_again(spark, delivery):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles_per_rating(refresh.refresh_item_similarities, spark, delivery) < 2.8
+
+
+def test_genre_profiles_are_shuffled_once_and_whole(spark, crowd):
+    profile_and_pick = 2 / N_FILMS
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert shuffles_per_rating(films.recommend_by_genre, spark, crowd) < 1.02 + profile_and_pick
