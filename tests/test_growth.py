@@ -177,3 +177,7 @@ def test_genre_profiles_are_shuffled_once_and_whole(spark, crowd):
     profile_and_pick = 2 / N_FILMS
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert shuffles_per_rating(films.recommend_by_genre, spark, crowd) < 1.02 + profile_and_pick
+
+
+def test_all_users_neighbours_shuffle_the_ratings_once_for_the_panel_and_once_for_the_search(spark, titled_crowd):
+    assert shuffles_per_rating(neighbors.approx_similar_users, spark, titled_crowd, min_count=0, min_recall=0.1) < 2.5
