@@ -30,18 +30,19 @@ CELLS_PER_STEP = 200_000
 PROBES_PER_BLOCK = 32
 
 
-def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
+def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK, n_shards: int | None = None) -> DataFrame:
     """One row per pair of members ``a < b`` that share a group, with ``n_common`` such groups.
 
     ``cells`` has one row per ``group`` and ``member``, and is read more than once. If it also has a
     ``value``, the result has all ``MOMENTS``, with ``x`` the value of ``a`` and ``y`` that of ``b``. If it
     has a ``passive`` flag, a group adds nothing to a pair whose two cells are both flagged.
+    Cells that are already partitioned by group into ``n_shards`` stay where they are, unless a group is large.
     """
     sums = MOMENTS if "value" in cells.columns else MOMENTS[:1]
     member_type = cells.schema["member"].dataType.simpleString()
     schema = f"a {member_type}, b {member_type}, n_common bigint" + "".join(f", {name} double" for name in sums[1:])
     multiply = partial(_multiply, cells_per_step=CELLS_PER_STEP)
-    partial_sums = _deal_out(cells, members_per_block).mapInArrow(multiply, schema)
+    partial_sums = _deal_out(cells, members_per_block, n_shards).mapInArrow(multiply, schema)
     return partial_sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in sums))
 
 
@@ -51,7 +52,7 @@ def both_directions(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), *(name for name in pairs.columns if name not in ("a", "b")))
 
 
-def _deal_out(cells: DataFrame, members_per_block: int) -> DataFrame:
+def _deal_out(cells: DataFrame, members_per_block: int, n_shards: int | None) -> DataFrame:
     """Partition the cells by task and sort them by group. ``side`` is -1 or 1 for a tile's two blocks, or else 0."""
     one_in = max(members_per_block // PROBES_PER_BLOCK, 1)
     # Unlike a random sample, a filter on the keys is pushed below whatever aggregate produced the cells.
@@ -62,7 +63,7 @@ def _deal_out(cells: DataFrame, members_per_block: int) -> DataFrame:
     figures = F.sum(F.when(~is_large, size)), F.sum(F.when(is_large, size)), F.max(size)
     small_cells, large_cells, longest = sizes.agg(*map(F.zeroifnull, figures)).first()
     cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_shards = _n_shards(small_cells, cores)
+    n_shards = n_shards or _n_shards(small_cells, cores)
 
     def whole(groups: DataFrame) -> DataFrame:
         placed = {"side": F.lit(0).cast("byte"), "task": shard_of("group", n_shards)}

@@ -12,15 +12,16 @@ from pairwell.operators.ranking import top_k
 from pairwell.operators.rating_matrix import RatingHistory
 
 
-def film_moments(matrix: DataFrame) -> DataFrame:
+def film_moments(matrix: DataFrame, n_shards: int | None = None) -> DataFrame:
     """The ``MOMENTS`` of every two films ``a < b`` of a ``film_matrix`` that share a user."""
-    return pair_sums(matrix.withColumnsRenamed({"user_id": "group", "item_id": "member", "rating": "value"}))
+    cells = matrix.withColumnsRenamed({"user_id": "group", "item_id": "member", "rating": "value"})
+    return pair_sums(cells, n_shards=n_shards)
 
 
-def seed_moments(matrix: DataFrame, seeds: Lookup) -> DataFrame:
+def seed_moments(matrix: DataFrame, seeds: Lookup, n_shards: int | None = None) -> DataFrame:
     """The ``film_moments`` of the pairs with at least one ``seed_item_id``. No other product is computed."""
     marks = seeds.select(F.col("seed_item_id").alias("item_id"), F.lit(False).alias("passive")).distinct()
-    return film_moments(join_lookup(matrix, marks, "item_id", "left").fillna({"passive": True}))
+    return film_moments(join_lookup(matrix, marks, "item_id", "left").fillna({"passive": True}), n_shards)
 
 
 def add_moments(*parts: DataFrame, minus: DataFrame | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def best_correlated(correlations: DataFrame, per: str, count: int) -> DataFrame:
 def seed_correlations(history: RatingHistory, seeds: Lookup) -> DataFrame:
     """``(seed_item_id, item_id, n_common, correlation)`` wherever defined, once per distinct seed."""
     distinct = seeds.select("seed_item_id").distinct()
-    return join_lookup(_directed(seed_moments(history.by_film(), seeds)), distinct, "seed_item_id")
+    return join_lookup(_directed(seed_moments(history.by_film(), seeds, history.n_tasks)), distinct, "seed_item_id")
 
 
 def _directed(moments: DataFrame) -> DataFrame:

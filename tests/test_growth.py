@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
-from pairwell.plans import films, models, neighbors, refresh
+from pairwell.plans import films, models, neighbors, refresh, similarity
 from pairwell.plans.inputs import read_history
 from pairwell.streaming.films import stream_rating_matrix
 from tests.support import (
@@ -181,3 +181,7 @@ def test_genre_profiles_are_shuffled_once_and_whole(spark, crowd):
 
 def test_all_users_neighbours_shuffle_the_ratings_once_for_the_panel_and_once_for_the_search(spark, titled_crowd):
     assert shuffles_per_rating(neighbors.approx_similar_users, spark, titled_crowd, min_count=0, min_recall=0.1) < 2.5
+
+
+def test_seeds_are_correlated_in_the_partitions_of_the_matrix(spark, crowd):
+    assert shuffles_per_rating(similarity.recommend_item_based, spark, crowd) < 1.5
