@@ -6,19 +6,25 @@ an item adds up these gains over all they own, on top of a share of the item's g
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.functions.missing import or_empty
 from pairwell.operators.cooccurrence import both_directions, pair_sums
 from pairwell.operators.lookup import Lookup, join_lookup
-from pairwell.operators.ranking import in_rank_order, top_k, with_global_rank
-from pairwell.tasks import task_count
+from pairwell.operators.ranking import top_k, with_global_rank
+from pairwell.operators.sparse import product_terms
+from pairwell.tasks import ROWS_PER_TASK, by_task, shard_of, task_count
+from pairwell.workspace import materialize
 
 # Owners added to an item's count, so that a few coincidences do not make a strong link.
 GAIN_DAMPING = 10
 POPULARITY_WEIGHT = 0.3
-CELLS_PER_TASK = 250_000
+# The gain of an item for itself, which keeps it off the list of whoever owns it.
+OWNED = -np.inf
 
 
 @dataclass(frozen=True)
@@ -33,21 +39,31 @@ class AffinityModel:
 
         An item that no link offers scores by popularity alone. A user with ``n`` items therefore needs
         only the ``n + count`` most popular as further candidates for the list to be the true best.
+
+        There are several offers per owned item and few fall together, so they are never formed as rows. Each task
+        gets a shard of the users and the links of their items, and emits only the lists.
         """
-        n_tasks = task_count(owned.sparkSession, owned.count(), CELLS_PER_TASK)
-        owned = owned.select("user_id", "item_id").repartition(n_tasks, "user_id")
-        linked = join_lookup(owned, self.links, "item_id").select("user_id", F.col("offer_id").alias("item_id"), "gain")
-        positions = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position")
-        popular = join_lookup(owned.groupBy("user_id").count().select("user_id", positions), self.items, "position")
-        offers = linked.union(popular.select("user_id", "item_id", F.lit(0.0))).union(owned.select("*", F.lit(None)))
-        unseen = (
-            offers.groupBy("user_id", "item_id")
-            .agg(F.sum("gain").alias("gain"), F.bool_or(F.isnull("gain")).alias("is_owned"))
-            .where(~F.col("is_owned"))
-        )
-        score = F.col("gain") + POPULARITY_WEIGHT * F.col("share")
-        best = top_k(join_lookup(unseen, self.items, "item_id"), ["user_id"], [score.desc(), "position"], count)
-        return best.groupBy("user_id").agg(in_rank_order("item_id").alias("item_ids"))
+        if count < 1:
+            raise ValueError(f"the number of items per list must be at least 1, not {count}")
+        figures = F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))
+        n_cells, most_owned = owned.groupBy("user_id").count().agg(*figures).first()
+        n_tasks = task_count(owned.sparkSession, n_cells, ROWS_PER_TASK)
+        cells = owned.select("user_id", "item_id", shard_of("user_id", n_tasks).alias("task"))
+
+        known = self.items.where(F.isnotnull("item_id"))
+        offered = known.select(F.col("item_id").alias("offer_id"), "position", "share")
+        itself = known.frame.select("item_id", F.col("item_id").alias("offer_id"), F.lit(OWNED).alias("gain"))
+        links = Lookup.of(join_lookup(self.links.frame.unionByName(itself), offered, "offer_id"))
+        linked = join_lookup(materialize(cells.select("task", "item_id").distinct()), links, "item_id")
+        every_task = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1)))
+        popular = offered.frame.where(F.col("position") <= most_owned + count).withColumn("task", every_task)
+        offers = linked.unionByName(popular, allowMissingColumns=True)
+
+        def pick(shard: pa.Table, offers: pa.Table) -> pa.Table:
+            return _best_new_items(shard, offers, count)
+
+        schema = f"user_id {dict(cells.dtypes)['user_id']}, item_ids array<{dict(offers.dtypes)['offer_id']}>"
+        return by_task(cells, n_tasks).cogroup(by_task(offers, n_tasks)).applyInArrow(pick, schema)
 
     def save(self, folder: str) -> None:
         """Write the model as two tables into a new folder."""
@@ -99,3 +115,31 @@ def held_out_hit_rates(model: AffinityModel, training: DataFrame, lists: DataFra
         F.try_divide(F.count_if("hit"), F.count("*")).alias("hit_rate"),
         F.try_divide(F.count_if(baseline_hit), F.count("*")).alias("baseline_hit_rate"),
     )
+
+
+def _best_new_items(cells: pa.Table, offers: pa.Table, count: int) -> pa.Table:
+    """A cell meets the offers of its ``item_id``, and a user meets the most popular of the offers that have none."""
+    users, items = cells["user_id"].unique(), offers["item_id"].drop_null().unique()
+    user = pc.index_in(cells["user_id"], users).to_numpy()
+    item = pc.index_in(cells["item_id"], items).fill_null(len(items)).to_numpy()
+    offers = offers.append_column("source", pc.index_in(offers["item_id"], items).fill_null(-1))
+    offers = offers.sort_by([("source", "ascending"), ("position", "ascending")])
+    source, position, share = (offers[name].to_numpy() for name in ("source", "position", "share"))
+    gain, width = offers["gain"].fill_null(0.0).to_numpy(), position.max(initial=0) + 1
+    starts = np.searchsorted(source, np.arange(len(items) + 2))
+    n_popular = np.searchsorted(position[: starts[0]], np.bincount(user) + count, side="right")
+    row, first = np.append(user, np.arange(len(users))), np.append(starts[item], np.zeros_like(n_popular))
+
+    picks = [np.empty((2, 0), np.int64)]
+    for left, right in product_terms(row, first, np.append(np.diff(starts)[item], n_popular)):
+        pairs, term, slot = np.unique(row[left] * width + position[right], return_index=True, return_inverse=True)
+        owner, offer = pairs // width, right[term]
+        score = np.bincount(slot, gain[right]) + POPULARITY_WEIGHT * share[offer]
+        # The pairs come in order of popularity, which a stable sort keeps among equal scores.
+        best = np.lexsort((-score, owner))[np.arange(len(owner)) - np.searchsorted(owner, owner) < count]
+        picks.append(np.stack([owner, offer])[:, best[score[best] > OWNED]])
+
+    owner, offer = np.hstack(picks)
+    served, offsets = np.unique(owner, return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(offsets, len(owner)), offers["offer_id"].take(offer).combine_chunks())
+    return pa.table({"user_id": users.take(served), "item_ids": lists})

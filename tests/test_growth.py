@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from pairwell.learning.affinity import fit_affinity
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
@@ -185,3 +186,20 @@ def test_all_users_neighbours_shuffle_the_ratings_once_for_the_panel_and_once_fo
 
 def test_seeds_are_correlated_in_the_partitions_of_the_matrix(spark, crowd):
     assert shuffles_per_rating(similarity.recommend_item_based, spark, crowd) < 1.5
+
+
+def test_learned_lists_equal_scoring_every_item_without_a_row_per_offer(frame):
+    draw = random.Random(4)
+    owned = {user: draw.sample(range(user % 3 * 10, user % 3 * 10 + 20), draw.randint(1, 9)) for user in range(300)}
+    cells = frame([(user, item) for user in owned for item in owned[user]], "user_id bigint, item_id bigint")
+    model = fit_affinity(cells)
+    gains = {(link.item_id, link.offer_id): link.gain for link in model.links.frame.collect()}
+    shares = {item.item_id: item.share for item in model.items.frame.orderBy("position").collect()}
+
+    def best(own):
+        scores = {new: sum(gains.get((item, new), 0) for item in own) + 0.3 * shares[new] for new in shares}
+        return sorted((item for item in shares if item not in own), key=lambda item: -scores[item])[:10]
+
+    lists = model.recommend(cells)
+    assert rows(lists) == [(user, best(own)) for user, own in owned.items()]
+    assert metric_total(lists, "BroadcastHashJoin", "numOutputRows") < cells.count()
