@@ -203,3 +203,15 @@ def test_learned_lists_equal_scoring_every_item_without_a_row_per_offer(frame):
     lists = model.recommend(cells)
     assert rows(lists) == [(user, best(own)) for user, own in owned.items()]
     assert metric_total(lists, "BroadcastHashJoin", "numOutputRows") < cells.count()
+
+
+def test_users_who_share_only_a_blockbuster_with_the_targets_are_not_aggregated(spark, inputs):
+    n_users, n_targets, n_own = 200, 40, 5
+    rated = {user: [0, *range(user * n_own + 1, (user + 1) * n_own + 1)] for user in range(n_users)}
+    folder = inputs.add(
+        movies=[(film, str(film), None) for film in range(n_users * n_own + 1)],
+        ratings=[(user, film, 3.0, None) for user in rated for film in rated[user]],
+        target_users=[(user, None) for user in range(n_targets)],
+    )
+    candidates = neighbors.overlap_candidates(spark, folder, min_count=0)
+    assert metric_total(candidates, "HashAggregate", "numOutputRows") < n_users * n_targets
