@@ -215,3 +215,7 @@ def test_users_who_share_only_a_blockbuster_with_the_targets_are_not_aggregated(
     )
     candidates = neighbors.overlap_candidates(spark, folder, min_count=0)
     assert metric_total(candidates, "HashAggregate", "numOutputRows") < n_users * n_targets
+
+
+def test_coverage_shuffles_the_ratings_once_each_for_candidates_scores_and_seeds(spark, titled_crowd):
+    assert shuffles_per_rating(films.target_coverage, spark, titled_crowd, min_count=0) < 3.5
