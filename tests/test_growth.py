@@ -14,6 +14,7 @@ from pairwell.learning.affinity import fit_affinity
 from pairwell.learning.rating_model import fit_rating_model
 from pairwell.operators import cooccurrence
 from pairwell.operators.lookup import BROADCAST_SETTING, join_keys
+from pairwell.operators.wide import pivot_wide, unpivot_wide
 from pairwell.plans import films, models, neighbors, refresh, similarity
 from pairwell.plans.inputs import read_history
 from pairwell.streaming.films import stream_rating_matrix
@@ -219,3 +220,10 @@ def test_users_who_share_only_a_blockbuster_with_the_targets_are_not_aggregated(
 
 def test_coverage_shuffles_the_ratings_once_each_for_candidates_scores_and_seeds(spark, titled_crowd):
     assert shuffles_per_rating(films.target_coverage, spark, titled_crowd, min_count=0) < 3.5
+
+
+def test_the_empty_cells_of_a_wide_table_never_become_rows(frame):
+    cells = frame([(n, n, n / 2) for n in range(40)], "key bigint, position int, value double")
+    long = unpivot_wide(pivot_wide(cells, "key", 40), cells.select("position"), "double").select(cells.columns)
+    assert metric_total(long, "Generate", "numOutputRows") == 40
+    assert_same_rows(long, cells)
