@@ -227,3 +227,7 @@ def test_the_empty_cells_of_a_wide_table_never_become_rows(frame):
     long = unpivot_wide(pivot_wide(cells, "key", 40), cells.select("position"), "double").select(cells.columns)
     assert metric_total(long, "Generate", "numOutputRows") == 40
     assert_same_rows(long, cells)
+
+
+def test_seed_correlations_take_one_shuffle_of_the_ratings(spark, crowd):
+    assert shuffles_per_rating(similarity.seed_film_correlations, spark, crowd) < 1.5
