@@ -36,7 +36,7 @@ def pair_sums(cells: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK, n_sh
     ``cells`` has one row per ``group`` and ``member``, and is read more than once. If it also has a
     ``value``, the result has all ``MOMENTS``, with ``x`` the value of ``a`` and ``y`` that of ``b``. If it
     has a ``passive`` flag, a group adds nothing to a pair whose two cells are both flagged.
-    Cells that are already partitioned by group into ``n_shards`` stay where they are, unless a group is large.
+    Cells that are already partitioned by group into ``n_shards`` stay where they are; only large groups move.
     """
     sums = MOMENTS if "value" in cells.columns else MOMENTS[:1]
     member_type = cells.schema["member"].dataType.simpleString()
@@ -67,10 +67,10 @@ def _deal_out(cells: DataFrame, members_per_block: int, n_shards: int | None) ->
 
     def whole(groups: DataFrame) -> DataFrame:
         placed = {"side": F.lit(0).cast("byte"), "task": shard_of("group", n_shards)}
-        return groups.select(cells.columns).withColumns(placed)
+        return groups.select(cells.columns).repartition(min(n_shards, MAX_PARTITIONS), "group").withColumns(placed)
 
     if not large_cells:
-        return whole(cells.repartition(min(n_shards, MAX_PARTITIONS), "group").sortWithinPartitions("group"))
+        return whole(cells).sortWithinPartitions("group")
 
     n_blocks = math.ceil(longest / members_per_block)
     n_tiles = math.comb(n_blocks + 1, 2)
@@ -78,16 +78,17 @@ def _deal_out(cells: DataFrame, members_per_block: int, n_shards: int | None) ->
     block, other = F.pmod(F.hash("member"), F.lit(n_blocks)), F.col("other_block")
     greater = F.greatest(block, other)
     tile = F.shiftright(greater * (greater + 1), 1) + F.least(block, other)
-    task = n_shards + tile * shards_per_tile + shard_of("group", shards_per_tile)
+    task = tile * shards_per_tile + shard_of("group", shards_per_tile)
     large = Lookup.of(sizes.where(is_large))
     tiled = (
         join_lookup(cells, large, "group", "left_semi")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .select(*cells.columns, F.signum(block - other).cast("byte"), task)
+        .select(*cells.columns, F.signum(block - other).cast("byte"), task.alias("task"))
+        .repartitionById(min(n_tiles * shards_per_tile, MAX_PARTITIONS), "task")
     )
-    dealt = whole(join_lookup(cells, large, "group", "left_anti")).union(tiled)
-    n_tasks = min(n_shards + n_tiles * shards_per_tile, MAX_PARTITIONS)
-    return dealt.repartitionById(n_tasks, "task").sortWithinPartitions("group", "task")
+    # An anti-join would be pushed below the shuffle that produced the cells, which other steps could then not share.
+    small = join_lookup(cells, large, "group", "left").where(size.isNull())
+    return whole(small).union(tiled).sortWithinPartitions("group", "task")
 
 
 def _n_shards(n_cells: float, cores: int) -> int:

@@ -23,8 +23,10 @@ HIDE_ONE_IN = 5
 def coverage(history: RatingHistory, targets: Lookup, rule: NeighborRule = DEFAULT_RULE) -> DataFrame:
     """Per target, the size of every step of both recommenders, which shows where a list ran dry."""
     watched = watched_titles(history, targets)
-    candidates = materialize(overlap_candidates(history, watched, rule))
-    neighbors = candidates.where(rule.accepts())
+    # Most candidates are only counted, so nothing but their target is stored.
+    neighbor = F.when(rule.accepts(), F.struct("user_id", "correlation")).alias("neighbor")
+    candidates = materialize(overlap_candidates(history, watched, rule).select("target_id", neighbor))
+    neighbors = candidates.where(F.isnotnull("neighbor")).select("target_id", "neighbor.*")
     seeds = seeds_of(history.ratings, targets)
     steps = {
         "n_watched": watched.frame,

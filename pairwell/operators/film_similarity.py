@@ -50,7 +50,8 @@ def best_correlated(correlations: DataFrame, per: str, count: int) -> DataFrame:
 def seed_correlations(history: RatingHistory, seeds: Lookup) -> DataFrame:
     """``(seed_item_id, item_id, n_common, correlation)`` wherever defined, once per distinct seed."""
     distinct = seeds.select("seed_item_id").distinct()
-    return join_lookup(_directed(seed_moments(history.by_film(), seeds, history.n_tasks)), distinct, "seed_item_id")
+    moments = seed_moments(history.shared_by_film(), seeds, history.n_tasks)
+    return join_lookup(_directed(moments), distinct, "seed_item_id")
 
 
 def _directed(moments: DataFrame) -> DataFrame:

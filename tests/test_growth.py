@@ -222,6 +222,34 @@ def test_coverage_shuffles_the_ratings_once_each_for_candidates_scores_and_seeds
     assert shuffles_per_rating(films.target_coverage, spark, titled_crowd, min_count=0) < 3.5
 
 
+def test_coverage_scores_films_and_correlates_seeds_from_the_same_shuffle(spark, titled_crowd):
+    assert shuffles_per_rating(films.target_coverage, spark, titled_crowd, min_count=0) < 2.5
+
+
+def test_coverage_stores_no_correlation_of_a_candidate_who_is_only_counted(spark, titled_crowd):
+    paths = []
+    with watch_writes(lambda _, path: paths.append(path)):
+        result = films.target_coverage(spark, titled_crowd, min_count=0)
+    n_neighbors, n_candidates = result.agg(F.sum("n_neighbors"), F.sum("n_candidates")).first()
+    tables = [spark.read.parquet(path).toArrow().flatten() for path in paths]
+    stored = [table[name] for table in tables for name in table.column_names if name.endswith("correlation")]
+    assert 0 < sum(len(column.drop_null()) for column in stored) == n_neighbors < n_candidates
+
+
+def test_a_large_group_does_not_make_the_other_groups_move_again(spark):
+    n_cells, n_shards = 6000, 2
+    grid = spark.range(n_cells).selectExpr("if(id < 12, 0, id DIV 3) AS group", "id % 12 AS member")
+    sums = cooccurrence.pair_sums(grid.repartition(n_shards, "group").distinct(), 5, n_shards)
+    assert shuffled(sums) < 1.1 * n_cells
+    assert_same_rows(sums, cooccurrence.pair_sums(grid))
+
+
+def test_ratings_without_a_user_count_for_seeds_as_they_do_for_all_films(spark, inputs, crowd):
+    folder = inputs.add(ratings=[(None, film, 1.0, None) for film in range(N_FILMS)])
+    for job in (similarity.seed_film_correlations, similarity.item_correlations):
+        assert rows(job(spark, folder).select("n_common").distinct()) == [(N_USERS + 1,)]
+
+
 def test_the_empty_cells_of_a_wide_table_never_become_rows(frame):
     cells = frame([(n, n, n / 2) for n in range(40)], "key bigint, position int, value double")
     long = unpivot_wide(pivot_wide(cells, "key", 40), cells.select("position"), "double").select(cells.columns)
