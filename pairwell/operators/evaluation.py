recommendation_exposure: shuffle the ratings once

Symptom: Ten times the ratings took 17.4 times the shuffle (35 -> 612 MB) and 12.6 times the CPU.
Evidence: Ratings moved three times, for the matrix (141 MB), the pair sums (131 MB) and the seen films (140 MB), and five list rows per user moved too (55 MB); cells and lists grow as more films become common.
Fix: Sum the ratings per user once and hold the totals on the executors' disks for the run; correlate them and look up seen films in place, and move one seed per user instead of a list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2600 -> 1585 s, shuffle 9.97 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 7.58 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 11945 -> 8913 s, shuffle 65.53 -> 44.68 GB, spill 0.00 -> 0.00 GB, read 21.48 -> 46.73 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 2054 -> 1274 s, shuffle 7.73 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 6.44 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -49,14 +49,16 @@ def coverage(history: RatingHistory, targets: Lookup, rule: NeighborRule = DEFAU
 
 def exposure(history: RatingHistory, lists: DataFrame) -> DataFrame:
     """Per catalogue film, how often ``lists`` hold it, put it first, or repeat it to a user who has seen it."""
-    seen = history.totals.select(F.col("user_id").alias("target_id"), "item_id", F.lit(True).alias("seen"))
+    seen = history.totals.select("user_id", F.col("item_id").alias("seen_id"))
+    # An equality would make the film a second join key, and Spark would shuffle both sides although they lie by user.
+    same_film = F.col("item_id").between(F.col("seen_id"), F.col("seen_id"))
     counts = materialize(
-        lists.join(never_broadcast(seen), ["target_id", "item_id"], "left")
+        lists.join(never_broadcast(seen), (F.col("target_id") == F.col("user_id")) & same_film, "left")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("n_recommended"),
             F.count_if(F.col("rank") == 1).alias("n_first"),
-            F.count("seen").alias("n_already_seen"),
+            F.count("seen_id").alias("n_already_seen"),
         )
     )
     n_listed = counts.agg(F.sum("n_recommended")).scalar()

@@ -55,6 +55,12 @@ def item_based_lists(
 
 
 def all_item_based_lists(history: RatingHistory, count: int = LIST_LENGTH) -> DataFrame:
-    """``item_based_lists`` with every user as a target. A list is computed once per film, not per user."""
-    similar = Lookup.of(with_titles(most_similar(film_moments(history.by_film()), count), history.films))
-    return join_lookup(seeds_of(history.ratings), similar, "seed_item_id").select(LIST_COLUMNS)
+    """``item_based_lists`` with every user as a target. A list is computed once per film, not per user.
+
+    A held history is correlated where it lies, and each seed goes to its user's partition before it becomes a list.
+    """
+    seeds, n_shards = seeds_of(history.ratings), None
+    if history.is_held:
+        seeds, n_shards = seeds.repartition(history.n_tasks, "target_id"), history.n_tasks
+    similar = Lookup.of(with_titles(most_similar(film_moments(history.by_film(), n_shards), count), history.films))
+    return join_lookup(seeds, similar, "seed_item_id").select(LIST_COLUMNS)

@@ -4,9 +4,12 @@ They are built from tallies, ``(user_id, item_id, n_rows, n_ratings, rating_sum)
 up in any grouping. Tallies with one row per user and film are called totals.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,12 +108,30 @@ def matrix_sizes(tallies: DataFrame, films: Lookup, min_counts: tuple[int, ...])
 class RatingHistory:
     """What every film recommender starts from: the catalogue and the ratings.
 
-    Nothing of the size of the ratings is stored. Each view filters the rows that it needs before it shuffles them.
+    Unless the history is ``held``, nothing of the size of the ratings is stored, and each view filters the rows that
+    it needs before it shuffles them.
     """
 
     movies: DataFrame
     ratings: DataFrame
     min_count: int = MIN_COUNT
+    is_held: bool = False
+
+    @contextmanager
+    def held(self) -> Iterator["RatingHistory"]:
+        """The history for a job with several passes over all users, which then share one shuffle of the ratings.
+
+        Until the block ends, the totals lie on the executors' disks, partitioned by user. Spark computes a lost part
+        again. The block's results must be stored by its end.
+        """
+        history = replace(self, is_held=True)
+        totals = history.totals.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Spark plans with the partitioning of persisted rows only once they have been computed.
+            totals.count()
+            yield history
+        finally:
+            totals.unpersist()
 
     def without(self, hidden: DataFrame) -> "RatingHistory":
         """The history as if the ``(user_id, item_id)`` pairs of ``hidden`` had never been rated."""
@@ -132,8 +153,8 @@ class RatingHistory:
 
     @property
     def totals(self) -> DataFrame:
-        """One tally per user and film."""
-        return rating_totals(self.ratings)
+        """One tally per user and film, partitioned by user if the history is held."""
+        return rating_totals(self.ratings.repartition(self.n_tasks, "user_id") if self.is_held else self.ratings)
 
     def totals_of(self, wanted: Lookup, key: str) -> DataFrame:
         """The totals of some users or some films."""
@@ -156,6 +177,8 @@ class RatingHistory:
 
     def by_film(self) -> DataFrame:
         """The matrix by film, partitioned by user."""
+        if self.is_held:
+            return film_matrix(self.totals, self.films)
         kept = of_kept_films(self.ratings, self.films)
         return _filled_cells(rating_totals(kept.repartition(self.n_tasks, "user_id")))
 

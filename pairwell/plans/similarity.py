@@ -102,7 +102,8 @@ def recommend_item_based_all_users(
 def recommendation_exposure(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Measure how all users' item-based lists spread over the catalogue, and how often they repeat a seen film."""
     history = read_history(spark, data_dir, min_count)
-    return exposure(history, all_item_based_lists(history))
+    with history.held() as held:
+        return exposure(held, all_item_based_lists(held))
 
 
 def item_based_holdout_hit_rate(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
