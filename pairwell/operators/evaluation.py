item_based_holdout_hit_rate: scan the ratings three times, not six

Symptom: The job read 104.4 million rows for 16.8 million ratings.
Evidence: Two scans found the hidden films, and four more repeated the same anti-join for film counts, group sizes, the matrix and the seeds; the matrix and the lists were then shuffled by user again.
Fix: Compute the five-star rows and the matrix once and hold them on the executors' disks for the run; find the hidden films in one aggregate, and use the matrix and the lists where they lie. recommend_item_based_all_users shares the held matrix and was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2661 -> 2221 s, shuffle 9.41 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 8.46 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 18094 -> 10946 s, shuffle 67.68 -> 52.26 GB, spill 0.00 -> 0.00 GB, read 56.41 -> 56.18 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3157 -> 1850 s, shuffle 7.44 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 7.72 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairwell.functions.missing import is_present
 from pairwell.functions.scores import rounded
-from pairwell.operators.item_based import TOP_RATING, item_based_lists, latest_top_rated, seeds_of
+from pairwell.operators.item_based import item_based_lists, latest_top_rated, seeds_of
 from pairwell.operators.lookup import Lookup, join_lookup, never_broadcast
 from pairwell.operators.neighbors import DEFAULT_RULE, NeighborRule, overlap_candidates, watched_titles
 from pairwell.operators.profiling import aggregate_rows
@@ -68,16 +68,15 @@ def exposure(history: RatingHistory, lists: DataFrame) -> DataFrame:
 
 def latest_favourites(ratings: DataFrame) -> DataFrame:
     """``(user_id, item_id)``: the seed of every user who has another five-star film to fall back on."""
-    favourites = ratings.where(F.col("rating") == TOP_RATING).groupBy("user_id")
-    testable = favourites.agg((F.min("item_id") < F.max("item_id")).alias("several")).where("several")
-    return latest_top_rated(ratings).join(testable, "user_id").select("user_id", "item_id")
+    seeds = latest_top_rated(ratings, (F.min("item_id") < F.max("item_id")).alias("several"))
+    return seeds.where(F.col("several") & F.isnotnull("user_id")).select("user_id", "item_id")
 
 
 def hit_rates(hidden: DataFrame, lists: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For each ``k`` up to ``count``, how many users find their one hidden film at rank ``k`` or better."""
     trials = hidden.select(F.col("user_id").alias("target_id"), F.col("item_id").alias("hidden_id"))
-    n_listed = hidden.count() * count
-    trials, lists = (spread_by(rows, "target_id", n_listed) for rows in (trials, lists))
+    # Lists that are partitioned by user stay where they are. Any others follow the trials.
+    trials = spread_by(trials, "target_id", hidden.count() * count)
     rank = F.col("rank")
 
     def figures(k: int) -> dict[str, Column]:

@@ -1,6 +1,8 @@
 """Item-based recommendations: the films whose ratings correlate best with a user's latest five-star film."""
 
-from pyspark.sql import DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairwell.operators.film_similarity import best_correlated, film_moments, most_similar, seed_correlations
@@ -8,6 +10,7 @@ from pairwell.operators.lookup import Lookup, join_lookup
 from pairwell.operators.popularity import with_titles
 from pairwell.operators.rating_matrix import RatingHistory
 from pairwell.operators.user_based import LIST_LENGTH
+from pairwell.workspace import held_on_disk
 
 # Only a film given exactly these stars can be a seed.
 TOP_RATING = 5.0
@@ -15,8 +18,11 @@ TOP_RATING = 5.0
 LIST_COLUMNS = ["target_id", "rank", "seed_item_id", "item_id", "title", "correlation"]
 
 
-def latest_top_rated(ratings: DataFrame) -> DataFrame:
-    """Each user's seed: the latest five-star row, null times oldest, ties to the smallest id. Works on streams."""
+def latest_top_rated(ratings: DataFrame, *figures: Column) -> DataFrame:
+    """Each user's seed: the latest five-star row, null times oldest, ties to the smallest id. Works on streams.
+
+    ``figures`` are further aggregates over the user's five-star rows.
+    """
     # Flipping the bits of the id reverses its order and, unlike negation, cannot overflow.
     latest = F.max(F.struct("rated_at", F.bitwise_not("item_id").alias("flipped_id")))
     return (
@@ -26,6 +32,7 @@ def latest_top_rated(ratings: DataFrame) -> DataFrame:
             F.bitwise_not(latest["flipped_id"]).alias("item_id"),
             latest["rated_at"].alias("rated_at"),
             F.count("*").alias("n_top_ratings"),
+            *figures,
         )
     )
 
@@ -54,13 +61,17 @@ def item_based_lists(
     return with_titles(lists, history.films).select(LIST_COLUMNS)
 
 
-def all_item_based_lists(history: RatingHistory, count: int = LIST_LENGTH) -> DataFrame:
+def all_item_based_lists(
+    history: RatingHistory, count: int = LIST_LENGTH, top_ratings: DataFrame | None = None
+) -> DataFrame:
     """``item_based_lists`` with every user as a target. A list is computed once per film, not per user.
 
-    A held history is correlated where it lies, and each seed goes to its user's partition before it becomes a list.
+    Each seed goes to its user's partition before it becomes a list, so a later join on the user moves no list. A
+    caller who has the history's five-star rows can pass them as ``top_ratings``, which spares a scan of the ratings.
     """
-    seeds, n_shards = seeds_of(history.ratings), None
-    if history.is_held:
-        seeds, n_shards = seeds.repartition(history.n_tasks, "target_id"), history.n_tasks
-    similar = Lookup.of(with_titles(most_similar(film_moments(history.by_film(), n_shards), count), history.films))
-    return join_lookup(seeds, similar, "seed_item_id").select(LIST_COLUMNS)
+    matrix, n_tasks = history.by_film(), history.n_tasks
+    # The pair sums read the matrix more than once.
+    with nullcontext() if history.is_held else held_on_disk(matrix):
+        similar = Lookup.of(with_titles(most_similar(film_moments(matrix, n_tasks), count), history.films))
+    seeds = seeds_of(history.ratings if top_ratings is None else top_ratings)
+    return join_lookup(seeds.repartition(n_tasks, "target_id"), similar, "seed_item_id").select(LIST_COLUMNS)

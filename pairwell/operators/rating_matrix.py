@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from pairwell.operators.lookup import Lookup, join_keys, join_lookup
 from pairwell.operators.popularity import MIN_COUNT, judge_films
 from pairwell.operators.profiling import aggregate_rows
 from pairwell.tasks import ROWS_PER_TASK, task_count
-from pairwell.workspace import materialize
+from pairwell.workspace import held_on_disk, materialize
 
 CELL_KEY = ["user_id", "item_id"]
 TALLIES = ("n_rows", "n_ratings", "rating_sum")
@@ -121,21 +120,15 @@ class RatingHistory:
     def held(self) -> Iterator["RatingHistory"]:
         """The history for a job with several passes over all users, which then share one shuffle of the ratings.
 
-        Until the block ends, the totals lie on the executors' disks, partitioned by user. Spark computes a lost part
-        again. The block's results must be stored by its end.
+        The totals lie on the executors' disks until the block ends. Its results must be stored by then.
         """
         history = replace(self, is_held=True)
-        totals = history.totals.persist(StorageLevel.DISK_ONLY)
-        try:
-            # Spark plans with the partitioning of persisted rows only once they have been computed.
-            totals.count()
+        with held_on_disk(history.totals):
             yield history
-        finally:
-            totals.unpersist()
 
-    def without(self, hidden: DataFrame) -> "RatingHistory":
+    def without(self, hidden: DataFrame | Lookup) -> "RatingHistory":
         """The history as if the ``(user_id, item_id)`` pairs of ``hidden`` had never been rated."""
-        pairs = Lookup.of(hidden.select(CELL_KEY))
+        pairs = hidden.select(*CELL_KEY) if isinstance(hidden, Lookup) else Lookup.of(hidden.select(CELL_KEY))
         if pairs.fits_broadcast():
             return replace(self, ratings=self.ratings.join(pairs.side(), CELL_KEY, "left_anti"))
         return replace(self, ratings=join_keys(self.ratings, pairs.frame, "left_anti"))

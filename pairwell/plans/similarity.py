@@ -1,19 +1,21 @@
 """Jobs that correlate films and recommend from a user's latest five-star film."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwell.operators import item_based
 from pairwell.operators.evaluation import exposure, hit_rates, latest_favourites
 from pairwell.operators.film_similarity import film_correlations, film_moments, most_similar, seed_correlations
-from pairwell.operators.item_based import all_item_based_lists, item_based_lists, seeds_of
+from pairwell.operators.item_based import TOP_RATING, all_item_based_lists, item_based_lists, seeds_of
 from pairwell.operators.lookup import Lookup
 from pairwell.operators.popularity import MIN_COUNT, with_titles
 from pairwell.operators.user_based import LIST_LENGTH
 from pairwell.plans.inputs import read_history, read_targets
 from pairwell.sources.sinks import write_table
 from pairwell.sources.tables import read_table
-from pairwell.workspace import materialize, output_folder
+from pairwell.workspace import held_on_disk, materialize, output_folder
 
 
 def latest_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +111,9 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, *, min_count: in
 def item_based_holdout_hit_rate(spark: SparkSession, data_dir: str, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Hide every user's latest five-star film, and count how often their item-based list finds it."""
     history = read_history(spark, data_dir, min_count)
-    hidden = materialize(latest_favourites(history.ratings))
-    return hit_rates(hidden, all_item_based_lists(history.without(hidden)))
+    # The five-star rows decide both the hidden films and the seeds that take their place.
+    five_star = replace(history, ratings=history.ratings.where(F.col("rating") == TOP_RATING))
+    with held_on_disk(five_star.ratings):
+        hidden = Lookup.of(latest_favourites(five_star.ratings))
+        lists = all_item_based_lists(history.without(hidden), top_ratings=five_star.without(hidden).ratings)
+        return materialize(hit_rates(hidden.frame, lists))

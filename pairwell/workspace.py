@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +93,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def held_on_disk(frame: DataFrame) -> Iterator[None]:
+    """Compute ``frame`` once and keep it on the executors' disks. The block's results must be stored by its end.
+
+    Unlike ``materialize``, this keeps the partitioning, and the lineage from which Spark computes a lost part again.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans with the partitioning of persisted rows only once they have been computed.
+        frame.count()
+        yield
+    finally:
+        frame.unpersist()
+
+
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of settings or fitted figures. Unlike ``createDataFrame``, it needs no Python worker."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from pairwell.operators.lookup import BROADCAST_SETTING
 from pairwell.plans import similarity
 from pairwell.plans.inputs import read_history
 from tests.support import NAN, NO_BROADCASTS, assert_same_rows, day, session_settings, sql_rows, statement_of
@@ -78,3 +79,25 @@ def test_held_totals_take_no_memory_and_are_released_after_an_error(spark, odd_r
         assert history.totals.storageLevel.useDisk and not history.totals.storageLevel.useMemory
         raise InterruptedError("simulated stop")
     assert not history.totals.storageLevel.useDisk
+
+
+def test_the_hit_rate_reads_all_ratings_three_times_and_shuffles_them_once(spark, crowd):
+    job = similarity.item_based_holdout_hit_rate
+    work = work_per_rating(job, spark, crowd)
+    assert 1 <= work["read"] < 3.7
+    assert work["shuffled"] < 1.25
+    with session_settings(spark, {BROADCAST_SETTING: "4000"}):
+        assert_same_rows(job(spark, crowd), sql_rows(crowd, statement_of(job)))
+
+
+@either_join
+def test_only_known_users_with_two_favourites_are_tested_and_lose_all_rows_of_one(spark, inputs, odd_rows, settings):
+    # Were the low rating of film 2 left to user 6, that film would no longer rank first for film 1.
+    rerated = [(6, 1, 5.0, None), (6, 2, 5.0, day(1)), (6, 2, 5.0, day(1)), (6, 2, 0.5, day(2))]
+    weakly_correlated = [(1, 5, 3.0, None), (2, 5, 2.0, None), (6, 5, 2.5, None)]
+    latest_has_no_film = [(7, 404, 5.0, day(0)), (7, 405, 5.0, day(0)), (7, None, 5.0, day(1))]
+    ratings = [*rerated, *weakly_correlated, *latest_has_no_film, (None, 404, 5.0, day(1))]
+    folder = inputs.add(movies=[(5, "e", None)], ratings=ratings)
+    with session_settings(spark, settings):
+        found = similarity.item_based_holdout_hit_rate(spark, folder, min_count=0)
+        assert_same_rows(found, [(k, 2, 1, 1, 1.0) for k in range(1, 6)])
