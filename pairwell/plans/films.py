@@ -38,9 +38,10 @@ def film_recommender_job(
     output = output_folder(spark, output_dir)
     asking = read_targets(spark, data_dir, targets)
     history = RatingHistory(*with_deliveries(spark, data_dir, output, movie_folder, rating_folder), min_count)
-    write_title_matrix(rating_tallies(history.ratings), history.films, output)
-    write_table(history.by_film(), output, "film_matrix")
-    return write_table(hybrid_lists(history, asking), output, "recommendations")
+    with history.held() as held:
+        write_title_matrix(held.by_title(), held.films, output)
+        write_table(held.by_film(), output, "film_matrix")
+        return write_table(hybrid_lists(held, asking), output, "recommendations")
 
 
 def recommend_hybrid(

@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 
 from pairwell.operators.lookup import BROADCAST_SETTING
-from pairwell.plans import similarity
+from pairwell.plans import films, similarity
 from pairwell.plans.inputs import read_history
+from pairwell.plans.ratings import prepare_ratings, rating_matrix_by_id
+from pairwell.sources.sinks import read_result
 from tests.support import NAN, NO_BROADCASTS, assert_same_rows, day, session_settings, sql_rows, statement_of
 
 N_USERS, N_FILMS = 500, 20
@@ -101,3 +103,24 @@ def test_only_known_users_with_two_favourites_are_tested_and_lose_all_rows_of_on
     with session_settings(spark, settings):
         found = similarity.item_based_holdout_hit_rate(spark, folder, min_count=0)
         assert_same_rows(found, [(k, 2, 1, 1, 1.0) for k in range(1, 6)])
+
+
+def test_the_film_job_reads_all_ratings_three_times_and_shuffles_them_once(spark, inputs, crowd):
+    twin = [(user, N_FILMS, 3.0, None) for user in range(20)]
+    inputs.add(movies=[(N_FILMS, "1", None)], ratings=twin, movie_files=[], rating_files=[], target_users=[(1, None)])
+    work = work_per_rating(films.film_recommender_job, spark, crowd)
+    assert 1 <= work["read"] < 3.2
+    assert work["shuffled"] < 1.1
+
+
+@either_join
+def test_the_film_job_treats_odd_rows_as_its_single_steps_do(spark, inputs, odd_rows, output, settings):
+    rerated = [(1, 2, 1.0), (1, 5, 5.0), (6, 1, 2.0), (6, 5, 5.0), (6, 5, 4.0), (6, 5, None), (None, 5, 2.0)]
+    inputs.add(movies=[(5, "e", None)], ratings=[(*rating, None) for rating in rerated])
+    inputs.add(movie_files=[], rating_files=[], target_users=[(user, None) for user in (1, 1, 3, 4, None, 404)])
+    with session_settings(spark, settings):
+        lists = films.film_recommender_job(spark, odd_rows, output_dir=output, min_count=0)
+    assert lists.select("source").distinct().count() == 2
+    assert_same_rows(lists, films.recommend_hybrid(spark, odd_rows, min_count=0))
+    for name, step in {"title_matrix": prepare_ratings, "film_matrix": rating_matrix_by_id}.items():
+        assert_same_rows(read_result(spark, output, name), step(spark, odd_rows, min_count=0))
